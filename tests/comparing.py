@@ -1,6 +1,6 @@
 """Compare a Spark result with a DuckDB statement over the same tables."""
 
-import importlib
+import importlib.util
 import math
 from collections.abc import Callable
 from pathlib import Path
@@ -16,7 +16,9 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint
 def statement_for(job: Callable) -> str | None:
     """The SQL that states a job's result, if there is any."""
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

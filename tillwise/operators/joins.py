@@ -27,4 +27,5 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     with time, such as a record number or a date, lets Parquet statistics skip the rest.
     """
     low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return rows.join(stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high))), list(keys), "left_anti")
+    nearby = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    return rows.join(nearby, list(keys), "left_anti").select(rows.columns)
