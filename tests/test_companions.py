@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import LAST_DAY, bought, frame, rows_of
-from tillwise.operators.companions import Routing, approximate_companions, companion_pairs, top_companions
+from tillwise.operators.companions import approximate_companions, companion_pairs, top_companions
+from tillwise.operators.pairing import Routing
 
 ROUTES = {
     "whole baskets": Routing(),
-    "baskets in pieces": Routing(basket_size=3),
-    "a few wide customers": Routing(basket_size=12, partners_per_row=0, pool_margin=0),
-    "most customers wide": Routing(basket_size=2, partners_per_row=0, pool_margin=2),
-    "crowded articles": Routing(crowd=8),
-    "wide and crowded": Routing(basket_size=4, partners_per_row=4, crowd=6, pool_margin=1),
+    "baskets in pieces": Routing(piece_size=3),
+    "a few wide customers": Routing(piece_size=12, partners_per_row=6),
+    "all customers wide": Routing(piece_size=2, partners_per_row=0),
+    "crowded articles": Routing(crowd=100),
+    "wide and crowded": Routing(piece_size=4, partners_per_row=4, crowd=20),
 }
 
 
@@ -45,7 +46,8 @@ def count_all_pairs(lines, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("route", ROUTES)
-def test_top_companions(spark, route):
+def test_top_companions(spark, settings, route):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     lines = random_lines(len(route))
     found = top_companions(frame(spark, bought(lines), "purchases"), 4, ROUTES[route])
     assert rows_of(found, "article_id", "rank") == count_all_pairs(lines, 4)

@@ -9,6 +9,9 @@ from tillwise.functions.values import as_column, or_fail
 KEY_DIGITS = 16
 TOKEN_DIGITS = 10
 
+# The names of the two halves of a digest.
+DIGEST = ("high", "low")
+
 
 def _suffix(customer_id: Column | str) -> Column:
     # Cutting bytes is several times faster than cutting characters, and hex digits are one byte each.
@@ -28,6 +31,11 @@ def hex_suffix_key(customer_id: Column | str) -> Column:
     return F.coalesce(or_fail(key, customer_id, "customer id"), F.lit(0))
 
 
+def digest(value: Column | str) -> dict[str, Column]:
+    """Two 64-bit hashes by name. Unlike a single one, together they keep even trillions of values apart."""
+    return {half: F.xxhash64(F.lit(half), value) for half in DIGEST}
+
+
 def narrow_article_id(article_id: Column | str) -> Column:
     """The id as a 32-bit integer. One that doesn't fit stops the job."""
     return or_fail(as_column(article_id).try_cast("int"), article_id, "article id")

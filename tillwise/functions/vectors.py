@@ -1,18 +1,20 @@
-"""Arithmetic on arrays of numbers."""
+"""Arithmetic on array columns, given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def dot(left: str, right: str, dimensions: int) -> Column:
+    """The dot product, spelled out term by term because Spark compiles that but only interprets a fold."""
+    return F.expr(" + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(dimensions)))
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product."""
-    return _sum(F.zip_with(left, right, lambda x, y: x * y))
+def unit_length(vector: str, dimensions: int) -> Column:
+    """The vector scaled to length 1. The zero vector, which has no direction, becomes the diagonal."""
+    lengths = F.array_repeat(F.sqrt(dot(vector, vector, dimensions)), dimensions)
+    return F.zip_with(vector, lengths, lambda x, length: F.coalesce(F.try_divide(x, length), F.lit(dimensions**-0.5)))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
+def squared_distance(left: str, right: str) -> Column:
     """The squared Euclidean distance."""
-    return _sum(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
+    return F.aggregate(F.zip_with(left, right, lambda x, y: (x - y) ** 2), F.lit(0.0), lambda so_far, x: so_far + x)

@@ -1,10 +1,11 @@
-"""Predict a customer's age from the ages of those who buy the same things."""
+"""Predict a customer's age from the ages of those who shop in the same sections."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import known
 from tillwise.models.linear import fit_linear
+from tillwise.operators.catalogue import with_attribute
 from tillwise.operators.joins import lookup
 from tillwise.operators.quantiles import Distribution
 from tillwise.session import materialize
@@ -12,13 +13,10 @@ from tillwise.session import materialize
 # Customers whose id ends in one of these digits are held out to measure the model.
 TEST_ENDINGS = ("0", "1", "2")
 
-# From broad to narrow; each level's typical age starts from the one before it.
-_LEVELS = ("section_no", "department_no", "article_id")
+# A section's typical age leans towards the median as if that many more customers of median age shopped only there.
+_PRIOR_CUSTOMERS = 2
 
-# A level's typical age leans on the broader one as if that were this many more purchases.
-_PRIOR_PURCHASES = 20
-
-# The model may bend where the typical age of what a customer buys is this far from the median.
+# The model may bend where the typical age of a customer's sections is this many years from the median.
 _BENDS = (-8, -4, 0, 4, 8, 12)
 
 
@@ -27,13 +25,14 @@ def predict_ages(customers: DataFrame, purchases: DataFrame, articles: DataFrame
     age = known("age")
     split = F.when(age.isNull(), "missing").when(F.substring("customer_id", -1, 1).isin(*TEST_ENDINGS), "test")
     people = customers.select("customer_id", age.alias("age"), split.otherwise("train").alias("split"))
-    people = people.withColumn("label", F.when(F.col("split") == "train", F.col("age")))
-    youngest, median, oldest = Distribution(people, "label").quantiles([0, 0.5, 1])
+    training = people.where(F.col("split") == "train")
+    youngest, median, oldest = Distribution(training, "age").quantiles([0, 0.5, 1])
 
     predicted = F.lit(median).cast("double")
     if median is not None:
-        buyers = materialize(_buyer_features(people, purchases, articles, median))
-        features = [name for name in buyers.columns if name not in ("customer_id", "offset")]
+        offsets = training.select("customer_id", (F.col("age") - median).alias("offset"))
+        buyers = materialize(_buyer_features(offsets, purchases, articles))
+        features = [name for name in buyers.columns if name not in offsets.columns]
         model = fit_linear(buyers.where(F.col("offset").isNotNull()), features, "offset", ridge=0.1)
         people = people.join(buyers.select("customer_id", model.value().alias("offset")), "customer_id", "left")
         predicted = F.least(F.greatest(median + F.coalesce("offset", F.lit(0)), F.lit(youngest)), F.lit(oldest))
@@ -42,31 +41,22 @@ def predict_ages(customers: DataFrame, purchases: DataFrame, articles: DataFrame
     )
 
 
-def _buyer_features(people: DataFrame, purchases: DataFrame, articles: DataFrame, median: float) -> DataFrame:
-    """Per buyer: their training age as an ``offset`` from the median, and the typical offsets of what they bought."""
-    offsets = people.select("customer_id", (F.col("label") - median).alias("offset"))
-    bought = lookup(purchases.select("customer_id", "article_id").distinct(), offsets, "customer_id")
-    bought = materialize(lookup(bought, articles.select(*_LEVELS), "article_id", "left"))
-
-    described, typical = bought, F.lit(0.0)
-    for level in _LEVELS:
-        sums = bought.groupBy(level).agg(F.struct(F.sum("offset").alias("sum"), F.count("offset").alias("n")).alias("all"))
-        described = lookup(described, sums, level, "left").withColumn(f"by_{level}", _without_own(typical)).drop("all")
-        typical = F.col(f"by_{level}")
-
-    buyers = described.groupBy("customer_id", "offset").agg(
-        (1 / F.sqrt(F.count("*"))).alias("doubt"),
-        F.stddev_pop(f"by_{_LEVELS[0]}").alias("spread"),
-        *(F.avg(f"by_{level}").alias(f"by_{level}") for level in _LEVELS),
+def _buyer_features(offsets: DataFrame, purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per buyer: any known ``offset`` of their age from the median, and the typical offsets of their sections."""
+    shopped = with_attribute(purchases, articles, "section_no").groupBy("customer_id", "section_no")
+    # The logarithm keeps a bulk buyer from setting the typical age of a whole section.
+    shopped = materialize(lookup(shopped.agg(F.log1p(F.count("*")).alias("weight")), offsets, "customer_id", "left"))
+    weight = F.col("weight")
+    own_votes = F.when(F.col("offset").isNotNull(), weight).otherwise(0)
+    own_years = F.coalesce(weight * F.col("offset"), F.lit(0))
+    sections = shopped.groupBy("section_no").agg(F.sum(own_votes).alias("votes"), F.sum(own_years).alias("years"))
+
+    # A customer's own age is taken out again, or the label would leak into their features.
+    typical = (F.col("years") - own_years) / (F.col("votes") - own_votes + _PRIOR_CUSTOMERS)
+    buyers = lookup(shopped, sections, "section_no").groupBy("customer_id", "offset").agg(
+        (F.sum(typical * weight**2) / F.sum(weight**2)).alias("typical"),
+        (F.sum(typical**2 * weight**2) / F.sum(weight**2)).alias("typical_square"),
+        (1 / F.sqrt(F.sum(weight))).alias("doubt"),
     )
-    broad = F.col(f"by_{_LEVELS[0]}")
-    bends = {f"bend_{place}": F.greatest(broad - bend, F.lit(0.0)) for place, bend in enumerate(_BENDS)}
-    return buyers.withColumns({"doubtful_offset": F.col("doubt") * broad, **bends})
-
-
-def _without_own(prior: Column) -> Column:
-    """A level's mean offset without the row's own, which would otherwise leak the label into its features."""
-    others = F.coalesce("all.sum", F.lit(0.0)) - F.coalesce("offset", F.lit(0.0))
-    n_others = F.coalesce("all.n", F.lit(0)) - F.col("offset").isNotNull().cast("int")
-    mean = (others + _PRIOR_PURCHASES * prior) / (n_others + _PRIOR_PURCHASES)
-    return F.when(F.col("all").isNull(), prior).otherwise(mean)
+    bends = {f"bend_{place}": F.greatest(F.col("typical") - bend, F.lit(0)) for place, bend in enumerate(_BENDS)}
+    return buyers.withColumns({"doubtful": F.col("doubt") * F.col("typical"), **bends})

@@ -1,51 +1,59 @@
 """Order the rule-based candidates by a learned chance of being bought in the coming week."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.defaults import LIST_LENGTH
-from tillwise.functions.dates import days_between, faded
+from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
+from tillwise.functions.dates import WEEK, days_between, faded
 from tillwise.models.linear import LinearModel, fit_logistic
 from tillwise.models.propensity import activity_features
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.evaluation import SOURCES, WEEK, candidate_sources, split_at
-from tillwise.operators.history import CUSTOMER, last_days, with_customer_key
+from tillwise.operators.evaluation import SOURCES, candidate_sources, split_at
+from tillwise.operators.history import CUSTOMER, purchases_of, with_customer_key
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import in_rank_order, rank_all, top_k
 from tillwise.operators.popularity import popular_list
-from tillwise.session import materialize
+from tillwise.session import materialize, side_by_side
 
 _CANDIDATE = [*CUSTOMER, "article_id"]
 
+# Orders are counted with each of these half-lives, in days.
+_HALF_LIVES = (7, 60)
+
+
+def _faded_orders(name: str) -> list[Column]:
+    return [F.log1p(F.sum(faded(F.col("days_ago"), days))).alias(f"{name}_{days}d") for days in _HALF_LIVES]
+
 
 def candidate_features(
     purchases: DataFrame, cutoff: date, pairs: DataFrame | None = None, customers: DataFrame | None = None
 ) -> DataFrame:
     """Every earlier buyer's candidates for the week from ``cutoff``. All columns but the two keys are features.
 
-    Only purchases before the cutoff are used; saved ``pairs`` must be mined from these too. ``customers`` holds the
-    distinct keys for which candidates are wanted; by default all.
+    Only purchases before the cutoff are used; saved ``pairs`` must be mined from these too. ``customers`` limits the
+    result to those who appear in it.
     """
     past = with_customer_key(purchases.where(F.col("t_dat") < cutoff))
-    all_orders = materialize(past.select(*_CANDIDATE, "t_dat").distinct())
-    orders = all_orders if customers is None else lookup(all_orders, customers, CUSTOMER, "left_semi")
-    days_ago = days_between(F.lit(cutoff), "t_dat")
-
-    def order_counts(prefix: str) -> list:
-        return [F.log1p(F.sum(faded(days_ago, days))).alias(f"{prefix}_{days}d") for days in (7, 28, 365)]
-
-    activity = [feature.alias(name) for name, feature in activity_features(days_ago).items()]
-    buyers = materialize(orders.select(*CUSTOMER, "t_dat").distinct().groupBy(*CUSTOMER).agg(*activity))
-    history = last_days(orders).select(_CANDIDATE).distinct()
-    pairs = companion_pairs(past) if pairs is None else pairs
-    candidates = candidate_sources(history, pairs, buyers, popular_list(past, cutoff - WEEK))
+    all_orders, pairs = side_by_side(purchases.sparkSession, [
+        lambda: materialize(past.select(*_CANDIDATE, days_between(F.lit(cutoff), "t_dat").alias("days_ago")).distinct()),
+        lambda: materialize(companion_pairs(past)) if pairs is None else pairs,
+    ])
+    orders = all_orders if customers is None else purchases_of(all_orders, customers)
+
+    visits = orders.select(*CUSTOMER, "days_ago").distinct().groupBy(*CUSTOMER)
+    activity = [feature.alias(name) for name, feature in activity_features(F.col("days_ago")).items()]
+    buyers = materialize(visits.agg(F.min("days_ago").alias("last_visit"), *activity))
+    recent = lookup(orders, buyers, CUSTOMER).where(F.col("days_ago") - F.col("last_visit") < HISTORY_DAYS)
+    popular = popular_list(past, cutoff - WEEK)
+    candidates = candidate_sources(recent.select(_CANDIDATE).distinct(), pairs, buyers, popular)
+
+    candidates = candidates.join(orders.groupBy(_CANDIDATE).agg(*_faded_orders("own_orders")), _CANDIDATE, "left")
+    candidates = lookup(candidates, all_orders.groupBy("article_id").agg(*_faded_orders("all_orders")), "article_id")
+    candidates = lookup(candidates, buyers.drop("last_visit"), CUSTOMER).na.fill(0.0)
     candidates = candidates.withColumns({source: F.log1p(source) for source in SOURCES})
-
-    candidates = candidates.join(orders.groupBy(_CANDIDATE).agg(*order_counts("own_orders")), _CANDIDATE, "left")
-    candidates = lookup(candidates, all_orders.groupBy("article_id").agg(*order_counts("all_orders")), "article_id")
-    candidates = lookup(candidates, buyers, CUSTOMER).na.fill(0.0)
     # What a source is worth depends on how long ago the customer last came.
     return candidates.withColumns({f"{source}_recency": F.col(source) * F.col("recency") for source in SOURCES})
 
@@ -59,14 +67,18 @@ def train_ranker(purchases: DataFrame, cutoff: date) -> LinearModel:
     return fit_logistic(examples, features, "bought")
 
 
-def rank_candidates(candidates: DataFrame, model: LinearModel) -> DataFrame:
-    """All ``candidate_features`` rows with their ``chance`` and their ``rank`` for the customer."""
-    scored = materialize(candidates.select(*_CANDIDATE, model.chance().alias("chance")))
+def rank_candidates(purchases: DataFrame, cutoff: date) -> DataFrame:
+    """Train a ranker, and give every candidate for the week from ``cutoff`` its ``chance`` and ``rank``."""
+    model, candidates = side_by_side(purchases.sparkSession, [
+        partial(train_ranker, purchases, cutoff),
+        lambda: materialize(candidate_features(purchases, cutoff)),
+    ])
+    scored = candidates.select(*_CANDIDATE, model.chance().alias("chance"))
     return rank_all(scored, CUSTOMER, [F.desc("chance"), "article_id"])
 
 
 def ranked_lists(candidates: DataFrame, model: LinearModel, k: int = LIST_LENGTH) -> DataFrame:
-    """Each customer's ``k`` likeliest candidates, as the array ``article_ids``."""
+    """Each customer's ``k`` likeliest ``candidate_features`` rows, as the array ``article_ids``."""
     scored = candidates.select(*_CANDIDATE, model.chance().alias("chance"))
     best = top_k(scored, CUSTOMER, [F.desc("chance"), "article_id"], k)
     return best.groupBy(*CUSTOMER).agg(in_rank_order("article_id").alias("article_ids"))

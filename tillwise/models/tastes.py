@@ -1,18 +1,19 @@
 """Taste vectors for customers and articles, learned from who bought what by implicit-feedback matrix factorization."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import LIST_LENGTH
 from tillwise.functions.dates import days_between, faded
-from tillwise.functions.vectors import dot
+from tillwise.functions.vectors import dot, unit_length
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import rank_all, top_k
 from tillwise.operators.reshaping import union_all
-from tillwise.session import materialize, shuffle_partitions
+from tillwise.session import materialize, shuffle_partitions, side_by_side
 
 # Most articles fade after launch, so a purchase loses half its weight in this many days.
 _HALF_LIFE_DAYS = 28
@@ -20,84 +21,86 @@ _HALF_LIFE_DAYS = 28
 # Interactions per factorization block. More blocks than needed only add traffic between them.
 _BLOCK_ROWS = 100_000
 
+_ITERATIONS = 4
 
-def factorize(interactions: DataFrame, rank: int, iterations: int, alpha: float, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """A ``taste`` per ``customer_id`` and ``traits`` per ``article_id``, whose dot product estimates preference.
+# Candidates come from this many of the strongest directions of a customer's taste.
+_LEANINGS = 2
 
-    ``interactions`` has one ``strength`` per customer and article, and should be materialized.
+
+class Factorization:
+    """Vectors whose dot product estimates a customer's preference for an article.
+
+    MLlib wants small integers for ids. ``customers`` and ``articles`` give each its ``user`` or ``item`` number,
+    under which ``ratings`` repeats the interactions and ``tastes`` and ``traits`` hold the vectors.
     """
-    customers, articles = (
-        materialize(rank_all(interactions.select(name).distinct(), [], [name]).withColumnRenamed("rank", number))
-        for name, number in (("customer_id", "user"), ("article_id", "item"))
-    )
-    n_rows = interactions.count()
-    if not n_rows:
-        nothing = F.array().cast("array<double>")
-        return customers.select("customer_id", nothing.alias("taste")), articles.select("article_id", nothing.alias("traits"))
-    blocks = min(n_rows // _BLOCK_ROWS + 2, shuffle_partitions(interactions))
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        implicitPrefs=True,
-        alpha=alpha,
-        regParam=penalty,
-        ratingCol="strength",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=iterations,
-        seed=0,
-    ).fit(materialize(lookup(lookup(interactions, customers, "customer_id"), articles, "article_id").select("user", "item", "strength")))
-    vector = F.col("features").cast("array<double>")
-    return (
-        customers.join(model.userFactors.withColumnRenamed("id", "user"), "user").select("customer_id", vector.alias("taste")),
-        articles.join(model.itemFactors.withColumnRenamed("id", "item"), "item").select("article_id", vector.alias("traits")),
-    )
-
-
-def article_vectors(purchases: DataFrame, dimensions: int = 32, min_buyers: int = 5, iterations=5, alpha=1.0, penalty=0.1) -> DataFrame:
-    """A unit-length ``embedding`` of each article with at least ``min_buyers`` buyers; similar buyers, similar vector."""
-    bought = materialize(purchases.select("customer_id", "article_id", F.lit(1.0).alias("strength")).distinct())
-    _, traits = factorize(bought, dimensions, iterations, alpha, penalty)
-    buyers = bought.groupBy("article_id").agg(F.count("*").alias("n_buyers")).where(F.col("n_buyers") >= min_buyers)
-    measured = buyers.join(traits, "article_id").withColumn("length", F.sqrt(dot("traits", "traits")))
-    scaled = F.when(F.col("length") > 0, F.transform("traits", lambda trait: trait / F.col("length")))
-    neutral = F.array_repeat(F.lit(dimensions**-0.5), dimensions)
-    return measured.select("article_id", "n_buyers", scaled.otherwise(neutral).alias("embedding"))
+
+    def __init__(self, interactions: DataFrame, dimensions: int, confidence: float):
+        """Learn from one ``strength`` per ``customer_id`` and ``article_id``, each worth ``confidence`` non-purchases."""
+        spark = interactions.sparkSession
+        interactions = materialize(interactions)
+
+        def numbered(column: str, number: str) -> DataFrame:
+            return materialize(rank_all(interactions.select(column).distinct(), [], [column]).toDF(column, number))
+
+        numberings = [partial(numbered, "customer_id", "user"), partial(numbered, "article_id", "item")]
+        self.customers, self.articles = side_by_side(spark, numberings)
+        ratings = lookup(lookup(interactions, self.customers, "customer_id"), self.articles, "article_id")
+        self.ratings = materialize(ratings.select("user", "item", "strength"))
+
+        tastes = traits = spark.createDataFrame([], "id int, features array<float>")
+        if n_ratings := self.ratings.count():
+            als = ALS(rank=dimensions, implicitPrefs=True, alpha=confidence, regParam=0.05, ratingCol="strength", seed=0)
+            als.setMaxIter(_ITERATIONS).setCheckpointInterval(_ITERATIONS)
+            model = als.setNumBlocks(min(n_ratings // _BLOCK_ROWS + 2, shuffle_partitions(ratings))).fit(self.ratings)
+            tastes, traits = model.userFactors, model.itemFactors
+        self.tastes = tastes.selectExpr("id AS user", "CAST(features AS array<double>) AS taste")
+        self.traits = traits.selectExpr("id AS item", "CAST(features AS array<double>) AS traits")
+
+
+def article_vectors(purchases: DataFrame, dimensions: int = 32, min_buyers: int = 5) -> DataFrame:
+    """A unit-length ``embedding`` of each article with at least ``min_buyers`` buyers."""
+    bought = purchases.select("customer_id", "article_id", F.lit(1.0).alias("strength")).distinct()
+    learned = Factorization(bought, dimensions, confidence=1.0)
+    buyers = learned.ratings.groupBy("item").agg(F.count("*").alias("n_buyers")).where(F.col("n_buyers") >= min_buyers)
+    vectors = buyers.join(learned.articles, "item").join(learned.traits, "item")
+    return vectors.select("article_id", "n_buyers", unit_length("traits", dimensions).alias("embedding"))
 
 
 def taste_recommendations(
-    purchases: DataFrame, audience: DataFrame, cutoff: date, k: int = LIST_LENGTH, rank: int = 16, iterations=5, alpha=20.0, penalty=0.05
+    purchases: DataFrame, audience: DataFrame, cutoff: date, k: int = LIST_LENGTH, dimensions: int = 16
 ) -> DataFrame:
-    """The ``k`` best articles, with ``rank`` and ``score``, for each audience customer who bought before ``cutoff``.
+    """The ``k`` best articles, with ``rank`` and ``score``, for each audience customer who bought before ``cutoff``."""
+    orders = purchases.where(F.col("t_dat") < cutoff).groupBy("customer_id", "article_id")
+    strength = F.log1p(F.sum(faded(days_between(F.lit(cutoff), "t_dat"), _HALF_LIFE_DAYS)))
+    learned = Factorization(orders.agg(strength.alias("strength")), dimensions, confidence=20.0)
+
+    scored = lookup(lookup(_candidates(learned, k), learned.traits, "item"), learned.tastes, "user")
+    scored = scored.select("user", "item", dot("taste", "traits", dimensions).alias("score"))
+    best = top_k(scored, ["user"], [F.desc("score"), "item"], k)
+    asked = learned.customers.join(audience.select("customer_id").distinct(), "customer_id", "left_semi")
+    return lookup(best.join(asked, "user"), learned.articles, "item").select("customer_id", "rank", "article_id", "score")
+
 
-    Scoring the whole range for everyone would be quadratic. A customer's candidates are instead their own favourites,
-    the articles in demand now, and the articles that lie furthest in the strongest directions of their taste.
+def _candidates(learned: Factorization, k: int) -> DataFrame:
+    """A few dozen items per user, since scoring the whole range for everyone would be quadratic.
+
+    They are the user's own favourites, the items most in demand, and those furthest in the directions of their taste.
     """
-    orders = purchases.where(F.col("t_dat") < cutoff).select("customer_id", "article_id", "t_dat").distinct()
-    weight = faded(days_between(F.lit(cutoff), "t_dat"), _HALF_LIFE_DAYS)
-    liked = materialize(orders.groupBy("customer_id", "article_id").agg(F.log1p(F.sum(weight)).alias("strength")))
-    tastes, traits = factorize(liked, rank, iterations, alpha, penalty)
-    tastes = materialize(tastes.join(audience.select("customer_id").distinct(), "customer_id", "left_semi"))
-    traits = materialize(traits.join(liked.groupBy("article_id").agg(F.sum("strength").alias("demand")), "article_id"))
-
-    shelves = top_k(_directions(traits, "traits"), ["direction"], [F.desc("extent"), "article_id"], k)
-    shelves = shelves.select("direction", "article_id")
-    leanings = top_k(_directions(tastes, "taste"), ["customer_id"], [F.desc("extent"), "direction"], 2)
-    in_demand = traits.orderBy(F.desc("demand"), "article_id").limit(k).agg(F.collect_list("article_id")).scalar()
-    sources = [
-        top_k(liked, ["customer_id"], [F.desc("strength"), "article_id"], k),
-        tastes.withColumn("ids", in_demand).withColumn("article_id", F.explode("ids")),
-        leanings.join(F.broadcast(shelves), "direction"),
-    ]
-    candidates = union_all(source.select("customer_id", "article_id") for source in sources).distinct()
-    scored = lookup(lookup(candidates, traits, "article_id"), tastes, "customer_id")
-    scored = scored.select("customer_id", "article_id", dot("taste", "traits").alias("score"))
-    best = top_k(scored, ["customer_id"], [F.desc("score"), "article_id"], k)
-    return best.select("customer_id", "rank", "article_id", "score")
+    favourites = top_k(learned.ratings, ["user"], [F.desc("strength"), "item"], k)
+
+    demand = learned.ratings.groupBy("item").agg(F.sum("strength").alias("demand"))
+    in_demand = demand.orderBy(F.desc("demand"), "item").limit(k).agg(F.collect_list("item")).scalar()
+    for_everyone = learned.customers.withColumn("items", in_demand).withColumn("item", F.explode("items"))
+
+    # The broadcast holds k items for each direction of each dimension.
+    shelves = top_k(_directions(learned.traits, "traits"), ["direction"], [F.desc("extent"), "item"], k)
+    leanings = top_k(_directions(learned.tastes, "taste"), ["user"], [F.desc("extent"), "direction"], _LEANINGS)
+    to_taste = leanings.join(F.broadcast(shelves.select("direction", "item")), "direction")
+    return union_all(source.select("user", "item") for source in (favourites, for_everyone, to_taste)).distinct()
 
 
 def _directions(vectors: DataFrame, column: str) -> DataFrame:
     """One row per component: its ``direction``, the signed axis number, and its ``extent`` along it."""
     components = vectors.select("*", F.posexplode(column).alias("axis", "value")).drop(column)
-    direction: Column = (F.col("axis") + 1) * F.signum("value").cast("int")
+    direction = (F.col("axis") + 1) * F.signum("value").cast("int")
     return components.withColumns({"direction": direction, "extent": F.abs("value")})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.ids import hex_suffix_key
-from tillwise.functions.values import is_missing, known, log_price, or_fail
+from tillwise.functions.values import is_missing, known, log_price
 from tillwise.operators.quantiles import Distribution
 
 # A missing flag means no, and a missing status or frequency means none.
@@ -68,8 +68,10 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 
 def checked_purchases(purchases: DataFrame) -> DataFrame:
-    """The purchases unchanged, except that a row without a date or an article stops the job that reads it."""
-    return purchases.withColumns({name: or_fail(F.col(name), name, name) for name in ("t_dat", "article_id")})
+    """The purchases unchanged, once sure that none lacks a date or article. Parquet statistics usually settle that."""
+    for row in purchases.where(F.col("t_dat").isNull() | F.col("article_id").isNull()).take(1):
+        raise ValueError(f"Unreadable date or article id in {row}")
+    return purchases
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:

@@ -3,45 +3,25 @@
 ``score(a, b)`` is the number of units of ``b``, on any date, bought by customers who ever bought ``a``. Buying ``a``
 again adds nothing while buying ``b`` again does, so scores aren't symmetric. Ties go to the smallest id.
 
-Each buyer's basket travels, packed, to the task that owns the article. The scores are summed there and only the best
-leave it, so no table of all pairs is shuffled or stored. Two kinds of skew take other routes, both exact:
-
-* A *crowded* article has too many buyers for one task. Its scores are summed where the baskets are, then merged.
-* A *wide* customer has bought so much of the range that sending their basket to each of its articles would be
-  quadratic. Articles with the same wide buyers form a *circle*, for which these buyers' units are pooled once.
-  An article that no ordinary buyer suggests can only win from the top of that pool, so the top is all that travels;
-  the rest of the pool is looked up for the few suggestions that can still win.
+Ordinary customers are summed by ``pairing.tally``. Wide ones, who have bought much of the range, take another exact
+route. Articles with the same wide buyers form a *circle*, for which these buyers' units are pooled just once. An
+article that no ordinary buyer suggests can only win from the top of that pool, so the top is all that joins the
+tally. The rest of the pool is looked up for the few suggestions that can still win.
 """
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.history import with_customer_key
+from tillwise.functions.ids import DIGEST, digest
+from tillwise.operators.history import distinct_customers, purchases_of, with_customer_key
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import keep_first, top_k
-from tillwise.operators.pairing import LARGE_HISTORY, deal, large_groups, meet
-from tillwise.session import materialize, shuffle_partitions
-
-# Scoring uses a multiple of the session's shuffle width, so that a task's sums stay small enough to be fast.
-_PAIRS_PER_TASK = 2_000_000
-_MAX_WAVES = 16
-
+from tillwise.operators.pairing import Groups, Routing, tally
+from tillwise.operators.reshaping import union_all
+from tillwise.session import materialize
 
-@dataclass(frozen=True)
-class Routing:
-    """Where the routes change. These values affect speed only, never the result."""
-
-    # Articles in one packed basket; a larger history travels in several.
-    basket_size: int = LARGE_HISTORY
-    # Histories beyond one basket still travel while the table averages at most this many partners per row.
-    partners_per_row: int = 128
-    # An article with more buyers than this is crowded.
-    crowd: int = 100_000
-    # Articles beyond the needed k + 1 that travel from a pool. More of them leave less to look up.
-    pool_margin: int = 32
+# The top of a pool is this many times as long as it has to be. A longer one leaves less to look up.
+_POOL_TOP_FACTOR = 4
 
 
 def holdings(purchases: DataFrame, item: str = "article_id") -> DataFrame:
@@ -51,13 +31,13 @@ def holdings(purchases: DataFrame, item: str = "article_id") -> DataFrame:
 
 def distinct_buyers(purchases: DataFrame, article: int | Column) -> DataFrame:
     """The keys of the customers who bought the article."""
-    return with_customer_key(purchases.where(F.col("article_id") == article)).select("customer_key").distinct()
+    return distinct_customers(purchases.where(F.col("article_id") == article))
 
 
 def co_buyer_purchases(purchases: DataFrame, article: int | Column) -> DataFrame:
     """Every purchase of another article by the article's buyers, repeats included."""
-    others = with_customer_key(purchases.where(F.col("article_id") != article))
-    return lookup(others, distinct_buyers(purchases, article), "customer_key", "left_semi").select(purchases.columns)
+    others = purchases.where(F.col("article_id") != article)
+    return purchases_of(others, distinct_buyers(purchases, article)).select(purchases.columns)
 
 
 def top_companion(purchases: DataFrame, article: int | Column) -> DataFrame:
@@ -73,8 +53,14 @@ def companion_pairs(
 
     ``item`` mines another level, such as products. ``only`` holds the distinct items for which a companion is wanted.
     """
-    scores = _contenders(materialize(holdings(purchases, item)), 1, only, routing)
-    return _best_partner(scores).toDF(item, "companion_id", "score")
+    best = _strongest(materialize(holdings(purchases, item)), 1, only, routing)
+    return best.select("item", "partner", "score").toDF(item, "companion_id", "score")
+
+
+def top_companions(purchases: DataFrame, k: int, routing: Routing = Routing()) -> DataFrame:
+    """Each article's ``k`` strongest companions, with ``score``, ``n_shared`` buyers and ``rank``."""
+    best = _strongest(materialize(holdings(purchases)), k, None, routing)
+    return best.toDF("article_id", "companion_id", "score", "n_shared", "rank")
 
 
 def approximate_companions(purchases: DataFrame, favourites: int = 16, routing: Routing = Routing()) -> DataFrame:
@@ -88,26 +74,9 @@ def approximate_companions(purchases: DataFrame, favourites: int = 16, routing:
     held = materialize(holdings(purchases))
     sold = held.groupBy("item").agg(F.sum("units").alias("sold"))
     liked = top_k(lookup(held, sold, "item"), ["owner"], [F.desc("units"), F.desc("sold"), "item"], favourites)
-    baskets = materialize(_pack(liked.withColumnRenamed("item", "partner"), ["owner"]))
-    offers = lookup(held.select("owner", "item"), baskets, "owner").drop("owner").withColumn("from_pool", F.lit(False))
-    n_owners = baskets.count()
-    load = _Workload(n_owners, favourites, favourites, n_owners * favourites**2)
-    scores, crowded_scores = _score(offers, held, load, routing)
-    return _best_partner(scores.unionByName(crowded_scores)).drop("score").toDF("article_id", "companion_id")
-
-
-def _best_partner(scores: DataFrame) -> DataFrame:
-    """The ``item``, ``partner`` and ``score`` of each item's highest score."""
-    # An item has few distinct scores, so hashing them first leaves almost nothing to sort.
-    by_score = scores.groupBy("item", "score").agg(F.min("partner").alias("partner"))
-    return keep_first(by_score, ["item"], [F.desc("score")]).select("item", "partner", "score")
-
-
-def top_companions(purchases: DataFrame, k: int, routing: Routing = Routing()) -> DataFrame:
-    """Each article's ``k`` strongest companions, with ``score``, ``n_shared`` buyers and ``rank``."""
-    scores = _contenders(materialize(holdings(purchases)), k, None, routing)
-    best = top_k(scores, ["item"], [F.desc("score"), "partner"], k)
-    return best.withColumnsRenamed({"item": "article_id", "partner": "companion_id"})
+    liked = materialize(_as_members(liked))
+    scores = tally(held.drop("units"), liked, Groups(liked, ["owner"], routing), 1)
+    return _best(scores, 1).select("item", "partner").toDF("article_id", "companion_id")
 
 
 def product_companions(purchases: DataFrame, articles: DataFrame) -> DataFrame:
@@ -123,128 +92,50 @@ def product_companions(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Workload:
-    n_owners: int
-    largest_history: int
-    largest_ordinary_history: int
-    ordinary_pairs: float
-
-
-def _measure(held: DataFrame, routing: Routing) -> _Workload:
-    """Decide where wide customers begin, from a histogram of history sizes with one row per power of two."""
-    size = F.col("count")
-    histogram = (
-        held.groupBy("owner").count()
-        .groupBy(F.ceil(F.log2(size / routing.basket_size)))
-        .agg(
-            F.max(size).alias("largest"),
-            F.count("*").alias("owners"),
-            F.sum(size).alias("rows"),
-            F.sum(size.cast("double") * size).alias("pairs"),
-        )
-        .collect()
-    )
-    histogram.sort(key=lambda band: band.largest)
-    budget = routing.partners_per_row * sum(band.rows for band in histogram)
-    ordinary, pairs = 0, 0.0
-    for band in histogram:
-        if band.largest > routing.basket_size and pairs + band.pairs > budget:
-            break
-        ordinary, pairs = band.largest, pairs + band.pairs
-    largest = histogram[-1].largest if histogram else 0
-    return _Workload(sum(band.owners for band in histogram), largest, ordinary, pairs)
-
-
-def _contenders(held: DataFrame, k: int, only: DataFrame | None, routing: Routing) -> DataFrame:
-    """Exact ``score`` and ``n_shared`` of a set of partners per item that includes its best ``k``."""
-    load = _measure(held, routing)
-    asking = held if only is None else lookup(held, only.toDF("item"), "item", "left_semi")
-    large = wide = None
-    if load.largest_history > routing.basket_size:
-        large = materialize(large_groups(held, ["owner"], routing.basket_size))
-    if load.largest_history > load.largest_ordinary_history:
-        wide = large.where(F.col("size") > load.largest_ordinary_history)
-        circles, pools = _pool(*(lookup(df, wide, "owner", "left_semi") for df in (asking, held)), large)
-        asking, held = (lookup(df, wide, "owner", "left_anti") for df in (asking, held))
-
-    baskets = _pack(deal(held.withColumnRenamed("item", "partner"), ["owner"], large), ["owner", "piece"])
-    offers = meet(asking.select("owner", "item"), baskets, ["owner"], large)
-    offers = offers.drop("owner").withColumn("from_pool", F.lit(False))
-    if wide is not None:
-        tops = top_k(pools, ["circle"], [F.desc("units"), "partner"], k + 1 + routing.pool_margin)
-        pooled = lookup(circles, _pack(tops, ["circle"]), "circle")
-        offers = offers.unionByName(pooled.drop("circle").withColumn("from_pool", F.lit(True)))
-
-    scores, crowded_scores = _score(offers, asking, load, routing)
-    if wide is not None:
-        scores = _can_still_win(scores, k)
-    scores = scores.unionByName(crowded_scores)
-    if wide is not None:
-        scores = _add_pools(scores, circles, pools)
-    return scores.select("item", "partner", "score", "n_shared")
-
-
-def _score(offers: DataFrame, asking: DataFrame, load: _Workload, routing: Routing) -> tuple[DataFrame, DataFrame]:
-    """The tallies of ordinary items, each complete within one task, and those of crowded items."""
-    crowded_offers = offers.limit(0)
-    if load.n_owners > routing.crowd:
-        crowded = materialize(asking.groupBy("item").count().where(F.col("count") > routing.crowd).select("item"))
-        offers, crowded_offers = (lookup(offers, crowded, "item", how) for how in ("left_anti", "left_semi"))
-    width = shuffle_partitions(offers)
-    tasks = width * min(max(math.ceil(load.ordinary_pairs / _PAIRS_PER_TASK / width), 1), _MAX_WAVES)
-    return _tally(offers.repartition(tasks, "item").sortWithinPartitions("item")), _tally(crowded_offers)
-
-
-def _pack(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Two parallel arrays per bounded group, which take half the space of one array of structs."""
-    packed = members.groupBy(keys).agg(F.collect_list(F.struct("partner", "units")).alias("rows"))
-    return packed.select(*keys, F.col("rows.partner").alias("partners"), F.col("rows.units").alias("units"))
-
-
-def _tally(offers: DataFrame) -> DataFrame:
-    """Sum the packed baskets per item and partner. ``pool_top`` is set for partners from the top of a pool."""
-    units = F.col("units")[F.col("place")]
-    from_pool = F.col("from_pool")
-    return (
-        offers.select("item", "units", "from_pool", F.posexplode("partners").alias("place", "partner"))
-        .where(F.col("item") != F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(
-            F.sum(F.when(from_pool, 0).otherwise(units)).alias("score"),
-            F.count_if(~from_pool).alias("n_shared"),
-            F.max(F.when(from_pool, units)).alias("pool_top"),
-        )
-    )
+def _as_members(held: DataFrame) -> DataFrame:
+    return held.select("owner", F.col("item").alias("partner"), "units")
 
 
-def _pool(asking: DataFrame, held: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each item's ``circle``, named after its smallest item, and the circle's ``units`` and ``buyers`` per partner."""
-    # 128 bits identify a set of buyers, whatever their order, without listing them.
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "owner")).alias(half) for half in ("high", "low")]
-    digests = asking.groupBy("item").agg(*digest)
-    names = digests.groupBy("high", "low").agg(F.min("item").alias("circle"))
-    circles = materialize(lookup(digests, names, ["high", "low"]).select("item", "circle"))
-
-    members = lookup(asking, circles.where(F.col("item") == F.col("circle")), "item").select("owner", "circle")
-    dealt = deal(held.withColumnRenamed("item", "partner"), ["owner"], large)
-    pools = meet(members, dealt, ["owner"], large).groupBy("circle", "partner")
-    return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_k(scores, ["item"], [F.desc("score"), "partner"], k)
 
 
-def _can_still_win(scores: DataFrame, k: int) -> DataFrame:
-    """Keep the partners that could reach the best ``k``: below its top, a pool adds at most the top's last value."""
-    at_least = F.col("score") + F.coalesce("pool_top", F.lit(0))
-    item = Window.partitionBy("item").orderBy(at_least.desc())
-    item = item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_most = F.col("score") + F.coalesce("pool_top", F.min("pool_top").over(item), F.lit(0))
-    to_beat = F.coalesce(F.nth_value(at_least, k).over(item), F.lit(0))
-    return scores.withColumn("can_win", at_most >= to_beat).where("can_win").drop("can_win")
+def _strongest(held: DataFrame, k: int, only: DataFrame | None, routing: Routing) -> DataFrame:
+    """The ``item``, ``partner``, ``score``, shared buyers ``n`` and ``rank`` of each item's best ``k`` partners."""
+    groups = Groups(held, ["owner"], routing)
+    askers, members = held.drop("units"), _as_members(held)
+    if only is not None:
+        askers = lookup(askers, only.toDF("item"), "item", "left_semi")
+    if groups.wide is None:
+        return _best(tally(askers, members, groups, k), k)
+
+    circles, pools = _pool(*(lookup(df, groups.wide, "owner", "left_semi") for df in (askers, members)), groups)
+    askers, members = (lookup(df, groups.wide, "owner", "left_anti") for df in (askers, members))
+    tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
+    # Each top joins as one more buyer of its circle's articles. What lies below it adds at most its last value.
+    circles = lookup(circles, tops.groupBy("circle").agg(F.min("units").alias("slack")), "circle")
+    scores = tally(_with_pools(askers, circles), _with_pools(members, tops), groups, k, more_keys=["is_pool"])
+
+    counted = tops.select("circle", "partner", (-F.col("units")).alias("units"), F.lit(-1).alias("buyers"))
+    rest = pools.unionByName(counted).groupBy("circle", "partner").sum("units", "buyers").toDF(*pools.columns)
+    found = lookup(lookup(scores, circles, "item", "left"), rest, ["circle", "partner"], "left").na.fill(0)
+    return _best(found.selectExpr("item", "partner", "score + units AS score", "n + buyers AS n"), k)
+
+
+def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``circle``, named after its smallest item, and the circle's ``units`` and ``buyers`` per partner."""
+    # The combined digests identify a set of buyers, whatever their order, without listing them.
+    digests = askers.groupBy("item").agg(*(F.bit_xor(bits).alias(half) for half, bits in digest("owner").items()))
+    names = digests.groupBy(*DIGEST).agg(F.min("item").alias("circle"))
+    circles = materialize(lookup(digests, names, DIGEST).select("item", "circle"))
+
+    buyers = lookup(askers, circles.where(F.col("item") == F.col("circle")), "item").select("owner", "circle")
+    bought = groups.meet(buyers, members).select("circle", F.inline(F.arrays_zip("partners", "units")))
+    pools = bought.groupBy("circle", F.col("partners").alias("partner"))
+    return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))
 
 
-def _add_pools(scores: DataFrame, circles: DataFrame, pools: DataFrame) -> DataFrame:
-    found = lookup(lookup(scores, circles, "item", "left"), pools, ["circle", "partner"], "left")
-    return found.withColumns({
-        "score": F.col("score") + F.coalesce("units", F.lit(0)),
-        "n_shared": F.col("n_shared") + F.coalesce("buyers", F.lit(0)),
-    })
+def _with_pools(of_customers: DataFrame, of_circles: DataFrame) -> DataFrame:
+    """Rows of customers and of circles together, with each circle as an owner of its own kind."""
+    of_circles = of_circles.withColumnRenamed("circle", "owner").withColumn("is_pool", F.lit(True))
+    return union_all([of_customers.withColumn("is_pool", F.lit(False)), of_circles]).na.fill(0)

@@ -34,7 +34,7 @@ def value_scores(purchases: DataFrame, grades: int = 5) -> DataFrame:
     }
     values = buyers.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
     # More than the value at this place means that at least step / grades of all buyers are worse.
-    bars = [nth_smallest(F.ceil(step * F.col("total_upto") / grades) - 1) for step in range(1, grades)]
+    bars = [nth_smallest(f"ceil({step} * total_upto / {grades}) - 1") for step in range(1, grades)]
     bars_by_measure = cumulative_counts(values, F.col("merit"), ["measure"]).groupBy("measure").agg(F.array(bars))
     found = dict(bars_by_measure.collect())
     return buyers.withColumns({

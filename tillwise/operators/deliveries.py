@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.defaults import LIST_LENGTH
 from tillwise.functions.values import nan_to_null
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.history import CUSTOMER, with_customer_key
-from tillwise.operators.joins import lookup, unseen
+from tillwise.operators.history import CUSTOMER, purchases_of
+from tillwise.operators.joins import unseen
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.recommend import personal_lists
 from tillwise.session import materialize
@@ -93,7 +93,8 @@ class CustomerStore:
         stored = self.table.read()
         version = F.struct("changed_at", "update_id")
         deciding = keep_first(nan_to_null(updates), ["customer_id"], [F.desc("changed_at"), F.desc("update_id")])
-        compared = deciding.join(stored.select("customer_id", "registered", version.alias("stored")), "customer_id", "left")
+        versions = stored.select("customer_id", "registered", version.alias("stored"))
+        compared = deciding.join(versions, "customer_id", "left")
         newer = compared.where(F.col("stored.update_id").isNull() | (version > F.col("stored")))
         self.table.upsert(newer.na.fill(False, ["registered"]).select(stored.columns), ["customer_id"])
 
@@ -104,10 +105,6 @@ class CustomerStore:
         return remaining.select("customer_id", *CUSTOMER_ATTRIBUTES.names, outcome.alias("outcome"), "update_id")
 
 
-def _delivered_customers(delivery: DataFrame) -> DataFrame:
-    return with_customer_key(delivery).select(*CUSTOMER).distinct()
-
-
 def update_companions(saved: Table, purchases: DataFrame, delivery: DataFrame, label: str) -> None:
     """Bring saved companions up to ``purchases``, which include the delivery.
 
@@ -115,8 +112,8 @@ def update_companions(saved: Table, purchases: DataFrame, delivery: DataFrame, l
     """
     if saved.has(label):
         return
-    touched = lookup(with_customer_key(purchases), _delivered_customers(delivery), CUSTOMER, "left_semi")
-    saved.upsert(companion_pairs(purchases, only=touched.select("article_id").distinct()), ["article_id"], label)
+    touched = materialize(purchases_of(purchases, delivery).select("article_id").distinct())
+    saved.upsert(companion_pairs(purchases, only=touched), ["article_id"], label)
 
 
 def companion_changes(saved: Table, label: str) -> DataFrame:
@@ -129,7 +126,7 @@ def update_personal_lists(
     saved: Table, purchases: DataFrame, delivery: DataFrame, pairs: DataFrame, label: str, k: int = LIST_LENGTH
 ) -> None:
     """Rebuild the saved lists of the customers in the delivery from ``purchases``, which include it."""
-    lists = personal_lists(purchases, pairs, k, customers=_delivered_customers(delivery))
+    lists = personal_lists(purchases_of(purchases, delivery), pairs, k)
     saved.upsert(lists.select(*CUSTOMER, "article_ids"), CUSTOMER, label)
 
 

@@ -1,32 +1,40 @@
 """Measure recommendations against purchases that they have not seen."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
-from tillwise.functions.dates import days_between
+from tillwise.functions.dates import WEEK, days_between
 from tillwise.functions.ids import pad_and_truncate
 from tillwise.functions.values import record, total
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.history import CUSTOMER, history_articles, history_lists, last_days, with_customer_key
+from tillwise.operators.history import (
+    CUSTOMER,
+    distinct_customers,
+    history_articles,
+    history_lists,
+    last_days,
+    purchases_of,
+    top_history,
+    with_customer_key,
+)
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import in_rank_order, top_k
 from tillwise.operators.popularity import popular_list, sales_order
-from tillwise.operators.recommend import fill_with_best_sellers, personal_lists
+from tillwise.operators.recommend import append_companions, fill_with_best_sellers, join_audience
 from tillwise.operators.reshaping import aggregate_to_rows, stack
 from tillwise.session import materialize
 
-WEEK = timedelta(days=7)
 SOURCES = ("history", "companion", "best_seller")
 
 
 def split_at(purchases: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The purchases before the cutoff, and the distinct ``customer_key`` and ``article_id`` bought from then on."""
     later = with_customer_key(purchases.where(F.col("t_dat") >= cutoff))
-    return purchases.where(F.col("t_dat") < cutoff), later.select(*CUSTOMER, "article_id").distinct()
+    return purchases.where(F.col("t_dat") < cutoff), materialize(later.select(*CUSTOMER, "article_id").distinct())
 
 
 def score_lists(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
@@ -53,12 +61,16 @@ def score_lists(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH, by: Se
     )
 
 
-def evaluate(purchases: DataFrame, cutoff: date, pairs: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
-    """Score the rule-based recommender on the purchases from ``cutoff`` on. Saved ``pairs`` must predate it."""
+def _companions_of(history: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One week's buyers lead to only a part of the range, so only that part is mined."""
+    return companion_pairs(purchases, only=history.select("article_id").distinct())
+
+
+def evaluate(purchases: DataFrame, cutoff: date, k: int = LIST_LENGTH, days: int = HISTORY_DAYS) -> DataFrame:
+    """Score the rule-based recommender on the purchases from ``cutoff`` on, having shown it only earlier ones."""
     training, truth = split_at(purchases, cutoff)
-    truth = materialize(truth)
-    buyers = truth.select(*CUSTOMER).distinct()
-    lists = buyers.join(personal_lists(training, pairs, k, customers=buyers), list(CUSTOMER), "left")
+    history = materialize(top_history(purchases_of(training, truth), k, days))
+    lists = join_audience(distinct_customers(truth), append_companions(history, _companions_of(history, training), k))
     return score_lists(fill_with_best_sellers(lists, training, cutoff - WEEK, k), truth, k)
 
 
@@ -77,12 +89,9 @@ def candidate_sources(history: DataFrame, pairs: DataFrame, customers: DataFrame
 def source_hits(purchases: DataFrame, cutoff: date, days: int = HISTORY_DAYS, k: int = LIST_LENGTH) -> DataFrame:
     """How many uncut candidates each source, and ``any`` of them, gives the later buyers, and how many they bought."""
     training, truth = split_at(purchases, cutoff)
-    truth = materialize(truth)
-    buyers = truth.select(*CUSTOMER).distinct()
-    recent = last_days(lookup(with_customer_key(training), buyers, CUSTOMER, "left_semi"), days)
-    history = materialize(recent.select(*CUSTOMER, "article_id").distinct())
-    pairs = companion_pairs(training, only=history.select("article_id").distinct())
-    candidates = candidate_sources(history, pairs, buyers, popular_list(training, cutoff - WEEK, k))
+    history = materialize(last_days(purchases_of(training, truth), days).select(*CUSTOMER, "article_id").distinct())
+    pairs, popular = _companions_of(history, training), popular_list(training, cutoff - WEEK, k)
+    candidates = candidate_sources(history, pairs, distinct_customers(truth), popular)
     candidates = candidates.join(truth.withColumn("bought", F.lit(True)), [*CUSTOMER, "article_id"], "left")
 
     proposes = {source: F.col(source) > 0 for source in SOURCES} | {"any": F.lit(True)}
@@ -119,6 +128,7 @@ def backtest_windows(
     known = lookup(keyed, buyers, CUSTOMER).where(F.col("t_dat") < F.col("cutoff"))
     recent = last_days(known, max(windows), by=["cutoff", *CUSTOMER]).select("*", each_window)
     history = history_articles(recent.where(F.col("diff_dat") < F.col("window_days")), by=[*setting, *CUSTOMER])
+    # The broadcast holds one list per cutoff.
     lists = (
         buyers.select("*", each_window)
         .join(history_lists(history, k, by=[*setting, *CUSTOMER]), [*setting, *CUSTOMER], "left")

@@ -77,7 +77,8 @@ def centrality(companions: DataFrame, articles: DataFrame, iterations: int = 20,
 
     def values() -> DataFrame:
         value = base + damping * F.coalesce("received", F.lit(0.0))
-        return graph.join(received, "article_id", "left").withColumn("centrality", value)
+        # Both sides are already partitioned by article, so an iteration's only shuffle is that of its sums.
+        return graph.join(received.hint("merge"), "article_id", "left").withColumn("centrality", value)
 
     for done in range(1, iterations + 1):
         sent = values().select((F.col("centrality") / F.col("all_scores")).alias("per_unit"), F.inline("links"))

@@ -22,6 +22,16 @@ def with_customer_key(df: DataFrame) -> DataFrame:
     return df if "customer_key" in df.columns else df.withColumn("customer_key", hex_suffix_key("customer_id"))
 
 
+def distinct_customers(df: DataFrame) -> DataFrame:
+    """The distinct keys of the customers in any table of customer ids or keys."""
+    return with_customer_key(df).select(*CUSTOMER).distinct()
+
+
+def purchases_of(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """All purchases, with their key, by the customers who appear in another table."""
+    return lookup(with_customer_key(purchases), distinct_customers(customers), CUSTOMER, "left_semi")
+
+
 def last_purchase_dates(purchases: DataFrame, by: Sequence[str] = CUSTOMER) -> DataFrame:
     """Each customer's latest day, ``max_dat``."""
     return purchases.groupBy(*by).agg(F.max("t_dat").alias("max_dat"))
@@ -75,6 +85,12 @@ def rank_history(purchases: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     return rank_all(history_articles(last_days(purchases, days)), CUSTOMER, history_order())
 
 
+def top_history(purchases: DataFrame, k: int, days: int = HISTORY_DAYS) -> DataFrame:
+    """The ``article_id`` and ``rank`` of the first ``k`` articles on each customer's buy-again list."""
+    ranked = top_k(history_articles(last_days(purchases, days)), CUSTOMER, history_order(), k)
+    return ranked.select(*CUSTOMER, "article_id", "rank")
+
+
 def history_lists(history: DataFrame, k: int, by: Sequence[str] = CUSTOMER) -> DataFrame:
     """The first ``k`` of each customer's ``history_articles``, as the array ``article_ids``."""
     return top_k(history, by, history_order(), k).groupBy(*by).agg(in_rank_order("article_id").alias("article_ids"))

@@ -12,12 +12,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if it finds it small, and otherwise cuts the partitions of hot keys into several tasks.
-    Two things would silently prevent that cut, and both are lifted here: a later step that could reuse the join's
-    partitioning, and a table that is still partitioned by the key, as an aggregate of ``rows`` is. The ``coalesce``
-    merges nothing; it only makes Spark forget that partitioning.
+    It silently gives that up if the table arrives partitioned by the key, as an aggregate of ``rows`` does, or if a
+    later step could reuse the join's partitioning. So both are hidden from it.
     """
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return rows.join(table.coalesce(_MORE_THAN_ANY_TABLE_HAS), keys if isinstance(keys, str) else list(keys), how)
+    on = keys if isinstance(keys, str) else list(keys)
+    return _forget_partitioning(rows.join(_forget_partitioning(table), on, how))
+
+
+def _forget_partitioning(df: DataFrame) -> DataFrame:
+    """This merges nothing and moves no row, but Spark no longer knows how the result is partitioned."""
+    return df.coalesce(_MORE_THAN_ANY_TABLE_HAS)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

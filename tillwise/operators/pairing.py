@@ -1,124 +1,187 @@
-"""Relate the articles of a customer or basket without letting a large one blow up.
+"""Relate the articles of customers or baskets without ever building the table of all their pairs.
 
-A group of ``m`` articles has ``m * m`` pairs. That is harmless for a shopper and ruinous for a trade account that buys
-the whole range, so large groups get two treatments here, both exact:
+An owner, which is a customer or a basket, links an ``item`` to a ``partner``. ``tally`` sends each owner's
+partners, packed into arrays of bounded size, to the task of each of its items. They are summed there, and only the
+sums that can reach a threshold or a top list leave the task.
 
-* Where they cannot decide on their own which pairs matter, they are not paired at all. They are only asked about the
-  pairs that other groups proposed.
-* Where they must propose pairs, they are cut into pieces of bounded size that go to different tasks.
-
-Columns are named for their roles: an ``owner`` is a customer or basket, which links an ``item`` to a ``partner``.
+That is linear for shoppers, but quadratic for a trade account that buys the whole range. Such *wide* owners are kept
+out wherever they cannot decide on their own which pairs matter, and are then asked only about the surviving pairs.
+No row is dropped and all counts are exact.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import top_k
+from tillwise.operators.pair_sums import SUMS_SCHEMA, sum_offers
 from tillwise.session import materialize, shuffle_partitions
 
-# One day's basket with more distinct articles than this counts as large.
-LARGE_BASKET = 64
-
-# The same for everything that one customer ever bought.
-LARGE_HISTORY = 1024
-
-# An item sets aside at most this many owners, since each costs a lookup per proposed pair.
+# An item sets aside at most this many wide owners, since each costs a lookup per surviving pair.
 _MAX_SET_ASIDE = 16
 
-
-def large_groups(members: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The groups with more than ``limit`` rows: their ``size`` and how many ``pieces`` of about ``limit`` they make."""
-    sizes = members.groupBy(*keys).agg(F.count("*").alias("size"))
-    return sizes.where(F.col("size") > limit).withColumn("pieces", F.ceil(F.col("size") / limit))
-
-
-def deal(members: DataFrame, keys: Sequence[str], large: DataFrame | None) -> DataFrame:
-    """Put each ``partner`` into one ``piece`` of its group. A group that is not in ``large`` has only piece 0."""
-    piece = F.pmod(F.xxhash64("partner"), F.col("pieces"))
-    return _with_pieces(members, keys, large).withColumn("piece", piece).drop("pieces")
-
-
-def meet(askers: DataFrame, dealt: DataFrame, keys: Sequence[str], large: DataFrame | None) -> DataFrame:
-    """Join each asker to all of its group in ``dealt``: a salted join with the piece as the salt."""
-    each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    salted = _with_pieces(askers, keys, large).withColumn("piece", each_piece)
-    salted = salted.repartition(shuffle_partitions(askers), *keys, "piece")
-    return salted.join(dealt.hint("merge"), [*keys, "piece"]).drop("piece", "pieces")
-
-
-def _with_pieces(df: DataFrame, keys: Sequence[str], large: DataFrame | None) -> DataFrame:
-    one = F.lit(1).cast("long")
-    if large is None:
-        return df.withColumn("pieces", one)
-    return lookup(df, large.select(*keys, "pieces"), keys, "left").withColumn("pieces", F.coalesce("pieces", one))
-
-
-def frequent_pairs(members: DataFrame, limit: int) -> DataFrame:
-    """The pairs ``item < partner`` that at least ``needed`` owners hold together, with the exact count ``n``.
-
-    ``members`` has distinct rows of ``owner``, ``item`` and ``needed``, which may differ between items. With a
-    ``day`` column, together means on the same day. It is read several times, so it should be materialized.
-
-    A pair with enough owners still has one after any ``needed - 1`` are taken away. So each item sets aside that many
-    of its owners above ``limit``, largest first, and no pair is lost.
+_UNLIMITED_SLACK = 2**62
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Where rows take another route. These values affect speed only, never the result."""
+
+    # Partners in one array; a larger group travels in several pieces.
+    piece_size: int = 1024
+    # Groups are ordinary, smallest first, while the table averages at most this many partners per row.
+    partners_per_row: int = 128
+    # An item that is offered more partners than this is crowded, and is summed in several tasks.
+    crowd: int = 1_000_000
+
+
+class Groups:
+    """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces."""
+
+    def __init__(self, members: DataFrame, keys: Sequence[str], routing: Routing):
+        self.keys = list(keys)
+        self.routing = routing
+        self.sizes = materialize(members.groupBy(*keys).agg(F.count("*").alias("size")))
+        size = F.col("size")
+        # One row per power of two.
+        bands = self.sizes.groupBy(F.ceil(F.log2(size))).agg(F.max(size), F.sum(size), F.sum(size**2)).collect()
+        self.n_rows = sum(rows for _, _, rows, _ in bands)
+
+        budget, largest, largest_ordinary = routing.partners_per_row * self.n_rows, 0, 0
+        for _, largest, _, pairs in sorted(bands):
+            budget -= pairs
+            if budget >= 0:
+                largest_ordinary = largest
+        self.wide = self.sizes.where(size > largest_ordinary) if largest > largest_ordinary else None
+        self._largest = largest
+
+    def meet(self, askers: DataFrame, members: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+        """Give each asker its group's ``partners``, and their ``units`` if any, as arrays: one row per piece.
+
+        This is a salted join with the piece as the salt, so no task gets a large group whole.
+        """
+        keys = [*self.keys, *more_keys, "piece"]
+        tasks = shuffle_partitions(askers)
+        dealt = self._with_pieces(members).withColumn("piece", F.pmod(F.xxhash64("partner"), "pieces"))
+        arrays = {"partner": "partners", "units": "units"}
+        packed = dealt.repartition(tasks, *keys).groupBy(keys)
+        packed = packed.agg(*(F.collect_list(name).alias(arrays[name]) for name in members.columns if name in arrays))
+        salted = self._with_pieces(askers).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        return salted.repartition(tasks, *keys).join(packed.hint("merge"), keys).drop("pieces")
+
+    def _with_pieces(self, df: DataFrame) -> DataFrame:
+        one = F.lit(1).cast("long")
+        if self._largest <= self.routing.piece_size:
+            return df.withColumn("pieces", one)
+        cut = self.sizes.select(*self.keys, F.ceil(F.col("size") / self.routing.piece_size).alias("pieces"))
+        found = lookup(df, cut.where(F.col("pieces") > 1), self.keys, "left")
+        return found.withColumn("pieces", F.coalesce("pieces", one))
+
+
+def tally(
+    askers: DataFrame, members: DataFrame, groups: Groups, k: int | None = None, more_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``item`` of the askers and other ``partner`` in their groups: summed units as ``score``, owners as ``n``.
+
+    Only those pairs come back whose score reaches the asker's ``needed`` and the item's best ``k``, ties to the
+    smallest partner. An asker's ``slack`` says how much may yet be added to any score of its item, and counts
+    towards both. These two columns and the members' ``units`` are optional. If ``day`` is among the groups' keys,
+    the other keys are the owner, who counts once however many days link a pair.
+    """
+    askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
+    crowded = _crowded_items(askers, groups)
+    if crowded is not None:
+        slack = F.when(F.col("shares").isNull(), F.col("slack")).otherwise(_UNLIMITED_SLACK)
+        askers = lookup(askers, crowded, "item", "left").withColumn("slack", slack)
+
+    offers = groups.meet(askers, members.withColumn("partner", F.col("partner").cast("long")), more_keys)
+    offers = offers.withColumn("item", F.col("item").cast("long"))
+    # An owner with several days must stay in one task to count once; otherwise even its pieces may part.
+    owner = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
+    share = [] if crowded is None else [F.pmod(F.xxhash64(*(owner or [*groups.keys, "piece"])), "shares")]
+    payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
+    gathered = offers.repartition(shuffle_partitions(offers), "item", *share).select("item", *owner, *payload)
+    sums = gathered.sortWithinPartitions("item", *owner).mapInArrow(partial(sum_offers, k=k, once_per=owner), SUMS_SCHEMA)
+    if crowded is not None:
+        sums = sums.groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    return sums
+
+
+def _crowded_items(askers: DataFrame, groups: Groups) -> DataFrame | None:
+    """The items that are too much for one task, with the number of ``shares`` to split them into."""
+    crowd = groups.routing.crowd
+    if groups.n_rows <= crowd:
+        return None
+    offered = lookup(askers, groups.sizes, groups.keys).groupBy("item")
+    crowded = materialize(offered.agg(F.ceil(F.sum("size") / crowd).alias("shares")).where(F.col("shares") > 1))
+    return None if crowded.isEmpty() else crowded
+
+
+def frequent_pairs(members: DataFrame, owner: Sequence[str], routing: Routing) -> DataFrame:
+    """The pairs of ``item`` and ``partner`` that at least the item's ``needed`` owners hold together, with count ``n``.
+
+    ``members`` has distinct rows of the ``owner`` columns, ``item`` and ``needed``. With a ``day`` column, together
+    means on the same day. It is read several times, so it should be materialized.
+
+    A pair with enough owners still has one after any ``needed - 1`` are taken away. So each item can set aside that
+    many wide owners, and no pair is lost.
     """
     targets = members.drop("needed").withColumnRenamed("item", "partner")
-    sources = members.withColumn("spare", F.col("needed") - 1).drop("needed")
-    pairs = _count_links(sources, targets, limit, ascending=True, seeds=0)
-    return pairs.where(F.col("n") > F.col("spare")).select("item", "partner", "n")
+    return _count_links(members.withColumn("spare", F.col("needed") - 1), targets, owner, None, routing)
 
 
-def strongest_links(sources: DataFrame, targets: DataFrame, k: int, limit: int) -> DataFrame:
+def strongest_links(
+    sources: DataFrame, targets: DataFrame, owner: Sequence[str], k: int, routing: Routing
+) -> DataFrame:
     """For each item, the ``k`` other partners that most owners link it to, with ``n`` and ``rank``.
 
     An owner links an item in ``sources`` to a partner in ``targets`` if they share a ``day``. Ties go to the smallest
-    partner. Each item sets aside its largest owner above ``limit``. A partner known only to that owner has a count of
-    1, so only the smallest ``k`` of those can win, and these are proposed along with the other owners' pairs.
-    """
-    links = _count_links(sources.withColumn("spare", F.lit(1)), targets, limit, ascending=False, seeds=k + 1)
-    return top_k(links.select("item", "partner", "n"), ["item"], [F.desc("n"), "partner"], k)
-
-
-def _count_links(sources: DataFrame, targets: DataFrame, limit: int, ascending: bool, seeds: int) -> DataFrame:
-    """Exact owner counts of the proposed pairs, where each item sets aside up to ``spare`` large owners.
-
-    Owners that are set aside propose only their ``seeds`` smallest partners.
+    partner. Each item sets aside its widest owner. A partner known only to that owner has a count of 1, so only the
+    smallest ``k`` of those can win, and these are proposed along with the other owners' pairs.
     """
-    by_day = "day" in sources.columns
-    group = ["owner", "day"] if by_day else ["owner"]
-    pair = ["item", "spare", "partner"]
-    wanted = F.col("item") < F.col("partner") if ascending else F.col("item") != F.col("partner")
-
-    def count(askers: DataFrame, large: DataFrame | None) -> DataFrame:
-        links = meet(askers, deal(targets, group, large), group, large).where(wanted)
-        return links.groupBy(pair).agg((F.count_distinct("owner") if by_day else F.count("*")).alias("n"))
-
-    large = materialize(large_groups(targets, group, limit))
-    if large.isEmpty():
-        return count(sources, None)
-
-    large_owners = large.groupBy("owner").agg(F.sum("size").alias("size"))
-    day = F.col("day") if by_day else F.lit(0)
-    held = lookup(sources, large_owners, "owner").groupBy("item", "spare", "owner", "size")
-    held = held.agg(F.collect_list(day).alias("item_days"))
-    aside = top_k(held, ["item"], [F.desc("size"), "owner"], _MAX_SET_ASIDE).where(F.col("rank") <= F.col("spare"))
-    aside = materialize(aside.select("item", "owner", "item_days"))
-
-    proposed = count(sources.join(aside, ["owner", "item"], "left_anti"), large)
-    if seeds:
-        smallest = top_k(lookup(targets, large_owners, "owner", "left_semi"), group, ["partner"], seeds)
-        seeded = lookup(sources.join(aside, ["owner", "item"], "left_semi"), smallest, group).where(wanted)
-        proposed = proposed.unionByName(seeded.select(*pair, F.lit(0).alias("n")))
-        proposed = proposed.groupBy(pair).agg(F.sum("n").alias("n"))
-
-    to_ask = aside.groupBy("item").agg(F.collect_list(F.struct("owner", "item_days")).alias("to_ask"))
-    proposed = lookup(proposed, to_ask, "item", "left")
-    if not seeds:
-        proposed = proposed.where(F.col("n") + F.coalesce(F.array_size("to_ask"), F.lit(0)) > F.col("spare"))
-    answers = lookup(targets, large_owners, "owner", "left_semi").groupBy("owner", "partner")
-    answers = answers.agg(F.collect_list(day).alias("partner_days"))
-    asked = lookup(proposed.select(*pair, "n", F.inline_outer("to_ask")), answers, ["owner", "partner"], "left")
-    return asked.groupBy(pair).agg((F.max("n") + F.count_if(F.arrays_overlap("item_days", "partner_days"))).alias("n"))
+    links = _count_links(sources.withColumns({"needed": F.lit(1), "spare": F.lit(1)}), targets, owner, k, routing)
+    return top_k(links, ["item"], [F.desc("n"), "partner"], k)
+
+
+def _count_links(
+    sources: DataFrame, targets: DataFrame, owner: Sequence[str], k: int | None, routing: Routing
+) -> DataFrame:
+    """``tally`` of owners, where each item sets aside up to ``spare`` wide ones and asks them afterwards."""
+    groups = Groups(targets, [*owner, "day"] if "day" in targets.columns else owner, routing)
+    if groups.wide is None:
+        return tally(sources, targets, groups, k).drop("score")
+
+    wide_owners = groups.wide.groupBy(*owner).agg(F.sum("size").alias("size"))
+    held = lookup(sources, wide_owners, owner).groupBy("item", "needed", "spare", *owner, "size")
+    widest = top_k(held.agg(_days(sources)), ["item"], [F.desc("size"), *owner], _MAX_SET_ASIDE)
+    aside = materialize(widest.where(F.col("rank") <= F.col("spare")).select("item", "needed", *owner, "days"))
+    wide_targets = materialize(lookup(targets, wide_owners, owner, "left_semi"))
+
+    slacks = aside.groupBy("item").agg(F.count("*").alias("slack"))
+    askers = lookup(sources.join(aside, [*owner, "item"], "left_anti"), slacks, "item", "left").na.fill(0, ["slack"])
+    proposed = tally(askers, targets, groups, k).drop("score")
+    if k:
+        smallest = top_k(wide_targets, groups.keys, ["partner"], k + 1)
+        seeded = lookup(aside.withColumn("day", F.explode("days")), smallest, groups.keys)
+        seeded = seeded.where(F.col("item") != F.col("partner")).select("item", "partner", F.lit(0).alias("n"))
+        proposed = proposed.unionByName(seeded).groupBy("item", "partner").agg(F.sum("n").alias("n"))
+    return _ask(proposed, aside, wide_targets, owner)
+
+
+def _days(rows: DataFrame) -> Column:
+    """An aggregate that lists one owner's days with one article, of which the calendar allows only so many."""
+    return F.collect_list("day" if "day" in rows.columns else F.lit(0)).alias("days")
+
+
+def _ask(proposed: DataFrame, aside: DataFrame, wide_targets: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Add to each proposed pair's count those of the item's set-aside owners who link it too."""
+    to_ask = aside.groupBy("item", "needed").agg(F.collect_list(F.struct(*owner, "days")).alias("to_ask"))
+    questions = lookup(proposed, to_ask, "item", "left").select(*proposed.columns, "needed", F.inline_outer("to_ask"))
+    answers = wide_targets.groupBy(*owner, "partner").agg(_days(wide_targets).alias("partner_days"))
+    counted = lookup(questions, answers, [*owner, "partner"], "left").groupBy("item", "partner", "needed")
+    counted = counted.agg((F.max("n") + F.count_if(F.arrays_overlap("days", "partner_days"))).alias("n"))
+    return counted.where(F.col("n") >= F.coalesce("needed", F.lit(0))).drop("needed")

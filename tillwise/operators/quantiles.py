@@ -20,18 +20,18 @@ def cumulative_counts(df: DataFrame, value: Column, by: Sequence[str] = ()) -> D
     return running_total(counts, by, ["value"], {"upto": "n"})
 
 
-def nth_smallest(place: Column) -> Column:
-    """An aggregate over ``cumulative_counts``: the value at a place, counted from 0, in sorted order."""
-    return F.min(F.when(F.col("upto") > place, F.col("value")))
+def nth_smallest(place: str) -> Column:
+    """An aggregate over ``cumulative_counts``: the value at a place, given in SQL and counted from 0."""
+    return F.expr(f"min(if(upto > {place}, value, NULL))")
 
 
 def quantile(prob: float) -> Column:
     """An aggregate over ``cumulative_counts``: the value interpolated at place ``prob * (n - 1)``."""
     if not 0 <= prob <= 1:
         raise ValueError(f"A probability lies between 0 and 1, unlike {prob}")
-    place = (F.col("total_upto") - 1) * float(prob)
-    below, above = nth_smallest(F.floor(place)), nth_smallest(F.ceil(place))
-    return below + (above - below) * F.max(place - F.floor(place))
+    place = f"(total_upto - 1) * {float(prob)!r}D"
+    below, above = nth_smallest(f"floor({place})"), nth_smallest(f"ceil({place})")
+    return below + (above - below) * F.expr(f"max({place} % 1)")
 
 
 class Distribution:

@@ -1,6 +1,8 @@
 """The rule-based recommender: recent purchases first, then their companions, then the best sellers."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,21 @@ from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
 from tillwise.functions.ids import article_token, list_text, pad_and_truncate
 from tillwise.operators.cleaning import filter_not_null
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.history import CUSTOMER, history_articles, history_order, last_days, with_customer_key
+from tillwise.operators.history import (
+    CUSTOMER,
+    history_articles,
+    history_order,
+    last_days,
+    top_history,
+    with_customer_key,
+)
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import in_rank_order, keep_first, rank_all, top_k
+from tillwise.operators.ordering import in_rank_order, keep_first, rank_all
 from tillwise.operators.popularity import popular_list
-from tillwise.session import materialize
+from tillwise.session import materialize, side_by_side
+
+# Companion pairs, or a function that mines or loads them for the purchases it is given.
+Pairs = DataFrame | Callable[[DataFrame], DataFrame]
 
 _TOKENS_PER_CHUNK = 10_000
 
@@ -35,9 +47,15 @@ def union_candidates(history: DataFrame, companions: DataFrame) -> DataFrame:
     return ranked.select(*CUSTOMER, "article_id", "tier", "rank")
 
 
-def personal_candidates(purchases: DataFrame, pairs: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+def _compute_both(history: DataFrame, pairs: Pairs, purchases: DataFrame) -> list[DataFrame]:
+    """History doesn't depend on the companions, so it needn't wait for them."""
+    get_pairs = partial(pairs, purchases) if callable(pairs) else lambda: pairs
+    return side_by_side(history.sparkSession, [partial(materialize, history), get_pairs])
+
+
+def personal_candidates(purchases: DataFrame, pairs: Pairs = companion_pairs, days: int = HISTORY_DAYS) -> DataFrame:
     """Each buyer's uncut candidates, with ``tier`` and ``rank``."""
-    history = materialize(history_articles(last_days(with_customer_key(purchases), days)))
+    history, pairs = _compute_both(history_articles(last_days(with_customer_key(purchases), days)), pairs, purchases)
     led_to = filter_not_null(lookup_companions(history, pairs), "companion_id")
     return union_candidates(history, led_to.drop("article_id").withColumnRenamed("companion_id", "article_id"))
 
@@ -53,27 +71,11 @@ def concat_predictions(candidates: DataFrame) -> DataFrame:
     return whole.agg(F.array_join(in_rank_order("text"), " ").alias("prediction"))
 
 
-def personal_lists(
-    purchases: DataFrame,
-    pairs: DataFrame | None = None,
-    k: int = LIST_LENGTH,
-    days: int = HISTORY_DAYS,
-    customers: DataFrame | None = None,
-) -> DataFrame:
-    """Each buyer's first ``k`` candidates as ``article_ids``, of which the first ``n_history`` are their own.
-
-    ``customers`` holds the distinct keys for which a list is wanted; by default all. Without saved ``pairs``, just
-    the companions that can appear in these lists are mined, from everyone's purchases.
+def append_companions(history: DataFrame, pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Turn ``top_history`` into each buyer's first ``k`` ``article_ids``, of which ``n_history`` are their own.
 
-    Cutting the history to ``k`` first loses nothing: a longer one leaves no room for companions.
+    Cutting the history to ``k`` beforehand loses nothing: a longer one leaves no room for companions.
     """
-    keyed = with_customer_key(purchases)
-    if customers is not None:
-        keyed = lookup(keyed, customers, CUSTOMER, "left_semi")
-    history = top_k(history_articles(last_days(keyed, days)), CUSTOMER, history_order(), k)
-    if pairs is None:
-        history = materialize(history)
-        pairs = companion_pairs(purchases, only=history.select("article_id").distinct())
     lists = lookup_companions(history, pairs).groupBy(*CUSTOMER).agg(
         in_rank_order(F.struct("article_id", "companion_id")).alias("history")
     )
@@ -81,6 +83,16 @@ def personal_lists(
     return lists.select(*CUSTOMER, F.slice(candidates, 1, k).alias("article_ids"), F.size("history").alias("n_history"))
 
 
+def personal_lists(
+    purchases: DataFrame, pairs: Pairs = companion_pairs, k: int = LIST_LENGTH, days: int = HISTORY_DAYS
+) -> DataFrame:
+    """``append_companions`` for every buyer in the purchases."""
+    history = top_history(with_customer_key(purchases), k, days)
+    if callable(pairs):
+        history, pairs = _compute_both(history, pairs, purchases)
+    return append_companions(history, pairs, k)
+
+
 def join_audience(audience: DataFrame, lists: DataFrame) -> DataFrame:
     """Give every audience row its customer's key and list; a null list for a customer who never bought."""
     return lookup(with_customer_key(audience), lists, CUSTOMER, "left")
@@ -97,7 +109,7 @@ def fill_with_best_sellers(
 def recommend(
     purchases: DataFrame,
     audience: DataFrame,
-    pairs: DataFrame | None = None,
+    pairs: Pairs = companion_pairs,
     k: int = LIST_LENGTH,
     days: int = HISTORY_DAYS,
     since: date | None = None,

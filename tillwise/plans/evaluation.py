@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import LAST_WEEK_START
+from tillwise.functions.dates import WEEK
 from tillwise.operators import evaluation
 from tillwise.sources.tables import read_table
 
@@ -26,5 +27,5 @@ def backtest_history_windows(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_START, weeks: int = 4
 ) -> DataFrame:
     """Mean average precision of several history lengths on each of the last weeks, to choose among them."""
-    cutoffs = [cutoff - back * evaluation.WEEK for back in range(weeks)]
+    cutoffs = [cutoff - back * WEEK for back in range(weeks)]
     return evaluation.backtest_windows(read_table(spark, data_dir, "purchases"), cutoffs, BACKTEST_WINDOWS)

@@ -1,5 +1,7 @@
 """First studies of the raw tables: what they hold and what they lack."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tillwise.operators.cleaning import FLAG_DEFAULTS, fill_defaults
 from tillwise.operators.customers import with_units
 from tillwise.operators.outliers import QUARTILES, WIDE, count_outliers
 from tillwise.operators.quantiles import Distribution
-from tillwise.operators.reshaping import stack, union_all
-from tillwise.session import work_folder
+from tillwise.operators.reshaping import union_all
+from tillwise.session import side_by_side, work_folder
 from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
 
@@ -32,12 +34,13 @@ def profile_tables(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Each table's first and last rows are stored as ``NAME_head_tail``.
     """
     folder = work_folder(spark, work_dir)
-    profiles = {}
-    for name in ("articles", "customers", "purchases"):
+
+    def profile(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
         Table(spark, f"{folder}/{name}_head_tail").replace(ordering.head_tail(table))
-        profiles[name] = profiling.profile_table(table.drop("seq"))
-    return stack(profiles, "table_name")
+        return profiling.profile_table(table.drop("seq")).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(side_by_side(spark, [partial(profile, name) for name in ("articles", "customers", "purchases")]))
 
 
 def explore_articles(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

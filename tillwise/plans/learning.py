@@ -19,9 +19,7 @@ def learned_recommendations(spark: SparkSession, data_dir: str, cutoff: date = L
 
 def learned_candidate_ranking(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_START) -> DataFrame:
     """History, companions and best sellers ordered by a learned chance of being bought in the coming week."""
-    purchases = read_table(spark, data_dir, "purchases")
-    model = ranking.train_ranker(purchases, cutoff)
-    return ranking.rank_candidates(ranking.candidate_features(purchases, cutoff), model)
+    return ranking.rank_candidates(read_table(spark, data_dir, "purchases"), cutoff)
 
 
 def learned_article_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def recommend_submission(
     Companions saved for this input are reused, so a restart skips the mining.
     """
     purchases, audience = read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "audience")
-    pairs = SavedPairs(spark, data_dir, work_dir).load_or_mine(purchases)
+    pairs = SavedPairs(spark, data_dir, work_dir).load_or_mine
     lists = recommend.recommend(checked_purchases(purchases), audience, pairs, k, days, since)
     predictions = materialize(lists.select("seq", "customer_id", "prediction"))
     write_submission(predictions, f"{work_folder(spark, work_dir)}/submission")
@@ -41,7 +41,7 @@ def personal_candidates(spark: SparkSession, data_dir: str, work_dir: str | None
     The same lists are stored as one text per customer in ``candidate_texts``.
     """
     purchases = read_table(spark, data_dir, "purchases")
-    candidates = recommend.personal_candidates(purchases, SavedPairs(spark, data_dir, work_dir).load_or_mine(purchases))
+    candidates = recommend.personal_candidates(purchases, SavedPairs(spark, data_dir, work_dir).load_or_mine)
     Table(spark, f"{work_folder(spark, work_dir)}/candidate_texts").replace(recommend.concat_predictions(candidates))
     return candidates
 

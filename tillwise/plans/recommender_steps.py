@@ -76,7 +76,7 @@ def lookup_companions(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def union_candidates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """How many candidates each customer has from their history, and how many companions add to these."""
-    candidates = rules.personal_candidates(_keyed(spark, data_dir), load_pairs(spark, data_dir, work_dir))
+    candidates = rules.personal_candidates(_keyed(spark, data_dir), SavedPairs(spark, data_dir, work_dir).load_or_mine)
     return candidates.groupBy("customer_key").agg(
         F.count_if(F.col("tier") == 1).alias("n_history"), F.count_if(F.col("tier") == 2).alias("n_companions")
     )
@@ -84,13 +84,13 @@ def union_candidates(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def concat_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each buyer's uncut candidates as one text."""
-    pairs = load_pairs(spark, data_dir, work_dir)
+    pairs = SavedPairs(spark, data_dir, work_dir).load_or_mine
     return rules.concat_predictions(rules.personal_candidates(_keyed(spark, data_dir), pairs))
 
 
 def join_audience(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every audience row's personal list before best sellers are added; empty for those who never bought."""
-    lists = rules.personal_lists(_keyed(spark, data_dir), load_pairs(spark, data_dir, work_dir))
+    lists = rules.personal_lists(_keyed(spark, data_dir), SavedPairs(spark, data_dir, work_dir).load_or_mine)
     prediction = F.coalesce(ids.list_text("article_ids"), F.lit("")).alias("prediction")
     return rules.join_audience(read_table(spark, data_dir, "audience"), lists).select("seq", "customer_id", prediction)
 

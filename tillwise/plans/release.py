@@ -4,25 +4,26 @@ Every stage leaves a table labelled with the release's name. A restarted release
 the earlier submission stays current until the new one is complete.
 """
 
-import hashlib
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import LAST_WEEK_START
+from tillwise.functions.dates import WEEK
 from tillwise.functions.ids import list_text
 from tillwise.models import ranking
 from tillwise.models.linear import LinearModel
 from tillwise.operators import cleaning, recommend
 from tillwise.operators.companions import companion_pairs
 from tillwise.operators.deliveries import CustomerStore, update_companions
-from tillwise.operators.evaluation import WEEK, score_lists, split_at
-from tillwise.operators.history import CUSTOMER, with_customer_key
+from tillwise.operators.evaluation import score_lists, split_at
+from tillwise.operators.history import distinct_customers, purchases_of
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.reshaping import stack
-from tillwise.session import materialize, work_folder
+from tillwise.session import side_by_side, work_folder
 from tillwise.sources import feeds, files
 from tillwise.sources.outputs import write_submission
 from tillwise.sources.schemas import SCHEMAS
@@ -32,8 +33,32 @@ from tillwise.sources.tables import read_table, table_path
 RULES, LEARNED = "rules", "learned"
 
 
+def weekly_release(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Ingest, merge, clean, refresh companions, retrain, compare with the rules and publish the better lists.
+
+    The result has every audience row's ``prediction``, the ``recommender`` that made it and both recommenders' mean
+    average precision on the latest week. A release is named after its input files unless ``name`` is given, so the
+    same input resumes and a new one starts the next release.
+    """
+    name = name or files.fingerprint(spark, *(table_path(spark, data_dir, table) for table in SCHEMAS))
+    release = Release(spark, data_dir, work_folder(spark, work_dir), name)
+    purchases, _, _ = side_by_side(spark, [release.purchases, release.articles, release.customers])
+
+    (last_day,) = purchases.agg(F.max("t_dat")).first()
+    week = last_day - timedelta(days=6) if last_day else LAST_WEEK_START
+    (earlier_pairs, pairs), ranker = side_by_side(
+        spark, [partial(release.companions, purchases, week), partial(release.ranker, purchases, week)]
+    )
+    map12 = release.comparison(purchases, week, earlier_pairs, ranker)
+    lists = release.lists(purchases, week + WEEK, pairs, ranker, map12)
+    write_submission(lists, f"{release.folder}/submission", name)
+    return lists
+
+
 class Release:
-    """The stages of one release. Each method returns its stage's table, running earlier stages as it needs them."""
+    """The stages of one release. Each does its work only if its table lacks this release's label."""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, name: str):
         self.spark = spark
@@ -60,105 +85,81 @@ class Release:
         def build() -> DataFrame:
             store = CustomerStore(self.spark, f"{self.folder}/current_customers")
             store.register(keep_first(self._with_feed("customers", "customer_feed"), ["customer_id"], [F.desc("seq")]))
-            store.apply(read_table(self.spark, self.data_dir, "customer_updates"))
+            store.apply(self._input("customer_updates"))
             return cleaning.clean_customers(store.read())
 
         return self._stage("customers", build)
 
-    def trial_companions(self, held_out_from: date) -> DataFrame:
-        """The companions as they were before the held-out week, for a fair comparison."""
-        earlier, _ = split_at(self.purchases(), held_out_from)
-        return self._stage("trial_companions", lambda: companion_pairs(earlier))
-
-    def companions(self, held_out_from: date) -> DataFrame:
-        """The trial companions refreshed with the held-out week."""
-        purchases = self.purchases()
-        saved = Table(self.spark, f"{self.folder}/release/companions")
-        saved.replace(self.trial_companions(held_out_from), f"{self.name}.trial")
-        update_companions(saved, purchases, cleaning.filter_since(purchases, held_out_from), self.name)
-        return saved.read()
-
-    def ranker(self, held_out_from: date) -> LinearModel:
-        """The candidate ranker, retrained without the held-out week."""
-        weights = self._stage("ranker", lambda: ranking.train_ranker(self.purchases(), held_out_from).to_table(self.spark))
+    def companions(self, purchases: DataFrame, week: date) -> tuple[DataFrame, DataFrame]:
+        """The companions from before the latest week, which keep the comparison fair, and those refreshed with it."""
+        earlier = self._stage("earlier_companions", lambda: companion_pairs(purchases.where(F.col("t_dat") < week)))
+        refreshed = self._table("companions")
+        refreshed.replace(earlier, f"{self.name}.earlier")
+        update_companions(refreshed, purchases, cleaning.filter_since(purchases, week), self.name)
+        return earlier, refreshed.read()
+
+    def ranker(self, purchases: DataFrame, week: date) -> LinearModel:
+        """The candidate ranker, retrained without the latest week."""
+        weights = self._stage("ranker", lambda: ranking.train_ranker(purchases, week).to_table(self.spark))
         return LinearModel.from_table(weights)
 
-    def comparison(self, held_out_from: date) -> DataFrame:
-        """The scores of both recommenders on the held-out week."""
+    def comparison(self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: LinearModel) -> dict[str, float]:
+        """Each recommender's mean average precision on the latest week; 0 if nobody bought."""
 
         def build() -> DataFrame:
-            earlier, truth = split_at(self.purchases(), held_out_from)
-            truth = materialize(truth)
-            buyers, pairs = truth.select(*CUSTOMER).distinct(), self.trial_companions(held_out_from)
-            scores = {}
-            for recommender, ranker in ((RULES, None), (LEARNED, self.ranker(held_out_from))):
-                scores[recommender] = score_lists(_lists(earlier, buyers, pairs, held_out_from, ranker), truth)
+            earlier, truth = split_at(purchases, week)
+            lists = partial(_lists, earlier, distinct_customers(truth), pairs, week)
+            scores = {RULES: score_lists(lists(None), truth), LEARNED: score_lists(lists(ranker), truth)}
             return stack(scores, "recommender")
 
-        return self._stage("comparison", build)
+        return {row.recommender: row.map12 or 0.0 for row in self._stage("comparison", build).collect()}
 
-    def lists(self) -> DataFrame:
+    def lists(
+        self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: LinearModel, map12: dict[str, float]
+    ) -> DataFrame:
         """The audience's lists for the coming week, from the learned ranker only if it beat the rules."""
+        winner = LEARNED if map12[LEARNED] > map12[RULES] else RULES
 
         def build() -> DataFrame:
-            purchases = self.purchases()
-            (last_day,) = purchases.agg(F.max("t_dat")).first()
-            held_out_from = last_day - timedelta(days=6) if last_day else LAST_WEEK_START
-            map12 = dict(self.comparison(held_out_from).select("recommender", "map12").collect())
-            winner = LEARNED if (map12[LEARNED] or 0) > (map12[RULES] or 0) else RULES
-            ranker = self.ranker(held_out_from) if winner == LEARNED else None
-            audience = read_table(self.spark, self.data_dir, "audience")
-            return _lists(purchases, audience, self.companions(held_out_from), held_out_from + WEEK, ranker).select(
+            lists = _lists(purchases, self._input("audience"), pairs, week, ranker if winner == LEARNED else None)
+            return lists.select(
                 "seq",
                 "customer_id",
                 list_text("article_ids").alias("prediction"),
                 F.lit(winner).alias("recommender"),
-                *(F.lit(map12[name]).cast("double").alias(f"{name}_map12") for name in (RULES, LEARNED)),
+                *(F.lit(map12[name]).alias(f"{name}_map12") for name in (RULES, LEARNED)),
             )
 
         return self._stage("lists", build)
 
-    def publish(self) -> DataFrame:
-        """Run whatever is left, and write the lists as the ``submission``."""
-        self.articles()
-        self.customers()
-        lists = self.lists()
-        write_submission(lists, f"{self.folder}/submission", self.name)
-        return lists
+    def _input(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def _table(self, stage: str) -> Table:
+        return Table(self.spark, f"{self.folder}/release/{stage}")
 
     def _stage(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = Table(self.spark, f"{self.folder}/release/{stage}")
+        table = self._table(stage)
         if not table.has(self.name):
             table.replace(build(), self.name)
         return table.read()
 
     def _with_feed(self, name: str, feed: str) -> DataFrame:
         """A table followed, in ``seq`` order, by all records accepted from its feed in this and earlier releases."""
-        table = read_table(self.spark, self.data_dir, name)
-        records = feeds.ingest(read_table(self.spark, self.data_dir, feed), feeds.FORMATS[feed], f"{self.folder}/{feed}")
+        table = self._input(name)
+        records = feeds.ingest(self._input(feed), feeds.FORMATS[feed], f"{self.folder}/{feed}")
         next_seq = table.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
-        seq = next_seq + F.col("record_id") - records.agg(F.min("record_id")).scalar()
+        seq = next_seq + (F.col("record_id") - records.agg(F.min("record_id")).scalar())
         return table.unionByName(records.where(F.col("problem").isNull()).withColumn("seq", seq).select(table.columns))
 
 
-def _lists(purchases: DataFrame, audience: DataFrame, pairs: DataFrame, day: date, ranker: LinearModel | None) -> DataFrame:
-    """The audience's ``article_ids`` for the week from ``day``: in the ranker's order, or without one by the rules."""
-    customers = with_customer_key(audience).select(*CUSTOMER).distinct()
+def _lists(
+    purchases: DataFrame, audience: DataFrame, pairs: DataFrame, week: date, ranker: LinearModel | None
+) -> DataFrame:
+    """The audience's ``article_ids`` for a week: in the ranker's order, or without one by the rules."""
     if ranker is None:
-        personal = recommend.personal_lists(purchases, pairs, customers=customers)
+        personal = recommend.personal_lists(purchases_of(purchases, audience), pairs)
     else:
-        personal = ranking.ranked_lists(ranking.candidate_features(purchases, day, pairs, customers), ranker)
+        personal = ranking.ranked_lists(ranking.candidate_features(purchases, week, pairs, audience), ranker)
     lists = recommend.join_audience(audience, personal)
-    return recommend.fill_with_best_sellers(lists, purchases, day - WEEK, distinct=ranker is not None)
-
-
-def weekly_release(spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None) -> DataFrame:
-    """Ingest, merge, clean, refresh companions, retrain, compare with the rules and publish the better lists.
-
-    A release is named after its input files unless ``name`` is given, so the same input resumes and a new one starts
-    the next release.
-    """
-    if name is None:
-        digests = [files.fingerprint(spark, table_path(spark, data_dir, table)) for table in SCHEMAS]
-        name = hashlib.sha256("".join(digests).encode()).hexdigest()[:16]
-    return Release(spark, data_dir, work_folder(spark, work_dir), name).publish()
+    return recommend.fill_with_best_sellers(lists, purchases, week - WEEK, distinct=ranker is not None)

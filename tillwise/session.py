@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -51,6 +55,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run independent steps at once, so that each can use the executors that the others leave idle."""
+    shared_folder(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's shuffle width, for steps that grow their input and so must not be merged into fewer tasks."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

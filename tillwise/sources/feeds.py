@@ -88,20 +88,16 @@ FORMATS = {"purchase_feed": PURCHASE_RECORD, "customer_feed": CUSTOMER_RECORD, "
 
 def parse_records(feed: DataFrame, record: RecordFormat) -> DataFrame:
     """Add ``problem`` and the typed fields to each feed row. A rejected record has nulls in all its fields."""
-    split = feed.select(*FEED.names, try_split_record(F.col("csv_text")).alias("_fields"))
-    texts = split.withColumns(
-        {f"_{name}": null_if_token(unquote(F.get("_fields", place))) for place, name in enumerate(record.names)}
-    )
-    typed = texts.withColumns({name: record.parse(name, F.col(f"_{name}")) for name in record.names})
+    fields = F.transform(try_split_record(F.col("csv_text")), lambda text: null_if_token(unquote(text)))
+    texts = {name: F.get("fields", place) for place, name in enumerate(record.names)}
+    typed = feed.withColumn("fields", fields).withColumns({name: record.parse(name, texts[name]) for name in texts})
 
-    problem = F.when(~F.array_size("_fields").eqNullSafe(len(record.names)), "shape")
+    problem = F.when(~F.array_size("fields").eqNullSafe(len(texts)), "shape")
     for name, label in record.problems.items():
-        expected = F.col(f"_{name}").isNotNull() if record.table[name].nullable else F.lit(True)
-        problem = problem.when(expected & F.col(name).isNull(), label)
-    accepted = F.col("problem").isNull()
-    return typed.withColumn("problem", problem).select(
-        *FEED.names, "problem", *(F.when(accepted, F.col(name)).alias(name) for name in record.names)
-    )
+        unread = F.col(name).isNull()
+        problem = problem.when(unread & texts[name].isNotNull() if record.table[name].nullable else unread, label)
+    values = F.when(F.col("problem").isNull(), F.struct(record.names))
+    return typed.withColumn("problem", problem).withColumn("values", values).select(*FEED.names, "problem", "values.*")
 
 
 def ingest(feed: DataFrame, record: RecordFormat, folder: str) -> DataFrame:

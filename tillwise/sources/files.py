@@ -1,8 +1,7 @@
 """The few file operations that DataFrames lack, through Hadoop so that they work on any cluster storage."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,12 +46,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and change times of the files at a path. No data is read."""
-    storage, location = _locate(spark, path)
-    listing = storage.listFiles(location, True)
-    entries = []
-    while listing.hasNext():
-        status = listing.next()
-        entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:32]
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and change times of the data files at the paths. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.format_string("%d-%016x", F.count("*"), F.coalesce(digest, F.lit(0)))).first()[0]
