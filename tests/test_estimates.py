@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 
@@ -25,7 +26,7 @@ def test_quantiles_are_real_prices_near_the_right_rank(spark, shop):
         WHERE price IS NOT NULL GROUP BY ROLLUP (strftime(t_dat, '%Y-%m')) HAVING count(*) > 0
     """))
     rows = estimates.approx_price_quantiles(spark, shop).collect()
-    assert sorted(row[:2] for row in rows) == [(period, step) for period in sorted(prices) for step in (1, 25, 50, 75, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(prices, (1, 25, 50, 75, 99)))
     for period, percent, n, quantile in rows:
         assert n == len(prices[period]) and quantile in prices[period]
         assert bisect_left(prices[period], quantile) <= (percent / 100 + 0.005) * n

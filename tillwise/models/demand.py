@@ -32,7 +32,9 @@ def demand_forecast(purchases: DataFrame, cutoff: date) -> DataFrame:
         return total(F.when(lag.between(first, last), F.col(measure)))
 
     features = {
-        f"{measure}_{first}_{last}": sold(measure, first, last) for measure in ("units", "orders") for first, last in _LAGS
+        f"{measure}_{first}_{last}": sold(measure, first, last)
+        for measure in ("units", "orders")
+        for first, last in _LAGS
     }
     cases = materialize(
         weekly.withColumn("target_week", F.explode(F.sequence(F.lit(-_TRAINING_WEEKS), F.lit(0))))

@@ -4,9 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +54,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, ridge
     data, n, low, high = _prepare(examples, features, label)
     if low == high:
         return LinearModel(math.log(n + 1) * (1 if high else -1), {})
-    return _weights_of(LogisticRegression(regParam=ridge / n, maxIter=40, tol=1e-4).fit(data), features)
+    # With this few features, Newton steps need a fifth of the passes over the data that gradient methods do.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=ridge / n, tol=0.05)
+    return _weights_of(estimator.fit(data), features)
 
 
 def _prepare(examples: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int, float, float]:

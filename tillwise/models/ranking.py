@@ -37,8 +37,9 @@ def candidate_features(
     result to those who appear in it.
     """
     past = with_customer_key(purchases.where(F.col("t_dat") < cutoff))
+    days_ago = days_between(F.lit(cutoff), "t_dat").alias("days_ago")
     all_orders, pairs = side_by_side(purchases.sparkSession, [
-        lambda: materialize(past.select(*_CANDIDATE, days_between(F.lit(cutoff), "t_dat").alias("days_ago")).distinct()),
+        lambda: materialize(past.select(*_CANDIDATE, days_ago).distinct()),
         lambda: materialize(companion_pairs(past)) if pairs is None else pairs,
     ])
     orders = all_orders if customers is None else purchases_of(all_orders, customers)

@@ -1,5 +1,7 @@
 """Group buyers by the sections of the shop that they buy from."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import squared_distance
 from tillwise.operators.catalogue import with_attribute
-from tillwise.session import materialize
+from tillwise.session import materialize, side_by_side
 
 # Profiles are dense vectors with a place per section, which stops making sense beyond this many.
 MAX_SECTIONS = 10_000
@@ -39,9 +41,11 @@ def customer_segments(purchases: DataFrame, articles: DataFrame, k: int = 8, sta
     profiles = materialize(section_profiles(purchases, articles)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.select("customer_id", "units", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    fits = (KMeans(k=k, seed=seed, tol=5e-3, maxIter=30, predictionCol="segment").fit(profiles) for seed in range(starts))
+    attempts = [KMeans(k=k, seed=seed, tol=5e-3, maxIter=30, predictionCol="segment") for seed in range(starts)]
+    fits = side_by_side(profiles.sparkSession, [partial(attempt.fit, profiles) for attempt in attempts])
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    # The broadcast holds k rows.
     return assigned.join(F.broadcast(means), "segment").select(
         "customer_id", "units", "segment", squared_distance("profile", "mean").alias("distance")
     )

@@ -35,7 +35,7 @@ class Factorization:
     """
 
     def __init__(self, interactions: DataFrame, dimensions: int, confidence: float):
-        """Learn from one ``strength`` per ``customer_id`` and ``article_id``, each worth ``confidence`` non-purchases."""
+        """Learn from a ``strength`` per customer and article; 1 weighs as much as ``confidence`` non-purchases."""
         spark = interactions.sparkSession
         interactions = materialize(interactions)
 
@@ -49,8 +49,8 @@ class Factorization:
 
         tastes = traits = spark.createDataFrame([], "id int, features array<float>")
         if n_ratings := self.ratings.count():
-            als = ALS(rank=dimensions, implicitPrefs=True, alpha=confidence, regParam=0.05, ratingCol="strength", seed=0)
-            als.setMaxIter(_ITERATIONS).setCheckpointInterval(_ITERATIONS)
+            als = ALS(rank=dimensions, implicitPrefs=True, alpha=confidence, regParam=0.05, ratingCol="strength")
+            als.setSeed(0).setMaxIter(_ITERATIONS).setCheckpointInterval(_ITERATIONS)
             model = als.setNumBlocks(min(n_ratings // _BLOCK_ROWS + 2, shuffle_partitions(ratings))).fit(self.ratings)
             tastes, traits = model.userFactors, model.itemFactors
         self.tastes = tastes.selectExpr("id AS user", "CAST(features AS array<double>) AS taste")
@@ -78,7 +78,8 @@ def taste_recommendations(
     scored = scored.select("user", "item", dot("taste", "traits", dimensions).alias("score"))
     best = top_k(scored, ["user"], [F.desc("score"), "item"], k)
     asked = learned.customers.join(audience.select("customer_id").distinct(), "customer_id", "left_semi")
-    return lookup(best.join(asked, "user"), learned.articles, "item").select("customer_id", "rank", "article_id", "score")
+    named = lookup(best.join(asked, "user"), learned.articles, "item")
+    return named.select("customer_id", "rank", "article_id", "score")
 
 
 def _candidates(learned: Factorization, k: int) -> DataFrame:

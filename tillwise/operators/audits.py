@@ -85,7 +85,7 @@ def weekly_profile(purchases: DataFrame) -> DataFrame:
     )
     n_days = days.groupBy("week_start").agg(F.count("*").cast("int").alias("n_days"))
     medians = cumulative_counts(rows, known("price"), ["week_start"]).groupBy("week_start")
-    weeks = volumes.join(n_days, "week_start").join(medians.agg(quantile(0.5).alias("median_price")), "week_start", "left")
-    return weeks.select(
+    medians = medians.agg(quantile(0.5).alias("median_price"))
+    return volumes.join(n_days, "week_start").join(medians, "week_start", "left").select(
         "week_start", "n_rows", "n_days", "n_customers", "n_repeats", "n_late", "n_no_price", "median_price"
     )

@@ -45,7 +45,9 @@ def sales_rollup(purchases: DataFrame, articles: DataFrame, levels: Sequence[str
     return rolled.select("depth", *levels, "units", "revenue", "n_buyers", ratio)
 
 
-def lookalikes(articles: DataFrame, purchases: DataFrame, attributes: Sequence[str] = LOOKALIKE_ATTRIBUTES) -> DataFrame:
+def lookalikes(
+    articles: DataFrame, purchases: DataFrame, attributes: Sequence[str] = LOOKALIKE_ATTRIBUTES
+) -> DataFrame:
     """For each never-sold article, the sold one that agrees in most attributes; ties go to the better seller.
 
     No two articles are compared. Each is filed under every subset of its attribute values, each subset keeps its best

@@ -105,7 +105,8 @@ def tally(
     share = [] if crowded is None else [F.pmod(F.xxhash64(*(owner or [*groups.keys, "piece"])), "shares")]
     payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
     gathered = offers.repartition(shuffle_partitions(offers), "item", *share).select("item", *owner, *payload)
-    sums = gathered.sortWithinPartitions("item", *owner).mapInArrow(partial(sum_offers, k=k, once_per=owner), SUMS_SCHEMA)
+    in_order = gathered.sortWithinPartitions("item", *owner)
+    sums = in_order.mapInArrow(partial(sum_offers, k=k, once_per=owner), SUMS_SCHEMA)
     if crowded is not None:
         sums = sums.groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
     return sums

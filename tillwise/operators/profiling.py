@@ -51,6 +51,7 @@ def describe_numeric(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS)
     """Count, mean, sample standard deviation, extremes and exact quantiles of each numeric column that has values.
 
     The median is always among the quantiles. One scan counts the values of all columns; the rest reads these counts.
+    Only one row per column is broadcast.
     """
     names = numeric_columns(df)
     values = df.select(F.posexplode(F.array(*map(known, names)).cast("array<double>")).alias("place", "number"))
@@ -73,7 +74,7 @@ def describe_numeric(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS)
 
 def profile_table(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS) -> DataFrame:
     """One row per column: the table's shape, the column's type and missing values, and its numeric summary if any."""
-    return _column_facts(df).join(F.broadcast(describe_numeric(df, percents).drop("n")), "column_name", "left")
+    return _column_facts(df).join(describe_numeric(df, percents).drop("n"), "column_name", "left")
 
 
 def day_span(column: str) -> list[Column]:

@@ -8,8 +8,10 @@ _SETTINGS = {
     "age_25_75": (CUSTOMERS, "age", 0.25, 0.75),
 }
 
-AUTOMATIC_BINS = """CASE WHEN span = 0 THEN 1
-    ELSE ceil(span / least(greatest(2 * iqr / pow(size, 1 / 3), span / (2 * sqrt(size))), span / (log2(size) + 1))) END"""
+AUTOMATIC_BINS = """if(
+    span = 0, 1,
+    ceil(span / least(greatest(2 * iqr / pow(size, 1 / 3), span / (2 * sqrt(size))), span / (log2(size) + 1)))
+)"""
 
 
 def histogram(table: str, column: str, bins: str) -> str:

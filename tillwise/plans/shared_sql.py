@@ -51,7 +51,8 @@ def recent(rows: str = "keyed", days: int = 7) -> str:
 def history(rows: str = "keyed", days: int = 7) -> str:
     """Each customer's ranked recent articles."""
     return f"""(
-        SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY product_count DESC, t_dat DESC, seq)::INT AS rank
+        SELECT *,
+               row_number() OVER (PARTITION BY customer_key ORDER BY product_count DESC, t_dat DESC, seq)::INT AS rank
         FROM (
             SELECT customer_key, article_id, count(*) AS product_count, max(t_dat) AS t_dat,
                    first(seq ORDER BY t_dat DESC, seq) AS seq

@@ -5,9 +5,9 @@ finished. A view with two tables writes its state first and derives the result f
 """
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,32 +96,32 @@ class RollingBestSellers(View):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = LIST_LENGTH):
         super().__init__(spark, folder)
         self.sales = Table(spark, f"{folder}/sales")
-        self.days = days
+        self.span = [timedelta(days=offset) for offset in range(days)]
         self.k = k
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         added = batch.groupBy("t_dat", "article_id").agg(F.count("*").alias("units")).withColumn("batch", F.lit(label))
         self.sales.append(added.sortWithinPartitions("t_dat"), label)
         sales = self.sales.read()
+        ends = self._changed_spans(sales, F.col("batch") == label)
+        covered = {end - offset for end in ends for offset in self.span}
 
-        # One row per calendar day.
-        is_new = F.col("batch") == label
+        each_end = F.explode(F.array(*(F.date_add("t_dat", offset.days) for offset in self.span)))
+        spans = sales.where(_among("t_dat", covered)).withColumn("end_day", each_end).where(_among("end_day", ends))
+        sold = spans.groupBy("end_day", "article_id").agg(F.sum("units").alias("units"))
+        best = top_k(sold, ["end_day"], sales_order(), self.k)
+        self.result.upsert(best.select("end_day", "rank", "article_id", "units"), ["end_day"], label)
+
+    def _changed_spans(self, sales: DataFrame, is_new: Column) -> set[date]:
+        """The last days of the spans to redo, worked out from one row per calendar day."""
         calendar = sales.groupBy("t_dat").agg(F.bool_or(is_new).alias("new"), F.bool_or(~is_new).alias("old")).collect()
         last_day = max((day.t_dat for day in calendar), default=None)
         # Spans that end just after the former last day are new even if none of their own days changed.
         changed = [day.t_dat for day in calendar if day.new] + sorted(day.t_dat for day in calendar if day.old)[-1:]
-        span = [timedelta(days=offset) for offset in range(self.days)]
-        ends = {day + offset for day in changed for offset in span if day + offset <= last_day}
-        needed = {end - offset for end in ends for offset in span}
-
-        end_day = F.date_add("t_dat", F.col("offset")).alias("end_day")
-        spans = sales.where(_among("t_dat", needed)).withColumn("offset", F.explode(F.lit(list(range(self.days)))))
-        sold = spans.select(end_day, "article_id", "units").where(_among("end_day", ends)).groupBy("end_day", "article_id")
-        best = top_k(sold.agg(F.sum("units").alias("units")), ["end_day"], sales_order(), self.k)
-        self.result.upsert(best.select("end_day", "rank", "article_id", "units"), ["end_day"], label)
+        return {day + offset for day in changed for offset in self.span if day + offset <= last_day}
 
 
-def _among(column: str, days: set):
+def _among(column: str, days: set[date]) -> Column:
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
