@@ -8,8 +8,8 @@ from tests.faults import stopping_at
 from tests.shop import frame, rows_of
 from tillwise.defaults import LAST_WEEK_START
 from tillwise.functions.values import nan_to_null
+from tillwise.jobs import JOBS
 from tillwise.operators.deliveries import CustomerStore, PurchaseStore, split_by_arrival
-from tillwise.plans import maintenance
 from tillwise.sources.tables import read_table
 
 
@@ -62,11 +62,10 @@ def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(
-    "job", [maintenance.upsert_customers, maintenance.refresh_companions, maintenance.refresh_personal_lists]
-)
-def test_a_refresh_can_be_stopped_and_repeated(spark, odd_shop, tmp_path, job):
-    with stopping_at("-upsert-"):
+@pytest.mark.parametrize("name", ["load_delivery", "upsert_customers", "refresh_companions", "refresh_personal_lists"])
+def test_a_refresh_can_be_stopped_and_repeated(spark, odd_shop, tmp_path, name):
+    job = JOBS[name]
+    with stopping_at("commit=00000002"):
         job(spark, odd_shop, str(tmp_path))
     for _ in range(2):
         assert_matches_sql(job(spark, odd_shop, str(tmp_path)), statement_for(job), odd_shop)

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.shop import rows_of
+from tillwise.operators import joins
 from tillwise.operators.history import attach_last_purchase
 from tillwise.operators.ordering import rank_all, running_total, top_k
 
@@ -40,17 +41,32 @@ def test_top_k_cuts_groups_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in final_plan(top_k(skewed, ["key"], ["place"], 3))
 
 
-def test_a_hot_customer_is_split_when_joined_to_its_own_aggregate(spark, settings):
+@pytest.fixture
+def hot_purchases(spark, settings):
     settings({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     })
-    purchases = spark.range(0, 60_000, 1, 8).select(
+    return spark.range(0, 60_000, 1, 8).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("customer_key"),
         F.xxhash64("id").alias("article_id"),
         F.date_from_unix_date((F.col("id") % 700).cast("int")).alias("t_dat"),
     )
-    summary = attach_last_purchase(purchases).groupBy("customer_key").agg(F.max("article_id"), F.sum("diff_dat"))
-    assert "skew=true" in final_plan(summary)
+
+
+@pytest.mark.parametrize("late_broadcast_limit", ["-1", "10m"])
+def test_a_hot_customer_is_split_when_joined_to_its_own_aggregate(hot_purchases, settings, late_broadcast_limit):
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": late_broadcast_limit})
+    joined = attach_last_purchase(hot_purchases).withColumn("task", F.spark_partition_id())
+    per_task = joined.groupBy("customer_key", "task").agg(F.count("*").alias("n"), F.max("article_id"))
+    assert max(row.n for row in per_task.collect()) < 20_000 / 4
+
+
+def test_a_table_is_broadcast_only_below_the_row_limit(hot_purchases, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    for n_rows in (10, 11):
+        table = joins.broadcast_if_small(hot_purchases.sparkSession.range(n_rows).toDF("customer_key"))
+        assert ("Broadcast" in final_plan(joins.lookup(hot_purchases, table, "customer_key"))) == (n_rows == 10)

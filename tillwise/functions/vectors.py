@@ -1,9 +1,14 @@
-"""Arithmetic on array columns, given by name."""
+"""Arithmetic on arrays of numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of the elements, 0 for an empty array."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def dot(left: str, right: str, dimensions: int) -> Column:
     """The dot product, spelled out term by term because Spark compiles that but only interprets a fold."""
     return F.expr(" + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(dimensions)))
@@ -17,4 +22,4 @@ def unit_length(vector: str, dimensions: int) -> Column:
 
 def squared_distance(left: str, right: str) -> Column:
     """The squared Euclidean distance."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: (x - y) ** 2), F.lit(0.0), lambda so_far, x: so_far + x)
+    return array_sum(F.zip_with(left, right, lambda x, y: (x - y) ** 2))

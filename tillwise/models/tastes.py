@@ -1,5 +1,6 @@
 """Taste vectors for customers and articles, learned from who bought what by implicit-feedback matrix factorization."""
 
+import math
 from datetime import date
 from functools import partial
 
@@ -13,13 +14,16 @@ from tillwise.functions.vectors import dot, unit_length
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import rank_all, top_k
 from tillwise.operators.reshaping import union_all
-from tillwise.session import materialize, shuffle_partitions, side_by_side
+from tillwise.session import materialize, side_by_side
 
 # Most articles fade after launch, so a purchase loses half its weight in this many days.
 _HALF_LIFE_DAYS = 28
 
-# Interactions per factorization block. More blocks than needed only add traffic between them.
-_BLOCK_ROWS = 100_000
+# However old it is, a purchase must not fade to 0, which would mean that it never happened.
+_WEAKEST = 1e-6
+
+# Interactions between one block of customers and one of articles. Smaller blocks only add traffic between them.
+_RATINGS_PER_BLOCK_PAIR = 25_000
 
 _ITERATIONS = 4
 
@@ -51,7 +55,7 @@ class Factorization:
         if n_ratings := self.ratings.count():
             als = ALS(rank=dimensions, implicitPrefs=True, alpha=confidence, regParam=0.05, ratingCol="strength")
             als.setSeed(0).setMaxIter(_ITERATIONS).setCheckpointInterval(_ITERATIONS)
-            model = als.setNumBlocks(min(n_ratings // _BLOCK_ROWS + 2, shuffle_partitions(ratings))).fit(self.ratings)
+            model = als.setNumBlocks(math.ceil(math.sqrt(n_ratings / _RATINGS_PER_BLOCK_PAIR))).fit(self.ratings)
             tastes, traits = model.userFactors, model.itemFactors
         self.tastes = tastes.selectExpr("id AS user", "CAST(features AS array<double>) AS taste")
         self.traits = traits.selectExpr("id AS item", "CAST(features AS array<double>) AS traits")
@@ -72,7 +76,8 @@ def taste_recommendations(
     """The ``k`` best articles, with ``rank`` and ``score``, for each audience customer who bought before ``cutoff``."""
     orders = purchases.where(F.col("t_dat") < cutoff).groupBy("customer_id", "article_id")
     strength = F.log1p(F.sum(faded(days_between(F.lit(cutoff), "t_dat"), _HALF_LIFE_DAYS)))
-    learned = Factorization(orders.agg(strength.alias("strength")), dimensions, confidence=20.0)
+    liked = orders.agg(F.greatest(strength, F.lit(_WEAKEST)).alias("strength"))
+    learned = Factorization(liked, dimensions, confidence=20.0)
 
     scored = lookup(lookup(_candidates(learned, k), learned.traits, "item"), learned.tastes, "user")
     scored = scored.select("user", "item", dot("taste", "traits", dimensions).alias("score"))

@@ -10,7 +10,7 @@ from tillwise.operators.frequencies import percent_of_rows
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.popularity import sales_order, units_sold
-from tillwise.session import materialize, shuffle_partitions
+from tillwise.session import materialize, task_count
 
 HIERARCHY = ("index_group_name", "index_name", "product_group_name")
 
@@ -23,6 +23,8 @@ LOOKALIKE_ATTRIBUTES = (
     "graphical_appearance_no",
 )
 
+_SUBSETS_PER_TASK = 2_000_000
+
 
 def with_attribute(purchases: DataFrame, articles: DataFrame, attribute: str) -> DataFrame:
     """The purchases whose article has the attribute, with it added."""
@@ -53,8 +55,9 @@ def lookalikes(
     No two articles are compared. Each is filed under every subset of its attribute values, each subset keeps its best
     seller, and an unsold article takes the one from its largest occupied subset.
     """
-    listed = articles.select("article_id", *attributes).join(units_sold(purchases), "article_id", "left")
-    listed = materialize(listed.repartition(shuffle_partitions(articles), "article_id"))
+    listed = materialize(articles.select("article_id", *attributes).join(units_sold(purchases), "article_id", "left"))
+    n_subsets = listed.count() * 2 ** len(attributes)
+    listed = listed.repartition(task_count(listed, n_subsets / _SUBSETS_PER_TASK), "article_id")
     sold, unsold = listed.where(F.col("units").isNotNull()), listed.where(F.col("units").isNull())
 
     wanted = _by_subset(unsold, attributes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.ids import DIGEST, digest
 from tillwise.operators.history import distinct_customers, purchases_of, with_customer_key
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import keep_first, top_k
 from tillwise.operators.pairing import Groups, Routing, tally
 from tillwise.operators.reshaping import union_all
@@ -105,11 +105,12 @@ def _strongest(held: DataFrame, k: int, only: DataFrame | None, routing: Routing
     groups = Groups(held, ["owner"], routing)
     askers, members = held.drop("units"), _as_members(held)
     if only is not None:
-        askers = lookup(askers, only.toDF("item"), "item", "left_semi")
+        askers = lookup(askers, broadcast_if_small(materialize(only.toDF("item"))), "item", "left_semi")
     if groups.wide is None:
         return _best(tally(askers, members, groups, k), k)
 
-    circles, pools = _pool(*(lookup(df, groups.wide, "owner", "left_semi") for df in (askers, members)), groups)
+    wide_askers, wide_members = (lookup(df, groups.wide, "owner", "left_semi") for df in (askers, members))
+    circles, pools = _pool(materialize(wide_askers), wide_members, groups)
     askers, members = (lookup(df, groups.wide, "owner", "left_anti") for df in (askers, members))
     tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
     # Each top joins as one more buyer of its circle's articles. What lies below it adds at most its last value.

@@ -112,7 +112,7 @@ def update_companions(saved: Table, purchases: DataFrame, delivery: DataFrame, l
     """
     if saved.has(label):
         return
-    touched = materialize(purchases_of(purchases, delivery).select("article_id").distinct())
+    touched = purchases_of(purchases, delivery).select("article_id").distinct()
     saved.upsert(companion_pairs(purchases, only=touched), ["article_id"], label)
 
 

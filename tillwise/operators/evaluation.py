@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
 from tillwise.functions.dates import WEEK, days_between
 from tillwise.functions.ids import pad_and_truncate
 from tillwise.functions.values import record, total
+from tillwise.functions.vectors import array_sum
 from tillwise.operators.companions import companion_pairs
 from tillwise.operators.history import (
     CUSTOMER,
+    daily_units,
     distinct_customers,
     history_articles,
     history_lists,
@@ -44,15 +46,13 @@ def score_lists(lists: DataFrame, truth: DataFrame, k: int = LIST_LENGTH, by: Se
     occurrence of an article in a list can be a hit, but a repeat still takes up a position.
     """
     customer = [*by, *CUSTOMER]
-    shown = lists.select("*", F.posexplode(F.slice("article_ids", 1, k)).alias("place", "article_id"))
-    position = F.col("place") + 1
-    hits = shown.where(F.array_position("article_ids", F.col("article_id")) == position)
-    hits = hits.join(truth, [*customer, "article_id"], "left_semi")
-    precision = F.row_number().over(Window.partitionBy(customer).orderBy("place")) / position
-    found = hits.withColumn("precision", precision).groupBy(customer)
-    found = found.agg(F.count("*").alias("n_hits"), F.sum("precision").alias("precisions"))
-    buyers = truth.groupBy(customer).agg(F.count("*").alias("n_bought"))
-    scored = buyers.join(found, customer, "left").na.fill(0, ["n_hits", "precisions"])
+    place = F.array_position(F.slice("article_ids", 1, k), F.col("article_id"))
+    bought = lookup(truth, lists.select(*customer, "article_ids"), customer, "left")
+    buyers = bought.groupBy(customer).agg(
+        F.count("*").alias("n_bought"), F.sort_array(F.collect_list(F.nullif(place, F.lit(0)))).alias("hits")
+    )
+    precisions = F.transform("hits", lambda position, earlier_hits: (earlier_hits + 1) / position)
+    scored = buyers.withColumns({"n_hits": F.size("hits"), "precisions": array_sum(precisions)})
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_customers"),
         F.avg(F.col("precisions") / F.least("n_bought", F.lit(k))).alias(f"map{k}"),
@@ -125,9 +125,11 @@ def backtest_windows(
     popular = popular.agg(in_rank_order("article_id").alias("popular"))
 
     buyers = truth.select("cutoff", *CUSTOMER).distinct()
-    known = lookup(keyed, buyers, CUSTOMER).where(F.col("t_dat") < F.col("cutoff"))
+    lines = daily_units(purchases_of(keyed, truth))
+    known = materialize(lookup(lines, buyers, CUSTOMER).where(F.col("t_dat") < F.col("cutoff")))
     recent = last_days(known, max(windows), by=["cutoff", *CUSTOMER]).select("*", each_window)
-    history = history_articles(recent.where(F.col("diff_dat") < F.col("window_days")), by=[*setting, *CUSTOMER])
+    recent = recent.where(F.col("diff_dat") < F.col("window_days"))
+    history = history_articles(recent, by=[*setting, *CUSTOMER], units="units")
     # The broadcast holds one list per cutoff.
     lists = (
         buyers.select("*", each_window)

@@ -62,10 +62,16 @@ def attach_repeat_count(purchases: DataFrame) -> DataFrame:
     return counted.select(*purchases.columns, "product_count")
 
 
+def daily_units(purchases: DataFrame) -> DataFrame:
+    """``units`` and first ``seq`` per customer, article and day, which is all that a history depends on."""
+    lines = purchases.groupBy(*CUSTOMER, "article_id", "t_dat")
+    return lines.agg(F.count("*").alias("units"), F.min("seq").alias("seq"))
+
+
 def history_articles(recent: DataFrame, by: Sequence[str] = CUSTOMER, units: str | None = None) -> DataFrame:
     """One row per customer and article: ``product_count``, its latest ``t_dat`` and its first ``seq`` on that day.
 
-    A row of ``recent`` is one unit, unless ``units`` names a column that says how many it stands for.
+    A row of ``recent`` is one unit, unless ``units`` names a column that says how many, as in ``daily_units``.
     """
     latest_first = F.struct(-F.unix_date("t_dat"), "seq")
     return recent.groupBy(*by, "article_id").agg(

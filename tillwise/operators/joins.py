@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A few tens of megabytes for the narrow tables that it is applied to.
+MAX_BROADCAST_ROWS = 500_000
+
 _MORE_THAN_ANY_TABLE_HAS = 2**24
 
 
@@ -24,6 +27,16 @@ def _forget_partitioning(df: DataFrame) -> DataFrame:
     return df.coalesce(_MORE_THAN_ANY_TABLE_HAS)
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a materialized table of a few fixed-width columns for broadcast if its rows, counted or given, are few.
+
+    Spark estimates a checkpoint by the tables that it came from, so it would shuffle the other side of the join
+    before finding out.
+    """
+    n_rows = table.count() if n_rows is None else n_rows
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose unique key is not in ``stored``.
 

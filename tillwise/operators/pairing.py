@@ -16,14 +16,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pair_sums import SUMS_SCHEMA, sum_offers
-from tillwise.session import materialize, shuffle_partitions
+from tillwise.session import materialize, task_count
 
 # An item sets aside at most this many wide owners, since each costs a lookup per surviving pair.
 _MAX_SET_ASIDE = 16
 
+_ROWS_PER_TASK = 2_000_000
+_PAIRS_PER_TASK = 20_000_000
+_SMALL_GROUP = 64
 _UNLIMITED_SLACK = 2**62
 
 
@@ -40,24 +43,33 @@ class Routing:
 
 
 class Groups:
-    """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces."""
+    """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces.
+
+    ``sizes`` has every group's ``size``. ``wide`` has that of the wide ones, and is None if there are none.
+    """
 
     def __init__(self, members: DataFrame, keys: Sequence[str], routing: Routing):
         self.keys = list(keys)
         self.routing = routing
         self.sizes = materialize(members.groupBy(*keys).agg(F.count("*").alias("size")))
         size = F.col("size")
-        # One row per power of two.
-        bands = self.sizes.groupBy(F.ceil(F.log2(size))).agg(F.max(size), F.sum(size), F.sum(size**2)).collect()
-        self.n_rows = sum(rows for _, _, rows, _ in bands)
-
-        budget, largest, largest_ordinary = routing.partners_per_row * self.n_rows, 0, 0
-        for _, largest, _, pairs in sorted(bands):
-            budget -= pairs
-            if budget >= 0:
-                largest_ordinary = largest
-        self.wide = self.sizes.where(size > largest_ordinary) if largest > largest_ordinary else None
-        self._largest = largest
+        per_power_of_two = self.sizes.groupBy(F.ceil(F.log2(size))).agg(
+            F.max(size).alias("largest"),
+            F.count("*").alias("n_groups"),
+            F.sum(size).alias("n_rows"),
+            F.sum(size**2).alias("n_pairs"),
+        )
+        self._bands = sorted(per_power_of_two.collect())
+        self.n_rows = sum(band.n_rows for band in self._bands)
+        self.largest = max((band.largest for band in self._bands), default=0)
+
+        self.ordinary_pairs = largest_ordinary = 0
+        for band in self._bands:
+            if self.ordinary_pairs + band.n_pairs > routing.partners_per_row * self.n_rows:
+                break
+            self.ordinary_pairs += band.n_pairs
+            largest_ordinary = band.largest
+        self.wide = self.larger_than(largest_ordinary)
 
     def meet(self, askers: DataFrame, members: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         """Give each asker its group's ``partners``, and their ``units`` if any, as arrays: one row per piece.
@@ -65,61 +77,80 @@ class Groups:
         This is a salted join with the piece as the salt, so no task gets a large group whole.
         """
         keys = [*self.keys, *more_keys, "piece"]
-        tasks = shuffle_partitions(askers)
+        tasks = task_count(askers, self.n_rows / _ROWS_PER_TASK)
         dealt = self._with_pieces(members).withColumn("piece", F.pmod(F.xxhash64("partner"), "pieces"))
-        arrays = {"partner": "partners", "units": "units"}
-        packed = dealt.repartition(tasks, *keys).groupBy(keys)
-        packed = packed.agg(*(F.collect_list(name).alias(arrays[name]) for name in members.columns if name in arrays))
+        arrays = [F.collect_list(F.col("partner").cast("long")).alias("partners")]
+        if "units" in members.columns:
+            arrays.append(F.collect_list("units").alias("units"))
+        packed = dealt.repartition(tasks, *keys).groupBy(keys).agg(*arrays)
         salted = self._with_pieces(askers).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         return salted.repartition(tasks, *keys).join(packed.hint("merge"), keys).drop("pieces")
 
+    def larger_than(self, size: int) -> DataFrame | None:
+        """The groups above a size, or None if there are none."""
+        at_most = sum(band.n_groups for band in self._bands if band.largest > size)
+        return broadcast_if_small(self.sizes.where(F.col("size") > size), at_most) if at_most else None
+
     def _with_pieces(self, df: DataFrame) -> DataFrame:
         one = F.lit(1).cast("long")
-        if self._largest <= self.routing.piece_size:
+        large = self.larger_than(self.routing.piece_size)
+        if large is None:
             return df.withColumn("pieces", one)
-        cut = self.sizes.select(*self.keys, F.ceil(F.col("size") / self.routing.piece_size).alias("pieces"))
-        found = lookup(df, cut.where(F.col("pieces") > 1), self.keys, "left")
-        return found.withColumn("pieces", F.coalesce("pieces", one))
+        pieces = F.coalesce(F.ceil(F.col("size") / self.routing.piece_size), one)
+        return lookup(df, large, self.keys, "left").withColumn("pieces", pieces).drop("size")
 
 
 def tally(
     askers: DataFrame, members: DataFrame, groups: Groups, k: int | None = None, more_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``item`` of the askers and other ``partner`` in their groups: summed units as ``score``, owners as ``n``.
-
-    Only those pairs come back whose score reaches the asker's ``needed`` and the item's best ``k``, ties to the
-    smallest partner. An asker's ``slack`` says how much may yet be added to any score of its item, and counts
-    towards both. These two columns and the members' ``units`` are optional. If ``day`` is among the groups' keys,
-    the other keys are the owner, who counts once however many days link a pair.
+    """For each ``item``, add up the other ``partner`` articles in the groups that it belongs to.
+
+    Args:
+        askers: The groups' keys and an ``item``. Optionally also ``needed``, the score that the item's pairs must
+            reach, and ``slack``, the most that the caller may still add to any of its scores.
+        members: The groups' keys and a ``partner``, optionally with its ``units``.
+        groups: If ``day`` is among its keys, the others are the owner, who counts once however many days link a pair.
+        k: Keep only the pairs that can be among an item's best ``k``, ties to the smallest partner.
+        more_keys: Further columns in which an asker and a member must agree.
+
+    Returns:
+        ``item``, ``partner``, the summed units as ``score`` and the number ``n`` of owners.
     """
     askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
+    once_per = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
+    tasks = task_count(askers, groups.ordinary_pairs / _PAIRS_PER_TASK)
+
+    def add_up(offers: DataFrame, *share: Column) -> DataFrame:
+        payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
+        gathered = offers.repartition(tasks, "item", *share).select(F.col("item").cast("long"), *once_per, *payload)
+        in_order = gathered.sortWithinPartitions("item", *once_per)
+        return in_order.mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
+
     crowded = _crowded_items(askers, groups)
-    if crowded is not None:
-        slack = F.when(F.col("shares").isNull(), F.col("slack")).otherwise(_UNLIMITED_SLACK)
-        askers = lookup(askers, crowded, "item", "left").withColumn("slack", slack)
-
-    offers = groups.meet(askers, members.withColumn("partner", F.col("partner").cast("long")), more_keys)
-    offers = offers.withColumn("item", F.col("item").cast("long"))
-    # An owner with several days must stay in one task to count once; otherwise even its pieces may part.
-    owner = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
-    share = [] if crowded is None else [F.pmod(F.xxhash64(*(owner or [*groups.keys, "piece"])), "shares")]
-    payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
-    gathered = offers.repartition(shuffle_partitions(offers), "item", *share).select("item", *owner, *payload)
-    in_order = gathered.sortWithinPartitions("item", *owner)
-    sums = in_order.mapInArrow(partial(sum_offers, k=k, once_per=owner), SUMS_SCHEMA)
-    if crowded is not None:
-        sums = sums.groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
-    return sums
+    if crowded is None:
+        return add_up(groups.meet(askers, members, more_keys))
+
+    # A task with only a share of an item can't know which sums matter, so it passes on all of them.
+    slack = F.when(F.col("shares").isNull(), F.col("slack")).otherwise(_UNLIMITED_SLACK)
+    offers = groups.meet(lookup(askers, crowded, "item", "left").withColumn("slack", slack), members, more_keys)
+    # An owner's days must stay together to count once; otherwise even the pieces of a group may part.
+    share = F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")
+    return add_up(offers, share).groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
 
 
 def _crowded_items(askers: DataFrame, groups: Groups) -> DataFrame | None:
-    """The items that are too much for one task, with the number of ``shares`` to split them into."""
+    """The items that are offered too much for one task, with the number of ``shares`` to split them into."""
     crowd = groups.routing.crowd
     if groups.n_rows <= crowd:
         return None
-    offered = lookup(askers, groups.sizes, groups.keys).groupBy("item")
-    crowded = materialize(offered.agg(F.ceil(F.sum("size") / crowd).alias("shares")).where(F.col("shares") > 1))
-    return None if crowded.isEmpty() else crowded
+    # Small groups are rounded up rather than looked up, which leaves a far smaller table to join.
+    small = min(_SMALL_GROUP, groups.largest)
+    larger = groups.larger_than(small)
+    sized = askers.withColumn("size", F.lit(small)) if larger is None else lookup(askers, larger, groups.keys, "left")
+    shares = F.ceil(F.sum(F.coalesce("size", F.lit(small))) / crowd).alias("shares")
+    crowded = materialize(sized.groupBy("item").agg(shares).where(F.col("shares") > 1))
+    n_crowded = crowded.count()
+    return broadcast_if_small(crowded, n_crowded) if n_crowded else None
 
 
 def frequent_pairs(members: DataFrame, owner: Sequence[str], routing: Routing) -> DataFrame:

@@ -24,6 +24,19 @@ def _stored_companions(earlier: DataFrame, folder: str) -> Table:
     return saved
 
 
+def load_delivery(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, since: date = LAST_WEEK_START
+) -> DataFrame:
+    """Add the latest delivery, exactly once, to the purchases stored by date, and count what each day gained."""
+    earlier, delivery = deliveries.split_by_arrival(read_table(spark, data_dir, "purchases"), since)
+    store = deliveries.PurchaseStore(spark, f"{work_folder(spark, work_dir)}/purchases_by_day")
+    if not store.table.exists():
+        store.add(earlier, "initial")
+    label = deliveries.delivery_label(delivery)
+    store.add(delivery, label)
+    return store.daily_counts(label)
+
+
 def upsert_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the stored customers up to date from inserts, changes and removals that may come late or twice."""
     store = deliveries.CustomerStore(spark, f"{work_folder(spark, work_dir)}/current_customers")

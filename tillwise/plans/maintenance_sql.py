@@ -2,9 +2,14 @@
 
 from tillwise.plans.shared_sql import CUSTOMERS, KEYED, KNOWN_ATTRIBUTES, LAST_WEEK, candidates, pairs
 
-_EARLIER = f"""earlier AS (
-    SELECT * FROM keyed WHERE (seq >= (SELECT min(seq) FROM purchases WHERE t_dat >= {LAST_WEEK})) IS NOT TRUE
-)"""
+_IS_NEW = f"(seq >= (SELECT min(seq) FROM purchases WHERE t_dat >= {LAST_WEEK}))"
+
+_EARLIER = f"earlier AS (SELECT * FROM keyed WHERE {_IS_NEW} IS NOT TRUE)"
+
+LOAD_DELIVERY = f"""
+SELECT t_dat, count(*) AS n_rows, count(*) FILTER {_IS_NEW} AS n_added, min(seq) AS first_seq, max(seq) AS last_seq
+FROM purchases GROUP BY t_dat
+"""
 
 UPSERT_CUSTOMERS = f"""
 WITH deciding AS (

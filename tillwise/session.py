@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -63,6 +64,10 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
     return [step.result() for step in running]
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle width, for steps that grow their input and so must not be merged into fewer tasks."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def task_count(df: DataFrame, wanted: float) -> int:
+    """How many tasks to use for a step that grows its input, which Spark would size by the input alone.
+
+    It is ``wanted``, but enough to occupy the cores and at most a modest multiple of the session's shuffle width.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(math.ceil(wanted), 16 * width), min(df.sparkSession.sparkContext.defaultParallelism, width))

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from tillwise.functions.ids import has_hex_suffix
 from tillwise.functions.parsing import DIGITS, matching, null_if_token, try_parse, try_split_record, unquote
 from tillwise.operators.joins import unseen
-from tillwise.session import materialize, shuffle_partitions
+from tillwise.session import materialize
 from tillwise.sources.schemas import ARTICLES, CUSTOMERS, FEED, PURCHASES
 from tillwise.sources.store import Table
 
@@ -108,8 +108,7 @@ def ingest(feed: DataFrame, record: RecordFormat, folder: str) -> DataFrame:
     """
     accepted = Table(feed.sparkSession, f"{folder}/accepted")
     quarantine = Table(feed.sparkSession, f"{folder}/quarantine")
-    records = feed.distinct().repartition(shuffle_partitions(feed), "record_id")
-    parsed = materialize(parse_records(records, record))
+    parsed = materialize(parse_records(feed.distinct(), record))
     is_good = F.col("problem").isNull()
     for table, rows in (
         (accepted, parsed.where(is_good).select("record_id", *record.names)),

@@ -12,13 +12,11 @@ from tillwise.sources.schemas import SCHEMAS
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """The Parquet files of an input table, as they appear, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark accepts a single file only through a pattern, which works for a folder too.
     folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", data_dir)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -14,7 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.defaults import LIST_LENGTH
 from tillwise.functions.dates import days_between
 from tillwise.functions.values import known, total
-from tillwise.operators.history import CUSTOMER, history_articles, history_lists, last_days, with_customer_key
+from tillwise.operators.history import (
+    CUSTOMER,
+    daily_units,
+    history_articles,
+    history_lists,
+    last_days,
+    with_customer_key,
+)
 from tillwise.operators.joins import lookup, unseen
 from tillwise.operators.ordering import top_k
 from tillwise.operators.popularity import sales_order
@@ -136,8 +143,7 @@ class HistoryLists(View):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         customer = list(CUSTOMER)
-        added = with_customer_key(batch).groupBy(*customer, "article_id", "t_dat")
-        added = added.agg(F.count("*").alias("units"), F.min("seq").alias("seq")).withColumn("batch", F.lit(label))
+        added = daily_units(with_customer_key(batch)).withColumn("batch", F.lit(label))
         rows = materialize(_with_stored(added, self.recent, customer))
         self.recent.upsert(last_days(rows).select(rows.columns).withColumn("batch", F.lit(label)), customer, label)
 
