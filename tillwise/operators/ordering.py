@@ -44,10 +44,11 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Order, sums: Mappin
         .repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    summed = sliced.withColumns(_sums_over(Window.partitionBy(*keys, "_slice").orderBy(*order), sums))
-    if sliced.rdd.getNumPartitions() > 1:
-        summed = _add_other_slices(summed, sliced, keys, list(sums))
-    return summed.drop("_slice")
+    within_slice = _sums_over(Window.partitionBy(*keys, "_slice").orderBy(*order), sums)
+    if sliced.rdd.getNumPartitions() <= 1:
+        # Spark found the rows few enough for one slice. Saying so spares them a second shuffle.
+        return sliced.coalesce(1).withColumns(within_slice).drop("_slice")
+    return _add_other_slices(sliced.withColumns(within_slice), sliced, keys, list(sums)).drop("_slice")
 
 
 def _sums_over(window: WindowSpec, names: Iterable[str]) -> dict[str, Column]:
