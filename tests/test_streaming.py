@@ -68,6 +68,23 @@ def test_offers_and_alerts_are_appended_once(spark, odd_shop, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/alerts/result"), jobs_sql.STREAM_PRICE_ALERTS, odd_shop)
 
 
+def test_a_stream_without_a_parquet_table_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stream(spark, str(tmp_path), "purchases")
+    (tmp_path / "purchases.csv").touch()
+    with pytest.raises(ValueError, match="Only Parquet"):
+        read_stream(spark, str(tmp_path), "purchases")
+
+
+@pytest.mark.parametrize("job", [jobs.stream_best_sellers, jobs.stream_companion_offers, jobs.stream_price_alerts])
+def test_a_stream_can_start_before_the_first_file(spark, tmp_path, job):
+    source = tmp_path / "in"
+    (source / "purchases.parquet").mkdir(parents=True)
+    assert job(spark, str(source), f"{tmp_path}/work").isEmpty()
+    next(deliveries(source, "purchases"))
+    assert_matches_sql(job(spark, str(source), f"{tmp_path}/work"), statement_for(job), str(source))
+
+
 def absorb_days(spark, view, *batches):
     for number, days in enumerate(batches):
         view.absorb(frame(spark, bought((date(2020, 1, day), 1, day) for day in days), "purchases"), f"batch-{number}")

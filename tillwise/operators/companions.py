@@ -106,21 +106,25 @@ def _strongest(held: DataFrame, k: int, only: DataFrame | None, routing: Routing
     askers, members = held.drop("units"), _as_members(held)
     if only is not None:
         askers = lookup(askers, broadcast_if_small(materialize(only.toDF("item"))), "item", "left_semi")
-    if groups.wide is None:
-        return _best(tally(askers, members, groups, k), k)
+    scores = tally(askers, members, groups, k) if groups.wide is None else _tally_with_pools(askers, members, groups, k)
+    return _best(scores, k)
 
+
+def _tally_with_pools(askers: DataFrame, members: DataFrame, groups: Groups, k: int) -> DataFrame:
+    """The same as ``tally``, with the wide customers taking their own route."""
     wide_askers, wide_members = (lookup(df, groups.wide, "owner", "left_semi") for df in (askers, members))
-    circles, pools = _pool(materialize(wide_askers), wide_members, groups)
     askers, members = (lookup(df, groups.wide, "owner", "left_anti") for df in (askers, members))
-    tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
+    circles, pools = _pool(materialize(wide_askers), wide_members, groups)
+
     # Each top joins as one more buyer of its circle's articles. What lies below it adds at most its last value.
-    circles = lookup(circles, tops.groupBy("circle").agg(F.min("units").alias("slack")), "circle")
-    scores = tally(_with_pools(askers, circles), _with_pools(members, tops), groups, k, more_keys=["is_pool"])
+    tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
+    top_askers = lookup(circles, tops.groupBy("circle").agg(F.min("units").alias("slack")), "circle")
+    scores = tally(_with_pools(askers, top_askers), _with_pools(members, tops), groups, k, more_keys=["is_pool"])
 
-    counted = tops.select("circle", "partner", (-F.col("units")).alias("units"), F.lit(-1).alias("buyers"))
-    rest = pools.unionByName(counted).groupBy("circle", "partner").sum("units", "buyers").toDF(*pools.columns)
-    found = lookup(lookup(scores, circles, "item", "left"), rest, ["circle", "partner"], "left").na.fill(0)
-    return _best(found.selectExpr("item", "partner", "score + units AS score", "n + buyers AS n"), k)
+    already_counted = tops.selectExpr("circle", "partner", "-units AS units", "-1 AS buyers")
+    rest = pools.unionByName(already_counted).groupBy("circle", "partner").sum("units", "buyers").toDF(*pools.columns)
+    found = lookup(lookup(scores, broadcast_if_small(circles), "item", "left"), rest, ["circle", "partner"], "left")
+    return found.na.fill(0).selectExpr("item", "partner", "score + units AS score", "n + buyers AS n")
 
 
 def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +135,8 @@ def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFr
     circles = materialize(lookup(digests, names, DIGEST).select("item", "circle"))
 
     buyers = lookup(askers, circles.where(F.col("item") == F.col("circle")), "item").select("owner", "circle")
-    bought = groups.meet(buyers, members).select("circle", F.inline(F.arrays_zip("partners", "units")))
+    pieces = groups.meet(buyers, members).repartition(groups.tasks, "circle", "owner", "piece")
+    bought = pieces.select("circle", F.inline(F.arrays_zip("partners", "units")))
     pools = bought.groupBy("circle", F.col("partners").alias("partner"))
     return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))
 

@@ -39,13 +39,14 @@ class Routing:
     # Groups are ordinary, smallest first, while the table averages at most this many partners per row.
     partners_per_row: int = 128
     # An item that is offered more partners than this is crowded, and is summed in several tasks.
-    crowd: int = 1_000_000
+    crowd: int = 4_000_000
 
 
 class Groups:
     """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces.
 
     ``sizes`` has every group's ``size``. ``wide`` has that of the wide ones, and is None if there are none.
+    ``tasks`` is how many tasks it takes to add them all up.
     """
 
     def __init__(self, members: DataFrame, keys: Sequence[str], routing: Routing):
@@ -63,13 +64,14 @@ class Groups:
         self.n_rows = sum(band.n_rows for band in self._bands)
         self.largest = max((band.largest for band in self._bands), default=0)
 
-        self.ordinary_pairs = largest_ordinary = 0
+        ordinary_pairs = largest_ordinary = 0
         for band in self._bands:
-            if self.ordinary_pairs + band.n_pairs > routing.partners_per_row * self.n_rows:
+            if ordinary_pairs + band.n_pairs > routing.partners_per_row * self.n_rows:
                 break
-            self.ordinary_pairs += band.n_pairs
+            ordinary_pairs += band.n_pairs
             largest_ordinary = band.largest
         self.wide = self.larger_than(largest_ordinary)
+        self.tasks = task_count(members, ordinary_pairs / _PAIRS_PER_TASK + self.n_rows / _ROWS_PER_TASK)
 
     def meet(self, askers: DataFrame, members: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
         """Give each asker its group's ``partners``, and their ``units`` if any, as arrays: one row per piece.
@@ -84,7 +86,8 @@ class Groups:
             arrays.append(F.collect_list("units").alias("units"))
         packed = dealt.repartition(tasks, *keys).groupBy(keys).agg(*arrays)
         salted = self._with_pieces(askers).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        return salted.repartition(tasks, *keys).join(packed.hint("merge"), keys).drop("pieces")
+        # Spark takes an array for a single value when it estimates sizes, so it must not pick a broadcast here.
+        return lookup(salted, packed.hint("merge"), keys).drop("pieces")
 
     def larger_than(self, size: int) -> DataFrame | None:
         """The groups above a size, or None if there are none."""
@@ -110,7 +113,7 @@ def tally(
             reach, and ``slack``, the most that the caller may still add to any of its scores.
         members: The groups' keys and a ``partner``, optionally with its ``units``.
         groups: If ``day`` is among its keys, the others are the owner, who counts once however many days link a pair.
-        k: Keep only the pairs that can be among an item's best ``k``, ties to the smallest partner.
+        k: Pairs that cannot be among an item's best ``k``, ties to the smallest partner, may be left out.
         more_keys: Further columns in which an asker and a member must agree.
 
     Returns:
@@ -118,12 +121,11 @@ def tally(
     """
     askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
     once_per = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
-    tasks = task_count(askers, groups.ordinary_pairs / _PAIRS_PER_TASK)
 
     def add_up(offers: DataFrame, *share: Column) -> DataFrame:
         payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
-        gathered = offers.repartition(tasks, "item", *share).select(F.col("item").cast("long"), *once_per, *payload)
-        in_order = gathered.sortWithinPartitions("item", *once_per)
+        gathered = offers.repartition(groups.tasks, "item", *share).withColumn("item", F.col("item").cast("long"))
+        in_order = gathered.select("item", *once_per, *payload).sortWithinPartitions("item", *once_per)
         return in_order.mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
 
     crowded = _crowded_items(askers, groups)
@@ -135,11 +137,13 @@ def tally(
     offers = groups.meet(lookup(askers, crowded, "item", "left").withColumn("slack", slack), members, more_keys)
     # An owner's days must stay together to count once; otherwise even the pieces of a group may part.
     share = F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")
-    return add_up(offers, share).groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    sums = add_up(offers, share).groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    high_enough = F.col("shares").isNull() | (F.col("score") >= F.col("lowest_score"))
+    return lookup(sums, crowded, "item", "left").where(high_enough).select(sums.columns)
 
 
 def _crowded_items(askers: DataFrame, groups: Groups) -> DataFrame | None:
-    """The items that are offered too much for one task, with the number of ``shares`` to split them into."""
+    """The items that are too much for one task: their number of ``shares``, and the ``lowest_score`` to keep."""
     crowd = groups.routing.crowd
     if groups.n_rows <= crowd:
         return None
@@ -148,7 +152,8 @@ def _crowded_items(askers: DataFrame, groups: Groups) -> DataFrame | None:
     larger = groups.larger_than(small)
     sized = askers.withColumn("size", F.lit(small)) if larger is None else lookup(askers, larger, groups.keys, "left")
     shares = F.ceil(F.sum(F.coalesce("size", F.lit(small))) / crowd).alias("shares")
-    crowded = materialize(sized.groupBy("item").agg(shares).where(F.col("shares") > 1))
+    lowest_score = F.max(F.col("needed") - F.col("slack")).alias("lowest_score")
+    crowded = materialize(sized.groupBy("item").agg(shares, lowest_score).where(F.col("shares") > 1))
     n_crowded = crowded.count()
     return broadcast_if_small(crowded, n_crowded) if n_crowded else None
 
