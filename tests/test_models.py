@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql
 from tests.shop import key_of, read_rows, rows_of
 from tillwise.defaults import LAST_WEEK_START
 from tillwise.jobs import JOBS
+from tillwise.models.factorization import Factorization
 from tillwise.models.linear import LinearModel, fit_logistic
 from tillwise.plans import learning
 from tillwise.plans.shared_sql import KEYED, LAST_WEEK, candidates, popular
@@ -164,6 +165,20 @@ def test_vectors_and_segments_cope_with_odd_rows(spark, odd_shop):
     assert segments and all(0 <= row.segment < 8 and row.distance >= 0 for row in segments)
 
 
+def test_a_hot_article_is_fitted_in_slots_and_still_lands_among_its_kind(spark):
+    """Even customers buy even articles and odd customers odd ones; all even customers also buy article 100."""
+    rows = [(str(person), (person + 2 * step) % 20, 1.0) for person in range(80) for step in range(3)]
+    rows += [(str(person), 100, 1.0) for person in range(0, 80, 2)]
+    interactions = shops.frame(spark, rows, "customer_id string, article_id long, strength double")
+    learned = Factorization(interactions, dimensions=8, confidence=1.0, slot_size=12)
+
+    assert max(n for _, n in learned.ratings.groupBy("item_slot").count().collect()) <= 20
+    traits = dict(learned.articles.join(learned.traits, "item").select("article_id", "traits").collect())
+    assert traits.keys() == {*range(20), 100}
+    tastes = learned.customers.join(learned.tastes, "user").select("customer_id", "taste").collect()
+    assert area_under_curve([(np.dot(taste, traits[100]), int(person) % 2 == 0) for person, taste in tastes]) == 1
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_an_empty_shop_gives_no_rows(spark, empty_shop, name):
     assert JOBS[name](spark, empty_shop).collect() == []

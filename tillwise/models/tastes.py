@@ -1,20 +1,17 @@
-"""Taste vectors for customers and articles, learned from who bought what by implicit-feedback matrix factorization."""
+"""Taste vectors for customers and articles, learned from who bought what."""
 
-import math
 from datetime import date
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import LIST_LENGTH
 from tillwise.functions.dates import days_between, faded
 from tillwise.functions.vectors import dot, unit_length
+from tillwise.models.factorization import Factorization
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import rank_all, top_k
+from tillwise.operators.ordering import top_k
 from tillwise.operators.reshaping import union_all
-from tillwise.session import materialize, side_by_side
 
 # Most articles fade after launch, so a purchase loses half its weight in this many days.
 _HALF_LIFE_DAYS = 28
@@ -22,45 +19,10 @@ _HALF_LIFE_DAYS = 28
 # However old it is, a purchase must not fade to 0, which would mean that it never happened.
 _WEAKEST = 1e-6
 
-# Interactions between one block of customers and one of articles. Smaller blocks only add traffic between them.
-_RATINGS_PER_BLOCK_PAIR = 25_000
-
-_ITERATIONS = 4
-
 # Candidates come from this many of the strongest directions of a customer's taste.
 _LEANINGS = 2
 
 
-class Factorization:
-    """Vectors whose dot product estimates a customer's preference for an article.
-
-    MLlib wants small integers for ids. ``customers`` and ``articles`` give each its ``user`` or ``item`` number,
-    under which ``ratings`` repeats the interactions and ``tastes`` and ``traits`` hold the vectors.
-    """
-
-    def __init__(self, interactions: DataFrame, dimensions: int, confidence: float):
-        """Learn from a ``strength`` per customer and article; 1 weighs as much as ``confidence`` non-purchases."""
-        spark = interactions.sparkSession
-        interactions = materialize(interactions)
-
-        def numbered(column: str, number: str) -> DataFrame:
-            return materialize(rank_all(interactions.select(column).distinct(), [], [column]).toDF(column, number))
-
-        numberings = [partial(numbered, "customer_id", "user"), partial(numbered, "article_id", "item")]
-        self.customers, self.articles = side_by_side(spark, numberings)
-        ratings = lookup(lookup(interactions, self.customers, "customer_id"), self.articles, "article_id")
-        self.ratings = materialize(ratings.select("user", "item", "strength"))
-
-        tastes = traits = spark.createDataFrame([], "id int, features array<float>")
-        if n_ratings := self.ratings.count():
-            als = ALS(rank=dimensions, implicitPrefs=True, alpha=confidence, regParam=0.05, ratingCol="strength")
-            als.setSeed(0).setMaxIter(_ITERATIONS).setCheckpointInterval(_ITERATIONS)
-            model = als.setNumBlocks(math.ceil(math.sqrt(n_ratings / _RATINGS_PER_BLOCK_PAIR))).fit(self.ratings)
-            tastes, traits = model.userFactors, model.itemFactors
-        self.tastes = tastes.selectExpr("id AS user", "CAST(features AS array<double>) AS taste")
-        self.traits = traits.selectExpr("id AS item", "CAST(features AS array<double>) AS traits")
-
-
 def article_vectors(purchases: DataFrame, dimensions: int = 32, min_buyers: int = 5) -> DataFrame:
     """A unit-length ``embedding`` of each article with at least ``min_buyers`` buyers."""
     bought = purchases.select("customer_id", "article_id", F.lit(1.0).alias("strength")).distinct()
