@@ -4,9 +4,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.session import materialize
@@ -43,27 +44,31 @@ class LinearModel:
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.01) -> LinearModel:
     """Ridge regression. Without examples that differ in their label, the model is a constant."""
-    data, n, low, high = _prepare(examples, features, label)
-    if low == high:
-        return LinearModel(low if n else 0.0, {})
+    data = _assemble(examples, features, label)
+    _, lowest, highest = _label_summary(data)
+    if lowest == highest:
+        return LinearModel(lowest or 0.0, {})
     return _weights_of(LinearRegression(regParam=ridge, solver="normal").fit(data), features)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 1.0) -> LinearModel:
-    """Logistic regression with a penalty worth ``ridge`` examples. Without both outcomes, the model is a constant."""
-    data, n, low, high = _prepare(examples, features, label)
-    if low == high:
-        return LinearModel(math.log(n + 1) * (1 if high else -1), {})
-    # With this few features, Newton steps need a fifth of the passes over the data that gradient methods do.
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=ridge / n, tol=0.05)
-    return _weights_of(estimator.fit(data), features)
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Logistic regression with a penalty worth one example. Without both outcomes, the model is a constant."""
+    data = _assemble(examples, features, label)
+    n, lowest, highest = _label_summary(data)
+    if lowest == highest:
+        return LinearModel(math.log(n + 1) * (1 if highest else -1), {})
+    # With this few features, Newton steps need far fewer passes over the data than gradient methods do.
+    return _weights_of(GeneralizedLinearRegression(family="binomial", regParam=1 / n, tol=0.05).fit(data), features)
 
 
-def _prepare(examples: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int, float, float]:
+def _assemble(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    data = materialize(vectors.select("features", F.col(label).cast("double").alias("label")))
-    return data, *data.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    return materialize(vectors.select("features", F.col(label).cast("double").alias("label")))
 
 
-def _weights_of(fitted, features: Sequence[str]) -> LinearModel:
+def _label_summary(data: DataFrame) -> Row:
+    return data.agg(F.count("*"), F.min("label"), F.max("label")).first()
+
+
+def _weights_of(fitted: Model, features: Sequence[str]) -> LinearModel:
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.joins import lookup
 from tillwise.session import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def companion_chains(pairs: DataFrame) -> DataFrame:

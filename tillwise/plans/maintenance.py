@@ -64,10 +64,13 @@ def refresh_personal_lists(
     folder = work_folder(spark, work_dir)
     purchases = read_table(spark, data_dir, "purchases")
     earlier, delivery = deliveries.split_by_arrival(purchases, since)
-    pairs = _stored_companions(earlier, folder).read()
+
+    def stored_pairs(rows: DataFrame) -> DataFrame:
+        return _stored_companions(rows, folder).read()
+
     saved = Table(spark, f"{folder}/current_lists")
     if not saved.exists():
-        saved.replace(personal_lists(earlier, pairs).drop("n_history"))
+        saved.replace(personal_lists(earlier, stored_pairs).drop("n_history"))
     label = deliveries.delivery_label(delivery)
-    deliveries.update_personal_lists(saved, purchases, delivery, pairs, label)
+    deliveries.update_personal_lists(saved, purchases, delivery, stored_pairs(earlier), label)
     return deliveries.list_changes(saved, label)
