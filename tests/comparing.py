@@ -2,12 +2,15 @@
 
 import importlib.util
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.pairing import Routing
+from tillwise.session import side_by_side
 from tillwise.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
@@ -41,6 +44,19 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(list(zip(*(column.to_pylist() for column in result.toArrow().columns))), expected)
 
 
+def assert_every_route(spark: SparkSession, routes: Mapping[str, Routing], compute: Callable, expected: list) -> None:
+    """Run ``compute`` with each routing, side by side, and expect the same rows from all."""
+
+    def check(name: str) -> None:
+        found = compute(routing=routes[name]).collect()
+        try:
+            assert_same_rows(found, expected)
+        except AssertionError as error:
+            raise AssertionError(f"route '{name}': {error}") from None
+
+    side_by_side(spark, [partial(check, name) for name in routes])
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

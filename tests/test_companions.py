@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_every_route
 from tests.shop import LAST_DAY, bought, frame, rows_of
 from tillwise.operators.companions import approximate_companions, companion_pairs, top_companions
 from tillwise.operators.pairing import Routing
@@ -45,21 +47,20 @@ def count_all_pairs(lines, k: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("route", ROUTES)
-def test_top_companions(spark, settings, route):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_top_companions(spark, settings, seed):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    lines = random_lines(len(route))
-    found = top_companions(frame(spark, bought(lines), "purchases"), 4, ROUTES[route])
-    assert rows_of(found, "article_id", "rank") == count_all_pairs(lines, 4)
+    lines = random_lines(seed)
+    mine = partial(top_companions, frame(spark, bought(lines), "purchases"), 4)
+    assert_every_route(spark, ROUTES, mine, count_all_pairs(lines, 4))
 
 
-@pytest.mark.parametrize("route", ROUTES)
-def test_companions_of_chosen_articles(spark, route):
-    lines = random_lines(100 + len(route))
+def test_companions_of_chosen_articles(spark):
+    lines = random_lines(3)
     chosen = [*range(2, 71, 2), 99, 1234]
     only = frame(spark, [(article,) for article in chosen], "article_id long")
-    found = companion_pairs(frame(spark, bought(lines), "purchases"), only=only, routing=ROUTES[route])
-    assert rows_of(found) == [row[:3] for row in count_all_pairs(lines, 1) if row[0] in chosen]
+    mine = partial(companion_pairs, frame(spark, bought(lines), "purchases"), only=only)
+    assert_every_route(spark, ROUTES, mine, [row[:3] for row in count_all_pairs(lines, 1) if row[0] in chosen])
 
 
 def test_accounts_that_buy_the_whole_range_are_not_paired_out(spark):

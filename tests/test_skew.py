@@ -57,12 +57,14 @@ def hot_purchases(spark, settings):
     )
 
 
-@pytest.mark.parametrize("late_broadcast_limit", ["-1", "10m"])
-def test_a_hot_customer_is_split_when_joined_to_its_own_aggregate(hot_purchases, settings, late_broadcast_limit):
+@pytest.mark.parametrize("late_broadcast_limit, join", [("-1", "skew=true"), ("100k", "Inner, BuildRight")])
+def test_a_hot_customer_is_split_when_joined_to_its_own_aggregate(hot_purchases, settings, late_broadcast_limit, join):
+    """The second limit admits the aggregate but not the purchases, which are by then shuffled by customer."""
     settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": late_broadcast_limit})
     joined = attach_last_purchase(hot_purchases).withColumn("task", F.spark_partition_id())
     per_task = joined.groupBy("customer_key", "task").agg(F.count("*").alias("n"), F.max("article_id"))
     assert max(row.n for row in per_task.collect()) < 20_000 / 4
+    assert join in final_plan(per_task)
 
 
 def test_a_table_is_broadcast_only_below_the_row_limit(hot_purchases, monkeypatch):

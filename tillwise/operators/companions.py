@@ -16,8 +16,7 @@ from tillwise.functions.ids import DIGEST, digest
 from tillwise.operators.history import distinct_customers, purchases_of, with_customer_key
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import keep_first, top_k
-from tillwise.operators.pairing import Groups, Routing, tally
-from tillwise.operators.reshaping import union_all
+from tillwise.operators.pairing import Groups, Routing, pack, tally
 from tillwise.session import materialize
 
 # The top of a pool is this many times as long as it has to be. A longer one leaves less to look up.
@@ -118,8 +117,8 @@ def _tally_with_pools(askers: DataFrame, members: DataFrame, groups: Groups, k:
 
     # Each top joins as one more buyer of its circle's articles. What lies below it adds at most its last value.
     tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
-    top_askers = lookup(circles, tops.groupBy("circle").agg(F.min("units").alias("slack")), "circle")
-    scores = tally(_with_pools(askers, top_askers), _with_pools(members, tops), groups, k, more_keys=["is_pool"])
+    offered_tops = lookup(circles, pack(tops, ["circle"]), "circle", "left").withColumn("slack", F.array_min("units"))
+    scores = tally(askers, members, groups, k, extra=offered_tops)
 
     already_counted = tops.selectExpr("circle", "partner", "-units AS units", "-1 AS buyers")
     rest = pools.unionByName(already_counted).groupBy("circle", "partner").sum("units", "buyers").toDF(*pools.columns)
@@ -139,9 +138,3 @@ def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFr
     bought = pieces.select("circle", F.inline(F.arrays_zip("partners", "units")))
     pools = bought.groupBy("circle", F.col("partners").alias("partner"))
     return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))
-
-
-def _with_pools(of_customers: DataFrame, of_circles: DataFrame) -> DataFrame:
-    """Rows of customers and of circles together, with each circle as an owner of its own kind."""
-    of_circles = of_circles.withColumnRenamed("circle", "owner").withColumn("is_pool", F.lit(True))
-    return union_all([of_customers.withColumn("is_pool", F.lit(False)), of_circles]).na.fill(0)

@@ -73,18 +73,14 @@ class Groups:
         self.wide = self.larger_than(largest_ordinary)
         self.tasks = task_count(members, ordinary_pairs / _PAIRS_PER_TASK + self.n_rows / _ROWS_PER_TASK)
 
-    def meet(self, askers: DataFrame, members: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
-        """Give each asker its group's ``partners``, and their ``units`` if any, as arrays: one row per piece.
+    def meet(self, askers: DataFrame, members: DataFrame) -> DataFrame:
+        """Give each asker the packed members of its group: one row per piece.
 
         This is a salted join with the piece as the salt, so no task gets a large group whole.
         """
-        keys = [*self.keys, *more_keys, "piece"]
-        tasks = task_count(askers, self.n_rows / _ROWS_PER_TASK)
+        keys = [*self.keys, "piece"]
         dealt = self._with_pieces(members).withColumn("piece", F.pmod(F.xxhash64("partner"), "pieces"))
-        arrays = [F.collect_list(F.col("partner").cast("long")).alias("partners")]
-        if "units" in members.columns:
-            arrays.append(F.collect_list("units").alias("units"))
-        packed = dealt.repartition(tasks, *keys).groupBy(keys).agg(*arrays)
+        packed = pack(dealt.repartition(task_count(members, self.n_rows / _ROWS_PER_TASK), *keys), keys)
         salted = self._with_pieces(askers).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         # Spark takes an array for a single value when it estimates sizes, so it must not pick a broadcast here.
         return lookup(salted, packed.hint("merge"), keys).drop("pieces")
@@ -103,8 +99,14 @@ class Groups:
         return lookup(df, large, self.keys, "left").withColumn("pieces", pieces).drop("size")
 
 
+def pack(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``partners``, and their ``units`` if any, of groups of bounded size as parallel arrays."""
+    units = [F.collect_list("units").alias("units")] if "units" in members.columns else []
+    return members.groupBy(*keys).agg(F.collect_list(F.col("partner").cast("long")).alias("partners"), *units)
+
+
 def tally(
-    askers: DataFrame, members: DataFrame, groups: Groups, k: int | None = None, more_keys: Sequence[str] = ()
+    askers: DataFrame, members: DataFrame, groups: Groups, k: int | None = None, extra: DataFrame | None = None
 ) -> DataFrame:
     """For each ``item``, add up the other ``partner`` articles in the groups that it belongs to.
 
@@ -114,32 +116,42 @@ def tally(
         members: The groups' keys and a ``partner``, optionally with its ``units``.
         groups: If ``day`` is among its keys, the others are the owner, who counts once however many days link a pair.
         k: Pairs that cannot be among an item's best ``k``, ties to the smallest partner, may be left out.
-        more_keys: Further columns in which an asker and a member must agree.
+        extra: More askers, which bring their own packed members instead of naming a group.
 
     Returns:
         ``item``, ``partner``, the summed units as ``score`` and the number ``n`` of owners.
     """
-    askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
-    once_per = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
-
-    def add_up(offers: DataFrame, *share: Column) -> DataFrame:
-        payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
-        gathered = offers.repartition(groups.tasks, "item", *share).withColumn("item", F.col("item").cast("long"))
-        in_order = gathered.select("item", *once_per, *payload).sortWithinPartitions("item", *once_per)
-        return in_order.mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
+    crowded = _crowded_items(_with_limits(askers, None), groups)
+    offers = groups.meet(_with_limits(askers, crowded), members)
+    if extra is not None:
+        offers = offers.unionByName(_with_limits(extra, crowded), allowMissingColumns=True)
 
-    crowded = _crowded_items(askers, groups)
+    once_per = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
+    # An owner's days must stay in one share to count once; otherwise even the pieces of a group may part.
+    share = [] if crowded is None else [F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")]
+    payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
+    sums = (
+        offers.repartition(groups.tasks, "item", *share)
+        .select(F.col("item").cast("long"), *once_per, *payload)
+        .sortWithinPartitions("item", *once_per)
+        .mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
+    )
+    return sums if crowded is None else _merge_shares(sums, crowded)
+
+
+def _with_limits(askers: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Fill in ``needed`` and ``slack``. A task with only a share of an item must pass on all its sums."""
+    askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
     if crowded is None:
-        return add_up(groups.meet(askers, members, more_keys))
-
-    # A task with only a share of an item can't know which sums matter, so it passes on all of them.
+        return askers
     slack = F.when(F.col("shares").isNull(), F.col("slack")).otherwise(_UNLIMITED_SLACK)
-    offers = groups.meet(lookup(askers, crowded, "item", "left").withColumn("slack", slack), members, more_keys)
-    # An owner's days must stay together to count once; otherwise even the pieces of a group may part.
-    share = F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")
-    sums = add_up(offers, share).groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
+    return lookup(askers, crowded, "item", "left").withColumn("slack", slack)
+
+
+def _merge_shares(sums: DataFrame, crowded: DataFrame) -> DataFrame:
+    merged = sums.groupBy("item", "partner").agg(F.sum("score").alias("score"), F.sum("n").alias("n"))
     high_enough = F.col("shares").isNull() | (F.col("score") >= F.col("lowest_score"))
-    return lookup(sums, crowded, "item", "left").where(high_enough).select(sums.columns)
+    return lookup(merged, crowded, "item", "left").where(high_enough).select(merged.columns)
 
 
 def _crowded_items(askers: DataFrame, groups: Groups) -> DataFrame | None:
