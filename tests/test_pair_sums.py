@@ -44,7 +44,8 @@ def count_plainly(offers: list[dict], k: int | None, once_per_owner: bool) -> li
 @pytest.mark.parametrize("k", [None, 1, 3, 50])
 @pytest.mark.parametrize("once_per", [[], ["owner"]])
 @pytest.mark.parametrize("most_units", [1, 3, 2**53])
-def test_sums(k, once_per, most_units):
+def test_sums(monkeypatch, k, once_per, most_units):
+    monkeypatch.setattr("tillwise.operators.pair_sums._OFFERS_PER_STEP", 25)
     for batch_size in (1, 2, 5, 1000):
         offers = random_offers(batch_size, most_units)
         batches = sum_offers(pa.Table.from_pylist(offers).to_batches(batch_size), k, once_per)

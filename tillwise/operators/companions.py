@@ -134,7 +134,7 @@ def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFr
     circles = materialize(lookup(digests, names, DIGEST).select("item", "circle"))
 
     buyers = lookup(askers, circles.where(F.col("item") == F.col("circle")), "item").select("owner", "circle")
-    pieces = groups.meet(buyers, members).repartition(groups.tasks, "circle", "owner", "piece")
+    pieces = groups.meet(buyers, members).repartition(groups.tasks_for(buyers), "circle", "owner", "piece")
     bought = pieces.select("circle", F.inline(F.arrays_zip("partners", "units")))
     pools = bought.groupBy("circle", F.col("partners").alias("partner"))
     return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))

@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMS_SCHEMA = "item long, partner long, score long, n long"
 
+# Every offer holds an array, so Spark's usual batches could need close to a gigabyte of buffers.
+_OFFERS_PER_STEP = 2000
+
 
 def sum_offers(batches: Iterable[pa.RecordBatch], k: int | None, once_per: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Turn offers, sorted by ``item`` and the columns ``once_per``, into the sums that can still matter.
@@ -25,7 +28,7 @@ def sum_offers(batches: Iterable[pa.RecordBatch], k: int | None, once_per: Seque
     ``k``-th best sum.
     """
     unfinished = []
-    for batch in batches:
+    for batch in _in_steps(batches):
         last_item_starts = _run_starts(batch["item"].to_numpy())[-1]
         if last_item_starts > 0 or (unfinished and unfinished[0]["item"][0] != batch["item"][0]):
             yield _sum_whole_items(pa.concat_batches([*unfinished, batch[:last_item_starts]]), k, once_per)
@@ -35,12 +38,20 @@ def sum_offers(batches: Iterable[pa.RecordBatch], k: int | None, once_per: Seque
         yield _sum_whole_items(pa.concat_batches(unfinished), k, once_per)
 
 
+def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _OFFERS_PER_STEP):
+            yield batch.slice(start, _OFFERS_PER_STEP)
+
+
 def _sum_whole_items(offers: pa.RecordBatch, k: int | None, once_per: Sequence[str]) -> pa.RecordBatch:
+    # Number the items and partners from 0 in ascending order, so that a pair fits one sortable integer.
     items, first_offers, item_of_offer = np.unique(offers["item"], return_index=True, return_inverse=True)
     offer = offers["partners"].value_parent_indices().to_numpy()
     encoded = offers["partners"].flatten().dictionary_encode()
     partners, ascending_code = np.unique(encoded.dictionary, return_inverse=True)
 
+    # Sorting turns every pair into one run, in which the offers keep their order.
     pair, order = _sort(item_of_offer[offer] * len(partners) + ascending_code[encoded.indices.to_numpy()])
     if once_per:
         firsts = _run_starts(pair, *(np.asarray(offers[name])[offer[order]] for name in once_per))
@@ -50,9 +61,10 @@ def _sum_whole_items(offers: pa.RecordBatch, k: int | None, once_per: Sequence[s
     score = n = np.diff(starts, append=len(pair))
     if "units" in offers.schema.names:
         score = np.add.reduceat(offers["units"].flatten().to_numpy()[order], starts)
+
+    # An item is offered to itself too. With a score of 0 it can't push a real partner out of the best k.
     is_other = items[item] != partners[partner]
     score = score * is_other
-
     slack, needed = (np.maximum.reduceat(offers[name].to_numpy(), first_offers) for name in ("slack", "needed"))
     at_most = score + slack[item]
     keep = is_other & (at_most >= needed[item])

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.values import total
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import top_k
 from tillwise.operators.pair_sums import SUMS_SCHEMA, sum_offers
@@ -24,9 +25,17 @@ from tillwise.session import materialize, task_count
 # An item sets aside at most this many wide owners, since each costs a lookup per surviving pair.
 _MAX_SET_ASIDE = 16
 
+# Looking up a pair costs about as much as adding up this many.
+_LOOKUP_COST = 8
+
+# Either is a few seconds of work for one task.
 _ROWS_PER_TASK = 2_000_000
 _PAIRS_PER_TASK = 20_000_000
+
+# Up to this size, a group's exact size hardly matters for telling whether an item is crowded.
 _SMALL_GROUP = 64
+
+# More than any score, yet safe to add to one.
 _UNLIMITED_SLACK = 2**62
 
 
@@ -46,7 +55,6 @@ class Groups:
     """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces.
 
     ``sizes`` has every group's ``size``. ``wide`` has that of the wide ones, and is None if there are none.
-    ``tasks`` is how many tasks it takes to add them all up.
     """
 
     def __init__(self, members: DataFrame, keys: Sequence[str], routing: Routing):
@@ -64,14 +72,13 @@ class Groups:
         self.n_rows = sum(band.n_rows for band in self._bands)
         self.largest = max((band.largest for band in self._bands), default=0)
 
-        ordinary_pairs = largest_ordinary = 0
+        self._ordinary_pairs = largest_ordinary = 0
         for band in self._bands:
-            if ordinary_pairs + band.n_pairs > routing.partners_per_row * self.n_rows:
+            if self._ordinary_pairs + band.n_pairs > routing.partners_per_row * self.n_rows:
                 break
-            ordinary_pairs += band.n_pairs
+            self._ordinary_pairs += band.n_pairs
             largest_ordinary = band.largest
         self.wide = self.larger_than(largest_ordinary)
-        self.tasks = task_count(members, ordinary_pairs / _PAIRS_PER_TASK + self.n_rows / _ROWS_PER_TASK)
 
     def meet(self, askers: DataFrame, members: DataFrame) -> DataFrame:
         """Give each asker the packed members of its group: one row per piece.
@@ -85,6 +92,13 @@ class Groups:
         # Spark takes an array for a single value when it estimates sizes, so it must not pick a broadcast here.
         return lookup(salted, packed.hint("merge"), keys).drop("pieces")
 
+    def tasks_for(self, askers: DataFrame) -> int:
+        """How many tasks it takes to add up what the askers are offered."""
+        pairs = self._ordinary_pairs
+        if self.wide is not None:
+            pairs += lookup(askers, self.wide, self.keys).agg(total(F.col("size").cast("double"))).first()[0]
+        return task_count(askers, pairs / _PAIRS_PER_TASK + self.n_rows / _ROWS_PER_TASK)
+
     def larger_than(self, size: int) -> DataFrame | None:
         """The groups above a size, or None if there are none."""
         at_most = sum(band.n_groups for band in self._bands if band.largest > size)
@@ -131,7 +145,7 @@ def tally(
     share = [] if crowded is None else [F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")]
     payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
     sums = (
-        offers.repartition(groups.tasks, "item", *share)
+        offers.repartition(groups.tasks_for(askers), "item", *share)
         .select(F.col("item").cast("long"), *once_per, *payload)
         .sortWithinPartitions("item", *once_per)
         .mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
@@ -176,8 +190,8 @@ def frequent_pairs(members: DataFrame, owner: Sequence[str], routing: Routing) -
     ``members`` has distinct rows of the ``owner`` columns, ``item`` and ``needed``. With a ``day`` column, together
     means on the same day. It is read several times, so it should be materialized.
 
-    A pair with enough owners still has one after any ``needed - 1`` are taken away. So each item can set aside that
-    many wide owners, and no pair is lost.
+    A pair with enough owners still has one after any ``needed - 1`` are taken away. So each item can set aside up to
+    that many wide owners, and no pair is lost.
     """
     targets = members.drop("needed").withColumnRenamed("item", "partner")
     return _count_links(members.withColumn("spare", F.col("needed") - 1), targets, owner, None, routing)
@@ -189,7 +203,7 @@ def strongest_links(
     """For each item, the ``k`` other partners that most owners link it to, with ``n`` and ``rank``.
 
     An owner links an item in ``sources`` to a partner in ``targets`` if they share a ``day``. Ties go to the smallest
-    partner. Each item sets aside its widest owner. A partner known only to that owner has a count of 1, so only the
+    partner. An item can set aside one wide owner. A partner known only to that owner has a count of 1, so only the
     smallest ``k`` of those can win, and these are proposed along with the other owners' pairs.
     """
     links = _count_links(sources.withColumns({"needed": F.lit(1), "spare": F.lit(1)}), targets, owner, k, routing)
@@ -204,15 +218,13 @@ def _count_links(
     if groups.wide is None:
         return tally(sources, targets, groups, k).drop("score")
 
-    wide_owners = groups.wide.groupBy(*owner).agg(F.sum("size").alias("size"))
-    held = lookup(sources, wide_owners, owner).groupBy("item", "needed", "spare", *owner, "size")
-    widest = top_k(held.agg(_days(sources)), ["item"], [F.desc("size"), *owner], _MAX_SET_ASIDE)
-    aside = materialize(widest.where(F.col("rank") <= F.col("spare")).select("item", "needed", *owner, "days"))
+    wide_owners = groups.wide.select(*owner).distinct()
+    aside = materialize(_set_aside(lookup(sources, wide_owners, owner, "left_semi"), groups, owner))
     wide_targets = materialize(lookup(targets, wide_owners, owner, "left_semi"))
 
     slacks = aside.groupBy("item").agg(F.count("*").alias("slack"))
     askers = lookup(sources.join(aside, [*owner, "item"], "left_anti"), slacks, "item", "left").na.fill(0, ["slack"])
-    proposed = tally(askers, targets, groups, k).drop("score")
+    proposed = tally(materialize(askers), targets, groups, k).drop("score")
     if k:
         smallest = top_k(wide_targets, groups.keys, ["partner"], k + 1)
         seeded = lookup(aside.withColumn("day", F.explode("days")), smallest, groups.keys)
@@ -221,6 +233,19 @@ def _count_links(
     return _ask(proposed, aside, wide_targets, owner)
 
 
+def _set_aside(wide_sources: DataFrame, groups: Groups, owner: Sequence[str]) -> DataFrame:
+    """The ``spare`` owners who would offer each item most, if they dwarf its other wide ones.
+
+    Otherwise the others would propose so many pairs that asking about them costs more than it saves.
+    """
+    held = lookup(wide_sources, groups.wide, groups.keys, "left").groupBy("item", "needed", "spare", *owner)
+    held = materialize(held.agg(_days(wide_sources), total("size").alias("size")))
+    widest = top_k(held, ["item"], [F.desc("size"), *owner], _MAX_SET_ASIDE).where(F.col("rank") <= F.col("spare"))
+    widest = widest.join(held.groupBy("item").agg(F.sum("size").alias("all_sizes")), "item")
+    widest = widest.withColumn("others", F.col("all_sizes") - F.sum("size").over(Window.partitionBy("item")))
+    return widest.where(F.col("size") >= _LOOKUP_COST * F.col("others")).select("item", "needed", *owner, "days")
+
+
 def _days(rows: DataFrame) -> Column:
     """An aggregate that lists one owner's days with one article, of which the calendar allows only so many."""
     return F.collect_list("day" if "day" in rows.columns else F.lit(0)).alias("days")
@@ -229,8 +254,10 @@ def _days(rows: DataFrame) -> Column:
 def _ask(proposed: DataFrame, aside: DataFrame, wide_targets: DataFrame, owner: Sequence[str]) -> DataFrame:
     """Add to each proposed pair's count those of the item's set-aside owners who link it too."""
     to_ask = aside.groupBy("item", "needed").agg(F.collect_list(F.struct(*owner, "days")).alias("to_ask"))
-    questions = lookup(proposed, to_ask, "item", "left").select(*proposed.columns, "needed", F.inline_outer("to_ask"))
+    marked = materialize(lookup(proposed, to_ask, "item", "left"))
+    questions = marked.select(*proposed.columns, "needed", F.inline("to_ask"))
     answers = wide_targets.groupBy(*owner, "partner").agg(_days(wide_targets).alias("partner_days"))
     counted = lookup(questions, answers, [*owner, "partner"], "left").groupBy("item", "partner", "needed")
     counted = counted.agg((F.max("n") + F.count_if(F.arrays_overlap("days", "partner_days"))).alias("n"))
-    return counted.where(F.col("n") >= F.coalesce("needed", F.lit(0))).drop("needed")
+    settled = marked.where(F.col("to_ask").isNull()).select(proposed.columns)
+    return settled.unionByName(counted.where(F.col("n") >= F.col("needed")).drop("needed"))
