@@ -3,7 +3,7 @@
 import pytest
 from pytest import approx
 
-from tests.shop import NAN, frame, rows_of
+from tests.shop import LAST_DAY, NAN, customer, frame, rows_of
 from tillwise.operators import cleaning, frequencies, missing, profiling
 
 ROWS = [
@@ -39,6 +39,12 @@ def test_an_integer_column_takes_a_fractional_median(spark):
     assert rows_of(cleaning.impute_median(ages, "age")) == [(1,), (1.5,), (2,)]
 
 
+@pytest.mark.parametrize("day, article", [(None, 1), (LAST_DAY, None)])
+def test_a_purchase_without_a_date_or_article_stops_the_job(spark, day, article):
+    with pytest.raises(ValueError, match="Unreadable date or article id"):
+        cleaning.clean_purchases(frame(spark, [(0, day, customer(1), article, 1.0, 1)], "purchases"))
+
+
 def test_nan_makes_a_row_incomplete(customers):
     assert [row.customer_id for row in cleaning.drop_incomplete_rows(customers).collect()] == ["c1"]
     counts = {name: n for name, n in profiling.null_counts(customers).collect() if n}

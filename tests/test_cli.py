@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.comparing import assert_matches_sql
 from tests.shop import customer, rows_of
 from tillwise.cli import COMMANDS, main
 from tillwise.jobs import JOBS
+from tillwise.plans.recommender_steps_sql import CONCAT_PREDICTIONS
 from tillwise.sources.store import Table
 
 ANN, BO, CY = customer(1), customer(2), customer(3)
@@ -61,6 +63,11 @@ def test_a_command_stores_the_result_of_each_of_its_jobs(spark, odd_shop, tmp_pa
         assert Table(spark, f"{tmp_path}/articles_head_tail").read().count() == 10
 
 
+def test_personal_candidates_are_also_stored_as_text(spark, odd_shop, tmp_path):
+    main(["run", "personal_candidates", "--input", odd_shop, "--output", str(tmp_path)], spark)
+    assert_matches_sql(Table(spark, f"{tmp_path}/candidate_texts").read(), CONCAT_PREDICTIONS, odd_shop)
+
+
 def test_run_passes_options_to_any_job(spark, odd_shop, tmp_path):
     main(["run", "histogram_fixed", "--input", odd_shop, "--output", str(tmp_path), "--set", "bins=3"], spark)
     assert [row[0] for row in rows_of(Table(spark, f"{tmp_path}/results/histogram_fixed").read())] == [0, 1, 2]

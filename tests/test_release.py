@@ -1,9 +1,14 @@
 from tests.faults import stopping_at
-from tests.shop import read_rows, rows_of
+from tests.shop import customer, read_rows, rows_of
+from tillwise.defaults import LAST_WEEK_START
+from tillwise.functions.dates import WEEK
+from tillwise.models.linear import LinearModel
 from tillwise.operators.companions import companion_pairs
-from tillwise.plans.release import weekly_release
+from tillwise.operators.recommend import recommend
+from tillwise.plans.release import Release, weekly_release
 from tillwise.sources.outputs import read_submission
 from tillwise.sources.store import Table
+from tillwise.sources.tables import read_table
 
 
 def finished_writes(folder):
@@ -36,6 +41,26 @@ def test_a_release_resumes_where_it_stopped_and_publishes_the_better_lists(spark
     assert finished_writes(tmp_path) == complete
 
 
-def test_an_empty_shop_publishes_an_empty_submission(spark, empty_shop, tmp_path):
+def test_an_empty_first_release_is_replaced_by_the_next(spark, empty_shop, small_shop, tmp_path):
     assert weekly_release(spark, empty_shop, str(tmp_path)).isEmpty()
     assert read_submission(spark, f"{tmp_path}/submission").isEmpty()
+    weekly_release(spark, small_shop, str(tmp_path))
+    assert read_submission(spark, f"{tmp_path}/submission").count() == len(read_rows(small_shop, "audience"))
+
+
+def test_the_ranker_is_published_only_if_it_is_strictly_better(spark, odd_shop, tmp_path):
+    purchases, audience = read_table(spark, odd_shop, "purchases"), read_table(spark, odd_shop, "audience")
+    pairs = companion_pairs(purchases).checkpoint()
+    indifferent = LinearModel(0.0, {})
+
+    def published(learned_map12: float) -> list[str]:
+        release = Release(spark, odd_shop, str(tmp_path), str(learned_map12))
+        scores = {"rules": 0.5, "learned": learned_map12}
+        lists = release.lists(purchases, LAST_WEEK_START + WEEK, pairs, indifferent, scores)
+        return [row.prediction for row in lists.orderBy("seq").collect()]
+
+    assert published(0.5) == [row.prediction for row in recommend(purchases, audience, pairs).orderBy("seq").collect()]
+    # Customer 0 bought all of their articles in their last week, and equal chances leave these in id order.
+    place = [row["customer_id"] for row in read_rows(odd_shop, "audience")].index(customer(0))
+    bought = {row["article_id"] for row in read_rows(odd_shop, "purchases") if row["customer_id"] == customer(0)}
+    assert published(0.6)[place] == " ".join(f"{article:010d}" for article in sorted(bought)[:12])
