@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.decontamination import flag_contaminated
 from tillwise.llm.expressions import text_or_empty
+from tillwise.llm.line_dedup import dedup_lines
+from tillwise.llm.mixing import Mix
 from tillwise.llm.quality import judge_quality
 from tillwise.llm.secret_scan import PATTERNS, scan_secrets
 from tillwise.llm.sharding import hilbert_shards
+from tillwise.llm.simhash_dedup import simhash_components
+from tillwise.llm.substring_dedup import remove_repeats
 from tillwise.llm.tables import read_table
+from tillwise.llm.toxicity import score_toxicity, train_toxicity
+from tillwise.operators.ordering import rank_all
 from tillwise.session import materialize
 
 N_SHARDS = 8
@@ -24,7 +31,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return _listed(findings, "kind", "start", "end")
 
     return scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source").select(
         "doc_id",
@@ -66,3 +73,69 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, and which and where as ``item_id:start:end``."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        _listed(F.col("leaks"), "item_id", "start", "end").alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash in hex and the smallest id among the documents linked to it within three bits."""
+    return simhash_components(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without its copied lines, which are listed as ``line_no:kept_doc_id:kept_line_no``."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).withColumns({
+        "n_removed": F.size("removed"),
+        "removed": _listed(F.col("removed"), "line_no", "kept_doc_id", "kept_line_no"),
+    })
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the byte ranges that repeat 50 bytes of an earlier document, and a digest of what remains."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a corpus-sized mix under ``source_weights`` takes."""
+    docs = read_table(spark, data_dir, "documents")
+    return Mix(docs, source_weights(docs)).usage()
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources in code-point order, null last."""
+    ranked = rank_all(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    return ranked.select("source", ((F.col("rank") - 1) % 3 + 1).alias("weight"))
+
+
+def _listed(entries: Column, *fields: str) -> Column:
+    """An array of structs as text: the fields joined by colons, the entries by commas."""
+    return F.array_join(F.transform(entries, lambda entry: F.concat_ws(":", *(entry[name] for name in fields))), ",")
