@@ -217,9 +217,9 @@ def _pack_whole(pieces: np.ndarray, **labels) -> pa.RecordBatch:
 
 
 def _pack_spans(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **labels) -> pa.RecordBatch:
-    """Address spans to their blocks. A span that continues the one before it is joined to that."""
+    """Address spans to their blocks. One that overlaps and extends the one before it, and so shares its row, joins it."""
     is_edge = np.ones(len(starts) + 1, bool)
-    is_edge[1:-1] = (blocks[1:] != blocks[:-1]) | (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    is_edge[1:-1] = (blocks[1:] != blocks[:-1]) | (starts[1:] < starts[:-1]) | (starts[1:] >= ends[:-1])
     is_edge[1:-1] |= ends[1:] < ends[:-1]
     joined = np.rec.fromarrays([starts[is_edge[:-1]], ends[is_edge[1:]]], dtype=_SPAN)
     return pack(blocks[is_edge[:-1]], joined, **labels)
