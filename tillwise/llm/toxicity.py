@@ -26,8 +26,8 @@ from tillwise.session import materialize
 
 _SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
-# The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that an n-gram unrelated to the label exceeds once in a hundred times.
+_LEAST_EVIDENCE = 6.63
 
 
 class Training(NamedTuple):
@@ -41,8 +41,8 @@ class Training(NamedTuple):
     max_subwords: int = 1024
     dimensions: int = 16
     steps: int = 300
-    learning_rate: float = 0.1
-    penalty: float = 1e-7
+    learning_rate: float = 0.2
+    penalty: float = 1e-6
     seed: int = 0
 
 
