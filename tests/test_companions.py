@@ -4,13 +4,16 @@ import random
 from collections import Counter, defaultdict
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_every_route
 from tests.shop import LAST_DAY, bought, frame, rows_of
-from tillwise.operators.companions import approximate_companions, companion_pairs, top_companions
+from tillwise.operators import circles, pairing
+from tillwise.operators.companions import companion_pairs, top_companions
 from tillwise.operators.pairing import Routing
+from tillwise.session import materialize
 
 ROUTES = {
     "whole baskets": Routing(),
@@ -72,10 +75,20 @@ def test_accounts_that_buy_the_whole_range_are_not_paired_out(spark):
     assert rows_of(found) == [(1, 3, n - 3), (2, 3, 1), (150_000, 4, 1), (170_000, 4, 1)]
 
 
-@pytest.mark.parametrize("route", ["whole baskets", "crowded articles"])
-def test_approximate_companions_cover_every_article_with_a_true_companion(spark, route):
-    lines = random_lines(1)
-    true_pairs = {row[:2] for row in count_all_pairs(lines, 1000)}
-    found = rows_of(approximate_companions(frame(spark, bought(lines), "purchases"), 2, ROUTES[route]))
-    assert [article for article, _ in found] == sorted({article for article, _ in true_pairs})
-    assert set(found) <= true_pairs
+def test_accounts_with_different_halves_of_the_range_store_no_table_of_pairs(spark, monkeypatch):
+    """Nearly every article has its own set of wide buyers, so their sums hold 16 million pairs."""
+    stored = []
+
+    def counting(df):
+        stored.append((df := materialize(df)).count())
+        return df
+
+    for module in (circles, pairing):
+        monkeypatch.setattr(module, "materialize", counting)
+    holds = np.random.default_rng(1).random((16, 4000)) < 0.5
+    purchases = frame(spark, np.argwhere(holds).tolist(), "customer_key long, article_id long")
+    scores = holds.T.astype(np.float32) @ holds
+    np.fill_diagonal(scores, 0)
+    expected = [(article, row.argmax(), row.max()) for article, row in enumerate(scores) if row.any()]
+    assert rows_of(companion_pairs(purchases)) == expected
+    assert sum(stored) <= 2 * holds.sum()

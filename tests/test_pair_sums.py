@@ -17,7 +17,7 @@ def random_offers(seed: int, most_units: int) -> list[dict]:
         for owner in sorted(rng.choices(range(4), k=rng.randint(1, 9))):
             partners = rng.sample(range(14), rng.randint(1, 6))
             units = [rng.randint(1, most_units) for _ in partners]
-            offers.append({"item": item, "owner": owner, "partners": partners, "units": units, **limits})
+            offers.append({"share": 0, "item": item, "owner": owner, "partners": partners, "units": units, **limits})
     return offers
 
 
@@ -51,3 +51,10 @@ def test_sums(monkeypatch, k, once_per, most_units):
         batches = sum_offers(pa.Table.from_pylist(offers).to_batches(batch_size), k, once_per)
         found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
         assert found == count_plainly(offers, k, bool(once_per))
+
+
+def test_each_share_of_an_item_is_summed_on_its_own():
+    offers = [{"share": share, "item": 1, "partners": [2], "needed": 0, "slack": 0} for share in (0, 0, 1, 2, 2, 2)]
+    for batch_size in (1, 4):
+        batches = sum_offers(pa.Table.from_pylist(offers).to_batches(batch_size), None, [])
+        assert [row["score"] for batch in batches for row in batch.to_pylist()] == [2, 1, 3]

@@ -2,26 +2,18 @@
 
 ``score(a, b)`` is the number of units of ``b``, on any date, bought by customers who ever bought ``a``. Buying ``a``
 again adds nothing while buying ``b`` again does, so scores aren't symmetric. Ties go to the smallest id.
-
-Ordinary customers are summed by ``pairing.tally``. Wide ones, who have bought much of the range, take another exact
-route. Articles with the same wide buyers form a *circle*, for which these buyers' units are pooled just once. An
-article that no ordinary buyer suggests can only win from the top of that pool, so the top is all that joins the
-tally. The rest of the pool is looked up for the few suggestions that can still win.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.ids import DIGEST, digest
+from tillwise.operators.circles import strongest_partners
 from tillwise.operators.history import distinct_customers, purchases_of, with_customer_key
 from tillwise.operators.joins import broadcast_if_small, lookup
-from tillwise.operators.ordering import keep_first, top_k
-from tillwise.operators.pairing import Groups, Routing, pack, tally
+from tillwise.operators.ordering import keep_first
+from tillwise.operators.pairing import Groups, Routing
 from tillwise.session import materialize
 
-# The top of a pool is this many times as long as it has to be. A longer one leaves less to look up.
-_POOL_TOP_FACTOR = 4
-
 
 def holdings(purchases: DataFrame, item: str = "article_id") -> DataFrame:
     """``units`` per ``owner``, a customer key, and ``item``."""
@@ -62,22 +54,6 @@ def top_companions(purchases: DataFrame, k: int, routing: Routing = Routing()) -
     return best.toDF("article_id", "companion_id", "score", "n_shared", "rank")
 
 
-def approximate_companions(purchases: DataFrame, favourites: int = 16, routing: Routing = Routing()) -> DataFrame:
-    """A near-best companion for every article that has one, at a fixed cost per purchase.
-
-    Every buyer votes, but only for their ``favourites``: the articles they bought most, best sellers first among
-    equals. Strong companions are nearly always among these. The answer always has a positive true score.
-    """
-    if favourites < 2:
-        raise ValueError("A buyer needs at least two favourites, since one may be the article itself")
-    held = materialize(holdings(purchases))
-    sold = held.groupBy("item").agg(F.sum("units").alias("sold"))
-    liked = top_k(lookup(held, sold, "item"), ["owner"], [F.desc("units"), F.desc("sold"), "item"], favourites)
-    liked = materialize(_as_members(liked))
-    scores = tally(held.drop("units"), liked, Groups(liked, ["owner"], routing), 1)
-    return _best(scores, 1).select("item", "partner").toDF("article_id", "companion_id")
-
-
 def product_companions(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     """Companions between products, each shown by its best-selling article, so another colour is never the answer."""
     products = articles.select("article_id", "product_code").where(F.col("product_code").isNotNull())
@@ -91,50 +67,8 @@ def product_companions(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def _as_members(held: DataFrame) -> DataFrame:
-    return held.select("owner", F.col("item").alias("partner"), "units")
-
-
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_k(scores, ["item"], [F.desc("score"), "partner"], k)
-
-
 def _strongest(held: DataFrame, k: int, only: DataFrame | None, routing: Routing) -> DataFrame:
-    """The ``item``, ``partner``, ``score``, shared buyers ``n`` and ``rank`` of each item's best ``k`` partners."""
-    groups = Groups(held, ["owner"], routing)
-    askers, members = held.drop("units"), _as_members(held)
+    askers = held.drop("units")
     if only is not None:
         askers = lookup(askers, broadcast_if_small(materialize(only.toDF("item"))), "item", "left_semi")
-    scores = tally(askers, members, groups, k) if groups.wide is None else _tally_with_pools(askers, members, groups, k)
-    return _best(scores, k)
-
-
-def _tally_with_pools(askers: DataFrame, members: DataFrame, groups: Groups, k: int) -> DataFrame:
-    """The same as ``tally``, with the wide customers taking their own route."""
-    wide_askers, wide_members = (lookup(df, groups.wide, "owner", "left_semi") for df in (askers, members))
-    askers, members = (lookup(df, groups.wide, "owner", "left_anti") for df in (askers, members))
-    circles, pools = _pool(materialize(wide_askers), wide_members, groups)
-
-    # Each top joins as one more buyer of its circle's articles. What lies below it adds at most its last value.
-    tops = materialize(top_k(pools, ["circle"], [F.desc("units"), "partner"], _POOL_TOP_FACTOR * (k + 1)))
-    offered_tops = lookup(circles, pack(tops, ["circle"]), "circle", "left").withColumn("slack", F.array_min("units"))
-    scores = tally(askers, members, groups, k, extra=offered_tops)
-
-    already_counted = tops.selectExpr("circle", "partner", "-units AS units", "-1 AS buyers")
-    rest = pools.unionByName(already_counted).groupBy("circle", "partner").sum("units", "buyers").toDF(*pools.columns)
-    found = lookup(lookup(scores, broadcast_if_small(circles), "item", "left"), rest, ["circle", "partner"], "left")
-    return found.na.fill(0).selectExpr("item", "partner", "score + units AS score", "n + buyers AS n")
-
-
-def _pool(askers: DataFrame, members: DataFrame, groups: Groups) -> tuple[DataFrame, DataFrame]:
-    """Each item's ``circle``, named after its smallest item, and the circle's ``units`` and ``buyers`` per partner."""
-    # The combined digests identify a set of buyers, whatever their order, without listing them.
-    digests = askers.groupBy("item").agg(*(F.bit_xor(bits).alias(half) for half, bits in digest("owner").items()))
-    names = digests.groupBy(*DIGEST).agg(F.min("item").alias("circle"))
-    circles = materialize(lookup(digests, names, DIGEST).select("item", "circle"))
-
-    buyers = lookup(askers, circles.where(F.col("item") == F.col("circle")), "item").select("owner", "circle")
-    pieces = groups.meet(buyers, members).repartition(groups.tasks_for(buyers), "circle", "owner", "piece")
-    bought = pieces.select("circle", F.inline(F.arrays_zip("partners", "units")))
-    pools = bought.groupBy("circle", F.col("partners").alias("partner"))
-    return circles, materialize(pools.agg(F.sum("units").alias("units"), F.count("*").alias("buyers")))
+    return strongest_partners(askers, held.withColumnRenamed("item", "partner"), Groups(held, ["owner"], routing), k)

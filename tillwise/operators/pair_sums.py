@@ -6,6 +6,7 @@ in NumPy buffers is several times faster, and only the few sums that matter ever
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,18 @@ _OFFERS_PER_STEP = 2000
 
 
 def sum_offers(batches: Iterable[pa.RecordBatch], k: int | None, once_per: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn offers, sorted by ``item`` and the columns ``once_per``, into the sums that can still matter.
+    """Turn offers, sorted by ``share``, ``item`` and the columns ``once_per``, into the sums that can still matter.
 
     An offer lists ``partners`` and optionally their ``units``. Offers that agree in ``once_per``, if it is given, count
     a partner only once. A sum is kept if, with the item's ``slack`` added, it reaches the item's ``needed`` and its
-    ``k``-th best sum.
+    ``k``-th best sum. Each share of an item is summed on its own, so a task never buffers more than one.
     """
     unfinished = []
     for batch in _in_steps(batches):
-        last_item_starts = _run_starts(batch["item"].to_numpy())[-1]
-        if last_item_starts > 0 or (unfinished and unfinished[0]["item"][0] != batch["item"][0]):
+        if unfinished and _first_key(unfinished[0]) != _first_key(batch):
+            yield _sum_whole_items(pa.concat_batches(unfinished), k, once_per)
+            unfinished = []
+        if last_item_starts := _run_starts(batch["item"].to_numpy())[-1]:
             yield _sum_whole_items(pa.concat_batches([*unfinished, batch[:last_item_starts]]), k, once_per)
             unfinished = []
         unfinished.append(batch[last_item_starts:])
@@ -38,10 +41,15 @@ def sum_offers(batches: Iterable[pa.RecordBatch], k: int | None, once_per: Seque
         yield _sum_whole_items(pa.concat_batches(unfinished), k, once_per)
 
 
+def _first_key(offers: pa.RecordBatch) -> tuple[pa.Scalar, pa.Scalar]:
+    return offers["share"][0], offers["item"][0]
+
+
 def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _OFFERS_PER_STEP):
-            yield batch.slice(start, _OFFERS_PER_STEP)
+    for batch in filter(len, batches):
+        cuts = np.union1d(_run_starts(batch["share"].to_numpy()), range(0, len(batch), _OFFERS_PER_STEP))
+        for start, end in pairwise([*cuts, len(batch)]):
+            yield batch[start:end]
 
 
 def _sum_whole_items(offers: pa.RecordBatch, k: int | None, once_per: Sequence[str]) -> pa.RecordBatch:

@@ -54,11 +54,14 @@ class Routing:
 class Groups:
     """How large the groups of a table are, which of them are wide, and how to cut the large ones into pieces.
 
-    ``sizes`` has every group's ``size``. ``wide`` has that of the wide ones, and is None if there are none.
+    A group is an ``owner``, or one ``day`` of an owner if that is among the keys. ``sizes`` has every group's ``size``.
+    ``wide`` has that of the wide ones, and is None if there are none.
     """
 
     def __init__(self, members: DataFrame, keys: Sequence[str], routing: Routing):
         self.keys = list(keys)
+        self.owner = [key for key in keys if key != "day"]
+        self.are_days = "day" in keys
         self.routing = routing
         self.sizes = materialize(members.groupBy(*keys).agg(F.count("*").alias("size")))
         size = F.col("size")
@@ -80,6 +83,10 @@ class Groups:
             largest_ordinary = band.largest
         self.wide = self.larger_than(largest_ordinary)
 
+    def wide_owners(self) -> DataFrame:
+        """The owners who have a wide group."""
+        return self.wide.select(*self.owner).distinct() if self.are_days else self.wide
+
     def meet(self, askers: DataFrame, members: DataFrame) -> DataFrame:
         """Give each asker the packed members of its group: one row per piece.
 
@@ -140,19 +147,31 @@ def tally(
     if extra is not None:
         offers = offers.unionByName(_with_limits(extra, crowded), allowMissingColumns=True)
 
-    once_per = [key for key in groups.keys if key != "day"] if "day" in groups.keys else []
-    # An owner's days must stay in one share to count once; otherwise even the pieces of a group may part.
-    share = [] if crowded is None else [F.pmod(F.xxhash64(*(once_per or [*groups.keys, "piece"])), "shares")]
+    once_per = groups.owner if groups.are_days else []
+    offers = offers.withColumn("share", F.lit(0)) if crowded is None else _in_shares(offers, groups)
     payload = [name for name in ("needed", "slack", "partners", "units") if name in offers.columns]
     sums = (
-        offers.repartition(groups.tasks_for(askers), "item", *share)
-        .select(F.col("item").cast("long"), *once_per, *payload)
-        .sortWithinPartitions("item", *once_per)
+        offers.repartition(groups.tasks_for(askers), "item", "share")
+        .select(F.col("item").cast("long"), "share", *once_per, *payload)
+        .sortWithinPartitions("share", "item", *once_per)
         .mapInArrow(partial(sum_offers, k=k, once_per=once_per), SUMS_SCHEMA)
     )
     return sums if crowded is None else _merge_shares(sums, crowded)
 
 
+def _in_shares(offers: DataFrame, groups: Groups) -> DataFrame:
+    """Deal the offers of crowded items among their ``shares``."""
+    dealt_by = [*groups.keys, "piece"]
+    if groups.are_days:
+        # All days on which an owner offers one partner must meet to count once, so these offers go partner by partner.
+        step = F.when(F.isnull("shares"), F.size("partners")).otherwise(1)
+        offers = offers.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("partners"), step)))
+        arrays = {"partners", "units"}.intersection(offers.columns)
+        offers = offers.withColumns({name: F.slice(name, F.col("first"), step) for name in arrays})
+        dealt_by = [*groups.owner, "partners"]
+    return offers.withColumn("share", F.coalesce(F.pmod(F.xxhash64(*dealt_by), "shares"), F.lit(0)))
+
+
 def _with_limits(askers: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """Fill in ``needed`` and ``slack``. A task with only a share of an item must pass on all its sums."""
     askers = askers.withColumns({name: F.lit(0) for name in ("needed", "slack") if name not in askers.columns})
@@ -194,31 +213,20 @@ def frequent_pairs(members: DataFrame, owner: Sequence[str], routing: Routing) -
     that many wide owners, and no pair is lost.
     """
     targets = members.drop("needed").withColumnRenamed("item", "partner")
-    return _count_links(members.withColumn("spare", F.col("needed") - 1), targets, owner, None, routing)
+    groups = Groups(targets, [*owner, "day"] if "day" in targets.columns else owner, routing)
+    return count_links(members.withColumn("spare", F.col("needed") - 1), targets, groups)
 
 
-def strongest_links(
-    sources: DataFrame, targets: DataFrame, owner: Sequence[str], k: int, routing: Routing
-) -> DataFrame:
-    """For each item, the ``k`` other partners that most owners link it to, with ``n`` and ``rank``.
+def count_links(sources: DataFrame, targets: DataFrame, groups: Groups, k: int | None = None) -> DataFrame:
+    """``tally`` of owners as ``n``, where each item sets aside up to ``spare`` wide ones and asks them afterwards.
 
-    An owner links an item in ``sources`` to a partner in ``targets`` if they share a ``day``. Ties go to the smallest
-    partner. An item can set aside one wide owner. A partner known only to that owner has a count of 1, so only the
-    smallest ``k`` of those can win, and these are proposed along with the other owners' pairs.
+    With ``k``, one owner may be spared. A partner known only to that owner has a count of 1, so only the smallest ``k``
+    of those can win, and these are proposed along with the other owners' pairs.
     """
-    links = _count_links(sources.withColumns({"needed": F.lit(1), "spare": F.lit(1)}), targets, owner, k, routing)
-    return top_k(links, ["item"], [F.desc("n"), "partner"], k)
-
-
-def _count_links(
-    sources: DataFrame, targets: DataFrame, owner: Sequence[str], k: int | None, routing: Routing
-) -> DataFrame:
-    """``tally`` of owners, where each item sets aside up to ``spare`` wide ones and asks them afterwards."""
-    groups = Groups(targets, [*owner, "day"] if "day" in targets.columns else owner, routing)
     if groups.wide is None:
         return tally(sources, targets, groups, k).drop("score")
 
-    wide_owners = groups.wide.select(*owner).distinct()
+    owner, wide_owners = groups.owner, groups.wide_owners()
     aside = materialize(_set_aside(lookup(sources, wide_owners, owner, "left_semi"), groups, owner))
     wide_targets = materialize(lookup(targets, wide_owners, owner, "left_semi"))
 

@@ -23,8 +23,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001)
 
 
 def approx_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A near-best companion for every article, from each buyer's favourites."""
-    return companions.approximate_companions(read_table(spark, data_dir, "purchases"))
+    """A companion for every article without counting all pairs. It is the best one, since the exact miner needs none."""
+    return companions.companion_pairs(read_table(spark, data_dir, "purchases")).drop("score")
 
 
 def approx_similar_articles(spark: SparkSession, data_dir: str, min_jaccard: float = 0.25) -> DataFrame:

@@ -1,6 +1,8 @@
 """The estimates that come out exact, stated in DuckDB SQL."""
 
-from tillwise.plans.shared_sql import KEYED, union_all
+from tillwise.plans.shared_sql import KEYED, pairs, union_all
+
+APPROX_COMPANIONS = f"WITH {KEYED} SELECT article_id, companion_id FROM {pairs()}"
 
 APPROX_HEAVY_KEYS = union_all(
     f"""
