@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.shop import rows_of
-from tillwise.operators import joins
-from tillwise.operators.history import attach_last_purchase
+from tillwise.operators import joins, ordering
+from tillwise.operators.history import attach_last_purchase, rank_history, top_history
 from tillwise.operators.ordering import rank_all, running_total, top_k
 
 
@@ -24,7 +24,8 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_running_totals_continue_across_slices(skewed, settings, keys):
+def test_running_totals_continue_across_slices(skewed, settings, monkeypatch, keys):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 100)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     group = Window.partitionBy(*keys)
     expected = skewed.withColumns({
@@ -72,3 +73,14 @@ def test_a_table_is_broadcast_only_below_the_row_limit(hot_purchases, monkeypatc
     for n_rows in (10, 11):
         table = joins.broadcast_if_small(hot_purchases.sparkSession.range(n_rows).toDF("customer_key"))
         assert ("Broadcast" in final_plan(joins.lookup(hot_purchases, table, "customer_key"))) == (n_rows == 10)
+
+
+def test_only_an_oversized_customer_takes_the_long_way_to_their_history(hot_purchases, monkeypatch):
+    purchases = hot_purchases.withColumn("seq", F.col("article_id"))
+    expected = rows_of(rank_history(purchases))
+    assert final_plan(top_history(purchases, 12)).partition("Initial Plan")[0].count("Exchange") == 1
+
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 1000)
+    assert rows_of(rank_history(purchases)) == expected
+    split = ordering.by_group_size(purchases, ["customer_key"], lambda rows: rows.limit(0), lambda rows: rows)
+    assert rows_of(split.groupBy("customer_key").count()) == [(0, 20_040)]

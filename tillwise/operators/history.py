@@ -4,15 +4,16 @@ The functions here take purchases with a ``customer_key``; see ``with_customer_k
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import HISTORY_DAYS
 from tillwise.functions.dates import days_between
 from tillwise.functions.ids import hex_suffix_key
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import in_rank_order, rank_all, top_k
+from tillwise.operators.ordering import by_group_size, in_rank_order, rank_all, top_k, with_rank
 
 CUSTOMER = ("customer_key",)
 
@@ -86,14 +87,34 @@ def history_order() -> list[Column]:
     return [F.desc("product_count"), F.desc("t_dat"), F.asc("seq")]
 
 
+def recent_articles(purchases: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The ``history_articles`` of each customer's ``last_days``."""
+    return by_group_size(purchases, CUSTOMER, partial(_recent_whole, days=days), partial(_recent_split, days=days))
+
+
+def _recent_whole(purchases: DataFrame, days: int) -> DataFrame:
+    """One shuffle by customer serves the window, the aggregate and any ranking after them."""
+    dated = purchases.withColumn("max_dat", F.max("t_dat").over(Window.partitionBy(*CUSTOMER)))
+    return history_articles(dated.where(days_between("max_dat", "t_dat") < days))
+
+
+def _recent_split(purchases: DataFrame, days: int) -> DataFrame:
+    return history_articles(last_days(purchases, days))
+
+
 def rank_history(purchases: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """Each customer's whole buy-again list, as rows with a ``rank``."""
-    return rank_all(history_articles(last_days(purchases, days)), CUSTOMER, history_order())
+    return by_group_size(
+        purchases,
+        CUSTOMER,
+        lambda rows: with_rank(_recent_whole(rows, days), CUSTOMER, history_order()),
+        lambda rows: rank_all(_recent_split(rows, days), CUSTOMER, history_order()),
+    )
 
 
 def top_history(purchases: DataFrame, k: int, days: int = HISTORY_DAYS) -> DataFrame:
     """The ``article_id`` and ``rank`` of the first ``k`` articles on each customer's buy-again list."""
-    ranked = top_k(history_articles(last_days(purchases, days)), CUSTOMER, history_order(), k)
+    ranked = top_k(recent_articles(purchases, days), CUSTOMER, history_order(), k)
     return ranked.select(*CUSTOMER, "article_id", "rank")
 
 

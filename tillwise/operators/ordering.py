@@ -1,14 +1,35 @@
 """Ranks, limits and running totals that never gather a large group in one task."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import as_column, nan_to_null
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.session import materialize
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
+
+# A task sorts a group of this many narrow rows in about a second.
+MAX_GROUP_ROWS = 1_000_000
+
+
+def by_group_size(df: DataFrame, keys: Sequence[str], whole: Step, split: Step) -> DataFrame:
+    """Apply the step ``whole`` to the groups that fit a task, and its costlier equal ``split`` to the others."""
+    group = F.struct(*keys).alias("_group")
+    oversized = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MAX_GROUP_ROWS).select(group)
+    if df.count() <= MAX_GROUP_ROWS or (oversized := materialize(oversized)).isEmpty():
+        return whole(df)
+    keyed, oversized = df.select("*", group), broadcast_if_small(oversized)
+    small, large = (lookup(keyed, oversized, "_group", how).drop("_group") for how in ("left_anti", "left_semi"))
+    return whole(small).unionByName(split(large))
+
+
+def with_rank(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``rank`` from 1 within its group. Unless the ranks are then limited, a group must fit a task."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -18,8 +39,7 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame
     """
     if not keys:
         df = df.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= k)
+    return with_rank(df, keys, order).where(F.col("rank") <= k)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -82,7 +102,13 @@ def _add_other_slices(summed: DataFrame, sliced: DataFrame, keys: Sequence[str],
 
 def rank_all(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Every row with its ``rank`` from 1 within its group, however large the group is."""
-    return running_total(df, keys, order, {"rank": F.lit(1)}).select(*df.columns, F.col("rank").cast("int"))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        return running_total(rows, keys, order, {"rank": F.lit(1)}).select(*df.columns, F.col("rank").cast("int"))
+
+    if not keys:
+        return in_slices(df)
+    return by_group_size(materialize(df), keys, lambda rows: with_rank(rows, keys, order), in_slices)
 
 
 def head_tail(df: DataFrame, order: str = "seq", n: int = 5) -> DataFrame:

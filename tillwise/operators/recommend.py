@@ -11,14 +11,7 @@ from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
 from tillwise.functions.ids import article_token, list_text, pad_and_truncate
 from tillwise.operators.cleaning import filter_not_null
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.history import (
-    CUSTOMER,
-    history_articles,
-    history_order,
-    last_days,
-    top_history,
-    with_customer_key,
-)
+from tillwise.operators.history import CUSTOMER, history_order, recent_articles, top_history, with_customer_key
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import in_rank_order, keep_first, rank_all
 from tillwise.operators.popularity import popular_list
@@ -55,7 +48,7 @@ def _compute_both(history: DataFrame, pairs: Pairs, purchases: DataFrame) -> lis
 
 def personal_candidates(purchases: DataFrame, pairs: Pairs = companion_pairs, days: int = HISTORY_DAYS) -> DataFrame:
     """Each buyer's uncut candidates, with ``tier`` and ``rank``."""
-    history, pairs = _compute_both(history_articles(last_days(with_customer_key(purchases), days)), pairs, purchases)
+    history, pairs = _compute_both(recent_articles(with_customer_key(purchases), days), pairs, purchases)
     led_to = filter_not_null(lookup_companions(history, pairs), "companion_id")
     return union_candidates(history, led_to.drop("article_id").withColumnRenamed("companion_id", "article_id"))
 
