@@ -43,16 +43,28 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table, rows):
     assert rows_of(table.read()) == [(None, "g"), (1, "e"), (2, "c"), (3, "h"), (3, "i")]
 
 
-def test_many_upserts_are_folded_into_one_table(table, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
-    for step, key in enumerate([None, 1, 2, None, 1]):
+def test_upserts_are_merged_without_rewriting_the_first_write(table, rows, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_FACTOR", 2)
+    for step, key in enumerate([9, None, 1, 2, None, 1]):
         table.upsert(rows((key, str(step))), ["key"], f"step-{step}")
-    table.upsert(rows((2, "replayed")), ["key"], "step-2")
-    assert rows_of(table.read()) == [(None, "3"), (1, "4"), (2, "2")]
-    assert [commit.kind for commit in table.commits()] == ["replace", "upsert"]
+    table.upsert(rows((2, "replayed")), ["key"], "step-3")
+    assert rows_of(table.read()) == [(None, "4"), (1, "5"), (2, "3"), (9, "0")]
+    assert rows_of(table.read(before="step-4")) == [(None, "1"), (1, "2"), (2, "3"), (9, "0")]
+    assert [(commit.number, commit.tier) for commit in table.commits()] == [(1, 0), (5, 2), (6, 0)]
     assert len(table.superseded()) == 3
 
 
+def test_appends_are_merged_in_tiers_and_survive_a_stop_in_a_merge(table, rows, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_FACTOR", 3)
+    for step in range(13):
+        if step == 8:
+            with stopping_at("table"):
+                table.append(rows((step, "lost")))
+        table.append(rows((step, "kept")))
+    assert rows_of(table.read()) == [(step, "kept") for step in range(13)]
+    assert [(commit.number, commit.tier) for commit in table.commits()] == [(9, 2), (12, 1), (13, 0)]
+
+
 def test_misuse_is_refused(table, rows):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -3,6 +3,9 @@
 Every write goes to a new subfolder and counts only once its marker file exists, so readers never see half of it and
 nothing is overwritten or deleted. A write may carry a label, such as the name of a delivery; a second write with the
 same label is skipped. A table has one writer at a time.
+
+Small writes are merged in tiers, like the digits of a counter. A reader therefore opens only logarithmically many
+folders, and a row is rewritten only logarithmically often, however long the table grows.
 """
 
 import json
@@ -12,19 +15,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import lookup
 from tillwise.sources import files
 
-# After this many upserts the next one rewrites the table, which bounds what a reader has to merge.
-MAX_PENDING_UPSERTS = 16
+# This many writes of one tier are merged into one of the next.
+MERGE_FACTOR = 16
 
 _MARKER = "_commit.json"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
-_FOLDER = re.compile(rf"commit=(\d{{8}})-(replace|append|upsert)-({_LABEL.pattern})-[0-9a-f]{{8}}")
+_FOLDER = re.compile(rf"commit=(\d{{8}})-(replace|append|upsert)(\d*)-({_LABEL.pattern})-[0-9a-f]{{8}}")
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class Commit:
 
     number: int
     kind: str
+    tier: int
     label: str
     path: str
 
@@ -54,32 +58,32 @@ class Table:
         return any(commit.label == label and self._finished(commit) for commit in self._attempts())
 
     def commits(self, before: str | None = None) -> list[Commit]:
-        """The writes that make up the table, oldest first: the latest replacement and everything after it."""
+        """The writes that make up the table, oldest first: the latest replacement and the unmerged ones after it."""
         attempts = takewhile(lambda commit: commit.label != before or not self._finished(commit), self._attempts())
         current = []
-        for commit in filter(self._finished, reversed(list(attempts))):
-            current.insert(0, commit)
-            if commit.kind == "replace":
-                break
+        for commit in reversed(list(attempts)):
+            is_merged = current and commit.number > current[0].number - MERGE_FACTOR ** current[0].tier
+            if not is_merged and self._finished(commit):
+                current.insert(0, commit)
+                if commit.kind == "replace":
+                    break
         return current
 
     def superseded(self) -> list[str]:
-        """Folders older than the latest replacement, which a retention policy may expire."""
+        """Folders that were replaced, merged or abandoned, which a retention policy may expire."""
         current = self.commits()
-        return [commit.path for commit in self._attempts() if current and commit.number < current[0].number]
+        older = (commit for commit in self._attempts() if current and commit.number < current[-1].number)
+        return [commit.path for commit in older if commit not in current]
+
+    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the write labelled ``before``.
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write labelled ``before``."""
+        ``where`` must choose all rows of a key or none. If it names partitions, no file of any other is opened.
+        """
         commits = self.commits(before)
         if not commits:
             raise FileNotFoundError(f"No table at {self.path}")
-        marker = json.loads(files.read_text(self.spark, f"{commits[-1].path}/{_MARKER}"))
-        schema = StructType.fromJson(marker["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(commit.path for commit in commits))
-        if commits[-1].kind == "upsert":
-            rows = _latest_per_key(rows, marker["key"], commits[0].number)
-        return rows.select(schema.names)
+        return self._rows(commits, where)
 
     def replace(self, df: DataFrame, label: str = "", write: Callable[[DataFrame, str], None] | None = None) -> None:
         """Make ``df`` the whole table. ``write`` stores it in a format other than Parquet."""
@@ -91,19 +95,36 @@ class Table:
 
     def upsert(self, df: DataFrame, key: Sequence[str], label: str = "") -> None:
         """Replace all stored rows of every key in ``df`` by its rows there. Null is a key value like any other."""
-        n_commits = len(self.commits())
-        if n_commits == 0:
-            self.replace(df, label)
-        elif n_commits <= MAX_PENDING_UPSERTS:
-            self._commit("upsert", df, label, key)
-        else:
+        self._commit("upsert" if self.exists() else "replace", df, label, key)
+
+    def _rows(self, commits: list[Commit], where: Column | None = None) -> DataFrame:
+        marker = json.loads(files.read_text(self.spark, f"{commits[-1].path}/{_MARKER}"))
+        schema = StructType.fromJson(marker["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(commit.path for commit in commits)).where(F.lit(True) if where is None else where)
+        if commits[-1].kind == "upsert" and "commit" in rows.columns:
+            rows = _latest_per_key(rows, marker["key"], commits[0].number)
+        return rows.select(schema.names)
+
+    def _with_full_tiers(self, df: DataFrame, commits: list[Commit], key: Sequence[str]) -> tuple[DataFrame, int]:
+        """``df`` together with the latest writes whose tiers it fills up, and the tier of that."""
+        tier, n_merged = 0, 0
+        tiers = [commit.tier for commit in reversed(commits) if commit.kind != "replace"]
+        while tiers[n_merged : n_merged + MERGE_FACTOR - 1] == [tier] * (MERGE_FACTOR - 1):
+            tier, n_merged = tier + 1, n_merged + MERGE_FACTOR - 1
+        if not tier:
+            return df, 0
+        earlier = self._rows(commits[-n_merged:])
+        if key:
             changed = df.select(F.struct(*key).alias("_key")).distinct()
-            untouched = lookup(self.read().withColumn("_key", F.struct(*key)), changed, "_key", "left_anti")
-            self.replace(df.unionByName(untouched.drop("_key")), label)
+            earlier = lookup(earlier.withColumn("_key", F.struct(*key)), changed, "_key", "left_anti").drop("_key")
+        return df.unionByName(earlier).hint("rebalance", *self.partition_by), tier
 
     def _attempts(self) -> list[Commit]:
         found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return [Commit(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
+        return [
+            Commit(int(name[1]), name[2], int(name[3] or 0), name[4], f"{self.path}/{name[0]}") for name in found
+        ]
 
     def _finished(self, commit: Commit) -> bool:
         return files.exists(self.spark, f"{commit.path}/{_MARKER}")
@@ -124,7 +145,8 @@ class Table:
         if commits and {kind, commits[-1].kind} == {"append", "upsert"}:
             raise ValueError(f"{self.path} grows by {commits[-1].kind}, not by {kind}")
         number = commits[-1].number + 1 if commits else 1
-        folder = f"{self.path}/commit={number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        df, tier = (df, 0) if kind == "replace" else self._with_full_tiers(df, commits, key)
+        folder = f"{self.path}/commit={number:08d}-{kind}{tier or ''}-{label}-{uuid.uuid4().hex[:8]}"
         if write:
             write(df, folder)
         else:
