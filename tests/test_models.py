@@ -14,6 +14,8 @@ from tillwise.defaults import LAST_WEEK_START
 from tillwise.jobs import JOBS
 from tillwise.models.factorization import Factorization
 from tillwise.models.linear import LinearModel, fit_logistic
+from tillwise.models.nearest import best_articles
+from tillwise.models.segments import customer_segments
 from tillwise.plans import learning
 from tillwise.plans.shared_sql import KEYED, LAST_WEEK, candidates, popular
 
@@ -38,12 +40,25 @@ def held_out(purchases):
     return {(row["customer_id"], row["article_id"]) for row in purchases if row["t_dat"] >= LAST_WEEK_START}
 
 
-def test_tastes_beat_the_all_time_best_sellers(spark, medium_shop, purchases, held_out):
+@pytest.fixture(scope="module", params=["as it is", "with a hot article"])
+def either_shop(request, medium_shop, purchases, tmp_path_factory):
+    """The medium shop, and a copy in which every third purchase is of one article."""
+    if request.param == "as it is":
+        return medium_shop
+    rows = [row | {"article_id": 1} if place % 3 == 0 else row for place, row in enumerate(purchases)]
+    tables = {"purchases": rows, "audience": read_rows(medium_shop, "audience")}
+    lists = {name: [[row[column] for column in shops.SCHEMAS[name].names] for row in tables[name]] for name in tables}
+    return shops.write_tables(tmp_path_factory.mktemp("hot"), **lists)
+
+
+def test_tastes_beat_the_all_time_best_sellers(spark, either_shop):
+    purchases = read_rows(either_shop, "purchases")
+    held_out = {(row["customer_id"], row["article_id"]) for row in purchases if row["t_dat"] >= LAST_WEEK_START}
     lists = defaultdict(list)
-    for person, *entry in rows_of(learning.learned_recommendations(spark, medium_shop)):
+    for person, *entry in rows_of(learning.learned_recommendations(spark, either_shop)):
         lists[person].append(entry)
     training = [row for row in purchases if row["t_dat"] < LAST_WEEK_START]
-    audience = {row["customer_id"] for row in read_rows(medium_shop, "audience")}
+    audience = {row["customer_id"] for row in read_rows(either_shop, "audience")}
     assert lists.keys() == audience & {row["customer_id"] for row in training}
     shown = {}
     for person, entries in lists.items():
@@ -113,8 +128,9 @@ def test_return_chances_separate_and_are_calibrated(spark, medium_shop):
     assert mean((chance - returned) ** 2 for chance, returned in cases) < share * (1 - share)
 
 
-def test_the_forecast_beats_repeating_last_week(spark, medium_shop, purchases):
-    rows = learning.learned_demand_forecast(spark, medium_shop).collect()
+def test_the_forecast_beats_repeating_last_week(spark, either_shop):
+    purchases = read_rows(either_shop, "purchases")
+    rows = learning.learned_demand_forecast(spark, either_shop).collect()
     weekly = Counter((row["article_id"], (row["t_dat"] - LAST_WEEK_START).days // 7) for row in purchases)
     expected = {article: (weekly[article, -1], weekly[article, 0]) for article, week in weekly if week < 0}
     assert {row.article_id: (row.last_week_units, row.actual_units) for row in rows} == expected
@@ -165,18 +181,47 @@ def test_vectors_and_segments_cope_with_odd_rows(spark, odd_shop):
     assert segments and all(0 <= row.segment < 8 and row.distance >= 0 for row in segments)
 
 
-def test_a_hot_article_is_fitted_in_slots_and_still_lands_among_its_kind(spark):
+def test_vectors_do_not_depend_on_how_a_hot_article_is_split(spark, settings):
     """Even customers buy even articles and odd customers odd ones; all even customers also buy article 100."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [(str(person), (person + 2 * step) % 20, 1.0) for person in range(80) for step in range(3)]
     rows += [(str(person), 100, 1.0) for person in range(0, 80, 2)]
     interactions = shops.frame(spark, rows, "customer_id string, article_id long, strength double")
-    learned = Factorization(interactions, dimensions=8, confidence=1.0, slot_size=12)
-
-    assert max(n for _, n in learned.ratings.groupBy("item_slot").count().collect()) <= 20
-    traits = dict(learned.articles.join(learned.traits, "item").select("article_id", "traits").collect())
-    assert traits.keys() == {*range(20), 100}
-    tastes = learned.customers.join(learned.tastes, "user").select("customer_id", "taste").collect()
-    assert area_under_curve([(np.dot(taste, traits[100]), int(person) % 2 == 0) for person, taste in tastes]) == 1
+    split, whole = (Factorization(interactions, 8, confidence=1.0, slot_size=size) for size in (12, 1000))
+
+    traits = [vector for _, vector, _ in rows_of(split.traits)]
+    assert np.allclose(traits, [vector for _, vector, _ in rows_of(whole.traits)], rtol=0, atol=1e-9)
+    cases = [(np.dot(taste, traits[-1]), int(person) % 2 == 0) for person, taste in rows_of(split.tastes)]
+    assert area_under_curve(cases) == 1
+
+
+@pytest.mark.parametrize("n_articles, block_size", [(3000, 100_000), (3000, 1200), (30, 5), (7, 5)])
+def test_the_best_articles_equal_scoring_all_of_them(spark, n_articles, block_size):
+    rng = np.random.default_rng(1)
+    tastes = rng.integers(-3, 4, (60, 4)).astype(float)
+    traits = rng.integers(-2, 3, (n_articles, 4)) * rng.choice([1.0, 2.0, 8.0], (n_articles, 1))
+    tastes[0] = 0
+    found = best_articles(
+        shops.frame(spark, enumerate(tastes.tolist()), "customer_id long, vector array<double>"),
+        shops.frame(spark, enumerate(traits.tolist()), "article_id long, vector array<double>"),
+        dimensions=4,
+        k=12,
+        block_size=block_size,
+    )
+    assert rows_of(found) == [
+        (person, rank, article, scores[article])
+        for person, scores in enumerate(tastes @ traits.T)
+        for rank, article in enumerate(np.argsort(-scores, kind="stable")[:12], start=1)
+    ]
+
+
+def test_segments_cope_with_very_many_sections(spark):
+    articles = spark.range(20_000).selectExpr("id AS article_id", "CAST(id AS int) AS section_no")
+    one_rare_three_common = "if(id % 4 = 0, 5 * id, id div 4 % 2) AS article_id"
+    purchases = spark.range(4000).selectExpr("string(id div 4) AS customer_id", one_rare_three_common)
+    segments = customer_segments(purchases, articles, k=2).collect()
+    assert len(segments) == 1000 and len({(int(row.customer_id) % 2, row.segment) for row in segments}) == 2
+    assert len({row.segment for row in segments}) == 2
 
 
 @pytest.mark.parametrize("name", MODELS)

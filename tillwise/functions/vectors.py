@@ -18,8 +18,3 @@ def unit_length(vector: str, dimensions: int) -> Column:
     """The vector scaled to length 1. The zero vector, which has no direction, becomes the diagonal."""
     lengths = F.array_repeat(F.sqrt(dot(vector, vector, dimensions)), dimensions)
     return F.zip_with(vector, lengths, lambda x, length: F.coalesce(F.try_divide(x, length), F.lit(dimensions**-0.5)))
-
-
-def squared_distance(left: str, right: str) -> Column:
-    """The squared Euclidean distance."""
-    return array_sum(F.zip_with(left, right, lambda x, y: (x - y) ** 2))

@@ -10,20 +10,46 @@ from tillwise.functions.values import total
 from tillwise.models.linear import fit_linear
 from tillwise.session import materialize
 
-_TRAINING_WEEKS = 8
-
 # Features sum the sales of these ranges of weeks before the forecast week.
 _LAGS = ((1, 1), (2, 2), (3, 4), (5, 8), (9, 26))
 
+# The candidates for the weekly volume at which a forecast is half regression and half last week's units.
+_HALF_TRUST_VOLUMES = [4.0**power for power in range(1, 21)]
+
 
 def demand_forecast(purchases: DataFrame, cutoff: date) -> DataFrame:
     """For each article sold before ``cutoff``: last week's units, and the forecast and actual units from the cutoff.
 
-    One regression serves all articles and learns from the weeks before the cutoff. It sees orders next to units,
-    because ten people buying one unit say more about next week than one account buying ten.
+    One regression serves all articles and learns from all weeks before the cutoff. It sees orders next to units,
+    because ten people buying one unit say more about next week than one account buying ten. Articles are weighted
+    against their volume, so that no best seller rules the fit.
+
+    What holds for the many small articles need not hold for a giant, so forecasts shrink towards last week's units as
+    volume grows. They do so from the volume at which they would have beaten those in the most earlier weeks.
     """
-    week = F.floor(days_between("t_dat", F.lit(cutoff)) / 7).alias("week")
-    weekly = purchases.groupBy("article_id", week).agg(
+    cases, features = _cases(purchases, cutoff)
+    earlier = cases.where(F.col("target_week") < 0)
+    last_week, actual = F.col("units_1_1"), F.col("actual_units")
+    volume = (last_week + F.col("units_2_2") + F.col("units_3_4")) / 4
+    model = fit_linear(earlier, features, "actual_units", weight=1 / (1 + volume))
+
+    def forecast(half_trust: Column | float) -> Column:
+        return last_week + (F.greatest(model.value(), F.lit(0.0)) - last_week) / (1 + (volume / half_trust) ** 4)
+
+    gain = F.sum((last_week - actual) ** 2 - (forecast(F.col("half_trust")) - actual) ** 2).alias("gain")
+    tried = earlier.withColumn("half_trust", F.explode(F.lit(_HALF_TRUST_VOLUMES)))
+    by_week = tried.groupBy("half_trust", "target_week")
+    records = by_week.agg(gain).groupBy("half_trust").agg(F.count_if(F.col("gain") > 0), F.sum("gain")).collect()
+    *_, half_trust = max(((n_won, gained, candidate) for candidate, n_won, gained in records), default=[1.0])
+    return cases.where(F.col("target_week") == 0).select(
+        "article_id", last_week.alias("last_week_units"), forecast(half_trust).alias("forecast_units"), actual
+    )
+
+
+def _cases(purchases: DataFrame, cutoff: date) -> tuple[DataFrame, list[str]]:
+    """A row per article and ``target_week`` up to 0, the week from the cutoff, and the names of its features."""
+    week = F.floor(days_between("t_dat", F.lit(cutoff)) / 7)
+    weekly = purchases.where(week <= 0).groupBy("article_id", week.alias("week")).agg(
         F.count("*").alias("units"), F.count_distinct("customer_id", "t_dat").alias("orders")
     )
     lag = F.col("target_week") - F.col("week")
@@ -36,20 +62,14 @@ def demand_forecast(purchases: DataFrame, cutoff: date) -> DataFrame:
         for measure in ("units", "orders")
         for first, last in _LAGS
     }
-    cases = materialize(
-        weekly.withColumn("target_week", F.explode(F.sequence(F.lit(-_TRAINING_WEEKS), F.lit(0))))
+    within_reach = F.sequence("week", F.least(F.col("week") + _LAGS[-1][1], F.lit(0)))
+    cases = (
+        weekly.withColumn("target_week", F.explode(F.array_union(within_reach, F.array(F.lit(0).cast("long")))))
         .groupBy("article_id", "target_week")
         .agg(
             *(feature.alias(name) for name, feature in features.items()),
             sold("units", 0, 0).alias("actual_units"),
             F.bool_or(lag > 0).alias("on_sale"),
         )
-        .where("on_sale")
-    )
-    model = fit_linear(cases.where(F.col("target_week") < 0), list(features), "actual_units")
-    return cases.where(F.col("target_week") == 0).select(
-        "article_id",
-        F.col("units_1_1").alias("last_week_units"),
-        F.greatest(model.value(), F.lit(0.0)).alias("forecast_units"),
-        "actual_units",
     )
+    return materialize(cases.where("on_sale")), list(features)

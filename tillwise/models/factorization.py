@@ -1,87 +1,128 @@
-"""Implicit-feedback matrix factorization over the shop's own ids."""
+"""Implicit-feedback matrix factorization by alternating least squares (Hu, Koren and Volinsky, 2008).
 
-import math
+An id's vector solves equations that are sums over its interactions. So an id with very many of them is dealt over
+several slots, whose sums are added before solving, and its vector does not depend on the split. MLlib's ALS would give
+such an id to a single task.
+"""
+
+import sys
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.vectors import unit_length
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import running_total
-from tillwise.session import materialize, side_by_side
+from tillwise.session import materialize, task_count
 
-# Interactions between one block of customers and one of articles. Smaller blocks only add traffic between them.
-_RATINGS_PER_BLOCK_PAIR = 25_000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITERATIONS = 4
 _PENALTY = 0.05
+_RATINGS_PER_TASK = 1_000_000
 
 
 class Factorization:
     """Vectors whose dot product estimates a customer's preference for an article.
 
-    MLlib wants small integers for ids. ``customers`` and ``articles`` give each its ``user`` or ``item`` number,
-    under which ``ratings`` repeats the interactions and ``tastes`` and ``traits`` hold the vectors.
-
-    MLlib also solves each id in one task. One with more than ``slot_size`` interactions is therefore dealt over
-    several slots, which are fitted apart and whose vectors are averaged.
+    ``tastes`` has a ``vector`` per ``customer_id``, and ``traits`` one per ``article_id`` with its ``n_buyers``.
     """
 
-    def __init__(self, interactions: DataFrame, dimensions: int, confidence: float, slot_size: int = 1_000_000):
+    def __init__(self, interactions: DataFrame, dimensions: int, confidence: float, slot_size: int = 500_000):
         """Learn from a ``strength`` per customer and article; 1 weighs as much as ``confidence`` non-purchases."""
         interactions = materialize(interactions)
-        self.customers, self.articles = side_by_side(interactions.sparkSession, [
-            partial(_number, interactions, "customer_id", "user", slot_size),
-            partial(_number, interactions, "article_id", "item", slot_size),
-        ])
-        numbered = lookup(lookup(interactions, self.customers, "customer_id"), self.articles, "article_id")
-        self.ratings = materialize(numbered.select("user", "item", "strength", _slot("user"), _slot("item")))
-
-        n_ratings = self.ratings.count()
-        tastes, traits = _fit(self.ratings, n_ratings, dimensions, confidence)
-        if n_ratings > slot_size:
-            tastes, traits = _average(tastes, self.customers, "user"), _average(traits, self.articles, "item")
-        self.tastes = tastes.selectExpr("id AS user", "CAST(features AS array<double>) AS taste")
-        self.traits = traits.selectExpr("id AS item", "CAST(features AS array<double>) AS traits")
-
-
-def _number(interactions: DataFrame, id_column: str, name: str, slot_size: int) -> DataFrame:
-    """Give each id a run of consecutive slots. Its own number is that of the last."""
-    slots = f"{name}_slots"
-    counted = interactions.groupBy(id_column).agg(F.ceil(F.count("*") / slot_size).cast("int").alias(slots))
-    numbered = running_total(counted, [], [id_column], {name: slots})
-    return materialize(numbered.select(id_column, F.col(name).cast("int"), slots))
-
-
-def _slot(name: str) -> Column:
-    return (F.col(name) - F.pmod(F.hash(F.lit(name), "user", "item"), f"{name}_slots")).alias(f"{name}_slot")
-
-
-def _fit(ratings: DataFrame, n_ratings: int, dimensions: int, confidence: float) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and ``features`` of the user slots and of the item slots."""
-    if not n_ratings:
-        nothing = ratings.sparkSession.createDataFrame([], "id int, features array<float>")
-        return nothing, nothing
-    estimator = ALS(
-        userCol="user_slot",
-        itemCol="item_slot",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=dimensions,
-        alpha=confidence,
-        regParam=_PENALTY,
-        maxIter=_ITERATIONS,
-        checkpointInterval=_ITERATIONS,
-        seed=0,
-    )
-    model = estimator.setNumBlocks(math.ceil(math.sqrt(n_ratings / _RATINGS_PER_BLOCK_PAIR))).fit(ratings)
-    return model.userFactors, model.itemFactors
-
-
-def _average(factors: DataFrame, numbers: DataFrame, name: str) -> DataFrame:
-    slots = numbers.withColumn("id", F.explode(F.sequence(F.col(name) - F.col(f"{name}_slots") + 1, name)))
-    mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
-    return materialize(factors.join(slots, "id").groupBy(name).agg(mean).toDF("id", "features"))
+        # Customers travel under a number, which the checkpoint's fixed order keeps the same if a task runs again.
+        customers = materialize(interactions.groupBy("customer_id").agg(F.count("*").alias("n_user")))
+        customers = customers.withColumn("user", F.monotonically_increasing_id())
+        articles = interactions.groupBy("article_id").agg(F.count("*").alias("n_item"))
+        counted = lookup(lookup(interactions, customers, "customer_id"), articles, "article_id")
+        weighted = counted.withColumns({"item": F.col("article_id"), "weight": confidence * F.col("strength")})
+        self._ratings = materialize(weighted.select("user", "n_user", "item", "n_item", "weight"))
+        self._extent = self._ratings.selectExpr("count(*) AS n", "max(n_user) AS user", "max(n_item) AS item").first()
+        self._dimensions, self._slot_size = dimensions, slot_size
+
+        noise = F.array(*(F.xxhash64("customer_id", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
+        tastes = customers.select("user", noise.alias("vector")).withColumn("vector", unit_length("vector", dimensions))
+        for _ in range(_ITERATIONS):
+            traits = self._fit("item", "user", tastes)
+            tastes = self._fit("user", "item", traits)
+        self.tastes = tastes.join(customers, "user").select("customer_id", "vector")
+        self.traits = traits.toDF("article_id", "vector").join(articles.toDF("article_id", "n_buyers"), "article_id")
+
+    def _fit(self, side: str, other: str, fixed: DataFrame) -> DataFrame:
+        """The best vector for each id of one side, given those of the other."""
+        gram = np.zeros((self._dimensions,) * 2)
+        for place, value in fixed.mapInArrow(_gram, "place long, value double").groupBy("place").sum("value").collect():
+            gram.flat[place] = value
+
+        n_slots = F.ceil(F.col(f"n_{side}") / self._slot_size)
+        # Spark takes an array for a single value when it estimates sizes, so it must not pick a broadcast here.
+        terms = lookup(self._ratings, fixed.hint("merge"), other).select(
+            F.col(side).alias("id"),
+            F.when(n_slots > 1, F.pmod(F.xxhash64(other), n_slots)).alias("slot"),
+            "weight",
+            "vector",
+        )
+        by_id = terms.repartition(task_count(terms, self._extent.n / _RATINGS_PER_TASK), "id", "slot")
+        fitted = materialize(by_id.sortWithinPartitions("id").mapInArrow(
+            partial(_fit_ids, gram=gram), "id long, vector array<double>, sums array<double>"
+        ))
+        vectors = fitted.where(F.isnull("sums")).drop("sums")
+        if (self._extent[side] or 0) > self._slot_size:
+            sums = fitted.select("id", F.posexplode("sums")).groupBy("id", "pos").agg(F.sum("col").alias("col"))
+            sums = sums.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("sums"))
+            vectors = vectors.union(materialize(sums.mapInArrow(partial(_fit_sums, gram=gram), vectors.schema)))
+        return vectors.toDF(side, "vector")
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One or more arrays of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        vectors = as_matrix(batch["vector"])
+        gram = (vectors.T @ vectors).ravel()
+        yield pa.record_batch({"place": np.arange(len(gram)), "value": gram})
+
+
+def _sums_by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
+    """Per run of one id in a batch: the id, whether it is split, and its equations with the right side last."""
+    for batch in filter(len, batches):
+        ids, weights, vectors = batch["id"].to_numpy(), batch["weight"].to_numpy(), as_matrix(batch["vector"])
+        weighted = np.column_stack((vectors * weights[:, None], 1 + weights))
+        penalty = _PENALTY * np.eye(vectors.shape[1], weighted.shape[1])
+        for start, end in pairwise([0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]):
+            sums = vectors[start:end].T @ weighted[start:end] + (end - start) * penalty
+            yield (ids[start], batch["slot"][start].is_valid), sums
+
+
+def _fit_ids(batches: Iterator[pa.RecordBatch], gram: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Solve the ids that this task has whole, and pass on the sums of the others."""
+    numbers = pa.list_(pa.float64())
+    result = pa.struct({"id": pa.int64(), "vector": numbers, "sums": numbers})
+    rows = []
+    for (number, is_split), runs in groupby(_sums_by_run(batches), itemgetter(0)):
+        sums = sum(part for _, part in runs)
+        rows.append((number, None, sums.ravel()) if is_split else (number, _solve(sums, gram), None))
+        if len(rows) == 10_000:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
+            rows = []
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
+
+
+def _fit_sums(batches: Iterator[pa.RecordBatch], gram: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        vectors = [_solve(sums.reshape(len(gram), -1), gram) for sums in as_matrix(batch["sums"])]
+        yield pa.record_batch({"id": batch["id"], "vector": vectors})
+
+
+def _solve(sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(gram + sums[:, :-1], sums[:, -1])

@@ -42,13 +42,15 @@ class LinearModel:
         return cls(weights.pop(_INTERCEPT), weights)
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.01) -> LinearModel:
+def fit_linear(
+    examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.01, weight: Column | float = 1.0
+) -> LinearModel:
     """Ridge regression. Without examples that differ in their label, the model is a constant."""
-    data = _assemble(examples, features, label)
+    data = _assemble(examples, features, label, F.lit(weight).alias("weight"))
     _, lowest, highest = _label_summary(data)
     if lowest == highest:
         return LinearModel(lowest or 0.0, {})
-    return _weights_of(LinearRegression(regParam=ridge, solver="normal").fit(data), features)
+    return _weights_of(LinearRegression(regParam=ridge, solver="normal", weightCol="weight").fit(data), features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -61,9 +63,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     return _weights_of(GeneralizedLinearRegression(family="binomial", regParam=1 / n, tol=0.05).fit(data), features)
 
 
-def _assemble(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def _assemble(examples: DataFrame, features: Sequence[str], label: str, *more: Column) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    return materialize(vectors.select("features", F.col(label).cast("double").alias("label")))
+    return materialize(vectors.select("features", F.col(label).cast("double").alias("label"), *more))
 
 
 def _label_summary(data: DataFrame) -> Row:

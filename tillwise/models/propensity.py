@@ -10,8 +10,6 @@ from tillwise.functions.dates import days_between, faded
 from tillwise.models.linear import fit_logistic
 from tillwise.session import materialize
 
-_TRAINING_PERIODS = 3
-
 
 def activity_features(days_ago: Column, half_lives: Sequence[int] = (3, 14, 60, 240)) -> dict[str, Column]:
     """Aggregates over a customer's visits that say how recently and how often they come. Null ages are skipped."""
@@ -23,12 +21,15 @@ def activity_features(days_ago: Column, half_lives: Sequence[int] = (3, 14, 60,
     }
 
 
-def return_propensity(purchases: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
+def return_propensity(
+    purchases: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = 28, training_periods: int = 3
+) -> DataFrame:
     """Each earlier buyer's ``chance`` of buying within the horizon from ``cutoff``, and whether they ``returned``.
 
-    The model learns from the same question asked at earlier dates, whose answers were all known by the cutoff.
+    The model learns from the same question asked at ``training_periods`` earlier dates, one horizon apart, whose
+    answers were all known by the cutoff. That bounds the labelled cases per buyer; each draws on their whole history.
     """
-    dates = [cutoff - timedelta(days=horizon_days * back) for back in range(_TRAINING_PERIODS + 1)]
+    dates = [cutoff - timedelta(days=horizon_days * back) for back in range(training_periods + 1)]
     visits = purchases.select("customer_id", "t_dat").distinct().withColumn("as_of", F.explode(F.lit(dates)))
     days_ago = days_between("as_of", "t_dat")
     activity = activity_features(F.when(days_ago > 0, days_ago))

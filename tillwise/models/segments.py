@@ -3,49 +3,56 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwise.functions.vectors import squared_distance
+from tillwise.functions.values import record
+from tillwise.functions.vectors import array_sum
 from tillwise.operators.catalogue import with_attribute
+from tillwise.operators.joins import lookup
+from tillwise.operators.ordering import rank_all
 from tillwise.session import materialize, side_by_side
 
-# Profiles are dense vectors with a place per section, which stops making sense beyond this many.
-MAX_SECTIONS = 10_000
-
 
 def section_profiles(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each buyer's ``units`` and ``profile``: the share of these units in each section, in ascending section order."""
-    listed = articles.select("section_no").na.drop().distinct().orderBy("section_no")
-    sections = [section for (section,) in listed.take(MAX_SECTIONS + 1)]
-    if len(sections) > MAX_SECTIONS:
-        raise ValueError(f"The catalogue has more than {MAX_SECTIONS} sections")
+    """Each buyer's ``units`` and sparse ``profile``: the ``share`` of these units at each section's ``place``."""
+    sections = rank_all(articles.select("section_no").na.drop().distinct(), [], ["section_no"])
     counts = with_attribute(purchases, articles, "section_no").groupBy("customer_id", "section_no").count()
-    buyers = counts.groupBy("customer_id").agg(
-        F.sum("count").alias("units"), F.map_from_entries(F.collect_list(F.struct("section_no", "count"))).alias("by")
+    buyers = lookup(counts, sections, "section_no").groupBy("customer_id").agg(
+        F.sum("count").alias("units"), F.sort_array(F.collect_list(F.struct("rank", "count"))).alias("counts")
     )
     profile = F.transform(
-        F.lit(sections).cast("array<int>"),
-        lambda section: F.coalesce(F.try_element_at("by", section), F.lit(0)) / F.col("units"),
+        "counts", lambda one: F.struct((one["rank"] - 1).alias("place"), (one["count"] / F.col("units")).alias("share"))
     )
     return buyers.select("customer_id", "units", profile.alias("profile"))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector without a Python function: Spark reads one from the JSON of its fields."""
+    fields = record(type=0, size=size, indices=indices, values=values)
+    return F.from_json(F.to_json(record(vector=fields)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def customer_segments(purchases: DataFrame, articles: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
     """Each buyer's k-means ``segment``, and the squared ``distance`` of their profile from the segment's mean.
 
     k-means can settle on a poor split, so the tightest of several ``starts`` is kept.
     """
-    profiles = materialize(section_profiles(purchases, articles)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    profiles = materialize(section_profiles(purchases, articles))
+    (size,) = profiles.agg(F.max(F.array_max("profile.place")) + 1).first()
+    if size is None:
         return profiles.select("customer_id", "units", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    profiles = profiles.withColumn("features", _sparse_vector(size, F.col("profile.place"), F.col("profile.share")))
     attempts = [KMeans(k=k, seed=seed, tol=5e-3, maxIter=30, predictionCol="segment") for seed in range(starts)]
     fits = side_by_side(profiles.sparkSession, [partial(attempt.fit, profiles) for attempt in attempts])
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    # The broadcast holds k rows.
-    return assigned.join(F.broadcast(means), "segment").select(
-        "customer_id", "units", "segment", squared_distance("profile", "mean").alias("distance")
-    )
+    means = means.withColumn("mean_square", array_sum(F.transform("mean", lambda share: share * share)))
+    own_terms = F.transform("profile", lambda one: one["share"] * (one["share"] - 2 * F.col("mean")[one["place"]]))
+    distance = F.greatest(F.col("mean_square") + array_sum(own_terms), F.lit(0.0)).alias("distance")
+    # The broadcast holds k rows, which are as large as the model's own centres.
+    return assigned.join(F.broadcast(means), "segment").select("customer_id", "units", "segment", distance)

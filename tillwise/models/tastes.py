@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import LIST_LENGTH
 from tillwise.functions.dates import days_between, faded
-from tillwise.functions.vectors import dot, unit_length
+from tillwise.functions.vectors import unit_length
 from tillwise.models.factorization import Factorization
-from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import top_k
-from tillwise.operators.reshaping import union_all
+from tillwise.models.nearest import best_articles
 
 # Most articles fade after launch, so a purchase loses half its weight in this many days.
 _HALF_LIFE_DAYS = 28
@@ -19,17 +17,12 @@ _HALF_LIFE_DAYS = 28
 # However old it is, a purchase must not fade to 0, which would mean that it never happened.
 _WEAKEST = 1e-6
 
-# Candidates come from this many of the strongest directions of a customer's taste.
-_LEANINGS = 2
-
 
 def article_vectors(purchases: DataFrame, dimensions: int = 32, min_buyers: int = 5) -> DataFrame:
     """A unit-length ``embedding`` of each article with at least ``min_buyers`` buyers."""
     bought = purchases.select("customer_id", "article_id", F.lit(1.0).alias("strength")).distinct()
-    learned = Factorization(bought, dimensions, confidence=1.0)
-    buyers = learned.ratings.groupBy("item").agg(F.count("*").alias("n_buyers")).where(F.col("n_buyers") >= min_buyers)
-    vectors = buyers.join(learned.articles, "item").join(learned.traits, "item")
-    return vectors.select("article_id", "n_buyers", unit_length("traits", dimensions).alias("embedding"))
+    vectors = Factorization(bought, dimensions, confidence=1.0).traits.where(F.col("n_buyers") >= min_buyers)
+    return vectors.select("article_id", "n_buyers", unit_length("vector", dimensions).alias("embedding"))
 
 
 def taste_recommendations(
@@ -40,35 +33,5 @@ def taste_recommendations(
     strength = F.log1p(F.sum(faded(days_between(F.lit(cutoff), "t_dat"), _HALF_LIFE_DAYS)))
     liked = orders.agg(F.greatest(strength, F.lit(_WEAKEST)).alias("strength"))
     learned = Factorization(liked, dimensions, confidence=20.0)
-
-    scored = lookup(lookup(_candidates(learned, k), learned.traits, "item"), learned.tastes, "user")
-    scored = scored.select("user", "item", dot("taste", "traits", dimensions).alias("score"))
-    best = top_k(scored, ["user"], [F.desc("score"), "item"], k)
-    asked = learned.customers.join(audience.select("customer_id").distinct(), "customer_id", "left_semi")
-    named = lookup(best.join(asked, "user"), learned.articles, "item")
-    return named.select("customer_id", "rank", "article_id", "score")
-
-
-def _candidates(learned: Factorization, k: int) -> DataFrame:
-    """A few dozen items per user, since scoring the whole range for everyone would be quadratic.
-
-    They are the user's own favourites, the items most in demand, and those furthest in the directions of their taste.
-    """
-    favourites = top_k(learned.ratings, ["user"], [F.desc("strength"), "item"], k)
-
-    demand = learned.ratings.groupBy("item").agg(F.sum("strength").alias("demand"))
-    in_demand = demand.orderBy(F.desc("demand"), "item").limit(k).agg(F.collect_list("item")).scalar()
-    for_everyone = learned.customers.withColumn("items", in_demand).withColumn("item", F.explode("items"))
-
-    # The broadcast holds k items for each direction of each dimension.
-    shelves = top_k(_directions(learned.traits, "traits"), ["direction"], [F.desc("extent"), "item"], k)
-    leanings = top_k(_directions(learned.tastes, "taste"), ["user"], [F.desc("extent"), "direction"], _LEANINGS)
-    to_taste = leanings.join(F.broadcast(shelves.select("direction", "item")), "direction")
-    return union_all(source.select("user", "item") for source in (favourites, for_everyone, to_taste)).distinct()
-
-
-def _directions(vectors: DataFrame, column: str) -> DataFrame:
-    """One row per component: its ``direction``, the signed axis number, and its ``extent`` along it."""
-    components = vectors.select("*", F.posexplode(column).alias("axis", "value")).drop(column)
-    direction = (F.col("axis") + 1) * F.signum("value").cast("int")
-    return components.withColumns({"direction": direction, "extent": F.abs("value")})
+    asked = learned.tastes.join(audience.select("customer_id").distinct(), "customer_id", "left_semi")
+    return best_articles(asked, learned.traits, dimensions, k)

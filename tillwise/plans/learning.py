@@ -40,10 +40,15 @@ def learned_customer_segments(spark: SparkSession, data_dir: str, k: int = 8) ->
     return segments.customer_segments(purchases, articles, k)
 
 
-def learned_return_propensity(spark: SparkSession, data_dir: str, cutoff: date = LAST_FOUR_WEEKS_START) -> DataFrame:
-    """Each past buyer's chance of buying within four weeks, to decide who is sent recommendations."""
+def learned_return_propensity(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_FOUR_WEEKS_START, training_periods: int = 3
+) -> DataFrame:
+    """Each past buyer's chance of buying within four weeks, to decide who is sent recommendations.
+
+    It learns from the outcomes of the last ``training_periods`` spans of four weeks before the cutoff.
+    """
     purchases, customers = read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "customers")
-    return propensity.return_propensity(purchases, customers, cutoff)
+    return propensity.return_propensity(purchases, customers, cutoff, training_periods=training_periods)
 
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK_START) -> DataFrame:
