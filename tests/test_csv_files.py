@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.shop import customer, frame, rows_of
 from tillwise.functions.values import nan_to_null
+from tillwise.plans.recommendations import popular_articles
+from tillwise.sources import tables
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.outputs import read_submission, write_submission
 from tillwise.sources.tables import read_table
@@ -15,7 +17,8 @@ HEADER = "t_dat,customer_id,article_id,price,sales_channel_id\n"
 
 
 @pytest.mark.parametrize("name", ["purchases", "customers", "articles", "audience", "customer_updates"])
-def test_a_table_survives_a_trip_through_csv(spark, odd_shop, tmp_path, name):
+def test_a_table_survives_a_trip_through_csv(spark, settings, odd_shop, tmp_path, name):
+    settings({tables.MULTI_LINE_SETTING.format("articles"): "true"})
     table = read_table(spark, odd_shop, name)
     write_csv(table, f"{tmp_path}/{name}.csv")
     back = read_table(spark, str(tmp_path), name)
@@ -79,3 +82,20 @@ def test_a_submission_is_ordered_across_files_and_replaced_by_the_next(spark, se
     assert len(parts) > 1 and {part[0] for part in parts} == {"customer_id,prediction"}
     assert [line for part in parts for line in part[1:]] == [f"{row[1]},{row[2]}" for row in sorted(rows)]
     assert [row[1:] for row in rows_of(read_submission(spark, str(tmp_path)))] == [row[1:] for row in sorted(rows)]
+
+
+def test_a_file_under_its_own_name_is_parsed_once_per_version(spark, settings, monkeypatch, tmp_path, capsys):
+    sales = tmp_path / "All sales.CSV"
+    sales.write_text(f"{HEADER}2020-09-01,c,1,1,1\n2020-09-20,c,2,1,1\n")
+    settings({tables.PATH_SETTING.format("purchases"): str(sales)})
+    assert read_table(spark, "nowhere", "purchases").count() == 2
+
+    with monkeypatch.context() as patch:
+        patch.delattr(tables, "read_csv_table")
+        best = popular_articles(spark, "nowhere")
+        best.explain("formatted")
+        assert [row.article_id for row in best.collect()] == [2]
+    assert "GreaterThanOrEqual(t_dat,2020-09-16)" in capsys.readouterr().out
+
+    sales.write_text(HEADER)
+    assert read_table(spark, "nowhere", "purchases").count() == 0

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 from tillwise.jobs import JOBS
 from tillwise.session import build_session
 from tillwise.sources.outputs import submission_folder
+from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.store import Table
+from tillwise.sources.tables import MULTI_LINE_SETTING, PATH_SETTING
 
 # The everyday commands, each with its description and its jobs.
 COMMANDS = {
@@ -48,8 +50,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     if unknown := options.keys() - {keyword for keywords in calls.values() for keyword in keywords}:
         parser.error(f"no such job option: {', '.join(sorted(unknown))}")
+    if unknown := {*dict(args.table), *args.multi_line} - SCHEMAS.keys():
+        parser.error(f"no such table: {', '.join(sorted(unknown))}")
 
     spark = spark or build_session(args.master, dict(args.conf))
+    for table, path in args.table:
+        spark.conf.set(PATH_SETTING.format(table), path)
+    for table in args.multi_line:
+        spark.conf.set(MULTI_LINE_SETTING.format(table), "true")
     for name, keywords in calls.items():
         result = Table(spark, f"{args.output}/results/{name}")
         result.replace(JOBS[name](spark, args.input, **keywords))
@@ -69,6 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     repeatable = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     shared.add_argument("--set", help="a keyword argument of the job, such as since=2020-09-16", **repeatable)
     shared.add_argument("--conf", help="a Spark setting", **repeatable)
+    shared.add_argument("--table", help="a table that lies elsewhere, such as purchases=sales/all.csv", **repeatable)
+    shared.add_argument(
+        "--multi-line", action="append", default=[], metavar="NAME", help="a CSV table with line breaks in its fields"
+    )
 
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -88,10 +100,12 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _keywords(job: Callable, options: Mapping[str, str]) -> dict[str, object]:
-    """The options that the job takes, converted to the types it declares."""
+    """The options that the job takes, converted to the types it declares. Commas separate a list's values."""
     keywords = {}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in options and parameter.default is not parameter.empty:
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            keywords[name] = date.fromisoformat(options[name]) if kind is date else kind(options[name])
+            convert = date.fromisoformat if kind is date else kind
+            is_list = typing.get_origin(parameter.annotation) is Sequence
+            keywords[name] = list(map(convert, options[name].split(","))) if is_list else convert(options[name])
     return keywords

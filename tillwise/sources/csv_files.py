@@ -27,7 +27,7 @@ def read_csv_table(
 
     Columns are found by their header, in any order and case; others are ignored. If the files lack a declared
     ``seq``, rows are numbered from 0 in file order. A malformed record, an unreadable value or a missing required
-    value stops the job. The text is parsed and checked once, here, however often the result is used.
+    value stops the job that reads it. ``tables.read_table`` stores the result, so that the text is parsed only once.
 
     ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
     """
@@ -38,7 +38,7 @@ def read_csv_table(
         raise ValueError(f"{path} lacks the columns {absent}")
     columns = [_typed(header[field.name.lower()], field, null_tokens) for field in schema if field.name not in absent]
     if not absent:
-        return materialize(text.select(columns))
+        return text.select(columns)
     return _numbered_in_file_order(text, columns).select(schema.names)
 
 

@@ -1,17 +1,28 @@
-"""The input folder: each table is ``NAME.parquet`` or ``NAME.csv``, as one file or a folder of files."""
+"""The input tables. Each is Parquet or CSV, as one file or a folder of files.
+
+A table lies in the input folder as ``NAME.parquet`` or ``NAME.csv``, unless a session setting names another path.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import shared_folder
 from tillwise.sources import files
 from tillwise.sources.csv_files import read_csv_table
 from tillwise.sources.schemas import SCHEMAS
+from tillwise.sources.store import Table
+
+PATH_SETTING = "spark.tillwise.table.{}.path"
 
-# Tables whose text may hold line breaks. The others are read line by line, which lets Spark split large files.
-_MULTI_LINE = {"articles", "purchase_feed", "customer_feed", "article_feed"}
+# 'true' allows line breaks in the quoted fields of a CSV table, at the price of one task per file.
+MULTI_LINE_SETTING = "spark.tillwise.table.{}.multiLine"
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table lies. Parquet wins if the folder holds both forms."""
+    if own_path := spark.conf.get(PATH_SETTING.format(name), None):
+        return own_path.rstrip("/")
     for extension in ("parquet", "csv"):
         path = f"{data_dir}/{name}.{extension}"
         if files.exists(spark, path):
@@ -19,9 +30,23 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
+def is_csv(path: str) -> bool:
+    """Whether the name ends in ``.csv``, compressed or not. Any other table is Parquet."""
+    return bool(re.search(r"\.csv(\.(gz|bz2|zst))?$", path, re.IGNORECASE))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table with its declared schema."""
+    """The raw table with its declared schema.
+
+    CSV is checked and converted to Parquet once per version of its files. The copy lies in the shared folder, where
+    later jobs find it and read only the columns and rows that they need.
+    """
     path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_csv_table(spark, path, SCHEMAS[name], multi_line=name in _MULTI_LINE)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not is_csv(path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING.format(name), "false").lower() == "true"
+    version = f"{name}-{files.fingerprint(spark, path)}-{'records' if multi_line else 'lines'}"
+    converted = Table(spark, f"{shared_folder(spark)}/tillwise/converted/{version}")
+    if not converted.exists():
+        converted.replace(read_csv_table(spark, path, SCHEMAS[name], multi_line))
+    return converted.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.tables import table_path
+from tillwise.sources.tables import is_csv, table_path
 
 # Takes a micro-batch and its label. A batch that is replayed after a stop has the same rows and the same label.
 BatchHandler = Callable[[DataFrame, str], None]
@@ -15,14 +15,14 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """The Parquet files of an input table, as they appear, with the declared schema."""
-    if not table_path(spark, data_dir, name).endswith(".parquet"):
-        raise ValueError(f"Only Parquet can be streamed, but {data_dir} holds {name} as CSV")
+    if is_csv(path := table_path(spark, data_dir, name)):
+        raise ValueError(f"Only Parquet can be streamed, not {path}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # Spark accepts a single file only through a pattern, which works for a folder too.
-    folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    folder, slash, last = re.sub(r"[][{}*?,\\]", r"\\\g<0>", path).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
