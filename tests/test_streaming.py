@@ -7,9 +7,9 @@ import pytest
 
 from tests.comparing import assert_matches_sql, statement_for
 from tests.faults import stopping_at
-from tests.shop import bought, frame, odd_tables, rows_of, write_file
+from tests.shop import LAST_DAY, bought, customer, frame, odd_tables, rows_of, write_file
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.quantiles import Distribution
+from tillwise.sources.outputs import save_pairs
 from tillwise.sources.tables import read_table
 from tillwise.streaming import alerts, jobs, jobs_sql, views
 from tillwise.streaming.running import read_stream
@@ -57,12 +57,12 @@ def test_a_finished_batch_that_is_replayed_counts_once(spark, odd_shop, tmp_path
 def test_offers_and_alerts_are_appended_once(spark, odd_shop, tmp_path):
     everything = read_table(spark, odd_shop, "purchases")
     offers = views.CompanionOffers(spark, f"{tmp_path}/offers", companion_pairs(everything).checkpoint())
-    usual_prices = Distribution(everything, "price")
+    limits = alerts.price_limits(everything)
     for part in deliveries(tmp_path / "in", "purchases"):
         if part:
             stream = read_stream(spark, f"{tmp_path}/in", "purchases", files_per_batch=1)
             offers.catch_up(stream)
-            alerts.append_alerts(alerts.price_alerts(stream, usual_prices), f"{tmp_path}/alerts").awaitTermination()
+            alerts.append_alerts(alerts.price_alerts(stream, limits), f"{tmp_path}/alerts").awaitTermination()
     assert len(offers.result.commits()) == 3
     assert_matches_sql(offers.result.read(), jobs_sql.STREAM_COMPANION_OFFERS, odd_shop)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/alerts/result"), jobs_sql.STREAM_PRICE_ALERTS, odd_shop)
@@ -88,7 +88,7 @@ def test_a_stream_can_start_before_the_first_file(spark, tmp_path, job):
 def absorb_days(spark, view, *batches):
     for number, days in enumerate(batches):
         view.absorb(frame(spark, bought((date(2020, 1, day), 1, day) for day in days), "purchases"), f"batch-{number}")
-    return rows_of(view.result.read())
+    return rows_of(view.read())
 
 
 def test_a_late_row_joins_two_spells(spark, tmp_path):
@@ -99,3 +99,48 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
 def test_a_jump_in_time_fills_the_spans_in_between(spark, tmp_path):
     spans = absorb_days(spark, views.RollingBestSellers(spark, str(tmp_path)), [1], [], [20])
     assert [(end.day, article) for end, _, article, _ in spans] == [*((day, 1) for day in range(1, 8)), (20, 20)]
+
+
+def test_companions_and_price_limits_stay_as_at_the_first_start(spark, tmp_path, monkeypatch):
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+
+    def deliver(first_seq: int, lines) -> None:
+        rows = [(seq, LAST_DAY, customer(key), *line, 1) for seq, (key, *line) in enumerate(lines, first_seq)]
+        write_file(tmp_path / "in" / "purchases.parquet" / f"{first_seq}.parquet", "purchases", rows)
+
+    deliver(0, [(1, 10, 9.0), (1, 20, 11.0)])
+    assert jobs.stream_companion_offers(spark, source, work).count() == 2
+    assert jobs.stream_price_alerts(spark, source, work).isEmpty()
+
+    # Mined again, article 10 would lead to 30, and these prices would be the usual ones.
+    deliver(100, [(2, 10, 1000.0), *[(2, 30, 1000.0)] * 9])
+    monkeypatch.delattr(jobs, "SavedPairs")
+    offers = jobs.stream_companion_offers(spark, source, work).select("customer_id", "companion_id")
+    assert rows_of(offers) == [(customer(1), 10), (customer(1), 20), (customer(2), 20)]
+    flagged = jobs.stream_price_alerts(spark, source, work).select("seq", "reason")
+    assert rows_of(flagged) == [(seq, "outlier") for seq in range(100, 110)]
+
+    save_pairs(frame(spark, [(30, 77, 1)], "article_id long, companion_id long, score long"), f"{tmp_path}/pairs")
+    given = jobs.stream_companion_offers(spark, source, f"{tmp_path}/other", pairs_path=f"{tmp_path}/pairs")
+    assert rows_of(given) == [(customer(2), LAST_DAY, 77)]
+
+
+@pytest.mark.parametrize("kind", [views.RollingBestSellers, views.HistoryLists, views.ShoppingSpells])
+def test_a_one_row_batch_opens_only_the_state_that_it_touches(spark, tmp_path, kind):
+    history = bought((date(2020, 1 + key % 12, 10), key, 1) for key in range(40))
+    one_row = [(99, *history[5][1:])]
+
+    def absorb(name: str, rows, label: str) -> set:
+        kind(spark, f"{tmp_path}/{name}").absorb(frame(spark, rows, "purchases"), label)
+        return set(tmp_path.glob(f"{name}/*/commit=*/*=*/*.parquet"))
+
+    touched = {path.parent.name for path in absorb("probe", one_row, "batch-0")}
+    others = {path: path.read_bytes() for path in absorb("view", history, "batch-0") if path.parent.name not in touched}
+    assert len(touched) == 1 and len(others) >= 3
+    for path in others:
+        path.write_bytes(b"deliberately corrupted for the test")
+    absorb("view", one_row, "batch-1")
+    for path, content in others.items():
+        path.write_bytes(content)
+    absorb("probe", history, "batch-1")
+    assert rows_of(kind(spark, f"{tmp_path}/view").read()) == rows_of(kind(spark, f"{tmp_path}/probe").read())

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, through Hadoop so that they work on any cluster storage."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
     storage, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".draft-{uuid.uuid4().hex[:8]}")
     stream = storage.create(draft, False)
     try:
         stream.write(text.encode())

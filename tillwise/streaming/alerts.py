@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.values import known
-from tillwise.operators.outliers import WIDE, is_outlier
+from tillwise.operators.outliers import WIDE, outlier_fences
 from tillwise.operators.quantiles import Distribution
 from tillwise.streaming.running import start
 
 
-def price_alerts(purchases: DataFrame, usual_prices: Distribution) -> DataFrame:
-    """The purchases, streamed or not, whose price is missing, not positive or beyond the wide fences."""
+def price_limits(purchases: DataFrame) -> DataFrame:
+    """One row with the wide fences of these prices, ``low`` and ``high``; null if there is no price."""
+    return outlier_fences(Distribution(purchases, "price"), WIDE).select("low", "high")
+
+
+def price_alerts(purchases: DataFrame, limits: DataFrame) -> DataFrame:
+    """The purchases, streamed or not, whose price is missing, not positive or beyond the ``price_limits``."""
+    low, high = limits.first()
     price = known("price")
     reason = F.when(price.isNull(), "missing").when(price <= 0, "not_positive")
-    reason = reason.when(is_outlier(usual_prices, WIDE, price), "outlier")
+    reason = reason.when((price < F.lit(low)) | (price > F.lit(high)), "outlier")
     flagged = purchases.select("seq", "t_dat", "article_id", price.alias("price"), reason.alias("reason"))
     return flagged.where(F.col("reason").isNotNull())
 

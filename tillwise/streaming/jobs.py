@@ -3,12 +3,15 @@
 To run one continuously instead, call ``follow`` on its view with an interval.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.quantiles import Distribution
 from tillwise.plans.companions import SavedPairs
 from tillwise.session import work_folder
+from tillwise.sources.outputs import load_pairs
+from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
 from tillwise.streaming import alerts, views
 from tillwise.streaming.running import read_stream
@@ -49,17 +52,41 @@ def stream_shopping_spells(spark: SparkSession, data_dir: str, work_dir: str | N
     return view.catch_up(read_stream(spark, data_dir, "purchases"))
 
 
-def stream_companion_offers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Offer the saved companion of each arriving purchase, once per customer, day and offered article."""
-    pairs = SavedPairs(spark, data_dir, work_dir).load_or_mine(read_table(spark, data_dir, "purchases"))
-    view = views.CompanionOffers(spark, f"{work_folder(spark, work_dir)}/companion_offers", pairs)
+def stream_companion_offers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pairs_path: str | None = None
+) -> DataFrame:
+    """Offer the saved companion of each arriving purchase, once per customer, day and offered article.
+
+    The companions are fixed at the first start: those saved at ``pairs_path``, or else those of the purchases so far.
+    """
+    folder = f"{work_folder(spark, work_dir)}/companion_offers"
+
+    def first_pairs(purchases: DataFrame) -> DataFrame:
+        if pairs_path:
+            return load_pairs(spark, pairs_path)
+        return SavedPairs(spark, data_dir, work_dir).load_or_mine(purchases)
+
+    view = views.CompanionOffers(spark, folder, _pinned(Table(spark, f"{folder}/pairs"), data_dir, first_pairs))
     return view.catch_up(read_stream(spark, data_dir, "purchases"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Flag arriving prices that are missing, not positive or far beyond those known when the job starts."""
+    """Flag arriving prices that are missing, not positive or far beyond those known at the first start.
+
+    The limits stay as they were then, so a bad delivery cannot widen them for itself.
+    """
     folder = f"{work_folder(spark, work_dir)}/price_alerts"
-    usual_prices = Distribution(read_table(spark, data_dir, "purchases"), "price")
-    flagged = alerts.price_alerts(read_stream(spark, data_dir, "purchases"), usual_prices)
+    limits = _pinned(Table(spark, f"{folder}/limits"), data_dir, alerts.price_limits)
+    flagged = alerts.price_alerts(read_stream(spark, data_dir, "purchases"), limits)
     alerts.append_alerts(flagged, folder).awaitTermination()
     return spark.read.schema(flagged.schema).parquet(f"{folder}/result")
+
+
+def _pinned(table: Table, data_dir: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What was derived from the purchases at the first start that found any."""
+    if not table.exists():
+        purchases = read_table(table.spark, data_dir, "purchases")
+        if purchases.isEmpty():
+            return derive(purchases)
+        table.replace(derive(purchases))
+    return table.read()

@@ -2,6 +2,8 @@
 
 Every write carries the batch's label, so a batch that is replayed after a stop redoes only the writes that it had not
 finished. A view with two tables writes its state first and derives the result from that.
+
+Large tables are partitioned by time or by a bucket of customers, and a batch reads only the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -26,9 +28,12 @@ from tillwise.operators.joins import lookup, unseen
 from tillwise.operators.ordering import top_k
 from tillwise.operators.popularity import sales_order
 from tillwise.session import materialize
+from tillwise.sources import files
 from tillwise.sources.store import Table
 from tillwise.streaming.running import start_batches
 
+_DAYS_PER_PERIOD = 28
+
 
 class View(ABC):
     """A ``result`` table in a folder of its own, next to its state and the progress of its stream."""
@@ -51,15 +56,40 @@ class View(ABC):
         self.follow(stream).awaitTermination()
         if not self.result.exists():
             self.absorb(self.spark.createDataFrame([], stream.schema), "empty")
-        return self.result.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The current result."""
+        return self.result.read().drop(*self.result.partition_by)
 
 
-def _with_stored(changes: DataFrame, table: Table, key: list[str]) -> DataFrame:
-    """The changes, plus the stored rows that share a key with one."""
-    if not table.exists():
+class CustomerView(View):
+    """A view whose state is partitioned by a ``bucket`` of customers.
+
+    Their number is fixed at the first start, by default at the session's shuffle width, as for Spark's own state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
+        super().__init__(spark, folder)
+        pinned = f"{folder}/n_buckets"
+        if not files.exists(spark, pinned):
+            files.publish_text(spark, pinned, str(n_buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+        self.n_buckets = int(files.read_text(spark, pinned))
+
+    def _with_bucket(self, df: DataFrame, key: list[str]) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(self.n_buckets)))
+
+
+def _with_stored(changes: DataFrame, table: Table, key: list[str], label: str) -> DataFrame:
+    """The changes of a batch, plus the rows stored before it that share a key with one."""
+    if not table.commits(before=label):
         return changes
     changes = materialize(changes)
-    return changes.unionByName(lookup(table.read(), changes.select(key).distinct(), key, "left_semi"))
+    touched = F.lit(True)
+    for name in table.partition_by:
+        touched &= F.col(name).isin([value for (value,) in changes.select(name).distinct().collect()])
+    stored = table.read(before=label, where=touched)
+    return changes.unionByName(lookup(stored, changes.select(key).distinct(), key, "left_semi"))
 
 
 def _append_new(rows: DataFrame, table: Table, key: list[str], label: str) -> None:
@@ -93,7 +123,7 @@ class DailySales(View):
         price = known("price")
         measures = {"units": F.count("*"), "n_priced": F.count(price), "revenue": total(price)}
         added = batch.groupBy(line).agg(*(measure.alias(name) for name, measure in measures.items()))
-        days = _with_stored(added, self.result, ["t_dat"]).groupBy(line)
+        days = _with_stored(added, self.result, ["t_dat"], label).groupBy(line)
         self.result.upsert(days.agg(*(F.sum(name).alias(name) for name in measures)), ["t_dat"], label)
 
 
@@ -102,29 +132,34 @@ class RollingBestSellers(View):
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = LIST_LENGTH):
         super().__init__(spark, folder)
-        self.sales = Table(spark, f"{folder}/sales")
+        self.sales = Table(spark, f"{folder}/sales", partition_by=["period"])
+        self.calendar = Table(spark, f"{folder}/calendar")
         self.span = [timedelta(days=offset) for offset in range(days)]
         self.k = k
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        added = batch.groupBy("t_dat", "article_id").agg(F.count("*").alias("units")).withColumn("batch", F.lit(label))
-        self.sales.append(added.sortWithinPartitions("t_dat"), label)
-        sales = self.sales.read()
-        ends = self._changed_spans(sales, F.col("batch") == label)
+        added = materialize(batch.groupBy("t_dat", "article_id").agg(F.count("*").alias("units")))
+        in_periods = added.withColumn("period", F.floor(F.unix_date("t_dat") / _DAYS_PER_PERIOD))
+        self.sales.append(in_periods.hint("rebalance", "period").sortWithinPartitions("period", "t_dat"), label)
+        ends = self._changed_spans([day for (day,) in added.select("t_dat").distinct().collect()], label)
         covered = {end - offset for end in ends for offset in self.span}
+        periods = {(day - date(1970, 1, 1)).days // _DAYS_PER_PERIOD for day in covered}
+        sales = self.sales.read(where=F.col("period").isin(periods) & _among("t_dat", covered))
 
         each_end = F.explode(F.array(*(F.date_add("t_dat", offset.days) for offset in self.span)))
-        spans = sales.where(_among("t_dat", covered)).withColumn("end_day", each_end).where(_among("end_day", ends))
+        spans = sales.withColumn("end_day", each_end).where(_among("end_day", ends))
         sold = spans.groupBy("end_day", "article_id").agg(F.sum("units").alias("units"))
         best = top_k(sold, ["end_day"], sales_order(), self.k)
         self.result.upsert(best.select("end_day", "rank", "article_id", "units"), ["end_day"], label)
 
-    def _changed_spans(self, sales: DataFrame, is_new: Column) -> set[date]:
-        """The last days of the spans to redo, worked out from one row per calendar day."""
-        calendar = sales.groupBy("t_dat").agg(F.bool_or(is_new).alias("new"), F.bool_or(~is_new).alias("old")).collect()
-        last_day = max((day.t_dat for day in calendar), default=None)
+    def _changed_spans(self, new_days: list[date], label: str) -> set[date]:
+        """The last days of the spans to redo. The calendar remembers the latest day so far, so no sales are read."""
+        stored = self.calendar.read(before=label).collect() if self.calendar.commits(before=label) else []
+        former = [day for (day,) in stored if day]
+        last_day = max([*new_days, *former], default=None)
+        self.calendar.replace(self.spark.sql("SELECT CAST(:day AS date) AS last_day", {"day": last_day}), label)
         # Spans that end just after the former last day are new even if none of their own days changed.
-        changed = [day.t_dat for day in calendar if day.new] + sorted(day.t_dat for day in calendar if day.old)[-1:]
+        changed = new_days + [day for day in former if day < last_day]
         return {day + offset for day in changed for offset in self.span if day + offset <= last_day}
 
 
@@ -133,36 +168,38 @@ def _among(column: str, days: set[date]) -> Column:
     return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
 
-class HistoryLists(View):
+class HistoryLists(CustomerView):
     """Each customer's buy-again list. The state holds their last week only, since that week can only move forward."""
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH):
-        super().__init__(spark, folder)
-        self.recent = Table(spark, f"{folder}/recent")
+    def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH, n_buckets: int | None = None):
+        super().__init__(spark, folder, n_buckets)
+        self.recent = Table(spark, f"{folder}/recent", partition_by=["bucket"])
         self.k = k
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         customer = list(CUSTOMER)
-        added = daily_units(with_customer_key(batch)).withColumn("batch", F.lit(label))
-        rows = materialize(_with_stored(added, self.recent, customer))
-        self.recent.upsert(last_days(rows).select(rows.columns).withColumn("batch", F.lit(label)), customer, label)
+        added = self._with_bucket(daily_units(with_customer_key(batch)), customer)
+        rows = materialize(_with_stored(added, self.recent, customer, label))
+        touched = materialize(last_days(rows).select(rows.columns))
+        self.recent.upsert(touched.hint("rebalance", "bucket"), customer, label)
 
-        touched = self.recent.read().where(F.col("batch") == label)
         totals = touched.groupBy(customer).agg(F.max("t_dat").alias("last_day"), F.sum("units").alias("recent_units"))
         lists = history_lists(history_articles(touched, units="units"), self.k)
         self.result.upsert(totals.join(lists, customer), customer, label)
 
 
-class ShoppingSpells(View):
+class ShoppingSpells(CustomerView):
     """Each customer's runs of purchases, which a pause of ``pause_days`` ends. A late row can join two spells."""
 
-    def __init__(self, spark: SparkSession, folder: str, pause_days: int = 7):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, pause_days: int = 7, n_buckets: int | None = None):
+        super().__init__(spark, folder, n_buckets)
+        self.result = Table(spark, self.result.path, partition_by=["bucket"])
         self.pause_days = pause_days
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         days = batch.groupBy("customer_id", F.col("t_dat").alias("first_day"), F.col("t_dat").alias("last_day"))
-        stretches = _with_stored(days.agg(F.count("*").alias("units")), self.result, ["customer_id"])
+        added = self._with_bucket(days.agg(F.count("*").alias("units")), ["customer_id"])
+        stretches = _with_stored(added, self.result, ["customer_id"], label)
         # A customer has at most one stored spell and one new day per calendar day, however much they bought.
         in_order = Window.partitionBy("customer_id").orderBy("first_day", "last_day")
         covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -171,4 +208,5 @@ class ShoppingSpells(View):
         spells = numbered.groupBy("customer_id", "spell").agg(
             F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("units").alias("units")
         )
-        self.result.upsert(spells.drop("spell"), ["customer_id"], label)
+        spells = self._with_bucket(spells.drop("spell"), ["customer_id"])
+        self.result.upsert(spells.hint("rebalance", "bucket"), ["customer_id"], label)
