@@ -1,11 +1,16 @@
+from datetime import date, timedelta
+
+import pytest
+
 from tests.faults import stopping_at
-from tests.shop import customer, read_rows, rows_of
+from tests.shop import LAST_DAY, bought, csv_line, customer, frame, odd_tables, read_rows, rows_of, write_tables
 from tillwise.defaults import LAST_WEEK_START
 from tillwise.functions.dates import WEEK
 from tillwise.models.linear import LinearModel
 from tillwise.operators.companions import companion_pairs
 from tillwise.operators.recommend import recommend
-from tillwise.plans.release import Release, weekly_release
+from tillwise.plans.release import Ranker, Release, latest_week, weekly_release
+from tillwise.session import side_by_side
 from tillwise.sources.outputs import read_submission
 from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
@@ -25,7 +30,12 @@ def test_a_release_resumes_where_it_stopped_and_publishes_the_better_lists(spark
     redone = {marker.parent.parent for marker in finished_writes(tmp_path) - before_restart}
     assert redone.isdisjoint(marker.parent.parent for marker in before_restart)
 
-    assert [row.customer_id for row in lists] == [row["customer_id"] for row in read_rows(odd_shop, "audience")]
+    updates = sorted(read_rows(odd_shop, "customer_updates"), key=lambda row: (row["changed_at"], row["update_id"]))
+    is_removed = {row["customer_id"]: row["is_deleted"] for row in updates}
+    audience = [row["customer_id"] for row in read_rows(odd_shop, "audience")]
+    remaining = [person for person in audience if not is_removed.get(person)]
+    assert [row.customer_id for row in lists] == remaining != audience
+    assert "section_orders_60d" in LinearModel.from_table(Table(spark, f"{tmp_path}/release/ranker").read()).weights
     assert all(len(row.prediction.split(" ")) == 12 for row in lists)
     assert lists[0].recommender == ("learned" if lists[0].learned_map12 > lists[0].rules_map12 else "rules")
     published = rows_of(read_submission(spark, f"{tmp_path}/submission"))
@@ -44,14 +54,42 @@ def test_a_release_resumes_where_it_stopped_and_publishes_the_better_lists(spark
 def test_an_empty_first_release_is_replaced_by_the_next(spark, empty_shop, small_shop, tmp_path):
     assert weekly_release(spark, empty_shop, str(tmp_path)).isEmpty()
     assert read_submission(spark, f"{tmp_path}/submission").isEmpty()
-    weekly_release(spark, small_shop, str(tmp_path))
-    assert read_submission(spark, f"{tmp_path}/submission").count() == len(read_rows(small_shop, "audience"))
+    n_rows = weekly_release(spark, small_shop, str(tmp_path)).count()
+    with pytest.raises(ValueError, match="Nobody bought"):
+        weekly_release(spark, small_shop, str(tmp_path), week=date(2029, 9, 16))
+    assert read_submission(spark, f"{tmp_path}/submission").count() == n_rows > 0
+
+
+@pytest.mark.parametrize("strays", [[1], [3], [3650], [3650] * 5])
+def test_stray_dates_do_not_move_the_week(spark, strays):
+    days = [*range(-30, 1)] * 20 + strays
+    purchases = frame(spark, bought((LAST_DAY + timedelta(days=ahead), 1, 1) for ahead in days), "purchases")
+    assert latest_week(purchases) == LAST_WEEK_START
+
+
+def test_a_later_release_equals_a_fresh_one_despite_a_mistyped_date(spark, odd_shop, tmp_path):
+    tables = odd_tables()
+    person = tables["customers"][-1][0]
+    tables["customer_feed"].append((9000, "late.csv", csv_line([person, 1, 1, "ACTIVE", "NONE", 97, "ZZ-9"])))
+    tables["purchase_feed"].append((9000, "late.csv", csv_line(["2029-09-22", person, 100_000_001, 1.0, 1])))
+    next_shop = write_tables(tmp_path / "next", **tables)
+
+    def releases(folder: str, *shops: str) -> tuple[list, list]:
+        *_, lists = (weekly_release(spark, shop, f"{tmp_path}/{folder}") for shop in shops)
+        return lists.orderBy("seq").collect(), Table(spark, f"{tmp_path}/{folder}/release/customers").read().collect()
+
+    (lists, customers), (fresh_lists, fresh_customers) = side_by_side(
+        spark, [lambda: releases("continued", odd_shop, next_shop), lambda: releases("fresh", next_shop)]
+    )
+    assert [row[:4] for row in lists] == [row[:4] for row in fresh_lists] and set(customers) == set(fresh_customers)
+    assert [row.age for row in customers if row.customer_id == person] == [97]
+    assert {(row.week, row.n_postdated, len(row.prediction.split())) for row in lists} == {(LAST_WEEK_START, 1, 12)}
 
 
 def test_the_ranker_is_published_only_if_it_is_strictly_better(spark, odd_shop, tmp_path):
     purchases, audience = read_table(spark, odd_shop, "purchases"), read_table(spark, odd_shop, "audience")
     pairs = companion_pairs(purchases).checkpoint()
-    indifferent = LinearModel(0.0, {})
+    indifferent = Ranker(LinearModel(0.0, {}))
 
     def published(learned_map12: float) -> list[str]:
         release = Release(spark, odd_shop, str(tmp_path), str(learned_map12))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,28 @@ _CANDIDATE = [*CUSTOMER, "article_id"]
 _HALF_LIVES = (7, 60)
 
 
+class Profiles(NamedTuple):
+    """The cleaned customers and articles, from which a ranker can learn more than from purchases alone."""
+
+    customers: DataFrame
+    articles: DataFrame
+
+
 def _faded_orders(name: str) -> list[Column]:
     return [F.log1p(F.sum(faded(F.col("days_ago"), days))).alias(f"{name}_{days}d") for days in _HALF_LIVES]
 
 
 def candidate_features(
-    purchases: DataFrame, cutoff: date, pairs: DataFrame | None = None, customers: DataFrame | None = None
+    purchases: DataFrame,
+    cutoff: date,
+    pairs: DataFrame | None = None,
+    customers: DataFrame | None = None,
+    profiles: Profiles | None = None,
 ) -> DataFrame:
     """Every earlier buyer's candidates for the week from ``cutoff``. All columns but the two keys are features.
 
     Only purchases before the cutoff are used; saved ``pairs`` must be mined from these too. ``customers`` limits the
-    result to those who appear in it.
+    result to those who appear in it, and ``profiles`` adds features.
     """
     past = with_customer_key(purchases.where(F.col("t_dat") < cutoff))
     days_ago = days_between(F.lit(cutoff), "t_dat").alias("days_ago")
@@ -54,15 +66,29 @@ def candidate_features(
     candidates = candidates.join(orders.groupBy(_CANDIDATE).agg(*_faded_orders("own_orders")), _CANDIDATE, "left")
     candidates = lookup(candidates, all_orders.groupBy("article_id").agg(*_faded_orders("all_orders")), "article_id")
     candidates = lookup(candidates, buyers.drop("last_visit"), CUSTOMER).na.fill(0.0)
+    if profiles:
+        candidates = _with_profiles(candidates, orders, profiles)
     candidates = candidates.withColumns({source: F.log1p(source) for source in SOURCES})
     # What a source is worth depends on how long ago the customer last came.
     return candidates.withColumns({f"{source}_recency": F.col(source) * F.col("recency") for source in SOURCES})
 
 
-def train_ranker(purchases: DataFrame, cutoff: date) -> LinearModel:
+def _with_profiles(candidates: DataFrame, orders: DataFrame, profiles: Profiles) -> DataFrame:
+    """Add the customer's newsletter flag and membership, and how much they have ordered from the article's section."""
+    people = with_customer_key(profiles.customers).groupBy(*CUSTOMER).agg(
+        F.max("fn").alias("gets_news"), F.max((F.col("club_member_status") == "ACTIVE").cast("double")).alias("member")
+    )
+    sections = profiles.articles.select("article_id", "section_no")
+    in_section = [*CUSTOMER, "section_no"]
+    leanings = lookup(orders, sections, "article_id").groupBy(in_section).agg(*_faded_orders("section_orders"))
+    placed = lookup(lookup(candidates, sections, "article_id", "left"), leanings, in_section, "left")
+    return lookup(placed.drop("section_no"), people, CUSTOMER, "left").na.fill(0.0)
+
+
+def train_ranker(purchases: DataFrame, cutoff: date, profiles: Profiles | None = None) -> LinearModel:
     """Learn from the last week before ``cutoff``: which of the candidates known at its start were bought in it."""
     earlier, bought = split_at(purchases.where(F.col("t_dat") < cutoff), cutoff - WEEK)
-    candidates = candidate_features(earlier, cutoff - WEEK)
+    candidates = candidate_features(earlier, cutoff - WEEK, profiles=profiles)
     features = [name for name in candidates.columns if name not in _CANDIDATE]
     examples = candidates.join(bought.withColumn("bought", F.lit(True)), _CANDIDATE, "left").na.fill(False, ["bought"])
     return fit_logistic(examples, features, "bought")

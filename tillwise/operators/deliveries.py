@@ -75,7 +75,7 @@ class CustomerStore:
         self.table = Table(spark, path)
 
     def register(self, customers: DataFrame) -> None:
-        """Store the customers that aren't known yet."""
+        """Store these customers' records. They replace earlier records, but never what an update has decided."""
         rows = nan_to_null(customers).select(
             "customer_id",
             *CUSTOMER_ATTRIBUTES.names,
@@ -85,7 +85,11 @@ class CustomerStore:
             F.lit(True).alias("registered"),
         )
         if self.table.exists():
-            rows = rows.join(self.table.read(), "customer_id", "left_anti")
+            stored = self.table.read()
+            decided = stored.where(F.col("update_id").isNotNull()).join(rows, "customer_id", "left_semi")
+            decided = decided.withColumn("registered", F.lit(True))
+            rows = rows.join(decided, "customer_id", "left_anti").unionByName(decided)
+            rows = rows.subtract(stored.select(rows.columns))
         self.table.upsert(rows, ["customer_id"])
 
     def apply(self, updates: DataFrame) -> None:
@@ -98,6 +102,10 @@ class CustomerStore:
         newer = compared.where(F.col("stored.update_id").isNull() | (version > F.col("stored")))
         self.table.upsert(newer.na.fill(False, ["registered"]).select(stored.columns), ["customer_id"])
 
+    def removed(self) -> DataFrame:
+        """The ids of the customers whose latest update removed them."""
+        return self.table.read().where("is_deleted").select("customer_id")
+
     def read(self) -> DataFrame:
         """The remaining customers, each with its ``outcome`` and deciding ``update_id``."""
         outcome = F.when(F.col("update_id").isNull(), "kept").when(F.col("registered"), "updated").otherwise("inserted")

@@ -7,6 +7,8 @@ the earlier submission stays current until the new one is complete.
 from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tillwise.operators.companions import companion_pairs
 from tillwise.operators.deliveries import CustomerStore, update_companions
 from tillwise.operators.evaluation import score_lists, split_at
 from tillwise.operators.history import distinct_customers, purchases_of
+from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.reshaping import stack
 from tillwise.session import side_by_side, work_folder
@@ -32,29 +35,63 @@ from tillwise.sources.tables import read_table, table_path
 
 RULES, LEARNED = "rules", "learned"
 
+# A day is a trading day if it, and the week that it ends, have sold this share of what is usual.
+_LEAST_TRADE = 0.1
+
 
 def weekly_release(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None, week: date | None = None
 ) -> DataFrame:
     """Ingest, merge, clean, refresh companions, retrain, compare with the rules and publish the better lists.
 
-    The result has every audience row's ``prediction``, the ``recommender`` that made it and both recommenders' mean
-    average precision on the latest week. A release is named after its input files unless ``name`` is given, so the
-    same input resumes and a new one starts the next release.
+    ``week`` is the first day of the latest week, by default that of ``latest_week``. Purchases dated after that week
+    take no part; they are stored in ``release/postdated`` and counted in ``n_postdated``. If nobody bought in the week,
+    the job stops rather than replace an earlier submission. A customer whose latest update removed them gets no row.
+
+    The result has every other audience row's ``prediction``, the ``recommender`` that made it and both recommenders'
+    mean average precision on the week. A release is named after its input files and ``week`` unless ``name`` is given,
+    so the same input resumes and a new one starts the next release.
     """
-    name = name or files.fingerprint(spark, *(table_path(spark, data_dir, table) for table in SCHEMAS))
+    inputs = (table_path(spark, data_dir, table) for table in SCHEMAS)
+    name = name or f"{files.fingerprint(spark, *inputs)}.{week or 'latest'}"
     release = Release(spark, data_dir, work_folder(spark, work_dir), name)
-    purchases, _, _ = side_by_side(spark, [release.purchases, release.articles, release.customers])
-
-    (last_day,) = purchases.agg(F.max("t_dat")).first()
-    week = last_day - timedelta(days=6) if last_day else LAST_WEEK_START
-    (earlier_pairs, pairs), ranker = side_by_side(
-        spark, [partial(release.companions, purchases, week), partial(release.ranker, purchases, week)]
-    )
+    delivered, *cleaned = side_by_side(spark, [release.purchases, release.customers, release.articles])
+    profiles = ranking.Profiles(*cleaned)
+
+    week = week or latest_week(delivered)
+    purchases = delivered.where(F.col("t_dat") < week + WEEK)
+    submission = f"{release.folder}/submission"
+    if cleaning.filter_since(purchases, week).isEmpty() and Table(spark, submission).commits(before=name):
+        raise ValueError(f"Nobody bought in the week from {week}, so the earlier submission stays")
+    (earlier_pairs, pairs), ranker, n_postdated = side_by_side(spark, [
+        partial(release.companions, purchases, week),
+        partial(release.ranker, purchases, week, profiles),
+        partial(release.postdated, delivered, week),
+    ])
     map12 = release.comparison(purchases, week, earlier_pairs, ranker)
     lists = release.lists(purchases, week + WEEK, pairs, ranker, map12)
-    write_submission(lists, f"{release.folder}/submission", name)
-    return lists
+    write_submission(lists, submission, name)
+    return lists.withColumns({"week": F.lit(week), "n_postdated": F.lit(n_postdated).cast("long")})
+
+
+def latest_week(purchases: DataFrame) -> date:
+    """The first day of the week that ends on the last trading day. A stray row with a mistyped date cannot move it."""
+    units = dict(purchases.groupBy("t_dat").count().collect())
+    needed = _LEAST_TRADE * median(units.values() or [0])
+
+    def is_trading(day: date) -> bool:
+        in_week = sum(sold for other, sold in units.items() if 0 <= (day - other).days < WEEK.days)
+        return units[day] >= max(needed, 2) and in_week >= WEEK.days * needed
+
+    last_day = next(filter(is_trading, sorted(units, reverse=True)), None)
+    return last_day - timedelta(days=6) if last_day else LAST_WEEK_START
+
+
+class Ranker(NamedTuple):
+    """A model of the candidates' chances, and the profiles that its features draw on."""
+
+    model: LinearModel
+    profiles: ranking.Profiles | None = None
 
 
 class Release:
@@ -65,6 +102,7 @@ class Release:
         self.data_dir = data_dir
         self.folder = folder
         self.name = name
+        self.customer_store = CustomerStore(spark, f"{folder}/current_customers")
 
     def purchases(self) -> DataFrame:
         """The cleaned purchases, delivered ones included."""
@@ -80,16 +118,20 @@ class Release:
         return self._stage("articles", build)
 
     def customers(self) -> DataFrame:
-        """The cleaned customers, with delivered ones added and updates applied."""
+        """The cleaned customers. An update outranks any record, and a delivered record all earlier ones."""
 
         def build() -> DataFrame:
-            store = CustomerStore(self.spark, f"{self.folder}/current_customers")
+            store = self.customer_store
             store.register(keep_first(self._with_feed("customers", "customer_feed"), ["customer_id"], [F.desc("seq")]))
             store.apply(self._input("customer_updates"))
             return cleaning.clean_customers(store.read())
 
         return self._stage("customers", build)
 
+    def postdated(self, purchases: DataFrame, week: date) -> int:
+        """Set aside the purchases dated after the week, and count them."""
+        return self._stage("postdated", lambda: cleaning.filter_since(purchases, week + WEEK)).count()
+
     def companions(self, purchases: DataFrame, week: date) -> tuple[DataFrame, DataFrame]:
         """The companions from before the latest week, which keep the comparison fair, and those refreshed with it."""
         earlier = self._stage("earlier_companions", lambda: companion_pairs(purchases.where(F.col("t_dat") < week)))
@@ -98,12 +140,12 @@ class Release:
         update_companions(refreshed, purchases, cleaning.filter_since(purchases, week), self.name)
         return earlier, refreshed.read()
 
-    def ranker(self, purchases: DataFrame, week: date) -> LinearModel:
+    def ranker(self, purchases: DataFrame, week: date, profiles: ranking.Profiles) -> Ranker:
         """The candidate ranker, retrained without the latest week."""
-        weights = self._stage("ranker", lambda: ranking.train_ranker(purchases, week).to_table(self.spark))
-        return LinearModel.from_table(weights)
+        weights = self._stage("ranker", lambda: ranking.train_ranker(purchases, week, profiles).to_table(self.spark))
+        return Ranker(LinearModel.from_table(weights), profiles)
 
-    def comparison(self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: LinearModel) -> dict[str, float]:
+    def comparison(self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: Ranker) -> dict[str, float]:
         """Each recommender's mean average precision on the latest week; 0 if nobody bought."""
 
         def build() -> DataFrame:
@@ -115,13 +157,16 @@ class Release:
         return {row.recommender: row.map12 or 0.0 for row in self._stage("comparison", build).collect()}
 
     def lists(
-        self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: LinearModel, map12: dict[str, float]
+        self, purchases: DataFrame, week: date, pairs: DataFrame, ranker: Ranker, map12: dict[str, float]
     ) -> DataFrame:
         """The audience's lists for the coming week, from the learned ranker only if it beat the rules."""
         winner = LEARNED if map12[LEARNED] > map12[RULES] else RULES
 
         def build() -> DataFrame:
-            lists = _lists(purchases, self._input("audience"), pairs, week, ranker if winner == LEARNED else None)
+            audience = self._input("audience")
+            if self.customer_store.table.exists():
+                audience = lookup(audience, self.customer_store.removed(), "customer_id", "left_anti")
+            lists = _lists(purchases, audience, pairs, week, ranker if winner == LEARNED else None)
             return lists.select(
                 "seq",
                 "customer_id",
@@ -154,12 +199,13 @@ class Release:
 
 
 def _lists(
-    purchases: DataFrame, audience: DataFrame, pairs: DataFrame, week: date, ranker: LinearModel | None
+    purchases: DataFrame, audience: DataFrame, pairs: DataFrame, week: date, ranker: Ranker | None
 ) -> DataFrame:
     """The audience's ``article_ids`` for a week: in the ranker's order, or without one by the rules."""
     if ranker is None:
         personal = recommend.personal_lists(purchases_of(purchases, audience), pairs)
     else:
-        personal = ranking.ranked_lists(ranking.candidate_features(purchases, week, pairs, audience), ranker)
+        candidates = ranking.candidate_features(purchases, week, pairs, audience, ranker.profiles)
+        personal = ranking.ranked_lists(candidates, ranker.model)
     lists = recommend.join_audience(audience, personal)
     return recommend.fill_with_best_sellers(lists, purchases, week - WEEK, distinct=ranker is not None)
