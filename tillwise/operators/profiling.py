@@ -47,11 +47,11 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _column_facts(df).select("column_name", "n_missing")
 
 
-def describe_numeric(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS) -> DataFrame:
+def describe_numeric(df: DataFrame, percents: Sequence[float] = QUARTILE_PERCENTS) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quantiles of each numeric column that has values.
 
-    The median is always among the quantiles. One scan counts the values of all columns; the rest reads these counts.
-    Only one row per column is broadcast.
+    The quantiles are named like ``q25`` and ``q99_9``, and the median is always among them. One scan counts the values
+    of all columns; the rest reads these counts. Only one row per column is broadcast.
     """
     names = numeric_columns(df)
     values = df.select(F.posexplode(F.array(*map(known, names)).cast("array<double>")).alias("place", "number"))
@@ -65,14 +65,14 @@ def describe_numeric(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS)
         F.max("mean").alias("mean"),
         F.sqrt(F.try_divide(spread, F.sum(n) - 1)).alias("std"),
         F.min(value).alias("min_value"),
-        *(quantile(percent / 100).alias(f"q{percent}") for percent in sorted({*percents, 50})),
+        *(quantile(percent / 100).alias(f"q{percent:g}".replace(".", "_")) for percent in sorted({*percents, 50})),
         F.max(value).alias("max_value"),
     )
     name = F.lit(names).cast("array<string>")[F.col("place")]
     return described.select(name.alias("column_name"), *described.columns[1:])
 
 
-def profile_table(df: DataFrame, percents: Sequence[int] = QUARTILE_PERCENTS) -> DataFrame:
+def profile_table(df: DataFrame, percents: Sequence[float] = QUARTILE_PERCENTS) -> DataFrame:
     """One row per column: the table's shape, the column's type and missing values, and its numeric summary if any."""
     return _column_facts(df).join(describe_numeric(df, percents).drop("n"), "column_name", "left")
 

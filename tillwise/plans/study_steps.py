@@ -1,5 +1,7 @@
 """Single statistics of the studies. Each has the usual table and column as defaults, and can be aimed at others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.values import nan_to_null
@@ -8,6 +10,7 @@ from tillwise.operators.quantiles import Distribution
 from tillwise.sources.tables import read_table
 
 AGE_PERCENTS = (10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99)
+CATALOGUE_GROUPS = ("product_group_name", "garment_group_name", "index_group_name")
 
 
 def _content(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,14 +27,21 @@ def null_counts(spark: SparkSession, data_dir: str, table: str = "customers") ->
     return profiling.null_counts(_content(spark, data_dir, table))
 
 
-def describe_numeric(spark: SparkSession, data_dir: str, table: str = "customers") -> DataFrame:
-    """The numeric columns in detail, with deciles and upper tails."""
-    return profiling.describe_numeric(_content(spark, data_dir, table), AGE_PERCENTS)
+def describe_numeric(
+    spark: SparkSession, data_dir: str, table: str = "customers", percents: Sequence[float] = AGE_PERCENTS
+) -> DataFrame:
+    """The numeric columns in detail, by default with deciles and upper tails."""
+    return profiling.describe_numeric(_content(spark, data_dir, table), percents)
 
 
-def profile_table(spark: SparkSession, data_dir: str, table: str = "purchases") -> DataFrame:
+def profile_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "purchases",
+    percents: Sequence[float] = profiling.QUARTILE_PERCENTS,
+) -> DataFrame:
     """The profile of one table."""
-    return profiling.profile_table(_content(spark, data_dir, table))
+    return profiling.profile_table(_content(spark, data_dir, table), percents)
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +61,11 @@ def value_counts(
     return frequencies.value_counts(read_table(spark, data_dir, table), column, dropna=False)
 
 
-def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the catalogue in each product, garment and index group."""
-    columns = ["product_group_name", "garment_group_name", "index_group_name"]
-    return frequencies.category_shares(read_table(spark, data_dir, "articles"), columns)
+def category_shares(
+    spark: SparkSession, data_dir: str, table: str = "articles", columns: Sequence[str] = CATALOGUE_GROUPS
+) -> DataFrame:
+    """The share of the rows under each label, by default of the catalogue in each product, garment and index group."""
+    return frequencies.category_shares(read_table(spark, data_dir, table), columns)
 
 
 def subgroup_counts(
@@ -100,14 +111,28 @@ def histogram_auto(spark: SparkSession, data_dir: str, table: str = "customers",
     return histograms.histogram_auto(Distribution(read_table(spark, data_dir, table), column))
 
 
-def has_outliers(spark: SparkSession, data_dir: str, table: str = "purchases", column: str = "price") -> DataFrame:
-    """Whether any value lies beyond the quartile fences."""
-    return outliers.has_outliers(Distribution(read_table(spark, data_dir, table), column))
+def has_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "purchases",
+    column: str = "price",
+    lower: float = 0.25,
+    upper: float = 0.75,
+) -> DataFrame:
+    """Whether any value lies beyond the fences around two quantiles."""
+    return outliers.has_outliers(Distribution(read_table(spark, data_dir, table), column), (lower, upper))
 
 
-def outlier_rows(spark: SparkSession, data_dir: str, table: str = "customers", column: str = "age") -> DataFrame:
-    """All rows with a value beyond the quartile fences."""
-    return nan_to_null(outliers.outlier_rows(Distribution(read_table(spark, data_dir, table), column)))
+def outlier_rows(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "customers",
+    column: str = "age",
+    lower: float = 0.25,
+    upper: float = 0.75,
+) -> DataFrame:
+    """All rows with a value beyond the fences around two quantiles."""
+    return nan_to_null(outliers.outlier_rows(Distribution(read_table(spark, data_dir, table), column), (lower, upper)))
 
 
 def box_stats_custom(
