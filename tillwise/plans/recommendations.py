@@ -9,7 +9,7 @@ from tillwise.functions.ids import article_token
 from tillwise.operators import history, popularity, recommend
 from tillwise.operators.cleaning import checked_purchases
 from tillwise.plans.companions import SavedPairs
-from tillwise.session import materialize, work_folder
+from tillwise.session import home_folder, materialize, work_folder
 from tillwise.sources.outputs import write_submission
 from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
@@ -25,13 +25,14 @@ def recommend_submission(
 ) -> DataFrame:
     """Recommend articles to every audience row, and publish them as the CSV ``submission``.
 
-    Companions saved for this input are reused, so a restart skips the mining.
+    Companions saved for this input are reused, so a restart skips the mining. Without ``work_dir`` the submission goes
+    to ``home_folder(spark, data_dir)``, so a rerun replaces it there too.
     """
     purchases, audience = read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "audience")
     pairs = SavedPairs(spark, data_dir, work_dir).load_or_mine
     lists = recommend.recommend(checked_purchases(purchases), audience, pairs, k, days, since)
     predictions = materialize(lists.select("seq", "customer_id", "prediction"))
-    write_submission(predictions, f"{work_folder(spark, work_dir)}/submission")
+    write_submission(predictions, f"{work_dir or home_folder(spark, data_dir)}/submission")
     return predictions
 
 

@@ -53,6 +53,11 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return work_dir or f"{shared_folder(spark)}/tillwise/runs/{uuid.uuid4().hex}"
 
 
+def home_folder(spark: SparkSession, data_dir: str) -> str:
+    """A shared folder that is the same for every run over one input folder."""
+    return f"{shared_folder(spark)}/tillwise/shops/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor, and cut its lineage."""
     shared_folder(df.sparkSession)
