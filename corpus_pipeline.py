@@ -1,8 +1,11 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
+``spark-submit corpus_pipeline.py INPUT OUTPUT`` runs them all and writes the shards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from tillwise.llm.decontamination import decontaminate
 from tillwise.llm.jobs import N_SHARDS, SHARD_DIMENSIONS, source_weights
 from tillwise.llm.mixing import Mix
 from tillwise.llm.quality import drop_low_quality
-from tillwise.llm.sharding import hilbert_shards
+from tillwise.llm.sharding import hilbert_shards, write_shards
 from tillwise.llm.simhash_dedup import drop_near_duplicates
 from tillwise.llm.tables import COLUMNS, read_table
-from tillwise.session import work_folder
+from tillwise.session import build_session, work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS["documents"])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.input), args.output)
