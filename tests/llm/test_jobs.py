@@ -7,18 +7,6 @@ from tests.llm.corpus import documents, odd_rows
 from tests.shop import frame
 from tillwise.llm import jobs
 
-JOBS = [
-    jobs.benchmark_leaks,
-    jobs.secret_findings,
-    jobs.source_mix,
-    jobs.deduplicated_lines,
-    jobs.quality_verdicts,
-    jobs.near_duplicate_groups,
-    jobs.shard_layout,
-    jobs.repeated_passages,
-    jobs.toxicity_scores,
-]
-
 
 def write_corpus(spark, folder, rows) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -32,7 +20,7 @@ def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty_corpus"), [])
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_no_documents_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 

@@ -50,7 +50,8 @@ def test_removals_equal_those_of_comparing_all_lines(spark, slice_chars):
 def test_the_default_bands_catch_pairs_at_the_threshold_and_not_strangers():
     rng = random.Random(2)
     pairs = [(line, mistyped(rng, line, 3)) for line in (prose(rng, 34) for _ in range(3000))]
-    left, right = (band_hashes(list(side), LineMatching()) for side in zip(*(p for p in pairs if 0.8 <= jaccard(*p) < 0.82)))
+    borderline = [pair for pair in pairs if 0.8 <= jaccard(*pair) < 0.82]
+    left, right = (band_hashes(list(side), LineMatching()) for side in zip(*borderline))
     assert left.shape[1] > 1000 and (left == right).any(axis=0).mean() >= 0.99
     assert len(np.unique(left)) == left.size
 

@@ -27,7 +27,8 @@ def numbered_rows(sizes: dict) -> list[tuple]:
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_every_key_gives_a_permutation(size):
-    orders = [permuted(np.arange(size + 1), np.full(size + 1, size), np.full(size + 1, key)).tolist() for key in (-1, 7)]
+    indices = np.arange(size + 1)
+    orders = [permuted(indices, np.full_like(indices, size), np.full_like(indices, key)).tolist() for key in (-1, 7)]
     assert all(sorted(order) == list(range(size + 1)) and order[-1] == size for order in orders)
     assert size < 16 or orders[0] != orders[1] != sorted(orders[1])
 
@@ -53,7 +54,8 @@ def test_usage_blocks_and_documents_tell_the_same_mix(spark, settings):
 
     sizes = Counter(block.shard for block in blocks)
     assert len(sizes) > 16 and max(sizes.values()) <= min(sizes.values()) + 2
-    assert [block[:2] for block in blocks] == [(shard, slot) for shard in range(len(sizes)) for slot in range(sizes[shard])]
+    slots = [(shard, slot) for shard in range(len(sizes)) for slot in range(sizes[shard])]
+    assert [block[:2] for block in blocks] == slots
     assert len({sum(block.source == "mid" for block in blocks if block.shard == shard) for shard in sizes}) > 3
 
     assert Counter(word for doc in mix.documents().collect() for word in words_of(doc.text)) == drawn

@@ -23,7 +23,8 @@ def test_a_worked_pair(spark):
     rejected = [*shared, shared[0], (1, 7, "assistant", "5"), (1, 8, "user", "ta")]
     (pair,) = format_preferences(turns(spark, chosen), turns(spark, rejected), TEMPLATE).collect()
     assert pair.prompt == "[user]hi/[assistant]hello/[user]2+2?/"
-    assert (pair.chosen, pair.rejected) == ("[assistant]4 \U0001f9ee/[user]ta/[assistant]bye/", "[assistant]5/[user]ta/")
+    assert pair.chosen == "[assistant]4 \U0001f9ee/[user]ta/[assistant]bye/"
+    assert pair.rejected == "[assistant]5/[user]ta/"
     assert (pair.chosen_mask, pair.rejected_mask) == ([(11, 15), (35, 39)], [(11, 13)])
     assert (pair.n_prompt_turns, pair.n_chosen_turns, pair.n_rejected_turns, pair.trainable) == (3, 3, 2, True)
 
@@ -50,7 +51,8 @@ def test_segments_add_up_to_the_plain_rendering(spark, turns_per_row):
          for pair in range(60)}
         for _ in range(2)
     ]
-    tables = [turns(spark, [(pair, at, *turn) for pair in side for at, turn in enumerate(side[pair])]) for side in sides]
+    rows = ([(pair, at, *turn) for pair in side for at, turn in enumerate(side[pair])] for side in sides)
+    tables = [turns(spark, side) for side in rows]
     found = format_preferences(*tables, TEMPLATE, turns_per_row).orderBy("segment").collect()
 
     def rendered(messages) -> str:

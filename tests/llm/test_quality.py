@@ -43,7 +43,8 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(spark):
 
     rows = [row(number, prose(rng, 60), "news") for number in range(200)]
     rows += [row(200 + number, table(), None) for number in range(55)]
-    rows += [row(300, table(), "news"), row(301, prose(rng, 60).upper(), "news"), row(302, prose(rng, 60) + " #", "news")]
+    rows += [row(300, table(), "news"), row(301, prose(rng, 60).upper(), "news")]
+    rows += [row(302, prose(rng, 60) + " #", "news")]
     rows += [row(303, table(), "tiny"), row(304, table(), "tiny", "xx"), row(305, prose(rng, 60), "tiny", "xx")]
     rows += [row(0, "the id of a good document"), rows[1]]
     docs = documents(spark, rows)
@@ -55,7 +56,7 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(spark):
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
     rng = random.Random(3)
     values = [0.0] * 100 + [rng.lognormvariate(0, 3) for _ in range(900)]
-    table = frame(spark, [("all", rng.randrange(5), value) for value in [*values, None]], "key string, part int, x double")
+    table = frame(spark, [("all", rng.randrange(5), x) for x in [*values, None]], "key string, part int, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(table, ["key", "part"], "x"), ["key"])
     assert rows_of(merged) == rows_of(quantile_sketch.sketch(table, ["key"], "x"))
     shares = {"low": 0.05, "middle": 0.5, "high": 0.99}

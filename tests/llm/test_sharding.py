@@ -53,7 +53,7 @@ def test_weights_are_balanced_to_within_one_row(spark):
 
 
 def test_files_can_be_pruned_on_either_dimension(spark, tmp_path):
-    points = spark.range(4096).select((F.col("id") % 64).alias("x"), F.format_string("%02d", F.expr("id div 64")).alias("y"))
+    points = spark.range(4096).selectExpr("id % 64 AS x", "format_string('%02d', id div 64) AS y")
     write_shards(hilbert_shards(points, ["x", "y"], 4), f"{tmp_path}/shards", rows_per_file=256)
     files = [pq.ParquetFile(path).metadata.row_group(0) for path in tmp_path.rglob("*.parquet")]
     assert sum(file.num_rows for file in files) == 4096 and len(files) == 16

@@ -59,7 +59,8 @@ def test_no_link_is_lost_in_a_crowd(spark, radius, cell_size):
     rng = random.Random(radius)
     centres = [rng.getrandbits(64) for _ in range(60)]
     prints = {centres[0] ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), radius + 2)) for _ in range(400)}
-    prints |= {centre ^ sum(1 << bit for bit in rng.sample(range(64), n)) for centre in centres for n in range(radius + 2)}
+    for n_flips in range(radius + 2):
+        prints |= {centre ^ sum(1 << bit for bit in rng.sample(range(64), n_flips)) for centre in centres}
     table = frame(spark, [(value - 2**64 * (value >> 63),) for value in prints], "fingerprint long")
     links = hamming_links(table, radius, cell_size).toArrow()
     root_of = dict(zip(*(side.view(np.uint64).tolist() for side in union_find(*map(np.asarray, links.columns)))))

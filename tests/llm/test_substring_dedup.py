@@ -72,8 +72,9 @@ def test_removals_equal_those_of_listing_all_windows(spark, settings, window, op
 
 
 def test_the_job_equals_listing_all_windows(spark, small_shop):
+    rows = [tuple(doc.values()) for doc in read_rows(small_shop, "documents")]
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in remove_plainly([[*doc.values()] for doc in read_rows(small_shop, "documents")], 50)
+        for doc_id, n_bytes, spans, kept in remove_plainly(rows, 50)
     ]
     assert rows_of(jobs.repeated_passages(spark, small_shop).drop("spans")) == expected

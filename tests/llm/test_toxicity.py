@@ -22,7 +22,8 @@ def test_unseen_misspellings_score_high(spark):
     # The insults are made up for the test.
     words = ["glorbnax", "Snarkwit!", "teapot", "gardens"]
     rows = [row(number, text_with(words[number % 4])) for number in range(240)] + odd_rows()
-    labels = [*((number, int(number % 4 < 2)) for number in range(240)), (0, 0), (None, 1), (9000, 0), (9005, 0), (9004, None)]
+    labels = [(number, int(number % 4 < 2)) for number in range(240)]
+    labels += [(0, 0), (None, 1), (9000, 0), (9005, 0), (9004, None)]
     model = train_toxicity(documents(spark, rows), frame(spark, labels, LABELS), Training(max_examples=200))
     unseen = ["GLORBNAAX", "snarkwitt", "teapots", "window"]
     probes = documents(spark, [row(number, text_with(word)) for number, word in enumerate(unseen)] + odd_rows())
@@ -41,12 +42,12 @@ def test_without_both_labels_the_score_is_constant(spark, labels, share):
 def test_held_out_labels_are_predicted_but_never_read(spark, medium_shop, tmp_path):
     scored = rows_of(jobs.toxicity_scores(spark, medium_shop))
     truth = {label["doc_id"]: label["toxic"] for label in read_rows(medium_shop, "labels")}
-    cases = np.array([(truth[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in truth])
+    cases = np.array([(truth[doc_id], guess) for doc_id, held_out, _, guess in scored if held_out and doc_id in truth])
     assert 2 * cases.all(axis=1).sum() / cases.sum() >= 0.8
 
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_table(spark, medium_shop, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    relabelled = read_table(spark, medium_shop, "documents").withColumns({"lang": F.lit("xx"), "source": F.lit("other")})
+    relabelled = read_table(spark, medium_shop, "documents").withColumns(dict.fromkeys(["lang", "source"], F.lit("x")))
     relabelled.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(jobs.toxicity_scores(spark, str(tmp_path))) == scored

@@ -49,7 +49,9 @@ class CollectionIndex:
     Common prefixes are counted up to ``depth``. Equal suffixes are ordered by falling length of their strings.
     """
 
-    def __init__(self, strings: np.ndarray, lengths: np.ndarray, depth: int, folder: fs.FileSystem, page_rows: int = 2**17):
+    def __init__(
+        self, strings: np.ndarray, lengths: np.ndarray, depth: int, folder: fs.FileSystem, page_rows: int = 2**17
+    ):
         self._depth, self._folder, self._page_rows = depth, folder, page_rows
         self._row_type = np.min_scalar_type(depth << _SYMBOL_BITS)
         self._n_rows = self._n_steps = 0
@@ -91,7 +93,9 @@ class CollectionIndex:
     def _read(self, file, n_rows: int) -> np.ndarray:
         return np.frombuffer(file.read(n_rows * self._row_type.itemsize), self._row_type, n_rows)
 
-    def _insert(self, new_rows: np.ndarray, symbols: np.ndarray, changed: np.ndarray, common: np.ndarray) -> "_Extension":
+    def _insert(
+        self, new_rows: np.ndarray, symbols: np.ndarray, changed: np.ndarray, common: np.ndarray
+    ) -> "_Extension":
         """Merge new rows and changed prefixes into the next file, and work out the following step on the way."""
         extension = _Extension(self._depth)
         old_file = self._file()

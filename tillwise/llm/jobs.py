@@ -139,3 +139,16 @@ def source_weights(docs: DataFrame) -> DataFrame:
 def _listed(entries: Column, *fields: str) -> Column:
     """An array of structs as text: the fields joined by colons, the entries by commas."""
     return F.array_join(F.transform(entries, lambda entry: F.concat_ws(":", *(entry[name] for name in fields))), ",")
+
+
+JOBS = (
+    quality_verdicts,
+    toxicity_scores,
+    secret_findings,
+    near_duplicate_groups,
+    deduplicated_lines,
+    repeated_passages,
+    benchmark_leaks,
+    source_mix,
+    shard_layout,
+)

@@ -59,7 +59,7 @@ class Mix:
         self._spans = _fill_slots(draw_slots(self._sources, recipe), self._laid_out, recipe.block_tokens)
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and the tokens ``taken``, repeats counted."""
+        """Per row its ``doc_id``, ``size``, ``source_size`` and ``target``, and the tokens ``taken`` in all epochs."""
         place = ["stream", "end", "row_key"]
         taken = self._spans.groupBy(*place).agg(F.sum("n_tokens").alias("taken"))
         return lookup(lookup(self._laid_out, taken, place, "left"), broadcast_if_small(self._sources), "stream").select(

@@ -131,7 +131,7 @@ def group_quartiles(sketches: DataFrame, min_documents: int) -> DataFrame:
 def judge_quality(
     docs: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, min_documents: int = 50
 ) -> DataFrame:
-    """The columns of ``measure`` for every row, with the signals in which it is ``outlying`` and whether it is ``kept``.
+    """Per row the columns of ``measure``, the signals in which it is ``outlying`` and whether it is ``kept``.
 
     A row is kept if it passes the base rules and no signal lies more than ``reach`` spreads beyond the quartiles of its
     group. A null text is empty and fails the base rules; a null language or source is a value like any other. Texts

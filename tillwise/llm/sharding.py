@@ -71,9 +71,8 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
         bit = F.call_function("shiftright", F.lit(1 << (bits - 1)), quotient(step, n_axes).cast("int"))
         reflects = point[axis].bitwiseAND(bit) != 0
         change = F.when(reflects, bit - 1).otherwise(point[0].bitwiseXOR(point[axis]).bitwiseAND(bit - 1))
-        return F.transform(
-            point, lambda value, at: F.when((at == 0) | (at == axis) & ~reflects, value.bitwiseXOR(change)).otherwise(value)
-        )
+        partner = F.when(reflects, 0).otherwise(axis)
+        return F.transform(point, lambda value, at: value.bitwiseXOR(F.when(at.isin(0, partner), change).otherwise(0)))
 
     def interleave(point: Column) -> Column:
         return reduce(add, (

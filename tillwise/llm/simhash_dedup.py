@@ -124,7 +124,7 @@ def _divide(batches: Batches, n_families: int) -> Batches:
 
 
 def _place_in_family(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """A hash of the distances, less that to the origin, to the pivots that flip ever more of these bits of the origin."""
+    """A hash of the distances, less that to the origin, to pivots that depart from it in ever more of these bits."""
     relative = pivot_table(fingerprints, _ORIGIN ^ bits.cumsum()) - pivot_table(fingerprints, _ORIGIN)
     return relative.astype(np.uint64) @ mix(bits)
 
