@@ -60,9 +60,9 @@ def _tally(askers: DataFrame, members: DataFrame, groups: Groups, k: int) -> Dat
 
 def _circles(askers: DataFrame) -> DataFrame:
     """Each item's ``circle``, named by a hash of its smallest item so that it is not taken for that item."""
-    group = [name for name in askers.columns if name != "item"]
+    group = F.struct(*askers.drop("item").columns)
     # The combined digests identify a set of groups, whatever their order, without listing them.
-    digests = askers.groupBy("item").agg(*(F.bit_xor(bits).alias(half) for half, bits in digest(F.struct(*group)).items()))
+    digests = askers.groupBy("item").agg(*(F.bit_xor(bits).alias(half) for half, bits in digest(group).items()))
     names = digests.groupBy(*DIGEST).agg(F.xxhash64(F.min("item")).alias("circle"))
     return materialize(lookup(digests, names, DIGEST).select("item", "circle"))
 

@@ -23,7 +23,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001)
 
 
 def approx_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A companion for every article without counting all pairs. It is the best one, since the exact miner needs none."""
+    """Each article's companion without counting all pairs. The exact miner manages that, so it is the best one."""
     return companions.companion_pairs(read_table(spark, data_dir, "purchases")).drop("score")
 
 
