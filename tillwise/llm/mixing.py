@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import mix, ranges
 from tillwise.llm.expressions import BLANK, WORD, let, quotient, text_or_empty
-from tillwise.llm.rows import fetch_rows, row_key
+from tillwise.llm.rows import fetch_rows, numbered, row_key
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import running_total
 from tillwise.session import materialize
@@ -55,14 +55,14 @@ class Mix:
         size = F.greatest(F.array_size(self._tokens), F.lit(0)).cast("long")
         sizes = materialize(docs.select(row_key(docs), "doc_id", _stream(), size.alias("size")))
         self._sources = source_targets(sizes, weights, recipe)
-        self._laid_out = materialize(running_total(sizes, ["stream"], ["row_key"], {"end": "size"}).drop("total_end"))
+        end_to_end = running_total(numbered(sizes), ["stream"], ["row_key", "row_no"], {"end": "size"})
+        self._laid_out = materialize(end_to_end.drop("total_end"))
         self._spans = _fill_slots(draw_slots(self._sources, recipe), self._laid_out, recipe.block_tokens)
 
     def usage(self) -> DataFrame:
         """Per row its ``doc_id``, ``size``, ``source_size`` and ``target``, and the tokens ``taken`` in all epochs."""
-        place = ["stream", "end", "row_key"]
-        taken = self._spans.groupBy(*place).agg(F.sum("n_tokens").alias("taken"))
-        return lookup(lookup(self._laid_out, taken, place, "left"), broadcast_if_small(self._sources), "stream").select(
+        taken = self._spans.groupBy("row_no").agg(F.sum("n_tokens").alias("taken"))
+        return lookup(self._laid_out.join(taken, "row_no", "left"), broadcast_if_small(self._sources), "stream").select(
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "stream.source"
         )
 
@@ -85,7 +85,7 @@ class Mix:
         Where the drawn blocks hold only part of a document, its ``text`` is that part.
         """
         span = F.struct("start", "n_tokens")
-        uses = self._spans.groupBy("row_key", "end", "epoch").agg(
+        uses = self._spans.groupBy("row_key", "row_no", "epoch").agg(
             F.when(F.sum("n_tokens") < F.max("size"), F.sort_array(F.collect_list(span))).alias("parts")
         )
         free_name = "_" * max(map(len, self._docs.columns)) + "parts"

@@ -22,6 +22,11 @@ def row_key(df: DataFrame) -> Column:
     return F.struct(*halves).alias("row_key")
 
 
+def numbered(stored: DataFrame) -> DataFrame:
+    """Add a unique ``row_no`` to a checkpoint, whose fixed order makes a task that runs again number its rows alike."""
+    return stored.withColumn("row_no", F.monotonically_increasing_id())
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.select(row_key(df), F.struct("*").alias("row"))
 

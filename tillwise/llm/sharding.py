@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import let, quotient
-from tillwise.llm.rows import fetch_rows, row_key
+from tillwise.llm.rows import fetch_rows, numbered, row_key
 from tillwise.operators.ordering import running_total
 from tillwise.session import materialize, side_by_side
 
@@ -39,8 +39,8 @@ def hilbert_shards(
         *(F.col(name).alias(axis) for name, axis in zip(dimensions, axes)),
     ))
     cells = side_by_side(df.sparkSession, [partial(_quantised, points, axis, 2**bits) for axis in axes])
-    on_curve = points.select("row_key", "weight", hilbert_index(cells, bits).alias("curve_index"))
-    ordered = running_total(on_curve, [], ["curve_index", "row_key"], {"place": F.lit(1), "load": "weight"})
+    on_curve = numbered(materialize(points.withColumn("curve_index", hilbert_index(cells, bits)).drop(*axes)))
+    ordered = running_total(on_curve, [], ["curve_index", "row_key", "row_no"], {"place": F.lit(1), "load": "weight"})
     shard = quotient((F.col("load") - F.col("weight")).cast("decimal(20)") * n_shards, F.col("total_load"))
     cut = materialize(ordered.select("row_key", "curve_index", "place", shard.cast("int").alias("shard")))
     one_row_per_shard = F.broadcast(cut.groupBy("shard").agg(F.min("place").alias("first_place")))
