@@ -27,23 +27,26 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     queries = [rng.choice(indexed) ^ sum(1 << bit for bit in rng.sample(range(64), n % 14)) for n in range(3000)]
     found = HammingIndex(np.array(indexed, np.uint64), Matching(radius)).search(np.array(queries, np.uint64))
     assert list(zip(*found)) == [
-        (query, entry) for query, a in enumerate(queries) for entry, b in enumerate(indexed) if (a ^ b).bit_count() <= radius
+        (query, entry)
+        for query, a in enumerate(queries)
+        for entry, b in enumerate(indexed)
+        if (a ^ b).bit_count() <= radius
     ]
 
 
-@pytest.mark.parametrize("size", [2, 21, 255, 700])
-def test_sliding_fingerprints_equal_a_vote_per_window(size):
+@pytest.mark.parametrize("n_votes", [1, 20, 63, 64, 255, 699])
+def test_sliding_fingerprints_equal_a_vote_per_window(n_votes):
     words = np.random.default_rng(0).integers(2**63, size=2000, dtype=np.uint64)
     words[1000:] = words[0]
     bits = np.unpackbits(window_hashes(words, 2).view(np.uint8)).reshape(-1, 64)
-    votes = np.array([2 * bits[start : start + size - 1].sum(axis=0) > size - 1 for start in range(2001 - size)])
-    assert np.array_equal(WindowFingerprints(words, size).of_size(size), np.packbits(votes).view(np.uint64))
+    votes = np.array([2 * bits[start : start + n_votes].sum(axis=0) > n_votes for start in range(2000 - n_votes)])
+    assert np.array_equal(WindowFingerprints(words, 699).from_votes(n_votes), np.packbits(votes).view(np.uint64))
 
 
 @pytest.mark.parametrize("index_bytes", [2**26, 90_000])
 def test_copies_and_light_edits_are_found_and_nothing_else(spark, index_bytes):
     rng = random.Random(1)
-    short, long, other = prose(rng, 12), prose(rng, 300), prose(rng, 20)
+    short, long, other = prose(rng, 12), prose(rng, 300), prose(rng, 13)
     words = long.split()
     items = [(1, short), (1, short), (2, long), (None, other), (4, None), (5, ""), (6, "too short")]
     passages = {
@@ -64,7 +67,7 @@ def test_copies_and_light_edits_are_found_and_nothing_else(spark, index_bytes):
     assert leaks[-1].start == 0
 
     before, after = ({tuple(text.split()[at : at + 5]) for at in range(296)} for text in (long, passages[3]))
-    common, either = (sum(len("".join(shingle)) for shingle in shingles) for shingles in (before & after, before | after))
+    common, either = (sum(len("".join(shingle)) for shingle in both) for both in (before & after, before | after))
     assert [leak.similarity for leak in leaks] == pytest.approx([1, 1, common / either, 1, 1])
 
 
@@ -79,6 +82,7 @@ def test_verdicts_belong_to_rows_not_ids(spark):
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, medium_shop):
     items = [item["text"] for item in read_rows(medium_shop, "benchmark")]
-    holding = {doc["doc_id"] for doc in read_rows(medium_shop, "documents") if any(item in doc["text"] for item in items)}
+    docs = read_rows(medium_shop, "documents")
+    holding = {doc["doc_id"] for doc in docs if any(item in doc["text"] for item in items)}
     flagged = {doc.doc_id for doc in jobs.benchmark_leaks(spark, medium_shop).where("contaminated").collect()}
     assert holding and flagged == holding

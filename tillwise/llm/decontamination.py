@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import part_of, ranges, run_offsets, sorted_distinct, window_hashes
+from tillwise.llm.arrays import offsets_of, part_of, ranges, run_offsets, sorted_distinct, window_hashes
 from tillwise.llm.batches import Batches, text_chunks
 from tillwise.llm.characters import Words, split_words
 from tillwise.llm.expressions import text_or_empty
@@ -32,7 +32,6 @@ _N_BLOCKS = 4
 _BLOCK_VALUES = np.arange(2**16)
 # A fingerprint is made of word pairs, of which an edit spoils fewer than of longer shingles.
 _FINGERPRINT_WORDS = 2
-_WINDOWS_IN_CACHE = 2000
 _TEXT_BYTES_AT_ONCE = 2**18
 _MATCH = pa.schema({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 
@@ -101,28 +100,39 @@ def _bounded_parts(items: Iterable, matching: Matching, index_bytes: int) -> Ite
     yield part
 
 
+def _n_voters(n_words: np.ndarray) -> np.ndarray:
+    """How many of a window's word pairs vote on its fingerprint. Of an even number the last abstains.
+
+    That rules out ties, and windows of two neighbouring lengths then get their fingerprints from one pass.
+    """
+    return (n_words - _FINGERPRINT_WORDS) | 1
+
+
 class WindowFingerprints:
-    """SimHashes of all windows over a row of words, from running counts of each bit."""
-
-    def __init__(self, word_hashes: np.ndarray, longest_window: int):
-        features = window_hashes(word_hashes, _FINGERPRINT_WORDS)
-        # Several counts share a 64-bit number. They overflow into each other, but a difference undoes that as long as
-        # one window's count fits.
-        self._count_type = np.min_scalar_type(longest_window)
-        bits = np.unpackbits(features.view(np.uint8)).astype(self._count_type, copy=False).reshape(-1, 64).view(np.uint64)
-        self._counts = np.zeros((len(bits) + 1, bits.shape[1]), np.uint64)
-        np.cumsum(bits, axis=0, out=self._counts[1:])
-
-    def of_size(self, n_words: int) -> np.ndarray:
-        """One fingerprint per word at which such a window can start."""
-        n_features = n_words - _FINGERPRINT_WORDS + 1
-        before, after = self._counts[:-n_features], self._counts[n_features:]
-        fingerprints = np.empty(len(after), np.uint64)
-        for first in range(0, len(after), _WINDOWS_IN_CACHE):
-            some = slice(first, first + _WINDOWS_IN_CACHE)
-            votes = (after[some] - before[some]).view(self._count_type)
-            fingerprints[some] = np.packbits(votes > n_features // 2).view(np.uint64)
-        return fingerprints
+    """SimHashes of all windows over a row of words.
+
+    Each bit has a running balance of votes, and is set for a window over which that balance rises. The 64 balances are
+    held as bit planes, plane k having binary digit k of each, so that one operation serves all of them.
+    """
+
+    def __init__(self, word_hashes: np.ndarray, most_votes: int):
+        against = ~window_hashes(word_hashes, _FINGERPRINT_WORDS)
+        flips = ~np.zeros_like(against)
+        self._planes = []
+        for _ in range(most_votes.bit_length() + 1):
+            self._planes.append(np.append(np.uint64(0), np.bitwise_xor.accumulate(flips)))
+            # Counting up carries past a one, and counting down borrows past a zero.
+            flips &= self._planes[-1][:-1] ^ against
+
+    def from_votes(self, n_votes: int) -> np.ndarray:
+        """The fingerprint of each run of so many word pairs: the signs of the balances before it less those after."""
+        *digits, sign = self._planes[: n_votes.bit_length() + 1]
+        borrow, differ, change = np.zeros((3, len(sign[n_votes:])), np.uint64)
+        for plane in digits:
+            np.bitwise_xor(plane[:-n_votes], plane[n_votes:], out=differ)
+            differ &= np.bitwise_xor(plane[n_votes:], borrow, out=change)
+            borrow ^= differ
+        return borrow ^ sign[:-n_votes] ^ sign[n_votes:]
 
 
 class HammingIndex:
@@ -154,31 +164,34 @@ class HammingIndex:
         return np.divmod(sorted_distinct(np.concatenate(found)), len(self._fingerprints))
 
 
-def _blocks(fingerprints: np.ndarray) -> Iterator[np.ndarray]:
-    return (fingerprints.view(np.int64) >> shift & 0xFFFF for shift in range(0, 64, 16))
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
 
 
 class _Benchmark:
-    """Items, with one index for all of each length."""
+    """Items, with one index for all whose fingerprints have equally many voters."""
 
     def __init__(self, texts: list[str], matching: Matching):
         self._words, self._matching = split_words(texts), matching
-        sizes = np.diff(self._words.offsets)
-        self._by_size = {}
-        for size in sorted_distinct(sizes[sizes >= max(matching.shingle_words, _FINGERPRINT_WORDS)]).tolist():
-            items = np.flatnonzero(sizes == size)
-            hashes = (self._words.hashes[first : first + size] for first in self._words.offsets[items])
-            fingerprints = np.concatenate([WindowFingerprints(item, size).of_size(size) for item in hashes])
-            self._by_size[size] = items, HammingIndex(fingerprints, matching)
+        self._sizes = np.diff(self._words.offsets)
+        usable = np.flatnonzero(self._sizes >= max(matching.shingle_words, _FINGERPRINT_WORDS))
+        voters = _n_voters(self._sizes[usable])
+        self._indexes = {}
+        for n_votes in sorted_distinct(voters).tolist():
+            items = usable[voters == n_votes]
+            in_a_row = self._words.hashes[ranges(self._words.offsets[items], self._sizes[items])]
+            windows = WindowFingerprints(in_a_row, n_votes).from_votes(n_votes)
+            self._indexes[n_votes] = items, HammingIndex(windows[offsets_of(self._sizes[items])[:-1]], matching)
 
     def best_windows(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, float]]:
         """The start, end and similarity of the best matching window, by the numbers of text and item."""
         words = split_words(texts)
-        windows = WindowFingerprints(words.hashes, max(self._by_size, default=0))
+        windows = WindowFingerprints(words.hashes, max(self._indexes, default=0))
         best = {}
-        for size, (items, index) in self._by_size.items():
-            firsts, entries = index.search(windows.of_size(size))
+        for n_votes, (items, index) in self._indexes.items():
+            firsts, entries = index.search(windows.from_votes(n_votes))
             for first, text, item in zip(firsts, part_of(words.offsets, firsts), items[entries]):
+                size = self._sizes[item]
                 to_beat = best[text, item][2] if (text, item) in best else 0
                 if to_beat == 1 or first + size > words.offsets[text + 1]:
                     continue
