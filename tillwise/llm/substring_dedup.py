@@ -33,6 +33,7 @@ from tillwise.llm.bwt import CollectionIndex, scratch_folder
 from tillwise.llm.checkpoints import settle
 from tillwise.llm.expressions import text_or_empty
 from tillwise.session import materialize, shared_folder
+from tillwise.sources import files
 
 _TALLY = np.dtype([("anchor", "<u4"), ("count", "<u2")])
 _ANSWER = np.dtype([("anchor", "<i8"), ("is_common", "?")])
@@ -80,7 +81,7 @@ def remove_repeats(
     Rows with equal ids, repeated rows among them, each get a result and remove nothing from each other. Other columns
     are ignored, and no rows give no rows.
     """
-    folder = scratch_dir or shared_folder(docs.sparkSession)
+    folder = files.qualified(docs.sparkSession, scratch_dir or shared_folder(docs.sparkSession))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     stored = materialize(texts.mapInArrow(partial(_store_blocks, n_bytes=block_bytes), "n_bytes long, rows binary"))
     n_shares = math.ceil((stored.agg(F.sum("n_bytes")).first()[0] or 1) / block_bytes)
