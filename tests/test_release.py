@@ -8,8 +8,9 @@ from tillwise.defaults import LAST_WEEK_START
 from tillwise.functions.dates import WEEK
 from tillwise.models.linear import LinearModel
 from tillwise.operators.companions import companion_pairs
+from tillwise.operators.deliveries import latest_week
 from tillwise.operators.recommend import recommend
-from tillwise.plans.release import Ranker, Release, latest_week, weekly_release
+from tillwise.plans.release import Ranker, Release, weekly_release
 from tillwise.session import side_by_side
 from tillwise.sources.outputs import read_submission
 from tillwise.sources.store import Table

@@ -5,22 +5,20 @@ the earlier submission stays current until the new one is complete.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
-from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import LAST_WEEK_START
 from tillwise.functions.dates import WEEK
 from tillwise.functions.ids import list_text
 from tillwise.models import ranking
 from tillwise.models.linear import LinearModel
 from tillwise.operators import cleaning, recommend
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.deliveries import CustomerStore, update_companions
+from tillwise.operators.deliveries import CustomerStore, latest_week, update_companions
 from tillwise.operators.evaluation import score_lists, split_at
 from tillwise.operators.history import distinct_customers, purchases_of
 from tillwise.operators.joins import lookup
@@ -35,9 +33,6 @@ from tillwise.sources.tables import read_table, table_path
 
 RULES, LEARNED = "rules", "learned"
 
-# A day is a trading day if it, and the week that it ends, have sold this share of what is usual.
-_LEAST_TRADE = 0.1
-
 
 def weekly_release(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str | None = None, week: date | None = None
@@ -74,19 +69,6 @@ def weekly_release(
     return lists.withColumns({"week": F.lit(week), "n_postdated": F.lit(n_postdated).cast("long")})
 
 
-def latest_week(purchases: DataFrame) -> date:
-    """The first day of the week that ends on the last trading day. A stray row with a mistyped date cannot move it."""
-    units = dict(purchases.groupBy("t_dat").count().collect())
-    needed = _LEAST_TRADE * median(units.values() or [0])
-
-    def is_trading(day: date) -> bool:
-        in_week = sum(sold for other, sold in units.items() if 0 <= (day - other).days < WEEK.days)
-        return units[day] >= max(needed, 2) and in_week >= WEEK.days * needed
-
-    last_day = next(filter(is_trading, sorted(units, reverse=True)), None)
-    return last_day - timedelta(days=6) if last_day else LAST_WEEK_START
-
-
 class Ranker(NamedTuple):
     """A model of the candidates' chances, and the profiles that its features draw on."""
 
