@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillwise.session import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def settle(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but Spark frees the shuffles behind ``df`` at once, not at some later garbage collection."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # Spark reads the setting when a DataFrame is created.
-        return materialize(df.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    """Like ``materialize``, but Spark frees the shuffles behind ``df`` at once, not at a later garbage collection."""
+    settled = materialize(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return settled

@@ -27,7 +27,7 @@ from tillwise.llm.batches import Batches, gathered, into_shares, pack, text_chun
 from tillwise.llm.characters import code_points
 from tillwise.llm.checkpoints import settle
 from tillwise.llm.components import LINKS, connected_components
-from tillwise.llm.expressions import let, text_or_empty
+from tillwise.llm.expressions import let
 from tillwise.llm.rows import row_key
 from tillwise.operators.joins import broadcast_if_small, lookup
 
