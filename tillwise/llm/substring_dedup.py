@@ -32,7 +32,7 @@ from tillwise.llm.batches import Batches, bytes_of, into_shares, pack, text_chun
 from tillwise.llm.bwt import CollectionIndex, scratch_folder
 from tillwise.llm.checkpoints import settle
 from tillwise.llm.expressions import text_or_empty
-from tillwise.session import materialize, shared_folder
+from tillwise.session import materialize, shared_folder, task_count
 from tillwise.sources import files
 
 _TALLY = np.dtype([("anchor", "<u4"), ("count", "<u2")])
@@ -101,7 +101,10 @@ def remove_repeats(
     tallies = blocks.mapInArrow(partial(_tally_anchors, layout=layout), f"{_PACKED}, block long")
     answers = settle(tallies.groupBy("target").applyInArrow(answer, _PACKED))
     pieces = blocks.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(cut, f"{_PACKED}, settled boolean")
-    spans = settle(pieces.groupBy("settled", "target").applyInArrow(compare, _PACKED))
+    # Collections are few and heavy, so hashing them to tasks would load some tasks several times as much as others.
+    share = F.when(F.col("settled"), F.pmod(F.xxhash64("target"), F.lit(n_shares))).otherwise(F.col("target"))
+    dealt = pieces.withColumn("share", share.cast("int")).repartitionById(task_count(pieces, n_shares), "share")
+    spans = settle(dealt.groupBy("share", "settled").applyInArrow(compare, _PACKED))
     return blocks.groupBy("block").cogroup(spans.groupBy("target")).applyInArrow(_remove_spans, _RESULT)
 
 
@@ -218,7 +221,7 @@ def _pack_whole(pieces: np.ndarray, **labels) -> pa.RecordBatch:
 
 
 def _pack_spans(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **labels) -> pa.RecordBatch:
-    """Address spans to their blocks. One that overlaps and extends the one before it, and so shares its row, joins it."""
+    """Address spans to their blocks. One that overlaps and extends the one before it is joined to that."""
     is_edge = np.ones(len(starts) + 1, bool)
     is_edge[1:-1] = (blocks[1:] != blocks[:-1]) | (starts[1:] < starts[:-1]) | (starts[1:] >= ends[:-1])
     is_edge[1:-1] |= ends[1:] < ends[:-1]
@@ -231,7 +234,7 @@ def _search_collection(received: Batches, layout: _Layout, scratch_dir: str) ->
     pieces = np.empty(0, layout.piece)
     for batch in received:
         if batch["settled"][0].as_py():
-            yield batch.drop_columns("settled")
+            yield batch.select(["target", "records"])
         else:
             pieces = np.concatenate((pieces, unpack(batch, layout.piece)[0]))
             _, is_later = _match_equal(pieces)
@@ -270,10 +273,11 @@ def _remove_spans(block: pa.Table, packed_spans: pa.Table) -> pa.Table:
     starts, ends, rows = starts[is_edge[:-1]], ends[is_edge[1:]], rows[is_edge[:-1]]
     stays = np.ones(len(data), bool)
     stays[ranges(starts, ends - starts)] = False
+    kept = [data[start:end][stays[start:end]].tobytes() for start, end in pairwise(offsets)]
     runs = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], _SPAN.names)
     return pa.table({
         "doc_id": docs["doc_id"],
         "n_bytes": np.diff(offsets),
         "spans": pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(offsets))), runs),
-        "kept": pa.array([data[start:end][stays[start:end]].tobytes() for start, end in pairwise(offsets)], pa.binary()),
+        "kept": pa.array(kept, pa.binary()),
     })
