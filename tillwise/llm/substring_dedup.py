@@ -6,10 +6,10 @@ dealt into many collections of short pieces, in such a way that equal windows al
 1. A window's anchor is the smallest hash among its substrings of about half its length, so equal windows have equal
    anchors. Consecutive windows with one anchor form a piece.
 2. Anchors are counted. A piece whose anchor occurs once cannot hold a repeat, and goes no further.
-3. The other pieces go to the collection of their anchor. Of equal pieces only those of the earliest document travel
-   on, and the pieces of a very common anchor are spread as single windows by their own hash.
-4. Each collection is indexed column by column (see ``bwt``). Rows that share a whole window's prefix are equal windows,
-   and those outside the earliest document among them are removed.
+3. The other pieces go to the collection of their anchor. Those of a very common anchor would swamp it, so each block
+   first reduces their copies to the earliest, and spreads these as single windows by their own hash.
+4. Each collection's distinct pieces are indexed column by column (see ``bwt``). A run of rows that share a window's
+   length of prefix holds all occurrences of that window, and those outside its earliest document are removed.
 
 Hashes only decide where a piece goes; every removal rests on equal bytes.
 """
@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import mix, offsets_of, part_of, ranges, run_offsets, window_hashes
+from tillwise.llm.arrays import mix, part_of, ranges, run_offsets, window_hashes
 from tillwise.llm.batches import Batches, bytes_of, into_shares, pack, text_chunks, unpack
 from tillwise.llm.bwt import CollectionIndex, scratch_folder
 from tillwise.llm.checkpoints import settle
@@ -41,6 +41,7 @@ _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 _PACKED = "target long, records binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 _LAST_ID = 2**63 - 1
+_PIECES_AT_ONCE = 2**14
 
 
 class _Layout(NamedTuple):
@@ -56,6 +57,11 @@ class _Layout(NamedTuple):
     def windows_per_piece(self) -> int:
         return self.window - self.anchor_bytes + 1
 
+    @property
+    def crowded_collection(self) -> int:
+        """Beyond this many pieces, a collection reduces copies to the earliest as they arrive."""
+        return 16 * self.common_anchor
+
     @property
     def piece(self) -> np.dtype:
         """A piece's bytes, padded with zeros, and where it lies."""
@@ -167,7 +173,7 @@ def _repeated_anchors(packed: pa.Table, layout: _Layout) -> pa.RecordBatch:
 
 
 def _send_pieces(block: pa.Table, packed_answers: pa.Table, layout: _Layout) -> Batches:
-    """Pack a block's pieces for their collections, and as ``settled`` spans those that lose within the block."""
+    """Pack a block's pieces for their collections, and the copies of very common ones as ``settled`` spans."""
     docs = _open_block(block["rows"][0])
     data, offsets = bytes_of(docs["text"])
     answers, _ = unpack(packed_answers, _ANSWER)
@@ -185,21 +191,17 @@ def _send_pieces(block: pa.Table, packed_answers: pa.Table, layout: _Layout) ->
         pieces["doc_id"] = doc_ids[part_of(offsets, starts)]
         return pieces
 
-    pieces = cut_out(starts, lengths)
-    _, is_later = _match_equal(pieces)
     is_common = _is_among(anchors, answers["anchor"][answers["is_common"]])
-    whole = np.flatnonzero(~is_later & ~is_common)
-    yield _pack_whole(pieces[is_later], settled=True)
-    yield pack(anchors[whole] >> 32, pieces.take(whole), settled=False)
+    yield pack(anchors[~is_common] >> 32, cut_out(starts[~is_common], lengths[~is_common]), settled=False)
 
-    to_spread = np.flatnonzero(~is_later & is_common)
-    for some in filter(len, np.array_split(to_spread, 1 + len(to_spread) * layout.windows_per_piece // 2**17)):
-        window_starts = ranges(starts[some], lengths[some] - layout.window + 1)
-        windows = cut_out(window_starts, np.full(len(window_starts), layout.window))
-        _, is_later = _match_equal(windows)
-        hashes = mix(windows["bytes"][~is_later] @ mix(columns + 1))
-        yield _pack_whole(windows[is_later], settled=True)
-        yield pack(hashes % layout.n_shares, windows[~is_later], settled=False)
+    common, copies = _earliest_and_later(cut_out(starts[is_common], lengths[is_common]))
+    yield _pack_whole(copies, settled=True)
+    for first in range(0, len(common), _PIECES_AT_ONCE):
+        some = common[first : first + _PIECES_AT_ONCE]
+        window_starts = ranges(some["start"], some["length"] - (layout.window - 1))
+        windows, copies = _earliest_and_later(cut_out(window_starts, np.full(len(window_starts), layout.window)))
+        yield _pack_whole(copies, settled=True)
+        yield pack(mix(windows["bytes"] @ mix(columns + 1)) % layout.n_shares, windows, settled=False)
 
 
 def _is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
@@ -207,13 +209,19 @@ def _is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
 
 
 def _match_equal(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct pieces, and tell which pieces have an equal in an earlier document."""
+    """Each piece's number among the distinct ones, and for each number the earliest document with such a piece."""
     content = np.ascontiguousarray(pieces[:, None].view(np.uint8)[:, : pieces.dtype.fields["doc_id"][1]])
     values = pa.Array.from_buffers(pa.binary(content.shape[1]), len(pieces), [None, pa.py_buffer(content.ravel())])
     numbers = values.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(pieces), _LAST_ID)
     np.minimum.at(earliest, numbers, np.ascontiguousarray(pieces["doc_id"]))
-    return numbers, pieces["doc_id"] > earliest[numbers]
+    return numbers, earliest
+
+
+def _earliest_and_later(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers, earliest = _match_equal(pieces)
+    is_later = pieces["doc_id"] > earliest[numbers]
+    return pieces[~is_later], pieces[is_later]
 
 
 def _pack_whole(pieces: np.ndarray, **labels) -> pa.RecordBatch:
@@ -230,35 +238,37 @@ def _pack_spans(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, **labe
 
 
 def _search_collection(received: Batches, layout: _Layout, scratch_dir: str) -> Batches:
-    """The spans to remove among one collection's pieces. Copies leave as they arrive, so they never pile up."""
+    """The spans to remove among one collection's pieces. Settled spans pass through."""
     pieces = np.empty(0, layout.piece)
     for batch in received:
         if batch["settled"][0].as_py():
             yield batch.select(["target", "records"])
         else:
             pieces = np.concatenate((pieces, unpack(batch, layout.piece)[0]))
-            _, is_later = _match_equal(pieces)
-            yield _pack_whole(pieces[is_later])
-            pieces = pieces[~is_later]
-    if len(pieces):
-        numbers, _ = _match_equal(pieces)
-        distinct = pieces.take(np.unique(numbers, return_index=True)[1])
-        piece, step = np.nonzero(_later_windows(distinct, layout, scratch_dir)[numbers])
-        starts = pieces["start"][piece] + step
-        yield _pack_spans(pieces["block"][piece], starts, starts + layout.window)
-
-
-def _later_windows(pieces: np.ndarray, layout: _Layout, scratch_dir: str) -> np.ndarray:
-    """For each piece (row) and window in it (column), whether a piece of an earlier document holds it too."""
+        if len(pieces) > layout.crowded_collection:
+            pieces, copies = _earliest_and_later(pieces)
+            yield _pack_whole(copies)
+    if not len(pieces):
+        return
+    numbers, doc_ids = _match_equal(pieces)
+    earliest = _earliest_holders(pieces.take(np.unique(numbers, return_index=True)[1]), doc_ids, layout, scratch_dir)
+    for first in range(0, len(pieces), _PIECES_AT_ONCE):
+        some = pieces[first : first + _PIECES_AT_ONCE]
+        piece, step = np.nonzero(some["doc_id"][:, None] > earliest[numbers[first : first + _PIECES_AT_ONCE]])
+        starts = some["start"][piece] + step
+        yield _pack_spans(some["block"][piece], starts, starts + layout.window)
+
+
+def _earliest_holders(pieces: np.ndarray, doc_ids: np.ndarray, layout: _Layout, scratch_dir: str) -> np.ndarray:
+    """For each distinct piece (row) and window in it (column), the earliest document that holds the window."""
     with scratch_folder(scratch_dir) as folder:
         columns = np.asfortranarray(pieces["bytes"])
         suffixes = CollectionIndex(columns, pieces["length"].astype(np.int64), layout.window, folder).long_suffixes()
-    doc_ids = pieces["doc_id"][suffixes.string]
     opens_run = suffixes.common < layout.window
-    earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(opens_run))[opens_run.cumsum() - 1]
-    is_later = np.zeros((len(pieces), layout.windows_per_piece), bool)
-    is_later[suffixes.string, suffixes.start] = doc_ids > earliest
-    return is_later
+    per_run = np.minimum.reduceat(doc_ids[suffixes.string], np.flatnonzero(opens_run))
+    earliest = np.full((len(pieces), layout.windows_per_piece), _LAST_ID)
+    earliest[suffixes.string, suffixes.start] = per_run[opens_run.cumsum() - 1]
+    return earliest
 
 
 def _remove_spans(block: pa.Table, packed_spans: pa.Table) -> pa.Table:
