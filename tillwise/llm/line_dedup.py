@@ -139,7 +139,7 @@ def _shared_entries(packed: pa.Table) -> pa.Table:
 
 
 def _distinct_entries(buckets: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries by bucket, without repeats of a neighbour: a bucket keeps several only if its lines differ."""
+    """The entries sorted by bucket, less those equal to the one before. So a bucket with two left has two lines."""
     order = np.argsort(buckets)
     buckets, lines = buckets[order], lines[order]
     is_new = np.append(True, (buckets[1:] != buckets[:-1]) | (lines[1:] != lines[:-1]))
