@@ -64,7 +64,7 @@ def test_removals_equal_those_of_listing_all_windows(spark, settings, window, op
     texts = ["".join(rng.choice([excerpt(), prose(rng, 5), source[:60]]) for _ in range(5)) for _ in range(80)]
     texts += ["z" * 49, "z" * 50, "z" * 500, "xy" * 200, "yx" * 30, "\0" * 60, "\0" * 51, "q" * 30, "q" * 30, "q" * 60]
     rows = [row(doc_id, text) for doc_id, text in zip(rng.sample(range(-100, 100), len(texts)), texts)]
-    rows += [row(None, source[:100]), row(9999, odd_rows()[3][1][5000:9000]), *odd_rows()]
+    rows += [row(None, source[:100]), row(9999, odd_rows()[3][1][5000:60_000]), *odd_rows()]
     found = remove_repeats(documents(spark, rows), window, **options).collect()
     assert Counter((*doc[:2], tuple(map(tuple, doc.spans)), bytes(doc.kept)) for doc in found) == Counter(
         remove_plainly(rows, window)

@@ -31,7 +31,9 @@ from tillwise.llm.arrays import mix, part_of, ranges, run_offsets, window_hashes
 from tillwise.llm.batches import Batches, bytes_of, into_shares, pack, text_chunks, unpack
 from tillwise.llm.bwt import CollectionIndex, scratch_folder
 from tillwise.llm.checkpoints import settle
-from tillwise.llm.expressions import text_or_empty
+from tillwise.llm.expressions import quotient, text_or_empty
+from tillwise.llm.rows import numbered
+from tillwise.operators.reshaping import union_all
 from tillwise.session import materialize, shared_folder, task_count
 from tillwise.sources import files
 
@@ -90,28 +92,38 @@ def remove_repeats(
     folder = files.qualified(docs.sparkSession, scratch_dir or shared_folder(docs.sparkSession))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     stored = materialize(texts.mapInArrow(partial(_store_blocks, n_bytes=block_bytes), "n_bytes long, rows binary"))
-    n_shares = math.ceil((stored.agg(F.sum("n_bytes")).first()[0] or 1) / block_bytes)
-    layout = _Layout(window, n_shares, min(common_anchor, np.iinfo(_TALLY["count"]).max))
-    # The checkpoint fixes the order of the blocks, so a task that runs again numbers them alike.
-    blocks = stored.select(F.monotonically_increasing_id().alias("block"), "rows")
+    n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 1
+    layout = _Layout(window, math.ceil(n_bytes / block_bytes), min(common_anchor, np.iinfo(_TALLY["count"]).max))
+    blocks = numbered(stored).select(F.col("row_no").alias("block"), "rows")
 
     def answer(tallies: pa.Table) -> pa.Table:
         return pa.table(_repeated_anchors(tallies, layout))
 
-    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_send_pieces(block, answers, layout))
+    tallies = blocks.mapInArrow(partial(_tally_anchors, layout=layout), f"{_PACKED}, block long")
+    answers = settle(tallies.groupBy("target").applyInArrow(answer, f"{_PACKED}, share long"))
+
+    # Pieces overlap, so those of a repetitive corpus outweigh it. They then travel in waves of about its size.
+    n_pieces = (answers.agg(F.sum(F.length("records"))).first()[0] or 1) / _ANSWER.itemsize
+    n_waves = min(math.ceil(n_pieces * layout.piece.itemsize / n_bytes), layout.n_shares)
+    wave = quotient(F.col("share") * n_waves, layout.n_shares)
+    spans = union_all(_find_spans(blocks, answers.where(wave == number), layout, folder) for number in range(n_waves))
+    return blocks.groupBy("block").cogroup(spans.groupBy("target")).applyInArrow(_remove_spans, _RESULT)
 
-    def compare(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_collection(received, layout, folder)
 
-    tallies = blocks.mapInArrow(partial(_tally_anchors, layout=layout), f"{_PACKED}, block long")
-    answers = settle(tallies.groupBy("target").applyInArrow(answer, _PACKED))
+def _find_spans(blocks: DataFrame, answers: DataFrame, layout: _Layout, scratch_dir: str) -> DataFrame:
+    """The spans to remove among the pieces of some repeated anchors, packed for their blocks."""
+
+    def cut(block: pa.Table, its_answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_send_pieces(block, its_answers, layout))
+
+    def search(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_collection(received, layout, scratch_dir)
+
     pieces = blocks.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(cut, f"{_PACKED}, settled boolean")
     # Collections are few and heavy, so hashing them to tasks would load some tasks several times as much as others.
-    share = F.when(F.col("settled"), F.pmod(F.xxhash64("target"), F.lit(n_shares))).otherwise(F.col("target"))
-    dealt = pieces.withColumn("share", share.cast("int")).repartitionById(task_count(pieces, n_shares), "share")
-    spans = settle(dealt.groupBy("share", "settled").applyInArrow(compare, _PACKED))
-    return blocks.groupBy("block").cogroup(spans.groupBy("target")).applyInArrow(_remove_spans, _RESULT)
+    share = F.when(F.col("settled"), F.pmod(F.xxhash64("target"), F.lit(layout.n_shares))).otherwise(F.col("target"))
+    dealt = pieces.withColumn("share", share.cast("int")).repartitionById(task_count(pieces, layout.n_shares), "share")
+    return settle(dealt.groupBy("share", "settled").applyInArrow(search, _PACKED))
 
 
 def _store_blocks(batches: Batches, n_bytes: int) -> Batches:
@@ -169,7 +181,7 @@ def _repeated_anchors(packed: pa.Table, layout: _Layout) -> pa.RecordBatch:
     repeated = np.flatnonzero(totals > 1)
     anchors = packed["target"][0].as_py() << 32 | tallies["anchor"][repeated].astype(np.int64)
     answers = np.rec.fromarrays([anchors, totals[repeated] >= layout.common_anchor], dtype=_ANSWER)
-    return pack(np.repeat(packed["block"].to_numpy(), n_per_block)[repeated], answers)
+    return pack(np.repeat(packed["block"].to_numpy(), n_per_block)[repeated], answers, share=packed["target"][0])
 
 
 def _send_pieces(block: pa.Table, packed_answers: pa.Table, layout: _Layout) -> Batches:
