@@ -210,5 +210,6 @@ def _fill_slots(slots: DataFrame, laid_out: DataFrame, block_tokens: int) -> Dat
     packed = laid_out.where(F.col("size") > 0).withColumn("block", F.explode(blocks))
     low = F.greatest(begin, F.col("block") * block_tokens)
     high = F.least(end, F.col("block") * block_tokens + F.col("length"))
-    filled = slots.join(packed, ["stream", "block"]).where(low < high)
+    # Spark sizes the slots by the few rows that they were drawn from, so it must not pick a broadcast here.
+    filled = slots.hint("merge").join(packed, ["stream", "block"]).where(low < high)
     return filled.withColumns({"start": (low - begin).cast("int"), "n_tokens": (high - low).cast("int")})
