@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import catalogue, popularity
+from tillwise.operators import catalogue, popularity, prices
 from tillwise.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def article_life_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.life_cycles(read_table(spark, data_dir, "purchases"))
 
 
+def article_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's price and units week by week: how deep its markdowns went and how sales responded."""
+    return prices.weekly_prices(read_table(spark, data_dir, "purchases"))
+
+
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and distinct buyers at every level of the catalogue hierarchy."""
     return catalogue.sales_rollup(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "articles"))

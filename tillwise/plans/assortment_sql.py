@@ -55,3 +55,15 @@ SELECT DISTINCT ON (article_id) article_id, lookalike_id, coalesce(agreeing, 0):
 FROM listed LEFT JOIN compared USING (article_id) WHERE units IS NULL
 ORDER BY agreeing DESC, lookalike_units DESC, lookalike_id
 """
+
+ARTICLE_PRICE_HISTORY = f"""
+WITH weeks AS (
+    SELECT article_id, {WEEK_START} AS week_start, count(*) AS units, median(price) AS median_price
+    FROM {PURCHASES} WHERE price > 0 GROUP BY ALL
+)
+SELECT this.*, max(this.median_price) OVER (PARTITION BY this.article_id ORDER BY this.week_start) AS peak_price,
+       this.median_price / peak_price AS price_ratio, earlier.median_price AS previous_price,
+       coalesce(earlier.units, 0) AS previous_units
+FROM weeks this
+LEFT JOIN weeks earlier ON earlier.article_id = this.article_id AND earlier.week_start = this.week_start - 7
+"""
