@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.ids import hex_suffix_key
 from tillwise.functions.values import is_missing, known, log_price
+from tillwise.operators.joins import lookup
 from tillwise.operators.quantiles import Distribution
 
 # A missing flag means no, and a missing status or frequency means none.
@@ -17,6 +18,18 @@ CUSTOMER_DEFAULTS = {**FLAG_DEFAULTS, "club_member_status": "NONE", "fashion_new
 # Stray spellings of a newsletter frequency.
 NEWS_SPELLINGS = {"None": "NONE"}
 
+# What the sales table tells about a purchase's buyer and article.
+BUYER_COLUMNS = ("fn", "active", "club_member_status", "fashion_news_frequency", "age")
+ARTICLE_COLUMNS = (
+    "product_code",
+    "product_type_name",
+    "product_group_name",
+    "garment_group_name",
+    "section_name",
+    "index_name",
+    "index_group_name",
+)
+
 
 def project_columns(
     df: DataFrame, keep: Sequence[str] | None = None, rename: Mapping[str, str] | None = None, drop: Sequence[str] = ()
@@ -84,3 +97,21 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
         log_price("price").alias("log_price"),
         "sales_channel_id",
     )
+
+
+def sales_rows(purchases: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Every purchase with its cleaned buyer and article; nulls where one is unknown or the article incomplete."""
+    buyers = clean_customers(customers).select("customer_id", F.lit(True).alias("has_customer"), *BUYER_COLUMNS)
+    listed = clean_articles(articles).select("article_id", F.lit(True).alias("has_article"), *ARTICLE_COLUMNS)
+    joined = lookup(lookup(purchases, buyers, "customer_id", "left"), listed, "article_id", "left")
+    return joined.na.fill(False, ["has_customer", "has_article"]).select(
+        "seq",
+        "t_dat",
+        "customer_id",
+        "article_id",
+        "sales_channel_id",
+        known("price").alias("price"),
+        log_price("price").alias("log_price"),
+        *buyers.columns[1:],
+        *listed.columns[1:],
+    )

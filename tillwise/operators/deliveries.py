@@ -15,6 +15,7 @@ from tillwise.operators.joins import unseen
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.recommend import personal_lists
 from tillwise.session import materialize
+from tillwise.sources.dated import DatedTable
 from tillwise.sources.schemas import CUSTOMER_ATTRIBUTES, PURCHASES
 from tillwise.sources.store import Table
 
@@ -48,29 +49,15 @@ def latest_week(purchases: DataFrame) -> date:
     return last_day - timedelta(days=6) if last_day else LAST_WEEK_START
 
 
-class PurchaseStore:
-    """Purchases in a folder per month, in files sorted by day, so that a date range is read without the rest."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=["month"])
+class PurchaseStore(DatedTable):
+    """Purchases by date, each stored once and with the name of its ``delivery``."""
 
     def add(self, purchases: DataFrame, delivery: str) -> None:
         """Store the rows whose ``seq`` is new, marked with the name of their delivery. Late rows join their day."""
         rows = purchases.select(PURCHASES.names)
         if self.table.exists():
             rows = materialize(unseen(rows, self.table.read(), ["seq"]))
-        rows = rows.withColumns({"delivery": F.lit(delivery), "month": F.trunc("t_dat", "month")})
-        # Ranges rather than one task per day, so that a sale day spreads over several files.
-        self.table.append(rows.repartitionByRange("t_dat", "seq").sortWithinPartitions("month", "t_dat", "seq"))
-
-    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The stored rows between the days, both included, with their ``delivery``."""
-        rows = self.table.read()
-        if first_day:
-            rows = rows.where((F.col("month") >= first_day.replace(day=1)) & (F.col("t_dat") >= first_day))
-        if last_day:
-            rows = rows.where((F.col("month") <= last_day) & (F.col("t_dat") <= last_day))
-        return rows.drop("month")
+        self.append(rows.withColumn("delivery", F.lit(delivery)))
 
     def daily_counts(self, delivery: str) -> DataFrame:
         """Per stored day: its rows, how many of them came with the delivery, and the range of their ``seq``."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import cleaning
 from tillwise.operators.reshaping import stack
 from tillwise.session import work_folder
+from tillwise.sources.dated import DatedTable
 from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
 
@@ -35,3 +36,11 @@ def prepare_tables(spark: SparkSession, data_dir: str, work_dir: str | None = No
         table.replace(prepare(spark, data_dir))
         counts[name] = table.read().agg(F.count("*").alias("n_rows"))
     return stack(counts, "table_name")
+
+
+def build_sales_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store every purchase with its cleaned buyer and article by date, as the one table ``sales`` for analysis."""
+    inputs = (read_table(spark, data_dir, name) for name in ("purchases", "customers", "articles"))
+    sales = DatedTable(spark, f"{work_folder(spark, work_dir)}/sales")
+    sales.replace(cleaning.sales_rows(*inputs))
+    return sales.read()

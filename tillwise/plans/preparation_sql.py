@@ -23,3 +23,13 @@ SELECT 'articles' AS table_name, count(*) AS n_rows FROM ({PREPARE_ARTICLES})
 UNION ALL SELECT 'customers', count(*) FROM customers
 UNION ALL SELECT 'purchases', count(*) FROM purchases
 """
+
+BUILD_SALES_TABLE = f"""
+SELECT p.seq, t_dat, customer_id, article_id, sales_channel_id, price,
+       CASE WHEN price > 0 THEN ln(price) END AS log_price,
+       c.seq IS NOT NULL AS has_customer, fn, active, club_member_status, fashion_news_frequency, age,
+       a.seq IS NOT NULL AS has_article, product_code, product_type_name, product_group_name, garment_group_name,
+       section_name, index_name, index_group_name
+FROM {PURCHASES} p
+LEFT JOIN ({PREPARE_CUSTOMERS}) c USING (customer_id) LEFT JOIN ({PREPARE_ARTICLES}) a USING (article_id)
+"""
