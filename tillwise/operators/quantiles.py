@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import known, record, total
+from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import running_total
 from tillwise.operators.reshaping import aggregate_to_rows
 
@@ -70,3 +71,21 @@ def exact_quantiles(df: DataFrame, column: str, percents: Sequence[int]) -> Data
     """One row per ``percent``, with its ``quantile`` and the number ``n`` of values."""
     rows = (record(percent=percent, quantile=quantile(percent / 100), n=total("n")) for percent in percents)
     return aggregate_to_rows(cumulative_counts(df, known(column)), rows)
+
+
+def distances_from(distribution: Distribution, df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group with values, the exact Kolmogorov-Smirnov ``distance`` between them and the distribution.
+
+    Between two of a group's values its cumulative share stands still while the other only rises. So the widest gap
+    lies at one of its values or just below one, and no group has to meet all values of the distribution.
+    """
+
+    def shares(name: str) -> Column:
+        upto, n_values = F.col("upto"), F.col("total_upto")
+        return record(at=F.try_divide(upto, n_values), below=F.try_divide(upto - F.col("n"), n_values)).alias(name)
+
+    own = cumulative_counts(df, known(distribution.column), by).select(*by, "value", shares("own"))
+    steps = distribution.counts.select("value", "n").unionByName(own.select("value"), allowMissingColumns=True)
+    usual = running_total(steps.groupBy("value").agg(total("n").alias("n")), [], ["value"], {"upto": "n"})
+    gap = F.greatest(*(F.abs(F.col("own")[side] - F.col("usual")[side]) for side in ("at", "below")))
+    return lookup(own, usual.select("value", shares("usual")), "value").groupBy(*by).agg(F.max(gap).alias("distance"))

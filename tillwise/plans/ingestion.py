@@ -1,9 +1,16 @@
-"""Turn delivered CSV records into typed tables. Each job returns all stored records with their ``problem``, if any."""
+"""Screen delivered CSV records and turn them into typed tables.
+
+Each ingesting job returns all stored records with their ``problem``, if any.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.session import work_folder
+from tillwise.operators import screening
+from tillwise.operators.quantiles import Distribution
+from tillwise.session import materialize, work_folder
 from tillwise.sources import feeds
+from tillwise.sources.store import Table
 from tillwise.sources.tables import read_table
 
 
@@ -25,3 +32,20 @@ def ingest_customer_csv(spark: SparkSession, data_dir: str, work_dir: str | None
 def ingest_article_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate and store article records, whose descriptions hold commas, quotes and line breaks."""
     return _ingest(spark, data_dir, work_dir, "article_feed")
+
+
+def screen_deliveries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, days_ahead: int = 7
+) -> DataFrame:
+    """Compare each delivered purchase file with the history: rejects, stray dates, unknown ids and shifted prices.
+
+    Every doubtful record is stored once in ``flagged_records``, with its file, original text and reasons.
+    """
+    feed, purchases, customers, articles = (
+        read_table(spark, data_dir, name) for name in ("purchase_feed", "purchases", "customers", "articles")
+    )
+    prices = Distribution(purchases, "price")
+    records = feeds.parse_records(feed.distinct(), feeds.PURCHASE_RECORD)
+    screened = materialize(screening.with_reasons(records, prices, customers, articles, days_ahead))
+    Table(spark, f"{work_folder(spark, work_dir)}/flagged_records").replace(screened.where(F.size("reasons") > 0))
+    return screening.file_reports(screened, prices)

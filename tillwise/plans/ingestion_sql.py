@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql.types import IntegralType
 
 from tillwise.functions.parsing import NULL_TOKENS
+from tillwise.plans.shared_sql import PURCHASES, fences
 from tillwise.sources.schemas import ARTICLES
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
@@ -78,3 +79,28 @@ INGEST_CUSTOMER_CSV = _records("customer_feed", {
 INGEST_ARTICLE_CSV = _records(
     "article_feed", {field.name: _article_field(field) for field in ARTICLES if field.name != "seq"}
 )
+
+SCREEN_DELIVERIES = f"""
+WITH records AS (
+    FROM ({INGEST_PURCHASE_CSV}) JOIN (SELECT DISTINCT record_id, file_name FROM purchase_feed) USING (record_id)
+),
+usual AS (SELECT price, count(*) AS n FROM {PURCHASES} WHERE price IS NOT NULL GROUP BY price),
+steps AS (
+    SELECT file_name, price, 1 AS own, 0 AS usual FROM records WHERE price IS NOT NULL
+    UNION ALL
+    SELECT file_name, price, 0, n FROM (SELECT DISTINCT file_name FROM records), usual
+),
+gaps AS (
+    SELECT file_name, abs(
+        sum(own) OVER upto / nullif(sum(own) OVER whole, 0) - sum(usual) OVER upto / nullif(sum(usual) OVER whole, 0)
+    ) AS gap
+    FROM steps WINDOW whole AS (PARTITION BY file_name), upto AS (PARTITION BY file_name ORDER BY price)
+)
+SELECT file_name, count(*) AS n_records, count(problem) AS n_rejected,
+       count(*) FILTER (t_dat - (SELECT max(t_dat) FROM purchases) > 7) AS n_ahead,
+       count(article_id) FILTER (article_id NOT IN (SELECT article_id FROM articles)) AS n_unknown_articles,
+       count(customer_id) FILTER (lower(customer_id) NOT IN (SELECT customer_id FROM customers)) AS n_unknown_customers,
+       count(*) FILTER (price NOT BETWEEN low AND high) AS n_outliers,
+       (SELECT max(gap) FROM gaps WHERE gaps.file_name = records.file_name) AS price_distance
+FROM records, {fences(PURCHASES, "price", 0.01, 0.99)} GROUP BY file_name
+"""
