@@ -4,12 +4,13 @@ The latest delivery is everything that arrived from the first purchase dated ``s
 stored table, it first builds one from the rows before that.
 """
 
+import warnings
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import LAST_WEEK_START
-from tillwise.operators import deliveries
+from tillwise.operators import deliveries, erasure
 from tillwise.operators.companions import companion_pairs
 from tillwise.operators.recommend import personal_lists
 from tillwise.session import work_folder
@@ -74,3 +75,17 @@ def refresh_personal_lists(
     label = deliveries.delivery_label(delivery)
     deliveries.update_personal_lists(saved, purchases, delivery, stored_pairs(earlier), label)
     return deliveries.list_changes(saved, label)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Erase removed customers from the stored purchases, customers and audience, and update the saved companions.
+
+    The tables lie in ``personal_data``; the input stays untouched. Unerased versions that this run wrote are removed.
+    Those of earlier runs, such as the result of an earlier erasure, are named in a warning and must be expired.
+    """
+    with erasure.PersonalData(spark, f"{work_folder(spark, work_dir)}/personal_data") as stored:
+        stored.store({name: read_table(spark, data_dir, name) for name in erasure.PERSONAL_TABLES})
+        report = stored.erase(erasure.removed_customers(read_table(spark, data_dir, "customer_updates")))
+    if leftovers := stored.leftovers():
+        warnings.warn(f"Expire these older versions, which may hold erased customers: {leftovers}", stacklevel=2)
+    return report

@@ -46,3 +46,16 @@ SELECT customer_key, fresh.article_ids,
             WHEN stale.article_ids <> fresh.article_ids THEN 'changed' ELSE 'kept' END AS outcome
 FROM {_lists("keyed")} fresh LEFT JOIN {_lists("earlier")} stale USING (customer_key)
 """
+
+ERASE_CUSTOMERS = f"""
+WITH {KEYED},
+deciding AS (SELECT DISTINCT ON (customer_id) * FROM customer_updates ORDER BY changed_at DESC, update_id DESC),
+marked AS (SELECT *, customer_id IN (SELECT customer_id FROM deciding WHERE is_deleted) AS is_erased FROM keyed),
+remaining AS (FROM marked WHERE NOT is_erased),
+counts AS (
+    SELECT article_id, count(*) FILTER (is_erased) AS units_erased, count(*) FILTER (NOT is_erased) AS units_left
+    FROM marked GROUP BY article_id
+)
+SELECT counts.*, fresh.companion_id, fresh.score, fresh.companion_id IS DISTINCT FROM stale.companion_id AS changed
+FROM counts LEFT JOIN {pairs("remaining")} fresh USING (article_id) LEFT JOIN {pairs()} stale USING (article_id)
+"""

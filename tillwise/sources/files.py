@@ -54,6 +54,28 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself, if it is there."""
+    storage, location = _locate(spark, path)
+    if not storage.delete(location, True) and storage.exists(location):
+        raise OSError(f"Could not remove {path}")
+
+
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """How the file, or one data file of the folder, begins; empty if there is none."""
+    if not exists(spark, path):
+        return b""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    for row in listing.select("path").take(1):
+        storage, location = _locate(spark, row.path)
+        stream = storage.open(location)
+        try:
+            return bytes(stream.readNBytes(n))
+        finally:
+            stream.close()
+    return b""
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and change times of the data files at the paths. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

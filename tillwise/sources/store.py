@@ -1,8 +1,8 @@
 """Result tables that survive interrupted and repeated jobs, on plain Parquet folders.
 
 Every write goes to a new subfolder and counts only once its marker file exists, so readers never see half of it and
-nothing is overwritten or deleted. A write may carry a label, such as the name of a delivery; a second write with the
-same label is skipped. A table has one writer at a time.
+nothing is overwritten. A write may carry a label, such as the name of a delivery; a second write with the same label
+is skipped. A table has one writer at a time, which can remove no folders but those that it wrote itself.
 
 Small writes are merged in tiers, like the digits of a counter. A reader therefore opens only logarithmically many
 folders, and a row is rewritten only logarithmically often, however long the table grows.
@@ -48,6 +48,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self._own_folders: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,6 +98,13 @@ class Table:
         """Replace all stored rows of every key in ``df`` by its rows there. Null is a key value like any other."""
         self._commit("upsert" if self.exists() else "replace", df, label, key)
 
+    def take_back(self, label: str) -> None:
+        """Remove what this very object wrote under the label, finished or not. No later write may build on it."""
+        for folder in self._own_folders.pop(label, []):
+            # Without its marker, a folder that is only half removed no longer counts.
+            files.remove(self.spark, f"{folder}/{_MARKER}")
+            files.remove(self.spark, folder)
+
     def _rows(self, commits: list[Commit], where: Column | None = None) -> DataFrame:
         marker = json.loads(files.read_text(self.spark, f"{commits[-1].path}/{_MARKER}"))
         schema = StructType.fromJson(marker["schema"])
@@ -147,6 +155,7 @@ class Table:
         number = commits[-1].number + 1 if commits else 1
         df, tier = (df, 0) if kind == "replace" else self._with_full_tiers(df, commits, key)
         folder = f"{self.path}/commit={number:08d}-{kind}{tier or ''}-{label}-{uuid.uuid4().hex[:8]}"
+        self._own_folders.setdefault(label, []).append(folder)
         if write:
             write(df, folder)
         else:
