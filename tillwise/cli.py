@@ -24,10 +24,13 @@ COMMANDS = {
         "profile and study the three raw tables",
         ["profile_tables", "explore_articles", "explore_purchases", "explore_customers"],
     ),
+    "study": ("study your own choice of columns, percentiles and fences", ["study_chosen_columns"]),
+    "screen": ("compare delivered purchase files with the history", ["screen_deliveries"]),
     "ingest": (
         "validate and store delivered records",
         ["ingest_article_csv", "ingest_customer_csv", "ingest_purchase_csv"],
     ),
+    "erase": ("erase removed customers from the stored tables", ["erase_customers"]),
     "release": ("run or resume the weekly release", ["weekly_release"]),
 }
 
@@ -70,7 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, help="folder with the tables as NAME.parquet or NAME.csv")
+    shared.add_argument("--input", default=".", help="folder with the tables as NAME.parquet or NAME.csv")
     shared.add_argument("--output", required=True, help="folder for results and for what later runs continue from")
     shared.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of each result")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -107,5 +110,6 @@ def _keywords(job: Callable, options: Mapping[str, str]) -> dict[str, object]:
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             convert = date.fromisoformat if kind is date else kind
             is_list = typing.get_origin(parameter.annotation) is Sequence
-            keywords[name] = list(map(convert, options[name].split(","))) if is_list else convert(options[name])
+            text = options[name]
+            keywords[name] = [convert(value) for value in text.split(",") if value] if is_list else convert(text)
     return keywords

@@ -23,6 +23,7 @@ from tillwise.plans import (
     recommendations,
     recommender_steps,
     release,
+    study,
     study_steps,
 )
 from tillwise.streaming import jobs as streams
@@ -38,6 +39,7 @@ _MODULES = (
     maintenance,
     streams,
     exploration,
+    study,
     distributions,
     audits,
     assortment,

@@ -18,6 +18,8 @@ PATH_SETTING = "spark.tillwise.table.{}.path"
 # 'true' allows line breaks in the quoted fields of a CSV table, at the price of one task per file.
 MULTI_LINE_SETTING = "spark.tillwise.table.{}.multiLine"
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table lies. Parquet wins if the folder holds both forms."""
@@ -30,9 +32,11 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
-def is_csv(path: str) -> bool:
-    """Whether the name ends in ``.csv``, compressed or not. Any other table is Parquet."""
-    return bool(re.search(r"\.csv(\.(gz|bz2|zst))?$", path, re.IGNORECASE))
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the table is CSV, compressed or not, rather than Parquet. If its name doesn't say, its content does."""
+    if ending := re.search(r"\.(parquet|csv(\.(gz|bz2|zst))?)$", path.lower()):
+        return ending[1] != "parquet"
+    return files.first_bytes(spark, path, len(_PARQUET_MAGIC)) not in (_PARQUET_MAGIC, b"")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     later jobs find it and read only the columns and rows that they need.
     """
     path = table_path(spark, data_dir, name)
-    if not is_csv(path):
+    if not is_csv(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     multi_line = spark.conf.get(MULTI_LINE_SETTING.format(name), "false").lower() == "true"
     version = f"{name}-{files.fingerprint(spark, path)}-{'records' if multi_line else 'lines'}"

@@ -15,7 +15,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
     """The Parquet files of an input table, as they appear, with the declared schema."""
-    if is_csv(path := table_path(spark, data_dir, name)):
+    if is_csv(spark, path := table_path(spark, data_dir, name)):
         raise ValueError(f"Only Parquet can be streamed, not {path}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
