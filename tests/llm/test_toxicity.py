@@ -32,6 +32,23 @@ def test_unseen_misspellings_score_high(spark):
     assert sorted(doc_id for doc_id, score in scores if score >= 0.5) == [0, 1]
 
 
+def test_an_insult_is_learnt_from_two_texts_that_repeat_it_but_not_from_one(spark):
+    rng = random.Random(3)
+
+    def text_with(word: str, times: int) -> str:
+        return " ".join(f"{prose(rng, 10)} {word}" for _ in range(times))
+
+    # The insults are made up for the test.
+    toxic = [text_with("glorbnax", 4) for _ in range(40)] + [text_with("zwyxqu", 8) for _ in range(2)]
+    toxic.append(text_with("vjölkk", 200))
+    texts = toxic + [prose(rng, 60) for _ in range(160)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = train_toxicity(documents(spark, [row(*pair) for pair in enumerate(texts)]), frame(spark, labels, LABELS))
+    probes = [text_with("zwyxqu", 4), "glorbnax!", text_with("vjölkk", 4), prose(rng, 40)]
+    scores = rows_of(score_toxicity(documents(spark, [row(*pair) for pair in enumerate(probes)]), model))
+    assert [score >= 0.5 for _, score in scores] == [True, True, False, False]
+
+
 @pytest.mark.parametrize("labels, share", [([], 1 / 2), ([(9004, 0), (9005, 0)], 1 / 4), ([(9000, 1)], 2 / 3)])
 def test_without_both_labels_the_score_is_constant(spark, labels, share):
     docs = documents(spark, odd_rows())

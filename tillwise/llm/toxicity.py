@@ -4,7 +4,7 @@ A text is the average of the vectors of its words' character n-grams, and a line
 probability. Vectors and softmax are trained together in NumPy. A misspelt or newly coined insult shares n-grams, and
 so vectors, with known ones.
 
-Only n-grams whose presence says something about the label get a vector of their own; the others count in the average
+Only n-grams that are clearly commoner in toxic texts get a vector of their own; the others count in the average
 as zero. An insult is a small part of its text, and a model free to memorise all the rest would learn that instead.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import MULTIPLIER, part_of, sorted_distinct
+from tillwise.llm.arrays import MULTIPLIER, part_of
 from tillwise.llm.batches import Batches, text_chunks
 from tillwise.llm.characters import folded
 from tillwise.llm.expressions import text_or_empty
@@ -28,6 +28,8 @@ _SUBWORD_LENGTHS = range(3, 7)
 _BUCKET_BITS = 22
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
+# Every average also takes in about 16 words' worth of zeros, so that one chance n-gram cannot condemn a tiny text.
+_PADDING_SUBWORDS = 256
 
 
 class Training(NamedTuple):
@@ -81,8 +83,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     chosen = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_examples)
     labelled = _texts(docs).join(F.broadcast(chosen), "doc_id")
     examples = materialize(keep_first(labelled, ["doc_id"], ["text"]))
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    buckets = _telling_buckets(examples, n_examples, n_toxic, training.max_subwords)
+    buckets = _telling_buckets(examples, training.max_subwords)
 
     bags = examples.mapInArrow(partial(_example_bags, buckets=buckets), "doc_id long, subword int, share float")
     bags = bags.toArrow().sort_by([("doc_id", "ascending"), ("subword", "ascending")])
@@ -128,29 +129,40 @@ def _subwords(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (hashes[starts] * MULTIPLIER >> 64 - _BUCKET_BITS).view(np.int64), np.searchsorted(starts, offsets)
 
 
-def _telling_buckets(examples: DataFrame, n_examples: int, n_toxic: int, limit: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most surely on its label, by a G-test."""
-    counts = examples.mapInArrow(_count_holders, "bucket long, clean long, toxic long")
-    counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    holding = (F.col("clean") + F.col("toxic")) / max(n_examples, 1)
+def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
+    """The buckets that several toxic texts hold and that are most surely commoner there, by a G-test on weights."""
+    partial_sums = examples.mapInArrow(_weigh_buckets, "bucket long, clean long, toxic long, toxic_texts long")
+    sums = [F.sum(name).alias(name) for name in ("clean", "toxic", "toxic_texts")]
+    weights = materialize(partial_sums.groupBy("bucket").agg(*sums))
+    clean, toxic, _ = weights.agg(*sums).first()
+    if not (clean and toxic):
+        return np.empty(0, np.int64)
+    share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
     evidence = sum(
-        F.when(seen > 0, 2 * seen * F.log(F.try_divide(seen, total * share))).otherwise(0)
-        for name, total in (("clean", n_examples - n_toxic), ("toxic", n_toxic))
-        for seen, share in ((F.col(name), holding), (total - F.col(name), 1 - holding))
+        F.when(F.col(label) > 0, 2 * F.col(label) * F.log(F.col(label) / (total * share))).otherwise(0)
+        for label, total in (("clean", clean), ("toxic", toxic))
     )
-    telling = counts.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(limit)
-    return np.array([row.bucket for row in telling.collect()], np.int64)
+    telling = (F.col("toxic_texts") > 1) & (F.col("toxic") > toxic * share) & (evidence >= _LEAST_EVIDENCE)
+    best = weights.where(telling).orderBy(evidence.desc(), "bucket").limit(limit)
+    return np.array([row.bucket for row in best.collect()], np.int64)
 
 
-def _count_holders(batches: Batches) -> Batches:
-    counts = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+def _weigh_buckets(batches: Batches) -> Batches:
+    """In a text, a bucket weighs as many as its count has binary digits.
+
+    So a few texts that repeat an insult are evidence enough in a rare language, yet no single long text decides.
+    """
+    sums = np.zeros((3, 2**_BUCKET_BITS), np.int32)
     for chunk in text_chunks(batches):
         by_length = list(_subwords(chunk["text"].to_pylist()))
         for text, toxic in enumerate(chunk["toxic"].to_pylist()):
-            held = np.concatenate([buckets[offsets[text] : offsets[text + 1]] for buckets, offsets in by_length])
-            counts[int(toxic)][sorted_distinct(held)] += 1
-    used = np.flatnonzero(counts[0] | counts[1] != 0)
-    yield pa.record_batch([used, *counts[:, used].astype(np.int64)], ["bucket", "clean", "toxic"])
+            found = np.concatenate([buckets[offsets[text] : offsets[text + 1]] for buckets, offsets in by_length])
+            held, counts = np.unique(found, return_counts=True)
+            sums[int(toxic)][held] += np.frexp(counts)[1]
+            if toxic:
+                sums[2][held] += 1
+    used = np.flatnonzero(sums[0] | sums[1] != 0)
+    yield pa.record_batch([used, *sums[:, used].astype(np.int64)], ["bucket", "clean", "toxic", "toxic_texts"])
 
 
 def _vocabulary(buckets: np.ndarray) -> np.ndarray:
@@ -161,7 +173,7 @@ def _vocabulary(buckets: np.ndarray) -> np.ndarray:
 
 
 def _bags(texts: list[str], vocabulary: np.ndarray) -> Bags:
-    n_subwords, known = np.zeros(len(texts), np.int64), []
+    n_subwords, known = np.full(len(texts), _PADDING_SUBWORDS), []
     for buckets, offsets in _subwords(texts):
         numbers = vocabulary.take(buckets)
         hits = np.flatnonzero(numbers != 0)
