@@ -49,6 +49,47 @@ def test_an_insult_is_learnt_from_two_texts_that_repeat_it_but_not_from_one(spar
     assert [score >= 0.5 for _, score in scores] == [True, True, False, False]
 
 
+def trained_on(spark, toxic: list[str], clean: list[str], training: Training = Training()):
+    docs = documents(spark, [row(*pair) for pair in enumerate(toxic + clean)])
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    return train_toxicity(docs, frame(spark, labels, LABELS), training)
+
+
+def test_every_one_of_many_insults_is_learnt(spark):
+    rng = random.Random(4)
+    # The insults are made up for the test.
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=9)) for _ in range(150)]
+    toxic = [f"{prose(rng, 10)} {insult} {insult}" for insult in insults * 3]
+    model = trained_on(spark, toxic, [prose(rng, 30) for _ in range(900)])
+    probes = [f"{prose(rng, 10)} {insult} {insult}" for insult in insults] + [prose(rng, 30) for _ in range(50)]
+    scores = rows_of(score_toxicity(documents(spark, [row(*pair) for pair in enumerate(probes)]), model))
+    assert [score >= 0.5 for _, score in scores] == [True] * 150 + [False] * 50
+    assert len(model.buckets) > 3000
+
+
+@pytest.mark.parametrize("max_examples", [20_000, 301])
+def test_copies_of_a_toxic_text_crowd_out_neither_insults_nor_examples(spark, max_examples):
+    rng = random.Random(5)
+    # The insults are made up for the test.
+    toxic = [f"{prose(rng, 15)} {insult} {prose(rng, 15)}" for insult in ["glorbnax", "snarkwit", "zwyxqu"] * 20]
+    clean = [prose(rng, 30) for _ in range(300)]
+    copied, training = f"{prose(rng, 150)} glorbnax", Training(max_examples=max_examples)
+    once, crowded = (trained_on(spark, toxic[30:] + [copied] * times, clean[30:], training) for times in (1, 150))
+    held_out = documents(spark, [row(*pair) for pair in enumerate(toxic[:30] + clean[:30])])
+    scores = rows_of(score_toxicity(held_out, crowded))
+    assert [score >= 0.5 for _, score in scores] == [True] * 30 + [False] * 30
+    assert scores == rows_of(score_toxicity(held_out, once))
+
+
+def test_gradients_summed_in_tasks_give_the_same_model(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = random.Random(6)
+    # The insult is made up for the test.
+    toxic, clean = [f"{prose(rng, 20)} glorbnax" for _ in range(20)], [prose(rng, 20) for _ in range(60)] + [""]
+    fetched, spread = (trained_on(spark, toxic, clean, Training(local_counts=n, steps=4)) for n in (10**6, 0))
+    assert len(fetched.buckets) and all(np.allclose(*both, rtol=0, atol=1e-9) for both in zip(fetched, spread))
+
+
 @pytest.mark.parametrize("labels, share", [([], 1 / 2), ([(9004, 0), (9005, 0)], 1 / 4), ([(9000, 1)], 2 / 3)])
 def test_without_both_labels_the_score_is_constant(spark, labels, share):
     docs = documents(spark, odd_rows())

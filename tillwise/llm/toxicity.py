@@ -8,12 +8,13 @@ Only n-grams that are clearly commoner in toxic texts get a vector of their own;
 as zero. An insult is a small part of its text, and a model free to memorise all the rest would learn that instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +34,14 @@ _PADDING_SUBWORDS = 256
 
 
 class Training(NamedTuple):
-    """The model learns from at most ``max_examples`` labelled documents, chosen by a hash of their id.
+    """The model learns from at most ``max_examples`` distinct labelled texts, chosen by a hash of their id.
 
-    Of their n-grams the ``max_subwords`` most telling get a vector. Only the examples' counts of those leave the
-    executors, so the two numbers bound the memory that training needs.
+    Every telling n-gram gets a vector. Up to ``local_counts`` counts of those in the examples are fetched once; more
+    stay in Spark, whose tasks then sum the same gradients. So that number bounds memory without changing the model.
     """
 
     max_examples: int = 20_000
-    max_subwords: int = 1024
+    local_counts: int = 2**23
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.1
@@ -75,21 +76,20 @@ class ToxicityModel(NamedTuple):
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the whole texts of those ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    Null ids and null labels teach nothing. Of conflicting labels toxic wins, and of several texts with one id a single
-    one counts. Without examples, or with one label only, the model gives all texts the same smoothed share of label 1.
+    Null ids and null labels teach nothing. Equal texts count once, of conflicting labels toxic wins, and of several
+    texts with one id a single one counts. Without examples, or with one label only, the model gives all texts the same
+    smoothed share of label 1.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_examples)
-    labelled = _texts(docs).join(F.broadcast(chosen), "doc_id")
-    examples = materialize(keep_first(labelled, ["doc_id"], ["text"]))
-    buckets = _telling_buckets(examples, training.max_subwords)
-
-    bags = examples.mapInArrow(partial(_example_bags, buckets=buckets), "doc_id long, subword int, share float")
-    bags = bags.toArrow().sort_by([("doc_id", "ascending"), ("subword", "ascending")])
-    doc_ids, toxic = (column.to_numpy() for column in examples.drop("text").toArrow().sort_by("doc_id").columns)
-    numbers = np.searchsorted(doc_ids, bags["doc_id"].to_numpy())
-    return _fit(buckets, Bags(numbers, bags["subword"].to_numpy(), bags["share"].to_numpy()), toxic, training)
+    examples = materialize(_examples(docs, labels, training))
+    buckets = _telling_buckets(examples)
+    schema = "doc_id long, toxic boolean, subwords array<int>, shares array<float>"
+    bags = materialize(examples.mapInArrow(partial(_example_bags, buckets=buckets), schema))
+    n_clean, n_toxic, n_counts = bags.selectExpr("count_if(NOT toxic)", "count_if(toxic)", "sum(size(shares))").first()
+    if (n_counts or 0) <= training.local_counts:
+        error_sums = partial(_error_sums, *_unpacked(bags.toArrow().sort_by("doc_id")))
+    else:
+        error_sums = partial(_error_sums_in_tasks, bags)
+    return _fit(buckets, error_sums, np.array([n_clean, n_toxic]), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,6 +115,18 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The sampled ``doc_id, text, toxic``. Copies are merged first, by digest, so they cannot crowd out other texts."""
+    digest = F.unhex(F.md5("text"))
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
+    digests = materialize(_texts(docs).select("doc_id", digest.alias("digest")))
+    known = known.join(digests.groupBy("doc_id").agg(F.min("digest").alias("digest")), "doc_id")
+    distinct = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    chosen = distinct.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_examples)
+    labelled = _texts(docs).join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest"))
+    return keep_first(labelled.drop("digest"), ["doc_id"], ["text"])
+
+
 def _subwords(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the buckets of all n-grams and their offsets by text. A word's two ends count as characters."""
     symbols, offsets = folded(texts)
@@ -129,8 +141,8 @@ def _subwords(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (hashes[starts] * MULTIPLIER >> 64 - _BUCKET_BITS).view(np.int64), np.searchsorted(starts, offsets)
 
 
-def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
-    """The buckets that several toxic texts hold and that are most surely commoner there, by a G-test on weights."""
+def _telling_buckets(examples: DataFrame) -> np.ndarray:
+    """All buckets that several toxic texts hold and that are surely commoner there, by a G-test on weights."""
     partial_sums = examples.mapInArrow(_weigh_buckets, "bucket long, clean long, toxic long, toxic_texts long")
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic", "toxic_texts")]
     weights = materialize(partial_sums.groupBy("bucket").agg(*sums))
@@ -143,8 +155,8 @@ def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
         for label, total in (("clean", clean), ("toxic", toxic))
     )
     telling = (F.col("toxic_texts") > 1) & (F.col("toxic") > toxic * share) & (evidence >= _LEAST_EVIDENCE)
-    best = weights.where(telling).orderBy(evidence.desc(), "bucket").limit(limit)
-    return np.array([row.bucket for row in best.collect()], np.int64)
+    found = weights.where(telling).select("bucket", evidence.alias("evidence")).toArrow()
+    return found.sort_by([("evidence", "descending"), ("bucket", "ascending")])["bucket"].to_numpy()
 
 
 def _weigh_buckets(batches: Batches) -> Batches:
@@ -187,7 +199,16 @@ def _example_bags(batches: Batches, buckets: np.ndarray) -> Batches:
     vocabulary = _vocabulary(buckets)
     for chunk in text_chunks(batches):
         bags = _bags(chunk["text"].to_pylist(), vocabulary)
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(bags.text), "subword": bags.subword, "share": bags.share})
+        offsets = np.searchsorted(bags.text, np.arange(len(chunk) + 1)).astype(np.int32)
+        subwords, shares = (pa.ListArray.from_arrays(offsets, values) for values in (bags.subword, bags.share))
+        yield chunk.select(["doc_id", "toxic"]).append_column("subwords", subwords).append_column("shares", shares)
+
+
+def _unpacked(examples: pa.RecordBatch | pa.Table) -> tuple[Bags, np.ndarray]:
+    """The bags and labels in rows of ``_example_bags``."""
+    texts = np.repeat(np.arange(len(examples)), pc.list_value_length(examples["subwords"]).to_numpy())
+    subwords, shares = (pc.list_flatten(examples[name]).to_numpy() for name in ("subwords", "shares"))
+    return Bags(texts, subwords, shares), examples["toxic"].cast(pa.int8()).to_numpy()
 
 
 def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, n_rows: int) -> np.ndarray:
@@ -195,22 +216,47 @@ def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: n
     return np.column_stack([np.bincount(rows, values * factors.take(columns), n_rows) for factors in dense.T])
 
 
-def _fit(buckets: np.ndarray, bags: Bags, toxic: np.ndarray, training: Training) -> ToxicityModel:
+def _error_sums(bags: Bags, toxic: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """The errors in the probability of each label, summed by share for each subword and, in a last row, in full."""
+    errors = model.probabilities(bags, len(toxic)) - np.eye(2)[toxic]
+    return np.vstack((_product(bags.subword, bags.text, bags.share, errors, len(model.buckets)), errors.sum(axis=0)))
+
+
+def _error_sums_in_tasks(bags: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """``_error_sums`` over all rows of ``bags``, of which a task holds one batch at a time."""
+    shared = bags.sparkSession.sparkContext.broadcast(model)
+    shape = len(model.buckets) + 1, 2
+
+    def add_up(batches: Batches) -> Batches:
+        sums = sum((_error_sums(*_unpacked(batch), shared.value) for batch in filter(len, batches)), np.zeros(shape))
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"row": used, "clean": sums[used, 0], "toxic": sums[used, 1]})
+
+    partial_sums = bags.mapInArrow(add_up, "row long, clean double, toxic double")
+    rows, *by_label = partial_sums.groupBy("row").sum("clean", "toxic").toArrow().columns
+    shared.destroy()
+    totals = np.zeros(shape)
+    totals[rows.to_numpy()] = np.column_stack(by_label)
+    return totals
+
+
+def _fit(
+    buckets: np.ndarray, error_sums: Callable[[ToxicityModel], np.ndarray], n_by_label: np.ndarray, training: Training
+) -> ToxicityModel:
     """Minimise the penalised cross-entropy over vectors, weights and bias together, with Adam."""
     random = np.random.default_rng(training.seed)
-    wanted = np.eye(2)[toxic.astype(int)]
     model = ToxicityModel(
         buckets,
         vectors=random.normal(0, 0.1, (len(buckets), training.dimensions)),
         weights=random.normal(0, 1, (training.dimensions, 2)),
-        bias=np.log(wanted.sum(axis=0) + 1),
+        bias=np.log(n_by_label + 1),
     )
     parameters = model[1:]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1 if len(buckets) else 0):
-        errors = (model.probabilities(bags, len(wanted)) - wanted) / len(wanted)
-        by_subword = _product(bags.subword, bags.text, bags.share, errors, len(buckets))
-        gradients = by_subword @ model.weights.T, model.vectors.T @ by_subword, errors.sum(axis=0)
+        errors = error_sums(model) / n_by_label.sum()
+        by_subword, overall = errors[:-1], errors[-1]
+        gradients = by_subword @ model.weights.T, model.vectors.T @ by_subword, overall
         rate = training.learning_rate * (1 - step / (training.steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             gradient = gradient + training.penalty * parameter
