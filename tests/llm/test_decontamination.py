@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, row
-from tests.shop import frame, read_rows
+from tests.shop import frame, read_rows, rows_of
 from tillwise.llm import jobs
 from tillwise.llm.arrays import window_hashes
 from tillwise.llm.decontamination import (
@@ -71,6 +71,40 @@ def test_copies_and_light_edits_are_found_and_nothing_else(spark, index_bytes):
     assert [leak.similarity for leak in leaks] == pytest.approx([1, 1, common / either, 1, 1])
 
 
+def assert_equal_to_trying_every_window(spark, texts: list[list[str]], items: list[list[str]]) -> int:
+    """Each text is made from the item of its number. Returns how many of them match."""
+
+    def weighed(words: list[str]) -> Counter:
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        return Counter({shingle: count * len("".join(shingle)) for shingle, count in Counter(shingles).items()})
+
+    expected = []
+    for number, (text, item) in enumerate(zip(texts, items)):
+        size, wanted = min(len(text), len(item)), weighed(item)
+        windows = (weighed(text[at : at + size]) for at in range(len(text) - size + 1))
+        similarities = [(found & wanted).total() / (found | wanted).total() for found in windows]
+        if (similarity := max(similarities)) >= 0.8:
+            at = similarities.index(similarity)
+            start, end = len("".join(text[:at])) + at, len(" ".join(text[: at + size]))
+            expected.append((number, number, start, end, similarity))
+    docs = documents(spark, [row(*pair) for pair in enumerate(map(" ".join, texts))])
+    leaks = find_leaks(docs, frame(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert rows_of(leaks.drop("row_key")) == expected
+    return len(expected)
+
+
+def test_edited_copies_are_found_however_far_their_fingerprints_lie(spark):
+    rng = random.Random(3)
+    items = [prose(rng, rng.randint(40, 100)).split() * rng.choice([1, 1, 2]) for _ in range(300)]
+    texts = []
+    # The edits are made up for the test: one replaced run brings each copy close to the threshold.
+    for item in items:
+        n_replaced, at = len(item) // 9, rng.choice([0, 0, 10])
+        edited = item[:at] + prose(rng, n_replaced).split() + item[at + n_replaced :]
+        texts.append(prose(rng, 8).split() + edited + prose(rng, 8).split())
+    assert 100 < assert_equal_to_trying_every_window(spark, texts, items) < 300
+
+
 def test_verdicts_belong_to_rows_not_ids(spark):
     item = prose(random.Random(2), 15)
     docs = documents(spark, [row(9005, item), row(None, item), row(None, item), *odd_rows()])

@@ -4,12 +4,17 @@ For every item length, a window of that many words slides over each document and
 fingerprints are indexed by four blocks of 16 bits. Fingerprints within ``radius`` bits agree in some block up to
 ``radius // 4`` bits, and all such variants are in the index, so no fingerprint within the radius is missed
 (multi-index hashing; Norouzi, Punjani and Fleet, 2012). Each candidate is then verified by its exact weighted Jaccard
-similarity. The documents are scanned where they lie and never shuffled.
+similarity.
+
+An edited copy can be similar enough and still lie beyond any useful radius. So a text that holds one of an item's
+rarest shingles is also swept with an upper bound on each window's similarity, and the windows that could beat the
+index's best are verified too. The documents are scanned where they lie and never shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +32,20 @@ from tillwise.operators.joins import lookup
 from tillwise.session import materialize
 
 Items = list[tuple[int | None, str]]
+# The numbers of a text, an item and a window's first word, and a similarity that the window cannot exceed.
+Candidates = Iterator[tuple[int, int, int, float]]
 
 _N_BLOCKS = 4
 _BLOCK_VALUES = np.arange(2**16)
 # A fingerprint is made of word pairs, of which an edit spoils fewer than of longer shingles.
 _FINGERPRINT_WORDS = 2
+_SIEVE_BITS = 20
 _TEXT_BYTES_AT_ONCE = 2**18
 _MATCH = pa.schema({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 
 
 class Matching(NamedTuple):
-    """A window matches within ``radius`` bits and at a similarity of ``threshold`` on shingles of so many words."""
+    """A window matches at a similarity of ``threshold`` on shingles of so many words; ``radius`` is the index's."""
 
     radius: int = 11
     shingle_words: int = 5
@@ -91,7 +99,7 @@ def _bounded_parts(items: Iterable, matching: Matching, index_bytes: int) -> Ite
     entry_bytes = 12 * _N_BLOCKS * len(matching.block_flips())
     part, used = [], 0
     for item_id, text in items:
-        needed = entry_bytes + 32 * len(text)
+        needed = entry_bytes + 40 * len(text)
         if part and used + needed > index_bytes:
             yield part
             part, used = [], 0
@@ -168,6 +176,64 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
 
 
+class _Shingles(NamedTuple):
+    """The hash and weight of the shingle that starts at each word."""
+
+    hashes: np.ndarray
+    weights: np.ndarray
+
+    def part(self, first: int, end: int) -> "_Shingles":
+        return _Shingles(self.hashes[first:end], self.weights[first:end])
+
+
+def _shingles(words: Words, width: int) -> _Shingles:
+    return _Shingles(window_hashes(words.hashes, width), _window_sums(words.lengths, width))
+
+
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    totals = offsets_of(values)
+    return totals[width:] - totals[:-width]
+
+
+def _similarity_bounds(text: _Shingles, item: _Shingles) -> np.ndarray:
+    """For each window a similarity that it cannot exceed, as all repeats of the item's shingles count as shared."""
+    width, wanted = len(item.hashes), item.weights.sum()
+    known = np.sort(item.hashes)
+    is_shared = known.take(np.searchsorted(known, text.hashes), mode="clip") == text.hashes
+    shared = np.minimum(_window_sums(text.weights * is_shared, width), wanted)
+    return shared / (_window_sums(text.weights, width) + wanted - shared)
+
+
+class _RareShingles:
+    """So many of each item's rarest shingles that the rest cannot reach the threshold (prefix filtering)."""
+
+    def __init__(self, words: Words, shingles: _Shingles, items: np.ndarray, matching: Matching):
+        self._width = matching.shingle_words
+        counts = np.diff(words.offsets)[items] - self._width + 1
+        hashes, weights = (column[ranges(words.offsets[items], counts)] for column in shingles)
+        owners, offsets = np.repeat(items, counts), offsets_of(counts)
+        _, kinds, frequencies = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((-weights, frequencies[kinds], owners))
+        passed = offsets_of(weights[order])
+        start, end = np.repeat(passed[offsets[:-1]], counts), np.repeat(passed[offsets[1:]], counts)
+        needed = order[(end - passed[:-1]) / (end - start) >= matching.threshold]
+        needed = needed[np.argsort(hashes[needed])]
+        self._hashes, self._owners = hashes[needed], owners[needed]
+        self._is_listed = np.zeros(2**_SIEVE_BITS, bool)
+        self._is_listed[self._hashes >> 64 - _SIEVE_BITS] = True
+
+    def search(self, words: Words, shingles: _Shingles) -> Iterator[tuple[int, int]]:
+        """The numbers of each text and item that share such a shingle."""
+        hits = np.flatnonzero(self._is_listed[(shingles.hashes >> 64 - _SIEVE_BITS).view(np.int64)])
+        firsts, ends = (np.searchsorted(self._hashes, shingles.hashes[hits], side) for side in ("left", "right"))
+        texts = part_of(words.offsets, hits)
+        held = (firsts < ends) & (hits + self._width <= words.offsets[texts + 1])
+        found = np.unique(np.column_stack((texts, firsts, ends - firsts))[held], axis=0)
+        for first, end in pairwise(run_offsets(found[:, 0])):
+            for item in sorted_distinct(self._owners[ranges(*found[first:end, 1:].T)]):
+                yield found[first, 0], item
+
+
 class _Benchmark:
     """Items, with one index for all whose fingerprints have equally many voters."""
 
@@ -175,6 +241,8 @@ class _Benchmark:
         self._words, self._matching = split_words(texts), matching
         self._sizes = np.diff(self._words.offsets)
         usable = np.flatnonzero(self._sizes >= max(matching.shingle_words, _FINGERPRINT_WORDS))
+        self._shingles = _shingles(self._words, matching.shingle_words)
+        self._rare = _RareShingles(self._words, self._shingles, usable, matching)
         voters = _n_voters(self._sizes[usable])
         self._indexes = {}
         for n_votes in sorted_distinct(voters).tolist():
@@ -186,22 +254,40 @@ class _Benchmark:
     def best_windows(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, float]]:
         """The start, end and similarity of the best matching window, by the numbers of text and item."""
         words = split_words(texts)
-        windows = WindowFingerprints(words.hashes, max(self._indexes, default=0))
         best = {}
+        for text, item, first, bound in chain(self._close_windows(words), self._promising_windows(words)):
+            size, start = self._sizes[item], words.starts[first]
+            best_start, _, best_similarity = best.get((text, item), (0, 0, 0))
+            to_beat = best_similarity, -best_start
+            if (bound, -start) <= to_beat or first + size > words.offsets[text + 1]:
+                continue
+            found = self._shingle_weights(words, first, size)
+            wanted = self._shingle_weights(self._words, self._words.offsets[item], size)
+            similarity = (found & wanted).total() / (found | wanted).total()
+            if similarity >= self._matching.threshold and (similarity, -start) > to_beat:
+                last = first + size - 1
+                best[text, item] = start, words.starts[last] + words.lengths[last], similarity
+        return best
+
+    def _close_windows(self, words: Words) -> Candidates:
+        """The windows whose fingerprint lies within the radius of an item's."""
+        windows = WindowFingerprints(words.hashes, max(self._indexes, default=0))
         for n_votes, (items, index) in self._indexes.items():
             firsts, entries = index.search(windows.from_votes(n_votes))
-            for first, text, item in zip(firsts, part_of(words.offsets, firsts), items[entries]):
-                size = self._sizes[item]
-                to_beat = best[text, item][2] if (text, item) in best else 0
-                if to_beat == 1 or first + size > words.offsets[text + 1]:
-                    continue
-                found = self._shingle_weights(words, first, size)
-                wanted = self._shingle_weights(self._words, self._words.offsets[item], size)
-                similarity = (found & wanted).total() / (found | wanted).total()
-                if similarity >= self._matching.threshold and similarity > to_beat:
-                    last = first + size - 1
-                    best[text, item] = words.starts[first], words.starts[last] + words.lengths[last], similarity
-        return best
+            yield from zip(part_of(words.offsets, firsts), items[entries], firsts, repeat(1))
+
+    def _promising_windows(self, words: Words) -> Candidates:
+        """All windows that could reach the threshold, whatever their fingerprint, the most promising first."""
+        width = self._matching.shingle_words
+        shingles = _shingles(words, width)
+        for text, item in self._rare.search(words, shingles):
+            bounds = _similarity_bounds(
+                shingles.part(words.offsets[text], words.offsets[text + 1] - width + 1),
+                self._shingles.part(self._words.offsets[item], self._words.offsets[item + 1] - width + 1),
+            )
+            places = np.flatnonzero(bounds >= self._matching.threshold)
+            for place in places[np.argsort(-bounds[places], kind="stable")]:
+                yield text, item, words.offsets[text] + place, bounds[place]
 
     def _shingle_weights(self, words: Words, first: int, size: int) -> Counter:
         hashes, lengths = (column[first : first + size].tolist() for column in (words.hashes, words.lengths))
