@@ -105,6 +105,14 @@ def test_edited_copies_are_found_however_far_their_fingerprints_lie(spark):
     assert 100 < assert_equal_to_trying_every_window(spark, texts, items) < 300
 
 
+def test_a_document_shorter_than_an_item_is_compared_whole(spark):
+    rng = random.Random(4)
+    cuts = [(0, 37), (1, 38), (2, 36), (0, 20), (0, 5), (0, 4), (0, 0), (0, 33)]
+    items = [prose(rng, 38).split() for _ in cuts]
+    texts = [item[first:end] for item, (first, end) in zip(items, cuts)]
+    assert assert_equal_to_trying_every_window(spark, texts, items) == 4
+
+
 def test_verdicts_belong_to_rows_not_ids(spark):
     item = prose(random.Random(2), 15)
     docs = documents(spark, [row(9005, item), row(None, item), row(None, item), *odd_rows()])

@@ -65,9 +65,10 @@ def find_leaks(
     count, so that runs of short function words prove little. A benchmark whose index would exceed ``index_bytes`` is
     searched in several passes, one part at a time.
 
-    Null texts are empty, and texts are read whole. An item shorter than a shingle or two words matches nothing, nor
-    does a document shorter than the item. Of equally good windows the first wins. Null ids are carried along, repeated
-    documents and items count once, other columns are ignored, and an empty table gives no rows.
+    Null texts are empty, and texts are read whole. An item shorter than a shingle or two words matches nothing. A
+    document shorter than an item is one window, compared with the whole item. Of equally good windows the first wins.
+    Null ids are carried along, repeated documents and items count once, other columns are ignored, and an empty table
+    gives no rows.
     """
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     corpus = docs.select(row_key(docs), "doc_id", text)
@@ -197,7 +198,7 @@ def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
 
 def _similarity_bounds(text: _Shingles, item: _Shingles) -> np.ndarray:
     """For each window a similarity that it cannot exceed, as all repeats of the item's shingles count as shared."""
-    width, wanted = len(item.hashes), item.weights.sum()
+    width, wanted = min(len(text.hashes), len(item.hashes)), item.weights.sum()
     known = np.sort(item.hashes)
     is_shared = known.take(np.searchsorted(known, text.hashes), mode="clip") == text.hashes
     shared = np.minimum(_window_sums(text.weights * is_shared, width), wanted)
@@ -254,15 +255,15 @@ class _Benchmark:
     def best_windows(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, float]]:
         """The start, end and similarity of the best matching window, by the numbers of text and item."""
         words = split_words(texts)
-        best = {}
+        text_sizes, best = np.diff(words.offsets), {}
         for text, item, first, bound in chain(self._close_windows(words), self._promising_windows(words)):
-            size, start = self._sizes[item], words.starts[first]
+            size, start = min(self._sizes[item], text_sizes[text]), words.starts[first]
             best_start, _, best_similarity = best.get((text, item), (0, 0, 0))
             to_beat = best_similarity, -best_start
             if (bound, -start) <= to_beat or first + size > words.offsets[text + 1]:
                 continue
             found = self._shingle_weights(words, first, size)
-            wanted = self._shingle_weights(self._words, self._words.offsets[item], size)
+            wanted = self._shingle_weights(self._words, self._words.offsets[item], self._sizes[item])
             similarity = (found & wanted).total() / (found | wanted).total()
             if similarity >= self._matching.threshold and (similarity, -start) > to_beat:
                 last = first + size - 1
