@@ -215,6 +215,17 @@ def test_the_best_articles_equal_scoring_all_of_them(spark, n_articles, block_si
     ]
 
 
+def test_the_best_articles_are_found_without_fetching_vectors(spark, monkeypatch):
+    tastes = shops.frame(spark, [("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "customer_id string, vector array<double>")
+    vectors = [[9.0, 0.0], [5.0, 1.0], [0.0, 2.0]]
+    traits = shops.frame(spark, enumerate(vectors), "article_id long, vector array<double>")
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "toLocalIterator", "collect"):
+            patch.setattr(type(traits), name, lambda *_: pytest.fail("Rows left Spark"))
+        found = best_articles(tastes, traits, dimensions=2, k=1, block_size=2)
+    assert rows_of(found) == [("a", 1, 0, 9.0), ("b", 1, 2, 2.0)]
+
+
 def test_segments_cope_with_very_many_sections(spark):
     articles = spark.range(20_000).selectExpr("id AS article_id", "CAST(id AS int) AS section_no")
     one_rare_three_common = "if(id % 4 = 0, 5 * id, id div 4 % 2) AS article_id"

@@ -4,25 +4,28 @@ No product exceeds that of the two lengths. So articles are visited in blocks, l
 done once their k-th best score is out of reach of all that remain (Teflioudi, Gemulla and Mykytiuk, 2015).
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import dot
 from tillwise.models.factorization import as_matrix
+from tillwise.operators.ordering import rank_all
 from tillwise.operators.reshaping import union_all
-from tillwise.session import materialize
+from tillwise.session import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Customers and articles whose scores a task holds at once.
 _TILE = 1024
+# About so many customers at most share one copy of a block of articles.
+_GROUP_SIZE = 100_000
 _ROUNDING = 1 + 1e-9
 
 
@@ -31,30 +34,42 @@ def best_articles(
 ) -> DataFrame:
     """Per ``customer_id`` the ``rank``, ``article_id`` and ``score`` of the ``k`` best, ties to the smallest id.
 
-    One block of ``block_size`` articles is broadcast at a time.
+    One block of ``block_size`` articles at a time meets each group of unfinished customers. The vectors stay in Spark.
     """
-    remaining = materialize(traits.withColumn("length", F.sqrt(dot("vector", "vector", dimensions))))
+    measured = traits.select("article_id", "vector", F.sqrt(dot("vector", "vector", dimensions)).alias("length"))
+    ranked = materialize(rank_all(measured, [], [F.desc("length"), "article_id"]))
     searching = tastes.select("customer_id", "vector").withColumns(
         {"ids": F.array().cast("array<bigint>"), "scores": F.array().cast("array<double>"), "done": F.lit(False)}
     )
-    schema, finished = searching.schema.toNullable(), []
-    while block := remaining.orderBy(F.desc("length"), "article_id").limit(block_size).toArrow():
-        ids, lengths = block["article_id"].to_numpy(), block["length"].to_numpy()
-        shared = tastes.sparkSession.sparkContext.broadcast((ids, as_matrix(block["vector"].combine_chunks()), lengths))
-        scored = materialize(searching.mapInArrow(partial(_improve, block=shared, k=k), schema))
-        shared.unpersist()
+    schema, searching, finished = searching.schema.toNullable(), materialize(searching), []
+    for first in range(0, ranked.count(), block_size):
+        if not (n_searching := searching.count()):
+            break
+        n_tasks = task_count(searching, n_searching / _GROUP_SIZE)
+        n_groups = max(n_tasks, math.ceil(n_searching / _GROUP_SIZE))
+        block = ranked.where(F.col("rank").between(first + 1, first + block_size))
+        sides = (
+            searching.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(n_groups)).cast("int")),
+            block.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))),
+        )
+        customers, articles = (side.repartition(n_tasks, "group").groupBy("group") for side in sides)
+        scored = customers.cogroup(articles).applyInArrow(lambda group, block: _improve_all(group, block, k), schema)
+        scored = materialize(scored)
         finished.append(scored.where("done"))
         searching = scored.where("NOT done")
-        if len(block) < block_size or searching.isEmpty():
-            break
-        length, shortest = F.col("length"), lengths[-1]
-        remaining = remaining.where((length < shortest) | (length == shortest) & (F.col("article_id") > ids[-1]))
     listed = union_all([*finished, searching]).select("customer_id", "scores", F.posexplode("ids"))
     return listed.selectExpr("customer_id", "pos + 1 AS rank", "col AS article_id", "scores[pos] AS score")
 
 
-def _improve(batches: Iterator[pa.RecordBatch], block: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    article_ids, traits, lengths = block.value
+def _improve_all(group: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    customers = group.drop_columns("group")
+    improved = list(_improve(customers.to_batches(), block.sort_by("rank"), k))
+    return pa.Table.from_batches(improved) if improved else customers
+
+
+def _improve(batches: list[pa.RecordBatch], block: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    article_ids, lengths = block["article_id"].to_numpy(), block["length"].to_numpy()
+    traits = as_matrix(block["vector"].combine_chunks())
     for customers in (batch[first : first + _TILE] for batch in batches for first in range(0, len(batch), _TILE)):
         tastes, ids, scores = (as_matrix(customers[name]) for name in ("vector", "ids", "scores"))
         missing = ((0, 0), (0, min(k - ids.shape[1], len(article_ids))))
