@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_every_route
 from tests.shop import LAST_DAY, bought, frame, rows_of
+from tests.traffic import shuffled_bytes
 from tillwise.operators import circles, pairing
 from tillwise.operators.companions import companion_pairs, top_companions
 from tillwise.operators.pairing import Routing
@@ -92,3 +93,12 @@ def test_accounts_with_different_halves_of_the_range_store_no_table_of_pairs(spa
     expected = [(article, row.argmax(), row.max()) for article, row in enumerate(scores) if row.any()]
     assert rows_of(companion_pairs(purchases)) == expected
     assert sum(stored) <= 2 * holds.sum()
+
+
+def test_the_bytes_sent_per_purchase_do_not_grow_with_the_baskets(spark):
+    def sent(basket_size: int) -> int:
+        columns = f"id div {basket_size} AS customer_key", "pmod(xxhash64(id), 1000000) AS article_id"
+        pairs = partial(companion_pairs, spark.range(20_000).selectExpr(*columns))
+        return shuffled_bytes(spark, lambda: pairs(routing=Routing(partners_per_row=10_000)).collect())
+
+    assert sent(5000) < 1.5 * sent(100)
