@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from statistics import mean, median
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from tests import shop as shops
 from tests.comparing import assert_matches_sql
 from tests.shop import key_of, read_rows, rows_of
+from tests.traffic import shuffled_bytes
 from tillwise.defaults import LAST_WEEK_START
 from tillwise.jobs import JOBS
 from tillwise.models.factorization import Factorization
@@ -195,6 +197,18 @@ def test_vectors_do_not_depend_on_how_a_hot_article_is_split(spark, settings):
     assert area_under_curve(cases) == 1
 
 
+def test_a_vector_is_not_sent_once_per_interaction(spark):
+    n, dimensions = 60_000, 32
+    columns = "string(id % 600) AS customer_id", "pmod(xxhash64(id), 2000) AS article_id", "1D AS strength"
+    interactions = spark.range(n).selectExpr(*columns).distinct()
+    sent = {
+        width: shuffled_bytes(spark, partial(Factorization, interactions, width, confidence=1.0))
+        for width in (1, dimensions)
+    }
+    n_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sent[dimensions] - sent[1] < 1.1 * (4 * 600 + 3 * 2000) * n_blocks * 8 * dimensions
+
+
 @pytest.mark.parametrize("n_articles, block_size", [(3000, 100_000), (3000, 1200), (30, 5), (7, 5)])
 def test_the_best_articles_equal_scoring_all_of_them(spark, n_articles, block_size):
     rng = np.random.default_rng(1)

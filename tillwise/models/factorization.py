@@ -3,22 +3,28 @@
 An id's vector solves equations that are sums over its interactions. So an id with very many of them is dealt over
 several slots, whose sums are added before solving, and its vector does not depend on the split. MLlib's ALS would give
 such an id to a single task.
+
+The ids of a side are solved in a few blocks. A vector of the other side travels once to each block that needs it, not
+once per interaction. The block's task holds these vectors while its interactions, packed once beforehand, pass by.
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.vectors import unit_length
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
+from tillwise.operators.packing import decode, encode, packs_of, split_by
+from tillwise.operators.pair_sums import run_starts
 from tillwise.session import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ITERATIONS = 4
 _PENALTY = 0.05
 _RATINGS_PER_TASK = 1_000_000
+_VECTOR_BYTES_PER_BLOCK = 2**29
+
+_OTHER = {"user": "item", "item": "user"}
+
+# A block's vectors come first, and then the parts of its interactions in the order in which they were packed.
+_PACKS = "block int, part long, columns array<binary>"
+_VECTORS = -1
 
 
 class Factorization:
@@ -39,46 +52,88 @@ class Factorization:
         interactions = materialize(interactions)
         # Customers travel under a number, which the checkpoint's fixed order keeps the same if a task runs again.
         customers = materialize(interactions.groupBy("customer_id").agg(F.count("*").alias("n_user")))
-        customers = customers.withColumn("user", F.monotonically_increasing_id())
-        articles = interactions.groupBy("article_id").agg(F.count("*").alias("n_item"))
-        counted = lookup(lookup(interactions, customers, "customer_id"), articles, "article_id")
-        weighted = counted.withColumns({"item": F.col("article_id"), "weight": confidence * F.col("strength")})
-        self._ratings = materialize(weighted.select("user", "n_user", "item", "n_item", "weight"))
-        self._extent = self._ratings.selectExpr("count(*) AS n", "max(n_user) AS user", "max(n_item) AS item").first()
+        self._customers = customers.withColumn("user", F.monotonically_increasing_id())
+        articles = materialize(interactions.groupBy("article_id").agg(F.count("*").alias("n_item")))
         self._dimensions, self._slot_size = dimensions, slot_size
+        self._bands = {"user": _bands(customers, "n_user"), "item": _bands(articles, "n_item")}
+        self._n_blocks = {side: self._count_blocks(side, task_count(interactions, 1)) for side in _OTHER}
 
-        noise = F.array(*(F.xxhash64("customer_id", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
-        tastes = customers.select("user", noise.alias("vector")).withColumn("vector", unit_length("vector", dimensions))
-        for _ in range(_ITERATIONS):
-            traits = self._fit("item", "user", tastes)
-            tastes = self._fit("user", "item", traits)
-        self.tastes = tastes.join(customers, "user").select("customer_id", "vector")
-        self.traits = traits.toDF("article_id", "vector").join(articles.toDF("article_id", "n_buyers"), "article_id")
-
-    def _fit(self, side: str, other: str, fixed: DataFrame) -> DataFrame:
-        """The best vector for each id of one side, given those of the other."""
-        gram = np.zeros((self._dimensions,) * 2)
-        for place, value in fixed.mapInArrow(_gram, "place long, value double").groupBy("place").sum("value").collect():
-            gram.flat[place] = value
+        split_articles = broadcast_if_small(articles.where(F.col("n_item") > slot_size))
+        counted = lookup(lookup(interactions, self._customers, "customer_id"), split_articles, "article_id", "left")
+        weighted = counted.withColumns({"item": F.col("article_id"), "weight": confidence * F.col("strength")})
+        ratings = materialize(weighted.select("user", "n_user", "item", "n_item", "weight").na.drop(subset="item"))
+        self._ratings = {side: self._packed(ratings, side) for side in _OTHER}
 
+        routes = self._ratings["user"].mapInArrow(_routes, "user long, targets array<int>")
+        routes = routes.groupBy("user").agg(F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets"))
+        noise = F.array(*(F.xxhash64("customer_id", F.lit(axis)) / 2.0**63 for axis in range(dimensions)))
+        tastes = self._customers.join(routes, "user", "left").select("user", noise.alias("vector"), "targets")
+        self._traits = self._fit("item", materialize(tastes.withColumn("vector", unit_length("vector", dimensions))))
+        for _ in range(_ITERATIONS - 1):
+            self._traits = self._fit("item", self._fit("user", self._traits))
+        traits = self._traits.drop("targets").toDF("article_id", "vector")
+        self.traits = traits.join(articles.toDF("article_id", "n_buyers"), "article_id")
+
+    @cached_property
+    def tastes(self) -> DataFrame:
+        """The customers' half of the last iteration, on which the traits do not depend."""
+        return self._fit("user", self._traits).join(self._customers, "user").select("customer_id", "vector")
+
+    def _count_blocks(self, side: str, n_blocks: int) -> int:
+        """About the fewest blocks, from ``n_blocks`` up, whose vectors of the other side fit a task."""
+        room = max(_VECTOR_BYTES_PER_BLOCK // (8 * self._dimensions), 1)
+        while sum(band.n_ids * (1 - (1 - 1 / n_blocks) ** band.mean) for band in self._bands[_OTHER[side]]) > room:
+            n_blocks = math.ceil(1.2 * n_blocks)
+        return n_blocks
+
+    def _slot(self, side: str) -> Column:
         n_slots = F.ceil(F.col(f"n_{side}") / self._slot_size)
-        # Spark takes an array for a single value when it estimates sizes, so it must not pick a broadcast here.
-        terms = lookup(self._ratings, fixed.hint("merge"), other).select(
+        return F.when(n_slots > 1, F.pmod(F.xxhash64(_OTHER[side]), n_slots))
+
+    def _block(self, side: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(side), side, self._slot(side)), F.lit(self._n_blocks[side])).cast("int")
+
+    def _packed(self, ratings: DataFrame, side: str) -> DataFrame:
+        """The ratings by block and id. Each names the ``target`` block that needs the id's vector in turn."""
+        terms = ratings.select(
+            self._block(side).alias("block"),
             F.col(side).alias("id"),
-            F.when(n_slots > 1, F.pmod(F.xxhash64(other), n_slots)).alias("slot"),
+            F.coalesce(self._slot(side) + 1, F.lit(0)).alias("slot"),
+            F.col(_OTHER[side]).alias("other"),
+            self._block(_OTHER[side]).alias("target"),
             "weight",
-            "vector",
         )
-        by_id = terms.repartition(task_count(terms, self._extent.n / _RATINGS_PER_TASK), "id", "slot")
-        fitted = materialize(by_id.sortWithinPartitions("id").mapInArrow(
-            partial(_fit_ids, gram=gram), "id long, vector array<double>, sums array<double>"
+        n_ratings = sum(band.n_ids * band.mean for band in self._bands[side])
+        by_id = terms.repartition(task_count(terms, n_ratings / _RATINGS_PER_TASK), "id", "slot")
+        return materialize(by_id.sortWithinPartitions("block", "id").mapInArrow(_pack_ratings, _PACKS))
+
+    def _fit(self, side: str, fixed: DataFrame) -> DataFrame:
+        """The best vector for each id of one side, given those of the other, and the ``targets`` that need it."""
+        gram = np.zeros((self._dimensions,) * 2)
+        parts = fixed.select("vector").mapInArrow(_gram, "place long, value double")
+        for place, value in parts.groupBy("place").sum("value").collect():
+            gram.flat[place] = value
+
+        n_blocks = self._n_blocks[side]
+        sent = fixed.toDF("id", "vector", "targets").mapInArrow(partial(_pack_vectors, n_blocks=n_blocks), _PACKS)
+        blocks = sent.union(self._ratings[side]).repartitionById(n_blocks, "block")
+        fitted = materialize(blocks.sortWithinPartitions("block", "part").mapInArrow(
+            partial(_fit_ids, gram=gram), "id long, vector array<double>, targets array<int>, sums array<double>"
         ))
         vectors = fitted.where(F.isnull("sums")).drop("sums")
-        if (self._extent[side] or 0) > self._slot_size:
+        if any(band.most > self._slot_size for band in self._bands[side]):
             sums = fitted.select("id", F.posexplode("sums")).groupBy("id", "pos").agg(F.sum("col").alias("col"))
             sums = sums.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("sums"))
-            vectors = vectors.union(materialize(sums.mapInArrow(partial(_fit_sums, gram=gram), vectors.schema)))
-        return vectors.toDF(side, "vector")
+            solved = sums.mapInArrow(partial(_fit_sums, gram=gram), "id long, vector array<double>")
+            everywhere = F.sequence(F.lit(0), F.lit(self._n_blocks[_OTHER[side]] - 1))
+            vectors = vectors.union(materialize(solved.withColumn("targets", everywhere)))
+        return vectors.withColumnRenamed("id", side)
+
+
+def _bands(ids: DataFrame, count: str) -> list:
+    """Per power of two of their interactions: how many ids there are, their ``mean`` count and the ``most``."""
+    bands = ids.groupBy(F.ceil(F.log2(count)))
+    return bands.agg(F.count("*").alias("n_ids"), F.avg(count).alias("mean"), F.max(count).alias("most")).collect()
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -93,25 +148,86 @@ def _gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"place": np.arange(len(gram)), "value": gram})
 
 
-def _sums_by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
-    """Per run of one id in a batch: the id, whether it is split, and its equations with the right side last."""
+def _as_packs(rows: list[tuple]) -> pa.RecordBatch:
+    pack = pa.struct({"block": pa.int32(), "part": pa.int64(), "columns": pa.list_(pa.binary())})
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pack))
+
+
+def _pack_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(filter(len, batches)):
+        packs = []
+        for start, end in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
+            blocks, ids, slots, others, targets, weights = (column.to_numpy() for column in batch[start:end].columns)
+            levels, level = np.unique(weights.astype(np.float64), return_inverse=True)
+            firsts = run_starts(ids)
+            runs = ids[firsts], np.diff(firsts, append=len(ids)), slots[firsts]
+            columns = [*map(encode, (*runs, targets, others, level)), levels.tobytes()]
+            packs.append((int(blocks[0]), TaskContext.get().partitionId() << 32 | number, columns))
+        yield _as_packs(packs)
+
+
+def _runs(pack: dict) -> Iterator[tuple[tuple[int, bool], set[int], slice]]:
+    """Per run of one id in a pack of ratings: the id and whether it is split, its targets, and where it lies."""
+    ids, lengths, slots, targets = (decode(column).tolist() for column in pack["columns"][:4])
+    start = 0
+    for number, length, slot in zip(ids, lengths, slots):
+        run = slice(start, start := start + length)
+        yield (number, slot > 0), set(targets[run]), run
+
+
+def _routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    route = pa.struct({"user": pa.int64(), "targets": pa.list_(pa.int32())})
+    for pack in packs_of(batches):
+        routes = [(number, list(targets)) for (number, _), targets, _ in _runs(pack)]
+        yield pa.RecordBatch.from_struct_array(pa.array(routes, route))
+
+
+def _pack_vectors(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        ids, weights, vectors = batch["id"].to_numpy(), batch["weight"].to_numpy(), as_matrix(batch["vector"])
-        weighted = np.column_stack((vectors * weights[:, None], 1 + weights))
-        penalty = _PENALTY * np.eye(vectors.shape[1], weighted.shape[1])
-        for start, end in pairwise([0, *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]):
-            sums = vectors[start:end].T @ weighted[start:end] + (end - start) * penalty
-            yield (ids[start], batch["slot"][start].is_valid), sums
+        ids, vectors, targets = batch["id"].to_numpy(), as_matrix(batch["vector"]), batch["targets"]
+        wanted = split_by(targets.flatten().to_numpy(), n_blocks, [targets.value_parent_indices().to_numpy()])
+        yield _as_packs([
+            (block, _VECTORS, [encode(ids[rows]), vectors[rows].tobytes()])
+            for block, (rows,) in enumerate(wanted)
+            if len(rows)
+        ])
+
+
+def _sums_by_run(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple]:
+    """Per run of one id: the id and whether it is split, its targets, and its equations with the right side last."""
+    penalty = _PENALTY * np.eye(dimensions, dimensions + 1)
+    for (_, part), packs in groupby(packs_of(batches), itemgetter("block", "part")):
+        if part == _VECTORS:
+            known, rows, held = _gather(packs, dimensions)
+            continue
+        for pack in packs:
+            others, level, levels = pack["columns"][4:]
+            weights, vectors = np.frombuffer(levels)[decode(level)], held[rows[known.searchsorted(decode(others))]]
+            weighted = np.column_stack((vectors * weights[:, None], 1 + weights))
+            for key, targets, run in _runs(pack):
+                yield key, targets, vectors[run].T @ weighted[run] + (run.stop - run.start) * penalty
+
+
+def _gather(packs: Iterator[dict], dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids in packs of vectors in ascending order, each one's row in the matrix of vectors, and that matrix."""
+    ids, numbers = [], bytearray()
+    for pack in packs:
+        ids.append(decode(pack["columns"][0]))
+        numbers += pack["columns"][1]
+    return *np.unique(np.concatenate(ids), return_index=True), np.frombuffer(numbers).reshape(-1, dimensions)
 
 
 def _fit_ids(batches: Iterator[pa.RecordBatch], gram: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Solve the ids that this task has whole, and pass on the sums of the others."""
     numbers = pa.list_(pa.float64())
-    result = pa.struct({"id": pa.int64(), "vector": numbers, "sums": numbers})
+    result = pa.struct({"id": pa.int64(), "vector": numbers, "targets": pa.list_(pa.int32()), "sums": numbers})
     rows = []
-    for (number, is_split), runs in groupby(_sums_by_run(batches), itemgetter(0)):
-        sums = sum(part for _, part in runs)
-        rows.append((number, None, sums.ravel()) if is_split else (number, _solve(sums, gram), None))
+    for (number, is_split), runs in groupby(_sums_by_run(batches, len(gram)), itemgetter(0)):
+        _, targets, sums = next(runs)
+        for _, more_targets, more_sums in runs:
+            targets |= more_targets
+            sums += more_sums
+        rows.append((number, None, None, sums.ravel()) if is_split else (number, _solve(sums, gram), [*targets], None))
         if len(rows) == 10_000:
             yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
             rows = []
