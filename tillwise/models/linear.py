@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.models.logistic import Examples
 from tillwise.session import materialize
 
 _INTERCEPT = "(intercept)"
@@ -55,12 +56,11 @@ def fit_linear(
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression with a penalty worth one example. Without both outcomes, the model is a constant."""
-    data = _assemble(examples, features, label)
-    n, lowest, highest = _label_summary(data)
-    if lowest == highest:
-        return LinearModel(math.log(n + 1) * (1 if highest else -1), {})
-    # With this few features, Newton steps need far fewer passes over the data than gradient methods do.
-    return _weights_of(GeneralizedLinearRegression(family="binomial", regParam=1 / n, tol=0.05).fit(data), features)
+    data = Examples(examples, features, label)
+    if data.n_positive in (0, data.n):
+        return LinearModel(math.log(data.n + 1) * (1 if data.n_positive else -1), {})
+    intercept, *weights = data.fit(ridge=1 / data.n, tolerance=0.05).tolist()
+    return LinearModel(intercept, dict(zip(features, weights)))
 
 
 def _assemble(examples: DataFrame, features: Sequence[str], label: str, *more: Column) -> DataFrame:
