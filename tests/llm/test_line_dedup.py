@@ -1,11 +1,13 @@
 import random
 from collections import Counter
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, row, smallest_reachable
+from tillwise.llm import line_dedup
 from tillwise.llm.line_dedup import LineMatching, band_hashes, dedup_lines
 
 # So many short bands that no pair near the threshold escapes them.
@@ -62,3 +64,13 @@ def test_odd_rows(spark):
     found = Counter(doc[:3] for doc in dedup_lines(documents(spark, rows)).collect())
     unchanged = [(doc_id, text, 0 if text is None else text.count("\n") + 1) for doc_id, text, *_ in odd_rows()]
     assert found == Counter([(None, "", 1), (2, f"\n \t{line}\r\n\n", 5), (3, "", 1), (3, "", 1), *unchanged])
+
+
+def test_sets_that_share_only_a_template_are_not_compared_one_by_one(monkeypatch):
+    rng = np.random.default_rng(4)
+    template, *rests = rng.integers(0, 2**63, (101, 100)).astype(np.uint64)
+    sets = [np.sort(np.append(template, rest)) for rest in rests]
+    compare = Mock(wraps=line_dedup._is_similar)
+    monkeypatch.setattr(line_dedup, "_is_similar", compare)
+    assert line_dedup.similar_sets([*sets, sets[7][:160], sets[8][:159]], 0.8).tolist() == [*range(100), 7, 101]
+    assert compare.call_count == 1

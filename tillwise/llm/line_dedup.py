@@ -12,8 +12,9 @@ Lines and shingles are known by 64-bit hashes.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ _BAND_ENTRY = np.dtype([("bucket", "<u4"), ("line", "<i8")])
 _ENTRIES_PER_TASK = 2**20
 # A short line costs as much to verify as one of this many characters.
 _LEAST_LOAD = 1024
+_BLANKS = " \t\v\f\r"
+_MARKS = 2**16
 
 
 class LineMatching(NamedTuple):
@@ -91,7 +94,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select(row_key(docs), "doc_id", "text").select(
         "row_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     )
-    text = F.btrim("raw", F.lit(" \t\v\f\r"))
+    # Trimming walks through the whole line, so it is spared those that have nothing to lose.
+    raw = F.col("raw")
+    is_padded = reduce(or_, (raw.startswith(blank) | raw.endswith(blank) for blank in _BLANKS))
+    text = F.when(is_padded, F.btrim(raw, F.lit(_BLANKS))).otherwise(raw)
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "line_no")
     return split.select(place.alias("place"), F.xxhash64(text).alias("line"), text.alias("text")).where("text <> ''")
 
@@ -146,22 +152,23 @@ def _distinct_entries(buckets: np.ndarray, lines: np.ndarray) -> tuple[np.ndarra
     return buckets[is_new], lines[is_new]
 
 
-def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' shingles in a row, and their offsets. A shorter text is its own only shingle."""
+def _shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, and where each text's shingles start and end among them. A shorter text is its own only shingle."""
     points, offsets = code_points([text.ljust(width, "\n") for text in texts])
-    counts = np.diff(offsets) - (width - 1)
-    return window_hashes(points, width)[ranges(offsets[:-1], counts)], offsets_of(counts)
+    return window_hashes(points, width), offsets[:-1], offsets[1:] - (width - 1)
 
 
 def band_hashes(texts: list[str], matching: LineMatching) -> np.ndarray:
     """A hash of each band (row) of each text's (column) MinHash signature."""
-    hashes, offsets = _shingles(texts, matching.shingle_chars)
+    hashes, starts, ends = _shingles(texts, matching.shingle_chars)
     shingles = hashes.astype(np.uint32)
+    # Windows that reach into the next text become repeats of a real shingle, which change no minimum.
+    shingles[ends[:-1, None] + np.arange(matching.shingle_chars - 1)] = shingles[starts[:-1, None]]
     # Each odd factor permutes the 32-bit numbers, and the shingles are scrambled well enough for so simple a family.
     factors = mix(np.arange(1, matching.n_bands * matching.rows_per_band + 1)) | 1
     permuted = np.empty_like(shingles)
     signatures = np.stack([
-        np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), offsets[:-1])
+        np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts)
         for factor in factors.astype(np.uint32)
     ])
     return mix((signatures * factors[:, None]).reshape(matching.n_bands, matching.rows_per_band, -1).sum(axis=1))
@@ -231,8 +238,8 @@ def _meetings(members: DataFrame, strays: DataFrame) -> DataFrame:
 
 def _verify(batches: Batches, matching: LineMatching) -> Batches:
     for batch in whole_groups(text_chunks(batches), "group"):
-        hashes, offsets = _shingles(batch["text"].to_pylist(), matching.shingle_chars)
-        sets = [sorted_distinct(hashes[start:end]) for start, end in pairwise(offsets.tolist())]
+        hashes, starts, ends = _shingles(batch["text"].to_pylist(), matching.shingle_chars)
+        sets = [sorted_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         roots = np.concatenate([
             first + similar_sets(sets[first:end], matching.threshold)
             for first, end in pairwise(run_offsets(batch["group"].to_numpy()).tolist())
@@ -247,16 +254,32 @@ def similar_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     A set is compared only with those that nothing has reached yet, so a family of copies takes a single sweep.
     """
     roots = np.arange(len(sets))
-    unreached, sizes, elements = roots.copy(), np.array([len(one) for one in sets]), np.concatenate(sets)
+    if len(sets) <= 2:
+        return roots * (not _is_similar(sets[0], sets[-1], threshold))
+    unreached, sizes = roots.copy(), np.array([len(one) for one in sets])
+    marks = (np.concatenate(sets) & (_MARKS - 1)).astype(np.intp)
     frontier = []
-    while len(unreached):
-        current = frontier.pop() if frontier else unreached[0]
+    while len(unreached) > (0 if frontier else 1):
+        if frontier:
+            current = frontier.pop()
+        else:
+            current, unreached, marks, sizes = unreached[0], unreached[1:], marks[sizes[0] :], sizes[1:]
         own = sets[current]
-        is_common = own.take(own.searchsorted(elements), mode="clip") == elements
-        n_common = np.add.reduceat(is_common, sizes.cumsum() - sizes, dtype=np.int64)
-        near = n_common / (len(own) + sizes - n_common) >= threshold
+        # Common elements have the same low bits, so counting those rules out most sets without comparing them.
+        is_marked = np.zeros(_MARKS, bool)
+        is_marked[own & (_MARKS - 1)] = True
+        at_most = np.minimum(np.add.reduceat(is_marked.take(marks), sizes.cumsum() - sizes, dtype=np.int32), len(own))
+        near = at_most / (len(own) + sizes - at_most) >= threshold
+        near[np.flatnonzero(near)] = [_is_similar(own, sets[other], threshold) for other in unreached[near]]
         if near.any():
             roots[unreached[near]] = roots[current]
-            frontier += [other for other in unreached[near] if other != current]
-            unreached, sizes, elements = unreached[~near], sizes[~near], elements[np.repeat(~near, sizes)]
+            frontier += unreached[near].tolist()
+            unreached, sizes, marks = unreached[~near], sizes[~near], marks[np.repeat(~near, sizes)]
     return roots
+
+
+def _is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
+    both = np.concatenate((one, other))
+    both.sort(kind="stable")
+    n_common = np.count_nonzero(both[1:] == both[:-1])
+    return n_common / (len(both) - n_common) >= threshold
