@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import HISTORY_DAYS, LIST_LENGTH
@@ -12,14 +12,16 @@ from tillwise.functions.dates import WEEK, days_between, faded
 from tillwise.models.linear import LinearModel, fit_logistic
 from tillwise.models.propensity import activity_features
 from tillwise.operators.companions import companion_pairs
-from tillwise.operators.evaluation import SOURCES, candidate_sources, split_at
+from tillwise.operators.evaluation import SOURCES, proposals, source_counts, split_at
 from tillwise.operators.history import CUSTOMER, purchases_of, with_customer_key
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import in_rank_order, rank_all, top_k
+from tillwise.operators.ordering import ROWS_PER_TASK, gather_groups, in_rank_order, rank_all, top_k
 from tillwise.operators.popularity import popular_list
-from tillwise.session import materialize, side_by_side
+from tillwise.operators.reshaping import union_all
+from tillwise.session import materialize, side_by_side, task_count
 
 _CANDIDATE = [*CUSTOMER, "article_id"]
+_IN_SECTION = [*CUSTOMER, "section_no"]
 
 # Orders are counted with each of these half-lives, in days.
 _HALF_LIVES = (7, 60)
@@ -32,8 +34,16 @@ class Profiles(NamedTuple):
     articles: DataFrame
 
 
+def _per_half_life(name: str) -> list[str]:
+    return [f"{name}_{days}d" for days in _HALF_LIVES]
+
+
 def _faded_orders(name: str) -> list[Column]:
-    return [F.log1p(F.sum(faded(F.col("days_ago"), days))).alias(f"{name}_{days}d") for days in _HALF_LIVES]
+    return [F.sum(faded(F.col("days_ago"), days)).alias(own) for own, days in zip(_per_half_life(name), _HALF_LIVES)]
+
+
+def _section_orders() -> dict[str, Column]:
+    return dict(zip(_per_half_life("section_orders"), map(F.sum, _per_half_life("own_orders"))))
 
 
 def candidate_features(
@@ -42,55 +52,126 @@ def candidate_features(
     pairs: DataFrame | None = None,
     customers: DataFrame | None = None,
     profiles: Profiles | None = None,
+    bought: DataFrame | None = None,
 ) -> DataFrame:
     """Every earlier buyer's candidates for the week from ``cutoff``. All columns but the two keys are features.
 
     Only purchases before the cutoff are used; saved ``pairs`` must be mined from these too. ``customers`` limits the
-    result to those who appear in it, and ``profiles`` adds features.
+    result to those who appear in it. ``profiles`` adds the customer's newsletter flag and membership, and how much they
+    have ordered from the article's section. ``bought`` adds a label of that name: whether it holds the candidate.
+
+    Rows of features are wide, so they are never shuffled: they are built where a customer's orders and proposals meet.
     """
     past = with_customer_key(purchases.where(F.col("t_dat") < cutoff))
-    days_ago = days_between(F.lit(cutoff), "t_dat").alias("days_ago")
+    units = past.select(*_CANDIDATE, days_between(F.lit(cutoff), "t_dat").alias("days_ago"))
     all_orders, pairs = side_by_side(purchases.sparkSession, [
-        lambda: materialize(past.select(*_CANDIDATE, days_ago).distinct()),
+        lambda: materialize(gather_groups(units, CUSTOMER, _orders_whole, _orders_split)),
         lambda: materialize(companion_pairs(past)) if pairs is None else pairs,
     ])
-    orders = all_orders if customers is None else purchases_of(all_orders, customers)
-
-    visits = orders.select(*CUSTOMER, "days_ago").distinct().groupBy(*CUSTOMER)
-    activity = [feature.alias(name) for name, feature in activity_features(F.col("days_ago")).items()]
-    buyers = materialize(visits.agg(F.min("days_ago").alias("last_visit"), *activity))
-    recent = lookup(orders, buyers, CUSTOMER).where(F.col("days_ago") - F.col("last_visit") < HISTORY_DAYS)
+    orders = all_orders if customers is None else materialize(purchases_of(all_orders, customers))
+    demand = all_orders.groupBy("article_id").agg(*_faded_orders("all_orders"))
+    buyers, articles = side_by_side(purchases.sparkSession, [
+        partial(materialize, _buyers(orders, profiles)),
+        partial(materialize, _with_section(demand, profiles)),
+    ])
     popular = popular_list(past, cutoff - WEEK)
-    candidates = candidate_sources(recent.select(_CANDIDATE).distinct(), pairs, buyers, popular)
-
-    candidates = candidates.join(orders.groupBy(_CANDIDATE).agg(*_faded_orders("own_orders")), _CANDIDATE, "left")
-    candidates = lookup(candidates, all_orders.groupBy("article_id").agg(*_faded_orders("all_orders")), "article_id")
-    candidates = lookup(candidates, buyers.drop("last_visit"), CUSTOMER).na.fill(0.0)
-    if profiles:
-        candidates = _with_profiles(candidates, orders, profiles)
-    candidates = candidates.withColumns({source: F.log1p(source) for source in SOURCES})
+
+    def features_of(is_whole: bool) -> DataFrame:
+        own, people = (df.where(F.col("is_whole") == is_whole).drop("is_whole") for df in (orders, buyers))
+        recent = own.where(F.col("days_ago") - F.col("last_visit") < HISTORY_DAYS).select(_CANDIDATE).distinct()
+        proposed = _with_articles(proposals(recent, pairs, people, popular), articles, popular)
+        known = own.drop("last_visit")
+        if bought is not None:
+            known = union_all([known, lookup(bought, people, CUSTOMER, "left_semi").withColumn("bought", F.lit(True))])
+        rows = union_all([_with_section(known, profiles), proposed])
+        if not is_whole:
+            return _features_split(_per_article(rows), people)
+        n_tasks = task_count(rows, (own.count() + 2 * LIST_LENGTH * people.count()) / ROWS_PER_TASK)
+        return _features_whole(_per_article(rows.repartition(n_tasks, *CUSTOMER)), people)
+
+    candidates = union_all(map(features_of, [True, False] if buyers.where("NOT is_whole").count() else [True]))
+    counts = [*SOURCES, *_per_half_life("own_orders"), *_per_half_life("all_orders")]
+    counts += _per_half_life("section_orders") if profiles else []
+    candidates = candidates.drop("section_no").na.fill(0.0).withColumns({name: F.log1p(name) for name in counts})
     # What a source is worth depends on how long ago the customer last came.
     return candidates.withColumns({f"{source}_recency": F.col(source) * F.col("recency") for source in SOURCES})
 
 
-def _with_profiles(candidates: DataFrame, orders: DataFrame, profiles: Profiles) -> DataFrame:
-    """Add the customer's newsletter flag and membership, and how much they have ordered from the article's section."""
+def _orders_whole(units: DataFrame) -> DataFrame:
+    return units.distinct().withColumn("last_visit", F.min("days_ago").over(Window.partitionBy(*CUSTOMER)))
+
+
+def _orders_split(units: DataFrame) -> DataFrame:
+    return lookup(units.distinct(), units.groupBy(*CUSTOMER).agg(F.min("days_ago").alias("last_visit")), CUSTOMER)
+
+
+def _buyers(orders: DataFrame, profiles: Profiles | None) -> DataFrame:
+    """The features of each customer. Their visits travel as one list, which the calendar keeps short."""
+    buyer = [*CUSTOMER, "is_whole"]
+    days = orders.groupBy(buyer).agg(F.sort_array(F.collect_set("days_ago")).alias("days"))
+    activity = (feature.alias(name) for name, feature in activity_features(F.col("days_ago")).items())
+    buyers = days.select(*buyer, F.explode("days").alias("days_ago")).groupBy(buyer).agg(*activity)
+    if not profiles:
+        return buyers
     people = with_customer_key(profiles.customers).groupBy(*CUSTOMER).agg(
         F.max("fn").alias("gets_news"), F.max((F.col("club_member_status") == "ACTIVE").cast("double")).alias("member")
     )
-    sections = profiles.articles.select("article_id", "section_no")
-    in_section = [*CUSTOMER, "section_no"]
-    leanings = lookup(orders, sections, "article_id").groupBy(in_section).agg(*_faded_orders("section_orders"))
-    placed = lookup(lookup(candidates, sections, "article_id", "left"), leanings, in_section, "left")
-    return lookup(placed.drop("section_no"), people, CUSTOMER, "left").na.fill(0.0)
+    return lookup(buyers, people, CUSTOMER, "left")
+
+
+def _with_section(rows: DataFrame, profiles: Profiles | None) -> DataFrame:
+    if not profiles:
+        return rows
+    return lookup(rows, profiles.articles.select("article_id", "section_no"), "article_id", "left")
+
+
+def _with_articles(proposed: DataFrame, articles: DataFrame, popular: Column) -> DataFrame:
+    """Most proposals are of the few best sellers, whose features are broadcast however large the range is."""
+    is_popular = F.col("source") == "best_seller"
+    best_sellers = F.broadcast(articles.where(F.array_contains(popular, F.col("article_id"))))
+    return union_all([
+        lookup(proposed.where(is_popular), best_sellers, "article_id"),
+        lookup(proposed.where(~is_popular), articles, "article_id"),
+    ])
+
+
+def _per_article(rows: DataFrame) -> DataFrame:
+    """Sum up the orders and proposals of each customer and article, be it a candidate or not."""
+    label = [(F.count("bought") > 0).alias("bought")] if "bought" in rows.columns else []
+    return rows.groupBy([name for name in (*_IN_SECTION, "article_id") if name in rows.columns]).agg(
+        *source_counts(),
+        *_faded_orders("own_orders"),
+        *(F.max(name).alias(name) for name in _per_half_life("all_orders")),
+        *label,
+    )
+
+
+def _proposed(summed: DataFrame) -> DataFrame:
+    return summed.where(F.greatest(*SOURCES) > 0)
+
+
+def _features_whole(summed: DataFrame, buyers: DataFrame) -> DataFrame:
+    if "section_no" in summed.columns:
+        has_section, section = F.col("section_no").isNotNull(), Window.partitionBy(_IN_SECTION)
+        leanings = {name: F.when(has_section, orders.over(section)) for name, orders in _section_orders().items()}
+        summed = summed.withColumns(leanings)
+    return _proposed(summed).join(buyers, list(CUSTOMER))
+
+
+def _features_split(summed: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The same by aggregates joined back, for customers whose orders may not fit a task."""
+    if "section_no" not in summed.columns:
+        return lookup(_proposed(summed), buyers, CUSTOMER)
+    summed = materialize(summed)
+    leanings = summed.groupBy(_IN_SECTION).agg(*(orders.alias(name) for name, orders in _section_orders().items()))
+    return lookup(lookup(_proposed(summed), leanings, _IN_SECTION, "left"), buyers, CUSTOMER)
 
 
 def train_ranker(purchases: DataFrame, cutoff: date, profiles: Profiles | None = None) -> LinearModel:
     """Learn from the last week before ``cutoff``: which of the candidates known at its start were bought in it."""
     earlier, bought = split_at(purchases.where(F.col("t_dat") < cutoff), cutoff - WEEK)
-    candidates = candidate_features(earlier, cutoff - WEEK, profiles=profiles)
-    features = [name for name in candidates.columns if name not in _CANDIDATE]
-    examples = candidates.join(bought.withColumn("bought", F.lit(True)), _CANDIDATE, "left").na.fill(False, ["bought"])
+    examples = candidate_features(earlier, cutoff - WEEK, profiles=profiles, bought=bought)
+    features = [name for name in examples.columns if name not in (*_CANDIDATE, "bought")]
     return fit_logistic(examples, features, "bought")
 
 

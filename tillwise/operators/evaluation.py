@@ -74,16 +74,24 @@ def evaluate(purchases: DataFrame, cutoff: date, k: int = LIST_LENGTH, days: int
     return score_lists(fill_with_best_sellers(lists, training, cutoff - WEEK, k), truth, k)
 
 
-def candidate_sources(history: DataFrame, pairs: DataFrame, customers: DataFrame, popular: Column) -> DataFrame:
-    """One row per customer and candidate article, counting how often each of the ``SOURCES`` proposes it."""
-    proposals = {
+def proposals(history: DataFrame, pairs: DataFrame, customers: DataFrame, popular: Column) -> DataFrame:
+    """One row for each time that a ``source`` proposes an article to a customer."""
+    by_source = {
         "history": history.select(*CUSTOMER, "article_id"),
         "companion": lookup(history, pairs, "article_id").select(*CUSTOMER, F.col("companion_id").alias("article_id")),
         "best_seller": customers.withColumn("ids", popular).select(*CUSTOMER, F.explode("ids").alias("article_id")),
     }
-    return stack(proposals, "source").groupBy(*CUSTOMER, "article_id").agg(
-        *(F.count_if(F.col("source") == source).alias(source) for source in SOURCES)
-    )
+    return stack(by_source, "source")
+
+
+def source_counts() -> list[Column]:
+    """Aggregates that count the ``proposals`` of each of the ``SOURCES``."""
+    return [F.count_if(F.col("source") == source).alias(source) for source in SOURCES]
+
+
+def candidate_sources(history: DataFrame, pairs: DataFrame, customers: DataFrame, popular: Column) -> DataFrame:
+    """One row per customer and candidate article, counting how often each of the ``SOURCES`` proposes it."""
+    return proposals(history, pairs, customers, popular).groupBy(*CUSTOMER, "article_id").agg(*source_counts())
 
 
 def source_hits(purchases: DataFrame, cutoff: date, days: int = HISTORY_DAYS, k: int = LIST_LENGTH) -> DataFrame:

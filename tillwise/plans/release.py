@@ -24,7 +24,7 @@ from tillwise.operators.history import distinct_customers, purchases_of
 from tillwise.operators.joins import lookup
 from tillwise.operators.ordering import keep_first
 from tillwise.operators.reshaping import stack
-from tillwise.session import side_by_side, work_folder
+from tillwise.session import materialize, side_by_side, work_folder
 from tillwise.sources import feeds, files
 from tillwise.sources.outputs import write_submission
 from tillwise.sources.schemas import SCHEMAS
@@ -132,7 +132,8 @@ class Release:
 
         def build() -> DataFrame:
             earlier, truth = split_at(purchases, week)
-            lists = partial(_lists, earlier, distinct_customers(truth), pairs, week)
+            theirs = materialize(purchases_of(earlier.select("seq", "t_dat", "customer_key", "article_id"), truth))
+            lists = partial(_lists, earlier, distinct_customers(truth), pairs, week, theirs=theirs)
             scores = {RULES: score_lists(lists(None), truth), LEARNED: score_lists(lists(ranker), truth)}
             return stack(scores, "recommender")
 
@@ -181,11 +182,19 @@ class Release:
 
 
 def _lists(
-    purchases: DataFrame, audience: DataFrame, pairs: DataFrame, week: date, ranker: Ranker | None
+    purchases: DataFrame,
+    audience: DataFrame,
+    pairs: DataFrame,
+    week: date,
+    ranker: Ranker | None,
+    theirs: DataFrame | None = None,
 ) -> DataFrame:
-    """The audience's ``article_ids`` for a week: in the ranker's order, or without one by the rules."""
+    """The audience's ``article_ids`` for a week: in the ranker's order, or without one by the rules.
+
+    A small audience can name the purchases that are ``theirs``, which spares the rules everyone else's history.
+    """
     if ranker is None:
-        personal = recommend.personal_lists(purchases_of(purchases, audience), pairs)
+        personal = recommend.personal_lists(purchases if theirs is None else theirs, pairs)
     else:
         candidates = ranking.candidate_features(purchases, week, pairs, audience, ranker.profiles)
         personal = ranking.ranked_lists(candidates, ranker.model)
