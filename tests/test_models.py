@@ -209,6 +209,14 @@ def test_a_vector_is_not_sent_once_per_interaction(spark):
     assert sent[dimensions] - sent[1] < 1.1 * (4 * 600 + 3 * 2000) * n_blocks * 8 * dimensions
 
 
+def test_neighbouring_blocks_share_one_copy_of_a_vector(spark):
+    dimensions = 32
+    columns = "string(id % 600) AS customer_id", "pmod(xxhash64(id), 600) AS article_id", "1D AS strength"
+    fit = partial(Factorization, spark.range(12_000).selectExpr(*columns).distinct(), dimensions, confidence=1.0)
+    one_copy_per_pass = 7 * 600 * 8 * dimensions
+    assert shuffled_bytes(spark, fit) < 3.5 * one_copy_per_pass
+
+
 @pytest.mark.parametrize("n_articles, block_size", [(3000, 100_000), (3000, 1200), (30, 5), (7, 5)])
 def test_the_best_articles_equal_scoring_all_of_them(spark, n_articles, block_size):
     rng = np.random.default_rng(1)

@@ -4,8 +4,9 @@ An id's vector solves equations that are sums over its interactions. So an id wi
 several slots, whose sums are added before solving, and its vector does not depend on the split. MLlib's ALS would give
 such an id to a single task.
 
-The ids of a side are solved in a few blocks. A vector of the other side travels once to each block that needs it, not
-once per interaction. The block's task holds these vectors while its interactions, packed once beforehand, pass by.
+The ids of a side are solved in a few blocks. A vector of the other side is written once for each team of blocks that
+needs it, not once per interaction. A block's task holds its vectors while its interactions, packed once beforehand,
+pass by.
 """
 
 import math
@@ -25,6 +26,7 @@ from tillwise.functions.vectors import unit_length
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.packing import decode, encode, packs_of, split_by
 from tillwise.operators.pair_sums import run_starts
+from tillwise.operators.teams import TEAM_SIZE, in_teams
 from tillwise.session import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +39,7 @@ _VECTOR_BYTES_PER_BLOCK = 2**29
 _OTHER = {"user": "item", "item": "user"}
 
 # A block's vectors come first, and then the parts of its interactions in the order in which they were packed.
-_PACKS = "block int, part long, columns array<binary>"
+_PACKS = "block array<int>, part long, columns array<binary>"
 _VECTORS = -1
 
 
@@ -114,12 +116,14 @@ class Factorization:
         for place, value in parts.groupBy("place").sum("value").collect():
             gram.flat[place] = value
 
+        def solve(block: DataFrame) -> DataFrame:
+            return block.sortWithinPartitions("block", "part").mapInArrow(
+                partial(_fit_ids, gram=gram), "id long, vector array<double>, targets array<int>, sums array<double>"
+            )
+
         n_blocks = self._n_blocks[side]
         sent = fixed.toDF("id", "vector", "targets").mapInArrow(partial(_pack_vectors, n_blocks=n_blocks), _PACKS)
-        blocks = sent.union(self._ratings[side]).repartitionById(n_blocks, "block")
-        fitted = materialize(blocks.sortWithinPartitions("block", "part").mapInArrow(
-            partial(_fit_ids, gram=gram), "id long, vector array<double>, targets array<int>, sums array<double>"
-        ))
+        fitted = materialize(in_teams(sent.union(self._ratings[side]), "block", n_blocks, solve))
         vectors = fitted.where(F.isnull("sums")).drop("sums")
         if any(band.most > self._slot_size for band in self._bands[side]):
             sums = fitted.select("id", F.posexplode("sums")).groupBy("id", "pos").agg(F.sum("col").alias("col"))
@@ -149,7 +153,7 @@ def _gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_packs(rows: list[tuple]) -> pa.RecordBatch:
-    pack = pa.struct({"block": pa.int32(), "part": pa.int64(), "columns": pa.list_(pa.binary())})
+    pack = pa.struct({"block": pa.list_(pa.int32()), "part": pa.int64(), "columns": pa.list_(pa.binary())})
     return pa.RecordBatch.from_struct_array(pa.array(rows, pack))
 
 
@@ -162,7 +166,7 @@ def _pack_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             firsts = run_starts(ids)
             runs = ids[firsts], np.diff(firsts, append=len(ids)), slots[firsts]
             columns = [*map(encode, (*runs, targets, others, level)), levels.tobytes()]
-            packs.append((int(blocks[0]), TaskContext.get().partitionId() << 32 | number, columns))
+            packs.append(([int(blocks[0])], TaskContext.get().partitionId() << 32 | number, columns))
         yield _as_packs(packs)
 
 
@@ -183,13 +187,19 @@ def _routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_vectors(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """One pack for the vectors that the same blocks of a team need."""
+    n_teams, bits = math.ceil(n_blocks / TEAM_SIZE), 1 << np.arange(TEAM_SIZE)
     for batch in filter(len, batches):
         ids, vectors, targets = batch["id"].to_numpy(), as_matrix(batch["vector"]), batch["targets"]
-        wanted = split_by(targets.flatten().to_numpy(), n_blocks, [targets.value_parent_indices().to_numpy()])
+        needs = np.zeros((len(ids), n_teams * TEAM_SIZE), bool)
+        needs[np.repeat(np.arange(len(ids)), targets.value_lengths().fill_null(0)), targets.flatten().to_numpy()] = True
         yield _as_packs([
-            (block, _VECTORS, [encode(ids[rows]), vectors[rows].tobytes()])
-            for block, (rows,) in enumerate(wanted)
-            if len(rows)
+            ((first + np.flatnonzero(readers & bits)).tolist(), _VECTORS, [encode(ids[rows]), vectors[rows].tobytes()])
+            for first in range(0, n_blocks, TEAM_SIZE)
+            for readers, (rows,) in enumerate(
+                split_by(needs[:, first : first + TEAM_SIZE] @ bits, 2**TEAM_SIZE, [np.arange(len(ids))])
+            )
+            if readers and len(rows)
         ])
 
 

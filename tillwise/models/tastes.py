@@ -10,6 +10,7 @@ from tillwise.functions.dates import days_between, faded
 from tillwise.functions.vectors import unit_length
 from tillwise.models.factorization import Factorization
 from tillwise.models.nearest import best_articles
+from tillwise.operators.ordering import gather_groups
 
 # Most articles fade after launch, so a purchase loses half its weight in this many days.
 _HALF_LIFE_DAYS = 28
@@ -20,7 +21,8 @@ _WEAKEST = 1e-6
 
 def article_vectors(purchases: DataFrame, dimensions: int = 32, min_buyers: int = 5) -> DataFrame:
     """A unit-length ``embedding`` of each article with at least ``min_buyers`` buyers."""
-    bought = purchases.select("customer_id", "article_id", F.lit(1.0).alias("strength")).distinct()
+    bought = gather_groups(purchases.select("customer_id", "article_id"), ["customer_id"], lambda rows: rows.distinct())
+    bought = bought.withColumn("strength", F.lit(1.0))
     vectors = Factorization(bought, dimensions, confidence=1.0).traits.where(F.col("n_buyers") >= min_buyers)
     return vectors.select("article_id", "n_buyers", unit_length("vector", dimensions).alias("embedding"))
 
@@ -29,9 +31,10 @@ def taste_recommendations(
     purchases: DataFrame, audience: DataFrame, cutoff: date, k: int = LIST_LENGTH, dimensions: int = 16
 ) -> DataFrame:
     """The ``k`` best articles, with ``rank`` and ``score``, for each audience customer who bought before ``cutoff``."""
-    orders = purchases.where(F.col("t_dat") < cutoff).groupBy("customer_id", "article_id")
+    past = purchases.where(F.col("t_dat") < cutoff).select("customer_id", "article_id", "t_dat")
     strength = F.log1p(F.sum(faded(days_between(F.lit(cutoff), "t_dat"), _HALF_LIFE_DAYS)))
-    liked = orders.agg(F.greatest(strength, F.lit(_WEAKEST)).alias("strength"))
+    strength = F.greatest(strength, F.lit(_WEAKEST)).alias("strength")
+    liked = gather_groups(past, ["customer_id"], lambda rows: rows.groupBy("customer_id", "article_id").agg(strength))
     learned = Factorization(liked, dimensions, confidence=20.0)
     asked = learned.tastes.join(audience.select("customer_id").distinct(), "customer_id", "left_semi")
     return best_articles(asked, learned.traits, dimensions, k)
