@@ -24,7 +24,7 @@ from tillwise.operators.history import (
     last_days,
     with_customer_key,
 )
-from tillwise.operators.joins import lookup, unseen
+from tillwise.operators.joins import lookup, short_code, unseen
 from tillwise.operators.ordering import top_k
 from tillwise.operators.popularity import sales_order
 from tillwise.session import materialize
@@ -104,14 +104,23 @@ class LandedRecords(View):
 
 
 class CompanionOffers(View):
-    """The companion of each purchased article, offered once per customer and day."""
+    """The companion of each purchased article, offered once per customer and day.
+
+    A customer id is several times as long as the rest of an offer, so a code travels in its place. Putting the ids
+    back by a merge leaves each customer's offers together, where the repeated id takes next to no space.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, pairs: DataFrame):
         super().__init__(spark, folder)
         self.pairs = pairs
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        offers = lookup(batch, self.pairs, "article_id").select("customer_id", "t_dat", "companion_id").distinct()
+        ids = materialize(batch.select("customer_id").distinct())
+        code = short_code(ids).alias("code")
+        bought = batch.select(code, "t_dat", "article_id")
+        coded = lookup(bought, self.pairs, "article_id").select("code", "t_dat", "companion_id").distinct()
+        named = lookup(coded, ids.select(code, "customer_id").hint("merge"), "code")
+        offers = named.select("customer_id", "t_dat", "companion_id")
         _append_new(offers, self.result, ["t_dat", "customer_id", "companion_id"], label)
 
 
