@@ -24,3 +24,15 @@ def test_the_purchases_of_a_few_customers_are_found_where_they_lie(spark, purcha
     delivery, found = purchases.where("seq BETWEEN 1 AND 9"), []
     assert shuffled_bytes(spark, lambda: found.extend(history.purchases_of(purchases, delivery).collect())) < N / 10
     assert sorted(row.seq for row in found) == [seq for seq in range(N) if 1 <= seq % (N // 4) <= 9]
+
+
+def shuffles_of(step, purchases) -> float:
+    """What the step shuffles, in multiples of sending every purchase to its customer's task."""
+    spark = purchases.sparkSession
+    once = shuffled_bytes(spark, purchases.repartition("customer_key").toArrow)
+    return shuffled_bytes(spark, lambda: step(purchases).toArrow()) / once
+
+
+def test_looking_for_oversized_accounts_shuffles_next_to_nothing(purchases, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.ordering.MAX_GROUP_ROWS", N - 1)
+    assert shuffles_of(history.recent_articles, purchases) < 1.1
