@@ -36,3 +36,10 @@ def shuffles_of(step, purchases) -> float:
 def test_looking_for_oversized_accounts_shuffles_next_to_nothing(purchases, monkeypatch):
     monkeypatch.setattr("tillwise.operators.ordering.MAX_GROUP_ROWS", N - 1)
     assert shuffles_of(history.recent_articles, purchases) < 1.1
+
+
+def test_an_oversized_account_does_not_make_the_other_histories_travel_twice(purchases, monkeypatch):
+    expected = sorted(history.top_history(purchases, 12).collect())
+    monkeypatch.setattr("tillwise.operators.ordering.MAX_GROUP_ROWS", N // 10 - 1)
+    assert shuffles_of(lambda rows: history.top_history(rows, 12), purchases) < 1.5
+    assert sorted(history.top_history(purchases, 12).collect()) == expected
