@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import MAX_BROADCAST_ROWS, lookup
 from tillwise.session import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -12,20 +12,35 @@ _ITERATIONS_PER_CHECKPOINT = 4
 def companion_chains(pairs: DataFrame) -> DataFrame:
     """From each article, the ``reached_id`` at every ``hop`` along companions, until an article would come again.
 
-    Each pass appends the known path of a chain's end, so a chain of length n takes log n passes.
+    Each pass appends the known path of a chain's end, so a chain of length n takes log n passes. A pass stores only
+    the hops that it adds, and leaves finished chains where they are.
     """
-    paths = materialize(pairs.select("article_id", F.lit(1).alias("hop"), F.col("companion_id").alias("reached_id")))
-    length = 1
-    while not (ends := paths.where(F.col("hop") == length)).isEmpty():
-        onward = lookup(ends.toDF("article_id", "so_far", "end"), paths.toDF("end", "hop", "reached_id"), "end")
+    links = pairs.where(F.col("article_id") != F.col("companion_id"))
+    paths = materialize(links.select("article_id", F.lit(1).alias("hop"), F.col("companion_id").alias("reached_id")))
+    added, length = paths, 1
+    while n_open := (ends := added.where(F.col("hop") == length)).count():
+        behind, ahead = (_paths_from(paths, ends.select(start), n_open) for start in ("article_id", "reached_id"))
+        onward = lookup(ends.toDF("article_id", "so_far", "end"), ahead.toDF("end", "hop", "reached_id"), "end")
         onward = onward.select("article_id", (F.col("so_far") + F.col("hop")).alias("hop"), "reached_id")
-        visits = paths.unionByName(onward).where(F.col("article_id") != F.col("reached_id"))
+        visits = behind.unionByName(onward.where(F.col("article_id") != F.col("reached_id")))
         first_visits = visits.groupBy("article_id", "reached_id").agg(F.min("hop").alias("hop"))
-        paths = materialize(first_visits.select(paths.columns))
+        if length == 1:
+            # The first pass covers every chain, and also merges repeated links.
+            paths = added = materialize(first_visits.select(paths.columns))
+        else:
+            added = materialize(first_visits.where(F.col("hop") > length).select(paths.columns))
+            paths = paths.unionByName(added)
         length *= 2
     return paths
 
 
+def _paths_from(paths: DataFrame, starts: DataFrame, n_starts: int) -> DataFrame:
+    """The paths from these starts, or all paths if picking them out would take a shuffle."""
+    if n_starts > MAX_BROADCAST_ROWS:
+        return paths
+    return paths.join(F.broadcast(starts.toDF("article_id")), "article_id", "left_semi")
+
+
 def connected_articles(pairs: DataFrame) -> DataFrame:
     """A ``label`` per article in ``pairs``, equal exactly for those that links connect.
 
