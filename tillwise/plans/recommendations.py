@@ -49,7 +49,7 @@ def personal_candidates(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def recommend_distinct(spark: SparkSession, data_dir: str, since: date = LAST_WEEK_START) -> DataFrame:
     """Recommendations for serving: different articles per audience customer, as ranked rows with their source."""
-    customers = read_table(spark, data_dir, "audience").select("customer_id").distinct()
+    customers = recommend.distinct_audience(read_table(spark, data_dir, "audience"))
     purchases = read_table(spark, data_dir, "purchases")
     return recommend.explain_lists(recommend.recommend(purchases, customers, since=since, distinct=True))
 
