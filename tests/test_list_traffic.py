@@ -4,7 +4,11 @@ from datetime import date
 
 import pytest
 
+from tests.shop import rows_of
 from tests.traffic import shuffled_bytes
+from tillwise.operators import history, ordering, recommend
+from tillwise.operators.companions import companion_pairs
+from tillwise.plans import recommender_steps
 from tillwise.plans.recommendations import recommend_distinct
 
 N = 40_000
@@ -44,3 +48,29 @@ def test_serving_lists_move_an_audience_id_once(spark, tmp_path):
     sent = shuffled_bytes(spark, lambda: served.append(recommend_distinct(spark, shop, date(2020, 1, 1)).toArrow()))
     assert sent < 1.5 * sent_once(audience.drop("seq"), "customer_id")
     assert len(served[0]) == 12 * N
+
+
+def purchase_shuffles(job, spark, folder) -> float:
+    """What the job shuffles, in multiples of sending every purchase to its customer's task."""
+    purchases = purchases_by(spark, N, 50)
+    shop = stored(folder, purchases=purchases, audience=audience_of(spark, 50, 50))
+    once = sent_once(history.with_customer_key(purchases).drop("customer_id"))
+    return shuffled_bytes(spark, lambda: job(spark, shop).toArrow()) / once
+
+
+def test_history_and_mining_share_one_shuffle_of_the_purchases(spark, tmp_path):
+    assert purchase_shuffles(recommender_steps.recommend, spark, tmp_path) < 1.35
+
+
+@pytest.mark.parametrize("group_rows", [500, 10_000])
+def test_sharing_the_shuffle_changes_no_list(spark, monkeypatch, group_rows):
+    """One account has a third of the rows, and some dates and articles are missing."""
+    purchases = spark.range(0, 3000, 1, 4).selectExpr(
+        "id AS seq",
+        "if(id % 3 = 0, 0, id % 200) AS customer_key",
+        "if(id % 11 = 0, NULL, pmod(xxhash64(id), 30)) AS article_id",
+        "if(id % 7 = 0, NULL, date_from_unix_date(pmod(hash(id), 20))) AS t_dat",
+    )
+    expected = rows_of(recommend.personal_lists(purchases, companion_pairs(purchases), k=5))
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", group_rows)
+    assert rows_of(recommend.personal_lists(purchases, k=5)) == expected
