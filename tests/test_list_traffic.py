@@ -9,6 +9,7 @@ from tests.traffic import shuffled_bytes
 from tillwise.operators import history, ordering, recommend
 from tillwise.operators.companions import companion_pairs
 from tillwise.plans import recommender_steps
+from tillwise.plans.companions import SavedPairs
 from tillwise.plans.recommendations import recommend_distinct
 
 N = 40_000
@@ -74,3 +75,10 @@ def test_sharing_the_shuffle_changes_no_list(spark, monkeypatch, group_rows):
     expected = rows_of(recommend.personal_lists(purchases, companion_pairs(purchases), k=5))
     monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", group_rows)
     assert rows_of(recommend.personal_lists(purchases, k=5)) == expected
+
+
+def test_pairs_that_are_yet_to_be_saved_share_the_shuffle_too(spark, tmp_path):
+    assert purchase_shuffles(recommender_steps.join_audience, spark, tmp_path) < 1.35
+    assert SavedPairs(spark, str(tmp_path)).exists()
+    saved = recommender_steps.load_pairs(spark, str(tmp_path))
+    assert rows_of(saved) == rows_of(companion_pairs(purchases_by(spark, N, 50)))
