@@ -82,3 +82,13 @@ def test_pairs_that_are_yet_to_be_saved_share_the_shuffle_too(spark, tmp_path):
     assert SavedPairs(spark, str(tmp_path)).exists()
     saved = recommender_steps.load_pairs(spark, str(tmp_path))
     assert rows_of(saved) == rows_of(companion_pairs(purchases_by(spark, N, 50)))
+
+
+def test_an_oversized_account_is_summed_where_its_rows_lie(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", N // 10)
+    purchases, audience = history.with_customer_key(purchases_by(spark, N, 1)), audience_of(spark, 2, 2)
+
+    def audit() -> None:
+        recommend.exposure(recommend.recommend(purchases, audience), audience).collect()
+
+    assert shuffled_bytes(spark, audit) < 0.25 * sent_once(purchases.drop("customer_id"))
