@@ -92,3 +92,21 @@ def test_an_oversized_account_is_summed_where_its_rows_lie(spark, monkeypatch):
         recommend.exposure(recommend.recommend(purchases, audience), audience).collect()
 
     assert shuffled_bytes(spark, audit) < 0.25 * sent_once(purchases.drop("customer_id"))
+
+
+def test_candidates_are_merged_and_ranked_in_one_shuffle(spark, monkeypatch):
+    both = spark.range(0, N, 1, 4).selectExpr(
+        "if(id % 10 = 0, 0, xxhash64(id % 2000)) AS customer_key",
+        "pmod(xxhash64(id), 500) AS article_id",
+        "1 + id % 3 AS product_count",
+        "date_from_unix_date(int(id % 7)) AS t_dat",
+        "id AS seq",
+    )
+
+    def candidates():
+        return recommend.union_candidates(both.where(f"seq < {N // 2}"), both.where(f"seq >= {N // 2}"))
+
+    gathered = []
+    assert shuffled_bytes(spark, lambda: gathered.extend(candidates().collect())) < 1.3 * sent_once(both)
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 400)
+    assert rows_of(candidates()) == sorted(gathered)
