@@ -45,8 +45,18 @@ def connected_articles(pairs: DataFrame) -> DataFrame:
     """A ``label`` per article in ``pairs``, equal exactly for those that links connect.
 
     With one companion per article, all paths in a connected group end in the same cycle or dead end, whose smallest
-    id is the label. Each pass doubles how far every article has looked ahead, until all linked articles agree.
+    id is the label. An article that is nobody's companion lies on no other's path, so it stays out of the search and
+    takes its companion's label afterwards.
     """
+    links = materialize(pairs.select("article_id", "companion_id"))
+    reached = links.select("companion_id").distinct().toDF("article_id")
+    labels = _follow_links(links.join(reached, "article_id", "left_semi")).toDF("companion_id", "label")
+    labelled = lookup(links, labels, "companion_id", "left")
+    return labelled.select("article_id", F.coalesce("label", "companion_id").alias("label"))
+
+
+def _follow_links(pairs: DataFrame) -> DataFrame:
+    """Each pass doubles how far every article has looked ahead, until all linked articles agree on their ``label``."""
     companion = F.col("companion_id")
     state = materialize(pairs.select("article_id", companion, companion.alias("ahead"), companion.alias("smallest")))
     while True:
